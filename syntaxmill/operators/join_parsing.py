@@ -1,0 +1,80 @@
+"""CKY as joins over a chart table, for a grammar that is too large to send to every task.
+
+It finds the same trees as the chart that is filled inside tasks, but pays a join and an
+aggregate per span width. Each width is written to the shared folder before the next begins.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from syntaxmill.functions.text import concat_in_order
+from syntaxmill.functions.tokens import word_count
+from syntaxmill.functions.trees import ROOT, flat_tree, tag_node
+from syntaxmill.model import Grammar
+from syntaxmill.operators import compilation, tagging
+from syntaxmill.session import new_folder, stage
+
+CELL = ["unit_id", "start", "stop", "label"]
+
+
+def _cheapest(derivations: DataFrame) -> DataFrame:
+    bracket = F.concat("prefix", "children", "suffix").alias("bracket")
+    best = F.min(F.struct("cost", bracket)).alias("best")
+    cells = derivations.withColumnRenamed("lhs", "label").groupBy(*CELL).agg(best)
+    return cells.select(*CELL, "best.*")
+
+
+def _word_cells(units: DataFrame, grammar: Grammar, chains: DataFrame) -> DataFrame:
+    tagged = tagging.tag_candidates(units, grammar.lexicon).selectExpr(
+        "unit_id", "idx - 1 AS start", "idx AS stop", "tag AS lhs", "word AS children", "cost"
+    )
+    return _cheapest(compilation.fold_chains(tagged, chains))
+
+
+def _wider_cells(cells: DataFrame, rules: DataFrame, width: int) -> DataFrame:
+    left = cells.toDF("unit_id", "start", "middle", "left_label", "left_cost", "left")
+    right = cells.toDF("unit_id", "middle", "stop", "right_label", "right_cost", "right")
+    return _cheapest(
+        left.join(rules, "left_label")
+        .withColumn("stop", F.col("start") + width)
+        .join(right, ["unit_id", "middle", "stop", "right_label"])
+        .withColumn("cost", F.col("cost") + F.col("left_cost") + F.col("right_cost"))
+        .withColumn("children", F.concat_ws(" ", "left", "right"))
+    )
+
+
+def chart(units: DataFrame, grammar: Grammar) -> DataFrame:
+    """The `cost` and `bracket` of the best subtree for every unit, span and label."""
+    spark = units.sparkSession
+    units = stage(units.select("unit_id", "words"))
+    chains = compilation.unary_closure(grammar.rules, prefer_short=False)
+    rules = stage(compilation.compile_rules(grammar.rules, chains))
+    longest = units.agg(F.max(word_count(F.col("words")))).first()[0] or 1
+
+    path, words = new_folder(spark, "chart"), _word_cells(units, grammar, chains)
+    words.write.parquet(path)
+    for width in range(2, longest + 1):
+        cells = spark.read.schema(words.schema).parquet(path)
+        _wider_cells(cells, rules, width).write.mode("append").parquet(path)
+    return spark.read.schema(words.schema).parquet(path)
+
+
+def parse(units: DataFrame, grammar: Grammar) -> DataFrame:
+    """The same rows as `parsing.parse`."""
+    units = stage(units)
+    words = tagging.look_up_words(units.select("unit_id", "words"), grammar.lexicon)
+    leaf = tag_node(F.col("tags")[0].tag, F.col("word"))
+    flat = words.groupBy("unit_id").agg(
+        F.max("idx").alias("stop"),
+        F.count_if("unknown").alias("n_unknown"),
+        flat_tree(concat_in_order(leaf, ["idx"], " ")).alias("flat"),
+    )
+    roots = chart(units, grammar).where((F.col("start") == 0) & (F.col("label") == ROOT))
+    best = flat.join(roots, ["unit_id", "stop"], "left").select(
+        "unit_id",
+        F.col("cost").isNotNull().alias("parsed"),
+        "cost",
+        F.coalesce("bracket", "flat").alias("bracket"),
+        "n_unknown",
+    )
+    return units.drop("words").join(best, "unit_id")
