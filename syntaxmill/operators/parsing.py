@@ -55,9 +55,11 @@ def _compile(grammar: Grammar, k: int = 1) -> ChartGrammar:
 
 def _compile_covers(grammar: Grammar, without: str | None = None) -> ChartGrammar:
     rules = list(grammar.shipped_rules)
-    for label in sorted({*grammar.lexicon.tags, *(rule.lhs for rule in rules)} - {without}):
+    labels = sorted({*grammar.lexicon.tags, *(rule.lhs for rule in rules)})
+    for label in (label for label in labels if label != without):
         rules += [Rule(COVER, (label,), PIECE_COST), Rule(COVER, (label, COVER), PIECE_COST)]
-    return ChartGrammar(rules, grammar.lexicon.tags, COVER)
+    # Any label counts as a tag here, so that one with only one-child rules gets its nodes too.
+    return ChartGrammar(rules, labels, COVER)
 
 
 def _ranked_trees(units: DataFrame, compiled: ChartGrammar, beam: int | None = None) -> DataFrame:

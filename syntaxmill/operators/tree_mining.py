@@ -79,11 +79,11 @@ def _double_object(phrase: Column, tree: Column) -> Column:
 
 
 def _nested_clause(phrase: Column, tree: Column) -> Column:
-    def is_clause_below(other: Column) -> Column:
-        inside = (other.node_id > phrase.node_id) & (other.start < phrase.stop)
-        return (other.label == "SBAR") & inside
+    def holds_clause(other: Column) -> Column:
+        within = (other.node_id >= phrase.node_id) & (other.start < phrase.stop)
+        return within & F.array_contains(other.children.label, "SBAR")
 
-    return (phrase.label == "SBAR") & F.exists(tree.phrases, is_clause_below)
+    return (phrase.label == "SBAR") & F.exists(tree.phrases, holds_clause)
 
 
 def _no_subject(phrase: Column, tree: Column) -> Column:
