@@ -1,16 +1,19 @@
-"""CKY over a block of units at once, touching only the phrases that can really be built."""
+"""CKY over a block of units at once: each array operation serves every start in every unit."""
 
+from collections import defaultdict
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import as_strided
 
 from syntaxmill.chart.grammar import NEVER, ChartGrammar
 
-NOTHING = 0
+# With a `reach`, a wider phrase may leave at most this many words of its unit after it.
+TRAILING_WORDS = 2
 
 
 class Block(NamedTuple):
-    """The lengths of some units, longest first, and one entry per possible tag of their words."""
+    """The lengths of some units, and one entry per possible tag of each of their words."""
 
     lengths: np.ndarray
     unit: np.ndarray
@@ -19,193 +22,97 @@ class Block(NamedTuple):
     cost: np.ndarray
 
 
-class Nodes(NamedTuple):
-    """Symbols built over one span. A cell numbers a pair of unit and symbol."""
-
-    cell: np.ndarray
-    cost: np.ndarray
-    id: np.ndarray
-
-
-class Edges(NamedTuple):
-    """Ways to build nodes by a step. A chain has `NOTHING` as its right child."""
-
-    parent: np.ndarray
-    step: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-
-
-class Forest(NamedTuple):
-    """The nodes of whole trees: edges by level, bottom up; a leaf per entry; a root per unit."""
-
-    n_nodes: int
-    levels: list[Edges]
-    leaves: np.ndarray
-    roots: np.ndarray
-
-
-def select(columns: tuple, wanted: np.ndarray) -> list[np.ndarray]:
-    """The rows of parallel arrays where `wanted` is true."""
-    rows = wanted.nonzero()[0]
-    return [column[rows] for column in columns]
+def cells_per_unit(grammar: ChartGrammar, n_words: int) -> np.ndarray:
+    """The room that each symbol takes in the chart of one unit."""
+    return (np.minimum(grammar.longest, n_words) + 1) * (n_words + 1)
 
 
-def expand(offsets: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Join keys to the rows `offsets[key]:offsets[key + 1]`: positions in `keys`, and rows."""
-    stops = offsets[1:][keys]
-    counts = stops - offsets[keys]
-    owners = np.arange(len(keys)).repeat(counts)
-    return owners, np.arange(len(owners)) + (stops - counts.cumsum())[owners]
+def _lower(best: np.ndarray, offer: np.ndarray) -> None:
+    np.minimum(best, offer, out=best)
 
 
 class Chart:
-    """The cheapest cost of each symbol over each span, and the edges that build them.
+    """The least cost of each symbol over each span, as `planes[symbol][width, start, unit]`.
 
-    Positions count the words that remain in the unit, so units of all lengths share one loop.
-    Starts go from right to left, and each settled node is at once combined with the nodes that
-    start where it ends. Nodes whose neighbours rule them out of every whole tree are never made.
+    Shorter units are padded at the front with words that have no tag. All planes lie in the one
+    array `cells`, in 32 bits where no cost can exceed them; `never` stands for no tree.
 
-    Unless `all_edges` is set, only edges that reach their node's cheapest cost are kept. With a
-    `beam`, nodes that cost so much more than the most promising one of their span are given up.
+    With a `reach`, wider phrases are tried only at the end of their unit, where a right-branching
+    language has nearly all of them. That makes the work quadratic rather than cubic in length.
     """
 
-    def __init__(self, grammar: ChartGrammar, block: Block, all_edges: bool, beam: int | None):
-        self.grammar, self.block, self.all_edges, self.beam = grammar, block, all_edges, beam
-        self.n_symbols = len(grammar.symbols)
-        self.spans: dict[tuple[int, int], Nodes] = {}
-        self._edges: list[Edges] = []
-        self._n_nodes, self._levels = 1, [(0, 1)]
-        self._leaves = np.full(len(block.tag), NOTHING)
-        self._starting = {}
-        self._may_end = {0: np.tile(grammar.endings[grammar.top] > 0, len(block.lengths))}
-
-        # Offers for the current start: one plane of cells for chains, then one plane per end.
-        n_slots = (block.lengths + 1).sum() * self.n_symbols
-        self._best = np.full(n_slots, NEVER)
-        self._offered = np.zeros(n_slots, bool)
-        self._node = np.zeros(n_slots, np.int32)
-        self._remaining = block.lengths[block.unit] - block.position
-        for start in range(1, block.lengths[0] + 1):
-            self._fill_from(start)
-
-    def _may_start(self, start: int) -> np.ndarray:
-        block, before = self.block, (self._remaining == start + 1).nonzero()[0]
-        lengths = block.lengths[block.lengths >= start]
-        tags = np.zeros((len(lengths), len(self.grammar.followers)), np.float32)
-        tags[block.unit[before], block.tag[before]] = 1
-        tags[:, -1] = lengths == start
-        return (tags @ self.grammar.followers).ravel() > 0
-
-    def _offer(self, slots: np.ndarray, costs: np.ndarray) -> None:
-        np.minimum.at(self._best, slots, costs)
-        self._offered[slots] = True
-
-    def _withdraw(self, slots: np.ndarray) -> None:
-        self._best[slots], self._offered[slots], self._node[slots] = NEVER, False, NOTHING
-
-    def _settle(self, plane: int, allowed: np.ndarray, level: int) -> Nodes:
-        first = plane * len(allowed)
-        cells = (self._offered[first : first + len(allowed)] & allowed).nonzero()[0]
-        costs = self._best[first + cells]
-        if self.beam is not None:
-            units, symbols = np.divmod(cells, self.n_symbols)
-            outlook = costs + self.grammar.entry_cost[symbols]
-            brightest = np.full(len(self.block.lengths), NEVER)
-            np.minimum.at(brightest, units, outlook)
-            cells, costs = select((cells, costs), outlook <= brightest[units] + self.beam)
-        ids = np.arange(self._n_nodes, self._n_nodes + len(cells), dtype=np.int32)
-        self._node[first + cells] = ids
-        self._n_nodes += len(ids)
-        self._levels.append((level, len(ids)))
-        return Nodes(cells, costs, ids)
-
-    def _accepted(self, offers: Edges, costs: np.ndarray) -> Edges:
-        """Offers, whose parents are still slots, as edges into the nodes settled there."""
-        if not self.all_edges:
-            offers = select(offers, costs == self._best[offers.parent])
-        return Edges(self._node[offers[0]], *offers[1:])
-
-    def _add_chains(self, feet: Nodes, allowed: np.ndarray, level: int) -> Nodes:
-        grammar = self.grammar
-        foot, step = expand(grammar.chain_offsets, feet.cell % self.n_symbols)
-        slots = feet.cell[foot] + grammar.parent[step] - grammar.left[step]
-        foot, step, slots = select((foot, step, slots), allowed[slots])
-        costs = feet.cost[foot] + grammar.cost[step]
-        self._offer(slots, costs)
-        tops = self._settle(0, allowed, level)
-        offers = Edges(slots, step, feet.id[foot], np.full(len(step), NOTHING, np.int32))
-        self._edges.append(self._accepted(offers, costs))
-        self._withdraw(slots)
-        return tops
-
-    def _offer_pairs(self, lefts: Nodes, end: int, may_start: np.ndarray) -> tuple:
-        grammar = self.grammar
-        rights, right_ends, offsets, present = self._starting[end]
-        left, step = expand(grammar.pair_offsets, lefts.cell % self.n_symbols)
-        unit_cells = lefts.cell[left] - grammar.left[step]
-        parent_cells, right_cells = unit_cells + grammar.parent[step], unit_cells + grammar.right[step]
-        left, step, parent_cells, right_cells = select(
-            (left, step, parent_cells, right_cells), may_start[parent_cells] & present[right_cells]
-        )
-        pair, right = expand(offsets, right_cells)
-        slots = (right_ends[right] + 1) * len(may_start) + parent_cells[pair]
-        costs = (lefts.cost[left] + grammar.cost[step])[pair] + rights.cost[right]
-        self._offer(slots, costs)
-        return Edges(slots, step[pair], lefts.id[left][pair], rights.id[right]), costs
-
-    def _fill_from(self, start: int) -> None:
-        block, may_start = self.block, self._may_start(start)
-        n_cells, entries = len(may_start), (self._remaining == start).nonzero()[0]
-        word_slots = start * n_cells + block.unit[entries] * self.n_symbols + block.tag[entries]
-        self._offer(word_slots, block.cost[entries])
-        undecided = {}
-        for end in reversed(range(start)):
-            allowed, level = may_start & self._may_end[end][:n_cells], 2 * (start - end)
-            nodes = self._add_chains(self._settle(end + 1, allowed, level), allowed, level + 1)
-            self.spans[start, end] = nodes
-            if end and len(nodes.id):
-                offers, undecided[len(self._edges)] = self._offer_pairs(nodes, end, may_start)
-                self._edges.append(offers)
-        for i, costs in undecided.items():
-            self._edges[i] = self._accepted(self._edges[i], costs)
-        self._leaves[entries] = self._node[word_slots]
-        self._withdraw(self._offered[: (start + 1) * n_cells].nonzero()[0])
-        self._index_start(start, n_cells)
-
-    def _index_start(self, start: int, n_cells: int) -> None:
-        """Sort the finished nodes of a start by cell, and note what may come before them."""
-        by_end = [self.spans[start, end] for end in range(start)]
-        ends = np.arange(start).repeat([len(nodes.id) for nodes in by_end])
-        nodes = Nodes(*map(np.concatenate, zip(*by_end)))
-        order = nodes.cell.argsort(kind="stable")
-        counts = np.bincount(nodes.cell + 1, minlength=n_cells + 1)
-        present = counts[1:] > 0
-        in_order = Nodes(*(column[order] for column in nodes))
-        self._starting[start] = in_order, ends[order], counts.cumsum(), present
-        siblings = present.reshape(-1, self.n_symbols) @ self.grammar.left_siblings
-        self._may_end[start] = (siblings @ self.grammar.endings).ravel() > 0
-
-    def forest(self) -> Forest:
-        """The part of the chart that belongs to whole trees, renumbered without gaps."""
-        lengths = self.block.lengths
-        roots = np.full(len(lengths), NOTHING)
-        for length in np.unique(lengths):
-            units, symbols = np.divmod(self.spans[length, 0].cell, self.n_symbols)
-            whole = (symbols == self.grammar.top) & (lengths[units] == length)
-            roots[units[whole]] = self.spans[length, 0].id[whole]
-        used, kept = np.zeros(self._n_nodes, bool), []
-        used[roots] = True
-        for edges in reversed(self._edges):
-            used[NOTHING] = False
-            kept.append(Edges(*select(edges, used[edges.parent])))
-            used[kept[-1].left] = used[kept[-1].right] = True
-        used[NOTHING] = False
-        number = used.cumsum() * used
-        parent, step, left, right = map(np.concatenate, zip(*kept))
-        level = np.repeat(*np.array(self._levels, np.int32).T)[parent]
-        order = level.argsort(kind="stable")
-        cuts = np.diff(level[order]).nonzero()[0] + 1
-        columns = number[parent], step, number[left], number[right]
-        levels = list(map(Edges, *(np.split(column[order], cuts) for column in columns)))
-        return Forest(used.sum() + 1, levels, number[self._leaves], number[roots])
+    def __init__(self, grammar: ChartGrammar, block: Block, reach: int | None = None):
+        self.grammar, self.block, self.n_words = grammar, block, int(block.lengths.max())
+        self.n_units, self.padding = len(block.lengths), self.n_words - block.lengths
+        self.never, dtype = (2**32 - 1 - int(grammar.cost.max())) // 2, np.uint32
+        if self.n_words * (grammar.most_per_word + int(block.cost.max())) >= self.never:
+            self.never, dtype = NEVER, np.int64
+        sizes = cells_per_unit(grammar, self.n_words) * self.n_units
+        self.cells, self._firsts = np.empty(sizes.sum(), dtype), sizes.cumsum() - sizes
+        shape = -1, self.n_words + 1, self.n_units
+        self.planes = [cells.reshape(shape) for cells in np.split(self.cells, self._firsts[1:])]
+        self._fill(reach or self.n_words)
+
+    def place(self, unit: np.ndarray, position: np.ndarray | int) -> np.ndarray:
+        """The number that a word of a unit has within every row of every plane."""
+        return (self.padding[unit] + position) * self.n_units + unit
+
+    def row(self, symbol: np.ndarray | int, width: np.ndarray | int) -> np.ndarray:
+        """Where in `cells` the spans of a symbol and width begin. Add a `place` for one span."""
+        return self._firsts[symbol] + width * (self.n_words + 1) * self.n_units
+
+    def symbol_at(self, cell: np.ndarray) -> np.ndarray:
+        """Whose plane a cell lies in."""
+        return self._firsts.searchsorted(cell, "right") - 1
+
+    def word_cells(self) -> np.ndarray:
+        """The cell of each entry of the block."""
+        return self.row(self.block.tag, 1) + self.place(self.block.unit, self.block.position)
+
+    def _group_pairs(self) -> tuple[dict, dict, dict]:
+        """Most steps have a one-word child and so only one split; those alike but for it merge."""
+        word_first, word_last, split_anywhere = {}, {}, defaultdict(list)
+        for parent, left, right, cost in self.grammar.steps(self.grammar.pairs):
+            for merged, word, rest in ((word_first, left, right), (word_last, right, left)):
+                if self.grammar.longest[word] == 1:
+                    offer = self.planes[word][1, :-1] + cost
+                    _lower(merged.setdefault((parent, rest), offer), offer)
+                    break
+            else:
+                split_anywhere[left, right].append((parent, cost))
+        return word_first, word_last, split_anywhere
+
+    def _fill(self, reach: int) -> None:
+        grammar, planes = self.grammar, self.planes
+        shortest, longest = grammar.shortest.tolist(), grammar.longest.tolist()
+        chains = [step for step in grammar.steps(grammar.chains) if step[0] != step[1]]
+        # The same planes, indexed by where a span stops instead of where it starts.
+        by_stop = [as_strided(p, strides=(p.strides[0] - p.strides[1], *p.strides[1:])) for p in planes]
+        word_first = word_last = split_anywhere = {}
+        for width in range(1, self.n_words + 1):
+            stop = self.n_words - width + 1
+            first = 0 if width <= reach else max(stop - 1 - TRAILING_WORDS, 0)
+            best = {s: p[width, first:stop] for s, p in enumerate(planes) if width <= longest[s]}
+            for symbol in best:
+                planes[symbol][width, :stop] = self.never
+            if width == 1:
+                self.cells[self.word_cells()] = self.block.cost
+            if width == 2:
+                word_first, word_last, split_anywhere = self._group_pairs()
+            for (parent, rest), word in word_first.items():
+                if shortest[rest] < width <= longest[rest] + 1:
+                    _lower(best[parent], word[first:stop] + by_stop[rest][width - 1, first + width :])
+            for (parent, rest), word in word_last.items():
+                if shortest[rest] < width <= longest[rest] + 1:
+                    _lower(best[parent], planes[rest][width - 1, first:stop] + word[first - stop :])
+            for (left, right), parents in split_anywhere.items():
+                low = max(shortest[left], width - longest[right])
+                high = min(longest[left], width - shortest[right]) + 1
+                if low < high:
+                    rights = by_stop[right][width - low : width - high : -1, first + width :]
+                    children = (planes[left][low:high, first:stop] + rights).min(axis=0)
+                    for parent, cost in parents:
+                        _lower(best[parent], children + cost)
+            for top, foot, _, cost in chains:
+                if foot in best:
+                    _lower(best[top], best[foot] + cost)

@@ -2,7 +2,8 @@
 
 import heapq
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,10 @@ import numpy as np
 COST_SCALE = 1_000_000
 NEVER = 2**61
 
+# A symbol that can cover more than NARROW words is taken to cover any number.
+NARROW = 16
+UNLIMITED = 2**30
+
 
 class Rule(NamedTuple):
     lhs: str
@@ -21,9 +26,9 @@ class Rule(NamedTuple):
 class Step(NamedTuple):
     """A two-child rule, or a chain, whose foot is both its `left` and its `right`."""
 
+    parent: str
     left: str
     right: str
-    parent: str
     cost: int
     opening: str
     rule_no: int = -1
@@ -42,9 +47,9 @@ def _pairs(rules: list[Rule]) -> Iterator[Step]:
     """Split long rules to the right. Rules that end alike share their helper symbols."""
     for rule_no, (lhs, rhs, cost) in enumerate(rules):
         if len(rhs) > 1:
-            yield Step(rhs[0], " ".join(rhs[1:]), lhs, cost, _opening(lhs), rule_no)
+            yield Step(lhs, rhs[0], " ".join(rhs[1:]), cost, _opening(lhs), rule_no)
         for i in range(1, len(rhs) - 1):
-            yield Step(rhs[i], " ".join(rhs[i + 1 :]), " ".join(rhs[i:]), 0, "")
+            yield Step(" ".join(rhs[i:]), rhs[i], " ".join(rhs[i + 1 :]), 0, "")
 
 
 def _chains(rules: list[Rule], symbols: list[str], k: int) -> Iterator[Step]:
@@ -59,7 +64,7 @@ def _chains(rules: list[Rule], symbols: list[str], k: int) -> Iterator[Step]:
         cost, _, opening, top, foot = heapq.heappop(heap)
         found[top, foot] += 1
         if found[top, foot] <= k:
-            yield Step(foot, foot, top, cost, opening)
+            yield Step(top, foot, foot, cost, opening)
             opening += _opening(foot)
             for child, extra in below[foot]:
                 heapq.heappush(heap, (cost + extra, f"{opening} ({child} ", opening, top, child))
@@ -68,8 +73,8 @@ def _chains(rules: list[Rule], symbols: list[str], k: int) -> Iterator[Step]:
 class ChartGrammar:
     """The steps of a grammar, with enough chains for the `k` best trees under the label `top`.
 
-    Two-child steps come first. Both kinds are sorted by their left child: those of symbol `s` are
-    `pair_offsets[s]:pair_offsets[s + 1]` and `chain_offsets[s]:chain_offsets[s + 1]`.
+    The steps are parallel arrays. `pairs` and `chains` number those of each kind, by parent.
+    A symbol covers between `shortest` and `longest` words.
     """
 
     def __init__(self, rules: list[Rule], tags: list[str], top: str, k: int = 1):
@@ -80,46 +85,41 @@ class ChartGrammar:
         self.number = {symbol: i for i, symbol in enumerate(self.symbols)}
         self.rules, self.k, self.top, self.n_named = rules, k, self.number[top], len(named)
 
-        def in_order(steps) -> list[Step]:
-            return sorted(steps, key=lambda step: (self.number[step.left], step))
+        def by_parent(steps: Iterable[Step]) -> list[Step]:
+            return sorted(steps, key=lambda step: (self.number[step.parent], step))
 
         chains = (step for step in _chains(rules, self.symbols, k) if step.left in feet)
-        *sides, cost, opening, rule_no = zip(*in_order(pairs), *in_order(chains))
-        self.left, self.right, self.parent = (np.array([self.number[s] for s in x]) for x in sides)
+        *ends, cost, opening, rule_no = zip(*by_parent(pairs), *by_parent(chains))
+        self.parent, self.left, self.right = (np.array([self.number[s] for s in x]) for x in ends)
         self.cost, self.rule_no = np.array(cost), np.array(rule_no)
         self.opening = np.array(opening, object)
         self.closing = np.array([")" * text.count("(") for text in opening], object)
-        self.n_pairs = len(pairs)
-        bounds = np.arange(len(self.symbols) + 1)
-        self.pair_offsets = np.searchsorted(self.left[: len(pairs)], bounds)
-        self.chain_offsets = np.searchsorted(self.left[len(pairs) :], bounds) + len(pairs)
-        self._find_contexts()
-
-    def _inherit(self, marks: np.ndarray, child: np.ndarray) -> np.ndarray:
-        """Hand each symbol's row of marks down that edge of its trees, to any depth."""
-        marks, total = marks > 0, 0
-        while total < marks.sum():
-            total = marks.sum()
-            np.logical_or.at(marks, child, marks[self.parent])
-        return marks.astype(np.float32)
-
-    def _find_contexts(self) -> None:
-        """Where a symbol can stand in a whole tree. In the matrices, non-zero means yes.
-
-        `left_siblings[s, l]`: l precedes s in a rule. `endings[l, s]`: s can end an l.
-        `followers[t, s]`: s can come after the tag t; the last row is for the start of a unit.
-        `entry_cost[s]`: the least that the rules above an s can cost.
-        """
-        n_symbols, pairs = len(self.symbols), slice(self.n_pairs)
-        self.left_siblings = np.zeros((n_symbols, self.n_named), np.float32)
-        self.left_siblings[self.right[pairs], self.left[pairs]] = 1
-        self.endings = self._inherit(np.eye(n_symbols, self.n_named), self.right).T
-        is_top = np.arange(n_symbols) == self.top
-        after_tag = self.left_siblings @ self.endings[:, : self.n_named]
-        self.followers = self._inherit(np.column_stack([after_tag, is_top]), self.left).T
-
-        self.entry_cost, known = np.where(is_top, 0, NEVER), None
-        while not np.array_equal(known, self.entry_cost):
-            known = self.entry_cost.copy()
-            for child in (self.left, self.right):
-                np.minimum.at(self.entry_cost, child, known[self.parent] + self.cost)
+        self.pairs, self.chains = np.split(np.arange(len(cost)), [len(pairs)])
+        self.shortest = np.full(len(self.symbols), UNLIMITED)
+        self.shortest[[self.number[tag] for tag in tags]] = 1
+        self.longest = np.ones(len(self.symbols), int)
+        while self._widen_bounds():
+            pass
+
+    def _widen_bounds(self) -> bool:
+        """Apply every step to `shortest` and `longest` once; return whether that changed them."""
+        known = np.stack([self.shortest, self.longest])
+        covered = known[:, self.left]
+        covered[:, self.pairs] += known[:, self.right[self.pairs]]
+        np.minimum.at(self.shortest, self.parent, covered[0])
+        np.maximum.at(self.longest, self.parent, covered[1])
+        self.longest[self.longest > NARROW] = UNLIMITED
+        return not np.array_equal(known, [self.shortest, self.longest])
+
+    @cached_property
+    def most_per_word(self) -> int:
+        """What the rules of a cheapest tree can cost at most, per word."""
+        under = np.zeros(len(self.symbols), int)
+        np.maximum.at(under, self.parent[self.chains], self.cost[self.chains])
+        per_pair = (self.cost + under[self.left] + under[self.right])[self.pairs]
+        return int(per_pair.max(initial=under.max()))
+
+    def steps(self, numbers: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """These steps' parent, left, right and cost, as plain numbers."""
+        columns = self.parent, self.left, self.right, self.cost
+        return list(zip(*(column[numbers].tolist() for column in columns)))

@@ -5,18 +5,21 @@ cheapest first). A reader returns the unit of each output row, and the row's new
 """
 
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from syntaxmill.chart.fill import NOTHING, Block, Chart, Forest, select
+from syntaxmill.chart.fill import Block, Chart, cells_per_unit
+from syntaxmill.chart.forest import NOTHING, Forest, grow, select
 from syntaxmill.chart.grammar import COST_SCALE, NEVER, ChartGrammar, is_helper
 
 Reader = Callable[[Chart, pa.RecordBatch], tuple[np.ndarray, dict]]
 
-# Words times grammar steps in one block. It bounds a task's memory whatever the batch size.
-BLOCK_BUDGET = 12_000_000
+# These two bound a task's memory, whatever the size of its partition.
+MAX_CELLS = 2**24
+BATCHES_AT_ONCE = 4
 
 
 def _entries(units: pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray, pa.StructArray]:
@@ -34,24 +37,30 @@ def _block(units: pa.RecordBatch, grammar: ChartGrammar) -> Block:
     return Block(lengths, unit, position, tag, entries.field("cost").to_numpy())
 
 
+def _similar_lengths(units: pa.RecordBatch, grammar: ChartGrammar, max_cells: int) -> Iterator:
+    """Split units into blocks whose chart has about `max_cells` at most, and little padding."""
+    lengths = units["leaves"].value_lengths().to_numpy()
+    rows = np.argsort(-lengths, kind="stable")
+    while len(rows):
+        longest = int(lengths[rows[0]])
+        fitting = max_cells // cells_per_unit(grammar, longest).sum() + 1
+        size = min(fitting, np.count_nonzero(lengths[rows] >= 0.75 * longest))
+        yield units.take(rows[:size])
+        rows = rows[size:]
+
+
 def read_charts(
     batches: Iterator[pa.RecordBatch],
     grammar: ChartGrammar,
     reader: Reader,
     carried: list[str],
-    all_edges: bool = False,
-    beam: int | None = None,
+    max_cells: int = MAX_CELLS,
+    reach: int | None = None,
 ) -> Iterator[pa.RecordBatch]:
-    """Fill a chart per block of similarly long units; emit the reader's and carried columns."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        lengths = batch["leaves"].value_lengths().to_numpy()
-        order = np.argsort(-lengths, kind="stable")
-        block_no = lengths[order].cumsum(dtype=np.int64) * len(grammar.cost) // BLOCK_BUDGET
-        for rows in np.split(order, np.diff(block_no).nonzero()[0] + 1):
-            units = batch.take(rows)
-            owners, columns = reader(Chart(grammar, _block(units, grammar), all_edges, beam), units)
+    """Fill a chart per block of units, and emit the reader's columns beside the carried ones."""
+    for several in batched(batches, BATCHES_AT_ONCE):
+        for units in _similar_lengths(pa.concat_batches(several), grammar, max_cells):
+            owners, columns = reader(Chart(grammar, _block(units, grammar), reach), units)
             yield pa.record_batch({name: units[name].take(owners) for name in carried} | columns)
 
 
@@ -66,7 +75,8 @@ def best_trees(chart: Chart, units: pa.RecordBatch) -> tuple[np.ndarray, dict]:
     No written tree is the beginning of another, so the best trees of a node are made of the best
     trees of its children. A unit without a tree gets one row with null cost and bracket.
     """
-    grammar, forest, k = chart.grammar, chart.forest(), chart.grammar.k
+    grammar, k = chart.grammar, chart.grammar.k
+    forest = grow(chart, k)
     cost, text = np.full((forest.n_nodes, k), NEVER), np.full((forest.n_nodes, k), "", object)
     words, word, entries = _entries(units)
     used = forest.leaves.nonzero()[0]
@@ -75,7 +85,7 @@ def best_trees(chart: Chart, units: pa.RecordBatch) -> tuple[np.ndarray, dict]:
     cost[forest.leaves[used], 0], cost[NOTHING, 0] = chart.block.cost[used], 0
     left_rank, right_rank = np.nonzero(np.outer(range(1, k + 1), range(1, k + 1)) <= k)
 
-    for parent, step, left, right in forest.levels:
+    for step, parent, left, right in forest.levels:
         totals = grammar.cost[step, None] + cost[left][:, left_rank] + cost[right][:, right_rank]
         edge, ranks = np.nonzero(totals < NEVER)
         order = np.lexsort((totals[edge, ranks], parent[edge]))
@@ -83,13 +93,13 @@ def best_trees(chart: Chart, units: pa.RecordBatch) -> tuple[np.ndarray, dict]:
         node, total = parent[edge], totals[edge, ranks]
         tie = ((np.diff(node, prepend=-1) != 0) | (np.diff(total, prepend=-1) != 0)).cumsum()
         in_reach = _run_starts(tie) - _run_starts(node) < k
-        edge, ranks, node, total, tie = select((edge, ranks, node, total, tie), in_reach)
+        edge, ranks, node, total, tie = select(in_reach, edge, ranks, node, total, tie)
         children = text[left[edge], left_rank[ranks]] + text[right[edge], right_rank[ranks]]
         trees = grammar.opening[step[edge]] + children + grammar.closing[step[edge]]
         tied = np.bincount(tie)[tie] > 1
         trees[tied] = [tree for _, tree in sorted(zip(tie[tied].tolist(), trees[tied]))]
         rank = np.arange(len(node)) - _run_starts(node)
-        node, rank, total, trees = select((node, rank, total, trees), rank < k)
+        node, rank, total, trees = select(rank < k, node, rank, total, trees)
         cost[node, rank], text[node, rank] = total, trees
 
     unit, rank = np.nonzero(cost[forest.roots] < NEVER)
@@ -104,23 +114,27 @@ def best_trees(chart: Chart, units: pa.RecordBatch) -> tuple[np.ndarray, dict]:
 
 def span_costs(chart: Chart, units: pa.RecordBatch) -> tuple[np.ndarray, dict]:
     """The cheapest cost of every label over every span."""
-    sizes = [len(nodes.id) for nodes in chart.spans.values()]
-    start, end = np.array(list(chart.spans)).repeat(sizes, axis=0).T
-    cell, cost, _ = map(np.concatenate, zip(*chart.spans.values()))
-    unit, symbol = np.divmod(cell, chart.n_symbols)
-    is_label = np.array([not is_helper(name) for name in chart.grammar.symbols])
-    unit, symbol, start, end, cost = select((unit, symbol, start, end, cost), is_label[symbol])
+    found = []
+    for symbol, plane in enumerate(chart.planes):
+        if not is_helper(chart.grammar.symbols[symbol]):
+            widths, starts = np.indices(plane.shape[:2])
+            widths, starts = np.nonzero((widths > 0) & (starts + widths <= chart.n_words))
+            costs = plane[widths, starts]
+            span, unit = np.nonzero(costs < chart.never)
+            start = starts[span] - chart.padding[unit]
+            found.append((unit, start, widths[span], np.full(len(unit), symbol), costs[span, unit]))
+    unit, start, width, symbol, cost = map(np.concatenate, zip(*found))
     return unit, {
-        "start": pa.array(chart.block.lengths[unit] - start, pa.int32()),
-        "stop": pa.array(chart.block.lengths[unit] - end, pa.int32()),
+        "start": pa.array(start, pa.int32()),
+        "stop": pa.array(start + width, pa.int32()),
         "label": pa.array(chart.grammar.symbols).take(symbol),
-        "cost": cost,
+        "cost": pa.array(cost, pa.int64()),
     }
 
 
 def _chain_sums(grammar: ChartGrammar) -> tuple[list[tuple], np.ndarray]:
     """The one-child rules, and the summed weight of all chains between any two named symbols."""
-    grounded = set(grammar.parent[grammar.n_pairs :].tolist())
+    grounded = set(grammar.parent[grammar.chains].tolist())
     unary = [
         (rule_no, grammar.number[lhs], grammar.number[rhs[0]], np.exp(-cost / COST_SCALE))
         for rule_no, (lhs, rhs, cost) in enumerate(grammar.rules)
@@ -144,13 +158,13 @@ def _inside(chart: Chart, forest: Forest, sums: np.ndarray) -> tuple:
     """
     grammar = chart.grammar
     mass = np.ones(len(grammar.cost))
-    chains = grammar.n_pairs + (grammar.left[grammar.n_pairs :] < grammar.n_named).nonzero()[0]
+    chains = grammar.chains[grammar.left[grammar.chains] < grammar.n_named]
     all_chains = np.log(sums[grammar.parent[chains], grammar.left[chains]])
     mass[chains] = np.exp(all_chains + grammar.cost[chains] / COST_SCALE)
     cost, weight, edge_weights = np.full(forest.n_nodes, NEVER), np.zeros(forest.n_nodes), []
     cost[forest.leaves], weight[forest.leaves] = chart.block.cost, 1
     cost[NOTHING], weight[NOTHING] = 0, 1
-    for parent, step, left, right in forest.levels:
+    for step, parent, left, right in forest.levels:
         totals = grammar.cost[step] + cost[left] + cost[right]
         np.minimum.at(cost, parent, totals)
         handicap = np.exp((cost[parent] - totals) / COST_SCALE)
@@ -161,7 +175,7 @@ def _inside(chart: Chart, forest: Forest, sums: np.ndarray) -> tuple:
 
 def probabilities(chart: Chart, units: pa.RecordBatch) -> tuple[np.ndarray, dict]:
     """Per unit, the logarithm of the summed weight of its trees and the best tree's share."""
-    forest = chart.forest()
+    forest = grow(chart)
     cost, weight, _ = _inside(chart, forest, _chain_sums(chart.grammar)[1])
     total, missing = np.maximum(weight[forest.roots], 1), forest.roots == NOTHING
     return np.arange(units.num_rows), {
@@ -172,20 +186,20 @@ def probabilities(chart: Chart, units: pa.RecordBatch) -> tuple[np.ndarray, dict
 
 def rule_uses(chart: Chart, units: pa.RecordBatch) -> tuple[np.ndarray, dict]:
     """Per rule, its expected uses in all trees of the block, counting a unit `n_places` times."""
-    grammar, forest = chart.grammar, chart.forest()
+    grammar, forest = chart.grammar, grow(chart)
     unary, sums = _chain_sums(grammar)
     _, weight, edge_weights = _inside(chart, forest, sums)
     visits, step_uses = np.zeros(forest.n_nodes), np.zeros(len(grammar.cost))
     visits[forest.roots] = units["n_places"].to_numpy()
-    for (parent, step, left, right), weights in zip(forest.levels[::-1], edge_weights[::-1]):
+    for (step, parent, left, right), weights in zip(forest.levels[::-1], edge_weights[::-1]):
         flow = visits[parent] * weights / weight[parent]
         for counts, targets in ((visits, left), (visits, right), (step_uses, step)):
             np.add.at(counts, targets, flow)
 
     expected, through = np.zeros(len(grammar.rules)), np.zeros_like(sums)
     expected[grammar.rule_no[grammar.rule_no >= 0]] = step_uses[grammar.rule_no >= 0]
-    top, foot, uses = (x[grammar.n_pairs :] for x in (grammar.parent, grammar.left, step_uses))
-    top, foot, uses = select((top, foot, uses), foot < grammar.n_named)
+    top, foot, uses = (x[grammar.chains] for x in (grammar.parent, grammar.left, step_uses))
+    top, foot, uses = select(foot < grammar.n_named, top, foot, uses)
     through[top, foot] = uses / sums[top, foot]
     between = sums.T @ through @ sums.T
     for rule_no, parent, child, probability in unary:

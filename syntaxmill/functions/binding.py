@@ -7,6 +7,7 @@ filter that it pushes down. For expressions that walk a whole tree, either multi
 
 import json
 from collections.abc import Callable
+from functools import lru_cache, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,20 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Let a builder take a column name first, and then reuse what it built for equal arguments.
+
+    A large expression takes thousands of calls into the JVM; a stream would pay them per batch.
+    """
+    for_name = lru_cache(maxsize=32)(lambda name, *rest: build(F.col(name), *rest))
+
+    @wraps(build)
+    def builder(column: Column | str, *rest) -> Column:
+        return (for_name if isinstance(column, str) else build)(column, *rest)
+
+    return builder
+
+
 def constant(value: dict | list, data_type: str) -> Column:
     """A nested literal, handed to Spark in one piece rather than value by value."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -9,7 +9,7 @@ from collections import defaultdict
 from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
-from syntaxmill.functions.binding import constant, let, prepend, record
+from syntaxmill.functions.binding import built_once, constant, let, prepend, record
 from syntaxmill.functions.trees import ROOT, phrase_no, phrases, tagged_words
 
 NEGATIONS = ["not", "n't", "never"]
@@ -18,8 +18,10 @@ FORMS_OF_BE = ["be", "am", "is", "are", "was", "were", "been", "being", "'s", "'
 # The key of the rules that name no label. No label holds a space, so it cannot be mistaken.
 ANY_LABEL = "any label"
 
+Rules = tuple[Row, ...]
 
-def head_lookup(rules: list[Row]) -> Column:
+
+def head_lookup(rules: Rules) -> Column:
     """Head rules as a constant map from phrase label and child label to a rank; lowest wins.
 
     The rank is twice the priority, plus one unless the rule searches from the right.
@@ -33,7 +35,7 @@ def head_lookup(rules: list[Row]) -> Column:
     return constant(ranks, "map<string, map<string, bigint>>")
 
 
-def relation_lookup(rules: list[Row]) -> Column:
+def _relation_lookup(rules: Rules) -> Column:
     """Relation rules as a constant map from a dependent's label to its rules, best first."""
     ordered = sorted(rules, key=lambda rule: (rule.priority, rule.rule_id))
     labels = {rule.dep_label for rule in rules if rule.dep_label is not None}
@@ -67,18 +69,28 @@ def head_child(phrase: Column, head_ranks: Column) -> Column:
 
 
 def heads(tree_phrases: Column, head_ranks: Column) -> Column:
-    """For each of a tree's phrases, its head `child` and the position `idx` of its head word."""
+    """Per phrase, its head child's `child_id` and `child_label`, and its head word's `idx`.
 
-    def add(below: Column, phrase: Column) -> Column:
-        def head(child: Column) -> Column:
-            inherited = below[phrase_no(child) - phrase_no(phrase) - 1].idx
-            idx = F.when(child.word.isNull(), inherited).otherwise(child.stop)
-            return record(child_id=child.node_id, child_label=child.label, idx=idx)
+    Each phrase first points at a word, or by a negative number at the phrase that heads it.
+    Following all pointers at once halves the way down, so a few passes serve any depth.
+    """
 
-        return prepend(let(head_child(phrase, head_ranks), head), below)
+    def with_words(children: Column) -> Column:
+        pointers = F.transform(
+            children, lambda child: F.when(child.word.isNull(), -phrase_no(child)).otherwise(child.stop)
+        )
+        positions = F.aggregate(
+            F.sequence(F.lit(0), F.log2(F.size(children)).cast("int")),
+            pointers,
+            lambda known, _: F.transform(known, lambda to: F.when(to < 0, known[-to]).otherwise(to)),
+        )
+        return F.zip_with(
+            children,
+            positions,
+            lambda child, idx: record(child_id=child.node_id, child_label=child.label, idx=idx),
+        )
 
-    none = F.array().cast("array<struct<child_id: int, child_label: string, idx: int>>")
-    return F.aggregate(F.reverse(tree_phrases), none, add)
+    return let(F.transform(tree_phrases, lambda phrase: head_child(phrase, head_ranks)), with_words)
 
 
 def _relation(phrase: Column, head: Column, child: Column, relations: Column) -> Column:
@@ -169,8 +181,10 @@ def _refine(links: Column, leaves: Column) -> Column:
     )
 
 
-def basic_edges(tree: Column, head_ranks: Column, relations: Column) -> Column:
+@built_once
+def basic_edges(tree: Column, head_rules: Rules, dep_rules: Rules) -> Column:
     """One edge into every word of the tree, punctuation included."""
+    head_ranks, relations = head_lookup(head_rules), _relation_lookup(dep_rules)
     links = let(
         phrases(tree),
         lambda found: let(
@@ -213,6 +227,12 @@ def collapse(edges: Column) -> Column:
     )
 
 
+@built_once
+def collapsed_edges(tree: Column, head_rules: Rules, dep_rules: Rules) -> Column:
+    """The `basic_edges`, collapsed."""
+    return collapse(basic_edges(tree, head_rules, dep_rules))
+
+
 def without_punctuation(collapsed: Column) -> Column:
     """The edges of `collapse` that are reported."""
     return F.filter(collapsed, lambda edge: edge.relation.isNotNull())

@@ -5,14 +5,11 @@ from enum import StrEnum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from syntaxmill.functions.binding import let
-from syntaxmill.functions.text import count_of, replace_each
-from syntaxmill.functions.trees import LEAF, NAME
-
-# A tree breaks its line before every phrase, and before a tag that follows a phrase.
-LINE_BREAK = rf" (?:(?=\({NAME} \()|(?<=\)\) ))"
-INDENT = "  "
+from syntaxmill.functions.binding import let, record
+from syntaxmill.functions.text import replace_each
+from syntaxmill.functions.trees import LEAF, node_depths, node_texts
 
+INDENT = 2
 HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 
 
@@ -29,28 +26,30 @@ def tagged_text(tree: Column, spaced: bool = True) -> Column:
 
 
 def indented_tree(tree: Column) -> Column:
-    """The tree over several lines, indented by depth and ending in a newline."""
+    """The tree over several lines, indented by depth and ending in a newline.
+
+    Every phrase starts a line, and so does a tag that follows a phrase.
+    """
 
-    def add_depth(depths: Column, line: Column) -> Column:
-        after = F.element_at(depths, -1) + count_of(line, "(") - count_of(line, ")")
-        return F.concat(depths, F.array(after))
+    def spaced(nodes: Column) -> Column:
+        def space_before(text: Column, i: Column) -> Column:
+            stays = text.endswith(")") & ~nodes.texts[i - 1].endswith("))")
+            new_line = F.rpad(F.lit("\n"), 1 + INDENT * nodes.depths[i], " ")
+            return F.when(i == 0, "").when(stays, " ").otherwise(new_line)
 
-    def indent(lines: Column) -> Column:
-        depths = F.aggregate(lines, F.array(F.lit(0)).cast("array<int>"), add_depth)
-        return F.zip_with(
-            lines, depths, lambda line, depth: F.concat(F.repeat(F.lit(INDENT), depth), line)
-        )
+        return F.transform(nodes.texts, lambda t, i: F.concat(space_before(t, i), F.lit("("), t))
 
-    return F.concat(F.array_join(let(F.split(tree, LINE_BREAK), indent), "\n"), F.lit("\n"))
+    nodes = record(texts=node_texts(tree), depths=node_depths(tree))
+    return F.concat(F.array_join(let(nodes, spaced), ""), F.lit("\n"))
 
 
 def edge_list(edges: Column) -> Column:
     """`[nsubj(runs-2, It-1), root(ROOT-0, runs-2)]`."""
 
     def write(edge: Column) -> Column:
-        governor = F.concat_ws("-", edge.gov, edge.gov_idx.cast("string"))
-        dependent = F.concat_ws("-", edge.dep, edge.dep_idx.cast("string"))
-        return F.concat(edge.relation, F.lit("("), governor, F.lit(", "), dependent, F.lit(")"))
+        governor = edge.gov, F.lit("-"), edge.gov_idx.cast("string")
+        dependent = edge.dep, F.lit("-"), edge.dep_idx.cast("string")
+        return F.concat(edge.relation, F.lit("("), *governor, F.lit(", "), *dependent, F.lit(")"))
 
     return F.concat(F.lit("["), F.array_join(F.transform(edges, write), ", "), F.lit("]"))
 

@@ -8,7 +8,7 @@ Except for `canonical_form`, the functions here expect that form with single spa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from syntaxmill.functions.binding import let, prepend, record
+from syntaxmill.functions.binding import built_once, let, record
 from syntaxmill.functions.text import count_of, replace_each
 
 ROOT = "ROOT"
@@ -17,9 +17,8 @@ NAME = r"[^() ]++"
 # One word with all the brackets that open before it and close after it.
 LEAF = rf"(?:\({NAME} (?=\())*+\(({NAME}) ({NAME})\)++"
 
-NODE_FIELDS = "node_id: int, depth: int, label: string, start: int, stop: int"
-NODE = f"struct<{NODE_FIELDS}, word: string>"
-PHRASE = f"struct<{NODE_FIELDS}, children: array<{NODE}>>"
+# A sort key is a depth times LEVEL plus a node id.
+LEVEL = 2**32
 
 
 def canonical_form(bracket: Column) -> Column:
@@ -52,7 +51,7 @@ def tree_status(tree: Column) -> Column:
 
 def sentence(tree: Column) -> Column:
     """The tree's words joined by spaces."""
-    return F.regexp_replace(tree, LEAF, "$2")
+    return F.array_join(leaf_words(tree), " ")
 
 
 def leaf_count(tree: Column) -> Column:
@@ -62,12 +61,12 @@ def leaf_count(tree: Column) -> Column:
 
 def leaf_words(tree: Column) -> Column:
     """The tree's words, from left to right."""
-    return F.split(sentence(tree), " ")
+    return F.regexp_extract_all(tree, F.lit(f" ({NAME})"), 1)
 
 
 def leaf_tags(tree: Column) -> Column:
     """The tag above each word, from left to right."""
-    return F.regexp_extract_all(tree, F.lit(LEAF), 1)
+    return F.regexp_extract_all(tree, F.lit(rf"\(({NAME}) [^(]"), 1)
 
 
 def tagged_words(tree: Column) -> Column:
@@ -85,65 +84,98 @@ def flat_tree(pieces: Column) -> Column:
     return F.concat(F.lit(f"({ROOT} (X "), pieces, F.lit("))"))
 
 
-def _read_leaf(state: Column, text: Column) -> Column:
-    following = state.orphans[0]
-    leaf = record(
-        node_id=following.node_id - 1,
-        depth=following.depth + F.length(text) - F.instr(text, ")"),
+def _parentheses(tree: Column) -> Column:
+    return F.split(F.regexp_replace(tree, r"[^()]+", ""), "")
+
+
+def _positions(parentheses: Column, kind: str) -> Column:
+    every = F.sequence(F.lit(0), F.size(parentheses) - 1)
+    return F.filter(every, lambda at: parentheses[at] == kind)
+
+
+def node_texts(tree: Column) -> Column:
+    """Per node in pre-order: a phrase's label, or `TAG word` and the brackets closing after it."""
+    return F.split(F.substr(tree, F.lit(2)), r" \(")
+
+
+def node_depths(tree: Column) -> Column:
+    """Per node in pre-order: the brackets that open before it, less those that close."""
+    openings = let(_parentheses(tree), lambda parentheses: _positions(parentheses, "("))
+    return F.transform(openings, lambda at, node_id: 2 * node_id - at)
+
+
+def _by_depth(parentheses: Column) -> Column:
+    """The `opens` and the `closes`, each as sorted keys of their depth and the nodes before them.
+
+    The k-th bracket to open at a depth is the k-th to close there, so the two arrays line up.
+    """
+    opens = F.transform(_positions(parentheses, "("), lambda at, i: (2 * i - at) * LEVEL + i)
+    closes = F.transform(_positions(parentheses, ")"), lambda at, i: (at - 2 * i - 1) * LEVEL + at - i)
+    return record(opens=F.sort_array(opens), closes=F.sort_array(closes))
+
+
+def _words_before(texts: Column) -> Column:
+    """Per node, and once more for the end of the tree, the number of words before it."""
+    every = F.sequence(F.lit(0), F.size(texts))
+    leaves = F.filter(every, lambda i: (i == F.size(texts)) | texts[i].endswith(")"))
+    return let(
+        leaves,
+        lambda ids: F.flatten(
+            F.transform(ids, lambda i, n: F.array_repeat(n, i - F.coalesce(F.get(ids, n - 1), F.lit(-1))))
+        ),
+    )
+
+
+def _node(tree: Column, opening: Column, closing: Column) -> Column:
+    node_id = (opening % LEVEL).cast("int")
+    text = tree.texts[node_id]
+    return record(
+        node_id=node_id,
+        depth=(opening / LEVEL).cast("int"),
         label=F.substring_index(text, " ", 1),
-        start=following.start - 1,
-        stop=following.start,
-        word=F.substring_index(F.substring_index(text, ")", 1), " ", -1),
+        start=tree.starts[node_id],
+        stop=tree.starts[closing % LEVEL],
+        word=F.when(text.endswith(")"), F.substring_index(F.substring_index(text, ")", 1), " ", -1)),
+    )
+
+
+def _group_children(keys: Column, nodes: Column) -> Column:
+    """In order of depth, siblings are a run of nodes each of which opens where the last closed."""
+    run_starts = F.filter(
+        F.sequence(F.lit(1), F.size(nodes)),
+        lambda i: ~F.get(keys.opens, i).eqNullSafe(keys.closes[i - 1]),
     )
-    return record(orphans=prepend(leaf, state.orphans), phrases=state.phrases)
-
-
-def _read_phrase(state: Column, label: Column) -> Column:
-    first = state.orphans[0]
-
-    def adopt(children: Column) -> Column:
-        place = {
-            "node_id": first.node_id - 1,
-            "depth": first.depth - 1,
-            "label": label,
-            "start": first.start,
-            "stop": F.element_at(children, -1).stop,
-        }
-        others = F.slice(state.orphans, F.size(children) + 1, F.size(state.orphans))
-        return record(
-            orphans=prepend(record(**place, word=F.lit(None).cast("string")), others),
-            phrases=prepend(record(**place, children=children), state.phrases),
+
+    def with_children(runs: Column) -> Column:
+        return F.transform(
+            F.filter(nodes, lambda node: node.word.isNull()),
+            lambda phrase, i: phrase.withField(
+                "children", F.slice(nodes, runs[i] + 1, runs[i + 1] - runs[i])
+            ),
         )
 
-    return let(F.filter(state.orphans, lambda node: node.depth == first.depth), adopt)
+    return F.sort_array(let(run_starts, with_children))
 
 
+@built_once
 def phrases(tree: Column) -> Column:
-    """The tree's phrases in pre-order, each with its span and its children (see `PHRASE`).
+    """The tree's phrases in pre-order, each a node with an array of nodes as its `children`.
 
-    The nodes are read from right to left, so that all children of a phrase are waiting at the
-    front of `orphans` when its label is reached. Only tag nodes have a `word`.
+    A node has its `node_id` in pre-order, `depth`, `label`, the span of words from `start` up to
+    `stop`, and a `word` if it is a tag. Sorting takes the place of recursion, so no depth is too
+    great and the cost is nearly linear.
     """
-    end = record(
-        node_id=count_of(tree, "("),
-        depth=F.lit(0),
-        label=F.lit(None),
-        start=leaf_count(tree),
-        stop=F.lit(None),
-        word=F.lit(None),
-    )
-    return F.aggregate(
-        F.reverse(F.split(F.substr(tree, F.lit(2)), r" \(")),
-        F.struct(F.array(end), F.array()).cast(
-            f"struct<orphans: array<{NODE}>, phrases: array<{PHRASE}>>"
-        ),
-        lambda state, text: F.when(text.endswith(")"), _read_leaf(state, text)).otherwise(
-            _read_phrase(state, text)
-        ),
-        lambda state: state.phrases,
-    )
+
+    def build(parts: Column) -> Column:
+        nodes = F.zip_with(parts.keys.opens, parts.keys.closes, lambda a, b: _node(parts, a, b))
+        return let(nodes, lambda by_depth: _group_children(parts.keys, by_depth))
+
+    keys = let(_parentheses(tree), _by_depth)
+    parts = let(node_texts(tree), lambda t: record(texts=t, starts=_words_before(t), keys=keys))
+    return let(parts, build)
 
 
+@built_once
 def phrases_and_words(tree: Column) -> Column:
     """A struct of the tree's `phrases` and the `words` that their spans point into."""
     return record(phrases=phrases(tree), words=leaf_words(tree))

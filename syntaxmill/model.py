@@ -79,30 +79,27 @@ class DependencyRules:
     """Which child heads a phrase, and how the other children relate to it."""
 
     def __init__(self, head_rules: DataFrame, dep_rules: DataFrame | None = None):
-        self.head_rules, self.dep_rules = head_rules, dep_rules
+        self._heads = tuple(collect_bounded(head_rules, MAX_DEPENDENCY_RULES, "head rules"))
+        self._relations = ()
+        if dep_rules is not None:
+            self._relations = tuple(collect_bounded(dep_rules, MAX_DEPENDENCY_RULES, "relations"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "DependencyRules":
         """From the tables `head_rules` and `dep_rules` of a model folder."""
         return cls(read_table(spark, folder, "head_rules"), read_table(spark, folder, "dep_rules"))
 
-    @cached_property
+    @property
     def head_ranks(self) -> Column:
-        rules = collect_bounded(self.head_rules, MAX_DEPENDENCY_RULES, "head rules")
-        return dependencies.head_lookup(rules)
-
-    @cached_property
-    def relations(self) -> Column:
-        rules = collect_bounded(self.dep_rules, MAX_DEPENDENCY_RULES, "relation rules")
-        return dependencies.relation_lookup(rules)
+        return dependencies.head_lookup(self._heads)
 
-    def basic(self, tree: Column) -> Column:
+    def basic(self, tree: Column | str) -> Column:
         """A tree's edges, one per word."""
-        return dependencies.basic_edges(tree, self.head_ranks, self.relations)
+        return dependencies.basic_edges(tree, self._heads, self._relations)
 
-    def collapsed(self, tree: Column) -> Column:
+    def collapsed(self, tree: Column | str) -> Column:
         """A tree's collapsed edges, one per word, with a null relation for punctuation."""
-        return dependencies.collapse(self.basic(tree))
+        return dependencies.collapsed_edges(tree, self._heads, self._relations)
 
 
 def save_rules(rules: DataFrame, folder: str) -> DataFrame:

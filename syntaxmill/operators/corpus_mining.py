@@ -75,7 +75,7 @@ def _innermost_noun_phrases(tree: Column) -> Column:
 
 def noun_phrase_index(places: DataFrame, grammar: Grammar) -> DataFrame:
     """Innermost noun phrases of several words, with their counts and their first place."""
-    found = let(trees.phrases_and_words(F.col("bracket")), _innermost_noun_phrases)
+    found = let(trees.phrases_and_words("bracket"), _innermost_noun_phrases)
     first = F.min(F.struct("url", "line_no"))
     return (
         _occurrences(places, grammar, found)
@@ -121,7 +121,7 @@ def _triples(edges: Column) -> Column:
 
 def subject_verb_object(places: DataFrame, grammar: Grammar, rules: DependencyRules) -> DataFrame:
     """Who does what to whom, with passives turned around and negation marked."""
-    found = _occurrences(places, grammar, let(rules.collapsed(F.col("bracket")), _triples))
+    found = _occurrences(places, grammar, let(rules.collapsed("bracket"), _triples))
     n, n_documents = _frequencies()
     return found.groupBy("subject", "verb", "object", "negated").agg(
         n, F.count_if("passive").alias("n_passive"), n_documents
@@ -134,7 +134,7 @@ TRIPLE = ["relation", "gov", "dep"]
 def word_edges(places: DataFrame, grammar: Grammar, rules: DependencyRules) -> DataFrame:
     """The collapsed edges between lower-case words, each with the number `n` of its places."""
     parses = parsing.parse(corpus.distinct_units(places), grammar).where("parsed")
-    edges = parses.select("n_places", F.inline(rules.collapsed(F.col("bracket"))))
+    edges = parses.select("n_places", F.inline(rules.collapsed("bracket")))
     return edges.where(F.col("relation") != "root").selectExpr(
         "relation", "lower(gov) AS gov", "lower(dep) AS dep", "n_places AS n"
     )

@@ -32,7 +32,7 @@ def estimate(counts: DataFrame, given: list[str], outcome: str) -> DataFrame:
 def count_rules(rows: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """How often the trees use each rule (`lhs`, `rhs` array); a tree counts `weight` times."""
     uses = F.transform(
-        trees.phrases(F.col("bracket")), lambda p: record(lhs=p.label, rhs=p.children.label)
+        trees.phrases("bracket"), lambda p: record(lhs=p.label, rhs=p.children.label)
     )
     n = F.sum(weight) if weight else F.count("*")
     return treebank.unfold(rows, uses).groupBy(*by, "lhs", "rhs").agg(n.alias("n"))
@@ -81,7 +81,7 @@ def estimate_rules_by_parent(rows: DataFrame) -> DataFrame:
 
         return prepend(use(F.lit(""), phrases[0]), F.flatten(F.transform(phrases, under)))
 
-    found = treebank.unfold(rows, let(trees.phrases(F.col("bracket")), uses))
+    found = treebank.unfold(rows, let(trees.phrases("bracket"), uses))
     return estimate(found.withColumn("n", F.lit(1)), ["parent", "lhs"], "rhs")
 
 

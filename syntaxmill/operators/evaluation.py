@@ -9,52 +9,64 @@ from syntaxmill.functions import tokens, trees
 from syntaxmill.functions.binding import let, once, record
 from syntaxmill.model import DependencyRules, Lexicon
 
+# From distinct units to their trees, as `parsing.parse` with a grammar.
+Parse = Callable[[DataFrame], DataFrame]
 
-def reparse(
-    gold: DataFrame, parse: Callable[[DataFrame], DataFrame], by: Sequence[str] = ()
-) -> DataFrame:
-    """Add `predicted`: the trees that `parse` gives for the units of each gold tree's words.
 
-    `gold` is read three times, so it should be a stored table. `parse` gets each distinct unit
-    once per value of the `by` columns, which tell apart the models to use.
+def _reparse(gold: DataFrame, parse: Parse, view: Column, by: Sequence[str] = ()) -> DataFrame:
+    """What `view` sees in the `bracket` of each gold tree (`gold`) and of its units' parses.
+
+    `predicted` has one member per unit, as a long sentence is cut. `parse` gets each distinct unit
+    once per value of the `by` columns, which tell apart the models to use. The trees are read
+    three times, so they should be a stored table.
     """
     cut = F.posexplode(tokens.cut_units(trees.sentence(F.col("bracket"))))
     places = gold.select("tree_id", *by, cut.alias("unit_no", "words"))
     places = places.withColumn("unit_id", tokens.unit_id(F.col("words")))
-    parses = parse(places.select("unit_id", *by, "words").distinct())
-    in_order = F.sort_array(F.collect_list(F.struct("unit_no", "bracket")))["bracket"]
-    placed = places.join(parses, ["unit_id", *by])
-    return gold.join(placed.groupBy("tree_id").agg(in_order.alias("predicted")), "tree_id")
+    parses = parse(places.select("unit_id", *by, "words").distinct()).withColumn("view", view)
+    in_order = F.sort_array(F.collect_list(F.struct("unit_no", "view")))["view"].alias("predicted")
+    predicted = places.join(parses, ["unit_id", *by]).groupBy("tree_id").agg(in_order)
+    return gold.withColumn("gold", view).join(predicted, "tree_id")
 
 
-def _as_one_tree(unit_trees: Column) -> Column:
-    """The children of all the units' tops under one top, so positions count over the sentence."""
-    top = f"({trees.ROOT} "
-    inner = F.transform(
-        unit_trees, lambda tree: F.substr(tree, F.lit(len(top) + 1), F.length(tree) - len(top) - 1)
-    )
-    return F.concat(F.lit(top), F.array_join(inner, " "), F.lit(")"))
+def _spans(phrases: Column) -> Column:
+    return F.transform(phrases, lambda p: record(label=p.label, start=p.start, stop=p.stop))
 
 
-def _brackets(tree: Column) -> Column:
-    """The labelled spans below the top. Repeats are numbered, so a set keeps them apart."""
-    spans = F.transform(
-        F.filter(trees.phrases(tree), lambda phrase: phrase.depth > 0),
-        lambda phrase: F.concat_ws(" ", phrase.label, phrase.start, phrase.stop),
-    )
+def _brackets(unit_spans: Column) -> Column:
+    """The labelled spans below the units' tops, with positions counted over all the units.
+
+    Repeats are numbered, so that a set keeps them apart.
+    """
+
+    def shifted(spans: Column, unit_no: Column) -> Column:
+        earlier = F.slice(unit_spans, 1, unit_no)
+        return let(
+            F.aggregate(earlier, F.lit(0), lambda n_words, unit: n_words + unit[0].stop),
+            lambda by: F.transform(
+                F.slice(spans, 2, F.size(spans)),
+                lambda span: F.concat_ws(" ", span.label, span.start + by, span.stop + by),
+            ),
+        )
+
     return let(
-        F.sort_array(spans),
+        F.sort_array(F.flatten(F.transform(unit_spans, shifted))),
         lambda ordered: F.transform(
-            ordered, lambda span, i: F.concat_ws(" ", span, i - F.array_position(ordered, span))
+            ordered,
+            lambda span, i: F.when(
+                span == F.get(ordered, i - 1),
+                F.concat_ws(" ", span, i - F.array_position(ordered, span)),
+            ).otherwise(span),
         ),
     )
 
 
-def bracket_scores(reparsed: DataFrame, group: str) -> DataFrame:
+def bracket_scores(
+    valid: DataFrame, parse: Parse, group: str, by: Sequence[str] = ()
+) -> DataFrame:
     """Labelled bracket counts, `precision`, `recall`, `f1` and exact matches per group."""
-    sides = record(
-        gold=_brackets(F.col("bracket")), predicted=_brackets(_as_one_tree(F.col("predicted")))
-    )
+    reparsed = _reparse(valid, parse, _spans(trees.phrases("bracket")), by)
+    sides = record(gold=_brackets(F.array("gold")), predicted=_brackets(F.col("predicted")))
     per_tree = reparsed.select(group, once(sides).alias("sides")).select(
         group,
         F.size("sides.gold").alias("n_gold"),
@@ -76,18 +88,19 @@ def bracket_scores(reparsed: DataFrame, group: str) -> DataFrame:
     )
 
 
-def tag_confusion(reparsed: DataFrame, lexicon: Lexicon) -> DataFrame:
+def tag_confusion(valid: DataFrame, parse: Parse, lexicon: Lexicon) -> DataFrame:
     """How often each `gold_tag` comes out as each `predicted_tag`, for `known` words and others."""
     leaves = F.arrays_zip(
         trees.leaf_words(F.col("bracket")).alias("word"),
-        trees.leaf_tags(F.col("bracket")).alias("gold_tag"),
-        F.flatten(F.transform("predicted", trees.leaf_tags)).alias("predicted_tag"),
+        F.col("gold").alias("gold_tag"),
+        F.flatten("predicted").alias("predicted_tag"),
     )
     keys = lexicon.entries.select("word_key").distinct()
     # At most one row per predicted tag meets in this window.
     total = F.sum("n").over(Window.partitionBy("gold_tag", "known"))
     return (
-        reparsed.select(F.inline(leaves))
+        _reparse(valid, parse, trees.leaf_tags(F.col("bracket")))
+        .select(F.inline(leaves))
         .groupBy("word", "gold_tag", "predicted_tag")
         .agg(F.count("*").alias("n"))
         .join(keys, F.lower("word") == F.col("word_key"), "left")
@@ -97,7 +110,7 @@ def tag_confusion(reparsed: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
-def attachment_scores(reparsed: DataFrame, rules: DependencyRules) -> DataFrame:
+def attachment_scores(valid: DataFrame, parse: Parse, rules: DependencyRules) -> DataFrame:
     """Per `relation`: how many words get the right governor, and the right label as well."""
 
     def verdict(gold: Column, predicted: Column) -> Column:
@@ -107,10 +120,8 @@ def attachment_scores(reparsed: DataFrame, rules: DependencyRules) -> DataFrame:
             gold=gold.relation, predicted=predicted.relation, attached=gov_idx == gold.gov_idx
         )
 
-    verdicts = let(
-        F.transform(F.concat(F.array("bracket"), "predicted"), rules.basic),
-        lambda edges: F.zip_with(edges[0], F.flatten(F.slice(edges, 2, F.size(edges))), verdict),
-    )
+    reparsed = _reparse(valid, parse, rules.basic("bracket"))
+    verdicts = F.zip_with("gold", F.flatten("predicted"), verdict)
     outcomes = reparsed.select(F.inline(verdicts)).groupBy("gold", "predicted", "attached").count()
     sides = outcomes.withColumn("same", F.col("gold") == F.col("predicted")).select(
         "*", F.posexplode(F.array("gold", "predicted")).alias("side", "relation")

@@ -10,18 +10,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from syntaxmill.chart import fill, readout
+from syntaxmill.chart import fill, forest, readout
 from syntaxmill.chart import grammar as chart_grammar
-from syntaxmill.chart.grammar import COST_SCALE, ChartGrammar, Rule
+from syntaxmill.chart.grammar import ChartGrammar, Rule
 from syntaxmill.functions.binding import constant
 from syntaxmill.functions.trees import ROOT, flat_tree, sentence, tag_node
 from syntaxmill.model import Grammar, Lexicon
 from syntaxmill.operators import join_parsing, tagging
 from syntaxmill.session import parallelism, ship_with_tasks
 
-ship_with_tasks(chart_grammar, fill, readout)
+ship_with_tasks(chart_grammar, fill, forest, readout)
 
-DEFAULT_BEAM = 8 * COST_SCALE
+# On English prose, this reach loses the cheapest tree of well under 1% of the units.
+DEFAULT_REACH = 14
+# A forest of all trees is many times larger than its chart, so it is grown in smaller blocks.
+CELLS_FOR_ALL_TREES = readout.MAX_CELLS // 8
 
 # A cover is any sequence of pieces. Each piece costs more than any tree can, so that the
 # cheapest cover has the fewest pieces.
@@ -62,19 +65,19 @@ def _compile_covers(grammar: Grammar, without: str | None = None) -> ChartGramma
     return ChartGrammar(rules, labels, COVER)
 
 
-def _ranked_trees(units: DataFrame, compiled: ChartGrammar, beam: int | None = None) -> DataFrame:
+def _ranked_trees(units: DataFrame, compiled: ChartGrammar, reach: int | None = None) -> DataFrame:
     columns = "rank int, cost bigint, gap bigint, bracket string"
-    return _read_charts(
-        units, compiled, readout.best_trees, columns, all_edges=compiled.k > 1, beam=beam
-    )
+    return _read_charts(units, compiled, readout.best_trees, columns, reach=reach)
 
 
-def parse(units: DataFrame, grammar: Grammar, beam: int | None = None) -> DataFrame:
+def parse(units: DataFrame, grammar: Grammar, reach: int | None = None) -> DataFrame:
     """The cheapest tree of each unit: `parsed`, `cost`, `bracket`, and its `n_unknown` words.
 
     Ties go to the smallest written form. A unit without a tree gets a null cost and the flat tree
-    of its words' cheapest tags. A `beam` gives up unlikely phrases early, and with them the
-    promise of the cheapest tree. A grammar too large to send to the tasks is joined instead.
+    of its words' cheapest tags. A grammar too large to send to the tasks is joined instead.
+
+    A `reach` gives up phrases of more words than that unless they end with their unit, which is
+    faster on long units but no longer promises the cheapest tree.
     """
     if not grammar.fits_in_a_task:
         return join_parsing.parse(units, grammar)
@@ -83,7 +86,7 @@ def parse(units: DataFrame, grammar: Grammar, beam: int | None = None) -> DataFr
     prepared = _with_leaves(units, grammar.lexicon, n_unknown).withColumn(
         "flat", flat_tree(F.array_join(cheapest_tags, " "))
     )
-    return _ranked_trees(prepared, _compile(grammar), beam).select(
+    return _ranked_trees(prepared, _compile(grammar), reach).select(
         *(name for name in units.columns if name != "words"),
         F.col("cost").isNotNull().alias("parsed"),
         "cost",
@@ -138,7 +141,7 @@ def probabilities(units: DataFrame, grammar: Grammar) -> DataFrame:
         _compile(grammar),
         readout.probabilities,
         "log_prob double, best_share double",
-        all_edges=True,
+        max_cells=CELLS_FOR_ALL_TREES,
     )
 
 
@@ -153,7 +156,7 @@ def expected_rule_uses(units: DataFrame, grammar: Grammar) -> DataFrame:
         _compile(grammar),
         readout.rule_uses,
         "rule_no bigint, expected double",
-        all_edges=True,
+        max_cells=CELLS_FOR_ALL_TREES,
     )
     rules = constant(
         [rule._asdict() for rule in grammar.shipped_rules],

@@ -55,13 +55,13 @@ def _edge_measures(edges: Column) -> Column:
 
 def complexity(places: DataFrame, grammar: Grammar, rules: DependencyRules) -> DataFrame:
     """Per `url`, over its parsed units: mean length, height, clauses, distance and passives."""
-    parsed, tree = F.col("parsed"), F.col("bracket")
+    parsed = F.col("parsed")
     measured = annotate(
         places,
         grammar,
         parsed=parsed,
-        tree=F.when(parsed, let(trees.phrases(tree), _tree_measures)),
-        edges=F.when(parsed, let(rules.collapsed(tree), _edge_measures)),
+        tree=F.when(parsed, let(trees.phrases("bracket"), _tree_measures)),
+        edges=F.when(parsed, let(rules.collapsed("bracket"), _edge_measures)),
     )
     return (
         measured.where(parsed)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from syntaxmill.chart.grammar import COST_SCALE
 from syntaxmill.functions import trees
-from syntaxmill.functions.binding import constant, prepend, record
+from syntaxmill.functions.binding import constant, record
 from syntaxmill.functions.tokens import UNKNOWN
 from syntaxmill.model import Lexicon, collect_bounded
 from syntaxmill.operators import estimation, tagging, treebank
@@ -66,19 +66,20 @@ class Tagger:
 
         def cheapest(paths: Column, tag: Column, tag_cost: Column) -> Column:
             def extended(path: Column) -> Column:
-                step = F.coalesce(costs[path.tags[0]][tag], F.lit(self._unseen_cost))
-                return record(cost=path.cost + step + tag_cost, tags=prepend(tag, path.tags))
+                step = F.coalesce(costs[path.last][tag], F.lit(self._unseen_cost))
+                tags = F.concat(path.tags, F.lit(" "), tag)
+                return record(cost=path.cost + step + tag_cost, last=tag, tags=tags)
 
             return F.array_min(F.transform(paths, extended))
 
         def finish(paths: Column) -> Column:
-            backwards = cheapest(paths, F.lit(BOUNDARY), F.lit(0)).tags
-            return F.reverse(F.array_remove(backwards, BOUNDARY))
+            return F.split(F.trim(cheapest(paths, F.lit(BOUNDARY), F.lit(0)).tags), " ")
 
-        path_type = "array<struct<cost: bigint, tags: array<string>>>"
+        # Spark copies the paths at every word, which is cheap for a string and dear for an array.
+        path_type = "array<struct<cost: bigint, last: string, tags: string>>"
         return F.aggregate(
             leaves,
-            constant([{"cost": 0, "tags": [BOUNDARY]}], path_type),
+            constant([{"cost": 0, "last": BOUNDARY, "tags": ""}], path_type),
             lambda paths, leaf: F.transform(leaf.tags, lambda t: cheapest(paths, t.tag, t.cost)),
             finish,
         )

@@ -56,7 +56,7 @@ def verb_frames(valid: DataFrame, rules: DependencyRules) -> DataFrame:
             )
         )
 
-    found = unfold(valid.select("bracket"), let(trees.phrases_and_words(F.col("bracket")), uses))
+    found = unfold(valid.select("bracket"), let(trees.phrases_and_words("bracket"), uses))
     return with_share(found.groupBy("verb", "frame").agg(F.count("*").alias("n")), ["verb"])
 
 
@@ -112,7 +112,7 @@ def search(valid: DataFrame, patterns: dict[str, Pattern] = PATTERNS) -> DataFra
         )
 
     found = let(
-        trees.phrases_and_words(F.col("bracket")),
+        trees.phrases_and_words("bracket"),
         lambda tree: F.flatten(F.transform(tree.phrases, lambda phrase: matches(phrase, tree))),
     )
     return unfold(valid, found)
@@ -121,21 +121,15 @@ def search(valid: DataFrame, patterns: dict[str, Pattern] = PATTERNS) -> DataFra
 def _lineages(edges: Column) -> Column:
     """For each name, in word order, the edges from it up to the root."""
 
-    def lineage(name: Column) -> Column:
-        def climb(path: Column, _: Column) -> Column:
-            gov_idx = F.element_at(path, -1).gov_idx
-            longer = F.concat(path, F.array(F.element_at(edges, gov_idx)))
-            return F.when(gov_idx > 0, longer).otherwise(path)
-
-        return F.aggregate(
-            edges,
-            F.array(name),
-            climb,
-            lambda path: record(idx=path.dep_idx, relations=path.relation),
-        )
+    def climb(path: Column, _: Column) -> Column:
+        gov_idx = edges[F.element_at(path, -1) - 1].gov_idx
+        return F.when(gov_idx > 0, F.concat(path, F.array(gov_idx))).otherwise(path)
+
+    def labelled(path: Column) -> Column:
+        return record(idx=path, relations=F.transform(path, lambda idx: edges[idx - 1].relation))
 
     names = F.filter(edges, lambda edge: (edge.tag == "NNP") & (edge.relation != "compound"))
-    return F.transform(names, lineage)
+    return F.transform(names, lambda name: F.aggregate(edges, F.array(name.dep_idx), climb, labelled))
 
 
 def _path(source: Column, target: Column) -> Column:
@@ -167,7 +161,7 @@ def name_paths(valid: DataFrame, rules: DependencyRules) -> DataFrame:
     carried = [name for name in valid.columns if name != "bracket"]
     return (
         valid.where(F.regexp_count(tree, F.lit(r"\(NNP ")) > 1)
-        .select(*carried, once(let(rules.basic(tree), _lineages)).alias("names"))
+        .select(*carried, once(let(rules.basic("bracket"), _lineages)).alias("names"))
         .select("*", F.posexplode(names).alias("pos", "source"))
         .select(*carried, F.inline(F.transform(later, lambda name: _path(F.col("source"), name))))
     )

@@ -74,7 +74,7 @@ def nodes(rows: DataFrame) -> DataFrame:
         top = describe(phrases[0], F.lit(None).cast("int"), F.lit(None).cast("string"))
         return prepend(top, F.flatten(children))
 
-    return unfold(rows, let(trees.phrases(F.col("bracket")), all_nodes))
+    return unfold(rows, let(trees.phrases("bracket"), all_nodes))
 
 
 def tags(rows: DataFrame) -> DataFrame:
@@ -102,15 +102,15 @@ def heads(rows: DataFrame, rules: DependencyRules) -> DataFrame:
             ),
         )
 
-    return unfold(rows, let(trees.phrases_and_words(F.col("bracket")), headed))
+    return unfold(rows, let(trees.phrases_and_words("bracket"), headed))
 
 
 def basic_dependencies(rows: DataFrame, rules: DependencyRules) -> DataFrame:
     """Per word, the edge into it: `dep_idx`, `dep`, `relation`, `gov_idx` and `gov`."""
-    return unfold(rows, rules.basic(F.col("bracket"))).drop("tag")
+    return unfold(rows, rules.basic("bracket")).drop("tag")
 
 
 def collapsed_dependencies(rows: DataFrame, rules: DependencyRules) -> DataFrame:
     """The same edges without punctuation, with prepositions and conjunctions in the relation."""
-    edges = dependencies.without_punctuation(rules.collapsed(F.col("bracket")))
+    edges = dependencies.without_punctuation(rules.collapsed("bracket"))
     return unfold(rows, edges).drop("tag")

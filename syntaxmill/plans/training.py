@@ -102,7 +102,7 @@ def cross_validate(valid: DataFrame) -> DataFrame:
     def parse_by_fold(units: DataFrame) -> DataFrame:
         return _union(parsing.parse(_of_fold(units, fold), grammars[fold]) for fold in sizes)
 
-    scores = evaluation.bracket_scores(evaluation.reparse(gold, parse_by_fold, by), "fold")
+    scores = evaluation.bracket_scores(gold, parse_by_fold, "fold", by)
     return scores.withColumn("n_train", sum(sizes.values()) - F.col("n_trees"))
 
 

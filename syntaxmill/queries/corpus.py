@@ -68,9 +68,9 @@ def constituency_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pruned_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Nearly always the same trees, found with a beam that gives up unlikely phrases."""
+    """Nearly always the same trees, found sooner by giving up long phrases in mid-sentence."""
     grammar = Grammar.load(spark, folder)
-    parses = parsing.parse(_sized_units(spark, folder), grammar, parsing.DEFAULT_BEAM)
+    parses = parsing.parse(_sized_units(spark, folder), grammar, parsing.DEFAULT_REACH)
     return parses.select("unit_id", "n_words", "parsed", "cost", "bracket")
 
 

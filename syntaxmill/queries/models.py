@@ -27,9 +27,8 @@ def _estimated_lexicon(spark: SparkSession, folder: str) -> DataFrame:
     return estimation.estimate_lexicon(estimation.count_words(valid_trees(spark, folder)))
 
 
-def _reparsed(spark: SparkSession, folder: str, grammar: Grammar) -> DataFrame:
-    gold = stage(treebank.valid_trees(read_table(spark, folder, "treebank")))
-    return evaluation.reparse(gold, partial(parsing.parse, grammar=grammar))
+def _gold_trees(spark: SparkSession, folder: str) -> DataFrame:
+    return stage(treebank.valid_trees(read_table(spark, folder, "treebank").fillna("", "genre")))
 
 
 def model_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,20 +86,22 @@ def fast_tagger(spark: SparkSession, folder: str) -> DataFrame:
 
 def bracket_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The given model's labelled bracket scores on the treebank, per genre."""
-    reparsed = _reparsed(spark, folder, Grammar.load(spark, folder))
-    return evaluation.bracket_scores(reparsed.fillna("", "genre"), "genre")
+    parse = partial(parsing.parse, grammar=Grammar.load(spark, folder))
+    return evaluation.bracket_scores(_gold_trees(spark, folder), parse, "genre")
 
 
 def tag_confusion(spark: SparkSession, folder: str) -> DataFrame:
     """Which tags the given model confuses, for known and for unknown words."""
     grammar = Grammar.load(spark, folder)
-    return evaluation.tag_confusion(_reparsed(spark, folder, grammar), grammar.lexicon)
+    parse = partial(parsing.parse, grammar=grammar)
+    return evaluation.tag_confusion(_gold_trees(spark, folder), parse, grammar.lexicon)
 
 
 def attachment_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The given model's dependency accuracy on the treebank, per relation."""
-    reparsed = _reparsed(spark, folder, Grammar.load(spark, folder))
-    return evaluation.attachment_scores(reparsed, DependencyRules.load(spark, folder))
+    parse = partial(parsing.parse, grammar=Grammar.load(spark, folder))
+    rules = DependencyRules.load(spark, folder)
+    return evaluation.attachment_scores(_gold_trees(spark, folder), parse, rules)
 
 
 def grammar_cross_validation(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,7 +79,7 @@ def penn_render(spark: SparkSession, folder: str) -> DataFrame:
 
 def dependency_render(spark: SparkSession, folder: str) -> DataFrame:
     """Each tree's collapsed dependencies, printed as a list."""
-    edges = without_punctuation(DependencyRules.load(spark, folder).collapsed(F.col("bracket")))
+    edges = without_punctuation(DependencyRules.load(spark, folder).collapsed("bracket"))
     with_edges = valid_trees(spark, folder).withColumn("edges", once(edges))
     rendered = render.edge_list(F.col("edges")).alias("rendered")
     return with_edges.select("tree_id", F.size("edges").alias("n_edges"), rendered)

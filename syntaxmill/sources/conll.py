@@ -9,7 +9,7 @@ from syntaxmill.model import DependencyRules
 
 def write_conll(trees: DataFrame, rules: DependencyRules, folder: str, key: str) -> None:
     """Export trees to `<folder>/conll`. A block is one row, so no file ends within one."""
-    blocks = trees.select(conll_block(F.col(key), rules.basic(F.col("bracket"))).alias("block"))
+    blocks = trees.select(conll_block(F.col(key), rules.basic("bracket")).alias("block"))
     blocks.write.mode("overwrite").text(f"{folder}/conll", lineSep="\n")
 
 
