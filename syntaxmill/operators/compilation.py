@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from syntaxmill.chart.grammar import COST_SCALE
 from syntaxmill.functions.trees import ROOT
-from syntaxmill.session import checkpoint
+from syntaxmill.scratch import checkpoint
 
 
 def unary_closure(rules: DataFrame, prefer_short: bool = True) -> DataFrame:

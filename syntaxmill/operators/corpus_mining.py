@@ -13,7 +13,7 @@ from syntaxmill.model import DependencyRules, Grammar
 from syntaxmill.operators import corpus, parsing
 from syntaxmill.operators.annotation import annotate
 from syntaxmill.operators.counting import commonest, with_total
-from syntaxmill.session import checkpoint, stage
+from syntaxmill.scratch import checkpoint, stage
 
 
 def _occurrences(places: DataFrame, grammar: Grammar, records: Column) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from syntaxmill.operators.skew import look_up
+
 
 def with_total(counts: DataFrame, group: list[str], name: str, among: DataFrame) -> DataFrame:
     """Add the sum of `n` over the rows of `among` that are in each row's group.
@@ -10,7 +12,7 @@ def with_total(counts: DataFrame, group: list[str], name: str, among: DataFrame)
     A join rather than a window, because one group (the nouns, say) can be most of the table.
     """
     totals = among.groupBy(*group).agg(F.sum("n").alias(name))
-    return counts.join(totals, group).select(*counts.columns, name)
+    return look_up(counts, totals, group).select(*counts.columns, name)
 
 
 def with_share(counts: DataFrame, group: list[str], name: str = "share") -> DataFrame:

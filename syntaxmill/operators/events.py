@@ -11,7 +11,8 @@ from syntaxmill.operators.messages import ACK, DONE, ERROR, status_events
 
 def decode(messages: DataFrame) -> DataFrame:
     """One typed event per message, however often it was delivered."""
-    return status_events(messages).drop("received_at").dropDuplicates(["message_id"])
+    # Copies agree in their kind; naming it lets Spark filter by kind before the shuffle.
+    return status_events(messages).drop("received_at").dropDuplicates(["message_id", "kind"])
 
 
 def attribute_errors(events: DataFrame) -> DataFrame:

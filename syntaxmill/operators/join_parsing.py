@@ -12,7 +12,7 @@ from syntaxmill.functions.tokens import word_count
 from syntaxmill.functions.trees import ROOT, flat_tree, tag_node
 from syntaxmill.model import Grammar
 from syntaxmill.operators import compilation, tagging
-from syntaxmill.session import new_folder, stage
+from syntaxmill.scratch import new_folder, stage
 
 CELL = ["unit_id", "start", "stop", "label"]
 

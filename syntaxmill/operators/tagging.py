@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from syntaxmill.functions.binding import constant
 from syntaxmill.functions.tokens import SHAPES, UNKNOWN, word_shape
 from syntaxmill.model import Lexicon
+from syntaxmill.operators.skew import look_up
 
 
 def _unseen_entry(word: Column, lexicon: Lexicon) -> Column:
@@ -29,7 +30,7 @@ def look_up_words(units: DataFrame, lexicon: Lexicon) -> DataFrame:
     known = lexicon.entries.groupBy("word_key").agg(F.struct("word_key", tags).alias("known"))
     words = units.select("*", F.posexplode(F.split("words", " ")).alias("word_offset", "word"))
     return (
-        words.join(known, F.lower("word") == F.col("word_key"), "left")
+        look_up(words.withColumn("word_key", F.lower("word")), known, ["word_key"], "left")
         .withColumn("entry", F.coalesce("known", _unseen_entry(F.col("word"), lexicon)))
         .select(*units.columns, (F.col("word_offset") + 1).alias("idx"), "word", "entry.*")
         .withColumn("unknown", F.col("word_key").isin(UNKNOWN, *SHAPES))

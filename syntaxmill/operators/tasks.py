@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from syntaxmill.functions.text import field, split_lines, tab_record
 from syntaxmill.operators.corpus import is_readable, readable_documents
+from syntaxmill.operators.skew import salted_look_up
 
 POS, CONSTITUENCY, DEPENDENCY = ANALYSES = ("POS", "CONSTITUENCY", "DEPENDENCY")
 OK, MALFORMED, UNKNOWN_TYPE, FETCH_ERROR = "ok", "malformed", "unknown_type", "fetch_error"
@@ -69,9 +70,16 @@ def expand(manifests: DataFrame) -> DataFrame:
     )
 
 
+def with_status(tasks: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Add each task's `status`, without moving any document."""
+    readable = fetched.where(is_readable()).select("url", F.lit(True).alias("readable"))
+    joined = tasks.join(readable, "url", "left")
+    return joined.select(*tasks.columns, status(F.col("readable")).alias("status"))
+
+
 def with_documents(tasks: DataFrame, fetched: DataFrame) -> DataFrame:
     """Add each task's `status`, and the `text` of its document if that is `ok`."""
-    joined = tasks.join(readable_documents(fetched).select("url", "text"), "url", "left")
+    joined = salted_look_up(tasks, readable_documents(fetched).select("url", "text"), ["url"])
     return joined.select(
         *tasks.columns,
         status(F.col("text").isNotNull()).alias("status"),

@@ -7,20 +7,19 @@ from pyspark.sql import functions as F
 
 from syntaxmill.model import DependencyRules, Grammar
 from syntaxmill.operators import corpus, parsing, treebank
-from syntaxmill.sources.tables import write_table
+from syntaxmill.sources.tables import write_table, write_tables
 
 log = logging.getLogger(__name__)
 
 
-def _report_coverage(trees: DataFrame, output: str) -> None:
+def _summary(trees: DataFrame) -> DataFrame:
     n_units = F.coalesce(F.sum("n_places"), F.lit(0))
     n_parsed = F.coalesce(F.sum(F.when(F.col("parsed"), F.col("n_places"))), F.lit(0))
-    summary = trees.agg(
+    return trees.agg(
         n_units.alias("n_units"),
         n_parsed.alias("n_parsed"),
         F.try_divide(n_parsed, n_units).alias("parsed_share"),
     )
-    log.info("annotated %s: %s", output, write_table(summary, output, "summary").first().asDict())
 
 
 def annotate_corpus(
@@ -32,14 +31,20 @@ def annotate_corpus(
     unit), `unreadable_documents`, and a `summary` with the share of units that have a real parse.
     A rerun replaces them.
     """
-    write_table(corpus.unreadable_documents(fetched), output, "unreadable_documents")
-    documents = corpus.readable_documents(fetched).select("url", "text")
-    places = write_table(corpus.units(documents), output, "units")
+    places, _ = write_tables(
+        output,
+        units=corpus.units(corpus.readable_documents(fetched).select("url", "text")),
+        unreadable_documents=corpus.unreadable_documents(fetched),
+    )
     trees = write_table(parsing.parse(corpus.distinct_units(places), grammar), output, "trees")
-    _report_coverage(trees, output)
-    tags = write_table(treebank.tags(trees.select("unit_id", "parsed", "bracket")), output, "tags")
-    edges = treebank.collapsed_dependencies(trees.select("unit_id", "bracket"), rules)
-    edges = write_table(edges, output, "dependencies").withColumnRenamed("dep_idx", "idx")
+    tags, edges, summary = write_tables(
+        output,
+        tags=treebank.tags(trees.select("unit_id", "parsed", "bracket")),
+        dependencies=treebank.collapsed_dependencies(trees.select("unit_id", "bracket"), rules),
+        summary=_summary(trees),
+    )
+    log.info("annotated %s: %s", output, summary.first().asDict())
+    edges = edges.withColumnRenamed("dep_idx", "idx")
     return places.join(tags.join(edges, ["unit_id", "idx"], "left"), "unit_id").select(
         "url", *corpus.DOCUMENT_ORDER, "idx", "word", "tag", "relation", "gov_idx", "parsed"
     )

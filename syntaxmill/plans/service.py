@@ -9,12 +9,16 @@ from syntaxmill.functions.render import Style
 from syntaxmill.operators import progress, reports, tasks
 from syntaxmill.operators.analysis import Analyzer
 from syntaxmill.schemas import INPUT_SCHEMAS
-from syntaxmill.session import parallelism, stage
+from syntaxmill.scratch import stage
+from syntaxmill.session import parallelism
 from syntaxmill.sources.fetch import FetchPolicy, fetch
 from syntaxmill.sources.files import write_files
 from syntaxmill.sources.inbox import check_tasks_per_worker
 from syntaxmill.sources.stores import Store
-from syntaxmill.sources.tables import write_table
+from syntaxmill.sources.tables import write_table, write_tables
+
+# A table of fetched documents, or the policy under which to download them.
+Documents = DataFrame | FetchPolicy
 
 
 def worker_count(manifests: DataFrame, n: int) -> int:
@@ -24,11 +28,11 @@ def worker_count(manifests: DataFrame, n: int) -> int:
     return min(math.ceil(n_tasks / n), parallelism(manifests.sparkSession))
 
 
-def download_documents(
-    todo: DataFrame, output: str, policy: FetchPolicy = FetchPolicy(), n_workers: int | None = None
-) -> DataFrame:
-    """Fetch the documents of the runnable tasks, each once, into the table `web_texts`."""
-    return write_table(fetch(todo.where(tasks.is_runnable()), policy, n_workers), output, "web_texts")
+def documents_for(todo: DataFrame, documents: Documents, n_workers: int | None = None) -> DataFrame:
+    """The given table; or, given a policy, the runnable tasks' documents, each downloaded once."""
+    if isinstance(documents, FetchPolicy):
+        return stage(fetch(todo.where(tasks.is_runnable()), documents, n_workers))
+    return documents
 
 
 def write_reports(parts: DataFrame, output: str, style: Style = Style.COMPAT) -> DataFrame:
@@ -47,24 +51,26 @@ def merge_results(results: DataFrame, manifests: DataFrame, style: Style) -> Dat
 
 def run_jobs(
     manifests: DataFrame,
-    documents: DataFrame | FetchPolicy,
+    documents: Documents,
     analyzer: Analyzer,
     output: str,
     n: int,
 ) -> DataFrame:
     """Run every job. Returns `n_tasks`, `n_ok`, `n_failed` and the `html` per job.
 
-    `documents` is a table of fetched documents, or the policy under which to download them. `n`,
-    the tasks per worker, sizes the work and never changes a result. `output` gets the tables
-    `task_results`, `failed_tasks` and `job_results` and the folder `reports`; a rerun replaces them.
+    `n`, the tasks per worker, sizes the work and never changes a result. `output` gets the tables
+    `task_results`, `failed_tasks` and `job_results`, and the folder `reports`. A rerun replaces
+    them.
     """
     n_workers = worker_count(manifests, n)
     todo = tasks.expand(manifests).repartition(n_workers, "task_id")
-    if isinstance(documents, FetchPolicy):
-        documents = download_documents(todo, output, documents, n_workers)
+    documents = documents_for(todo, documents, n_workers)
     results = write_table(analyzer.run(todo, documents), output, "task_results")
-    write_table(tasks.explain_failures(results, documents), output, "failed_tasks")
-    parts = write_table(merge_results(results, manifests, analyzer.style), output, "job_results")
+    parts, _ = write_tables(
+        output,
+        job_results=merge_results(results, manifests, analyzer.style),
+        failed_tasks=tasks.explain_failures(results, documents),
+    )
     return reports.whole(write_reports(parts, output, analyzer.style), "html")
 
 
@@ -82,7 +88,7 @@ def _as_attempts(results: DataFrame) -> DataFrame:
 def resume_jobs(
     manifests: DataFrame,
     attempts: DataFrame,
-    documents: DataFrame | FetchPolicy,
+    documents: Documents,
     analyzer: Analyzer,
     output: str,
 ) -> DataFrame:
@@ -97,11 +103,9 @@ def resume_jobs(
     states = stage(progress.task_states(tasks.expand(manifests), current))
     todo = progress.unfinished(states)
     todo = todo.select(*tasks.TASK_KEY, "raw", "analysis", "url", "next_attempt")
-    if isinstance(documents, FetchPolicy):
-        documents = download_documents(todo, output, documents)
+    documents = documents_for(todo, documents)
     rerun = stage(analyzer.run(todo, documents))
     added.write(_as_attempts(rerun))
-    write_table(tasks.explain_failures(rerun, documents), output, "failed_tasks")
 
     columns, status = [*tasks.TASK_KEY, "output"], F.col("status")
     kept = states.where(F.col("state") == tasks.OK).select(*columns)
@@ -111,7 +115,10 @@ def resume_jobs(
         "n_rerun_ok": status == tasks.OK,
         "n_failed": status != tasks.OK,
     }
-    parts = reports.merge(results, tasks.empty_jobs(manifests), counts)
-    parts = write_table(parts, output, "job_results")
+    parts, _ = write_tables(
+        output,
+        job_results=reports.merge(results, tasks.empty_jobs(manifests), counts),
+        failed_tasks=tasks.explain_failures(rerun, documents),
+    )
     write_reports(parts, output, analyzer.style)
     return reports.whole(parts)

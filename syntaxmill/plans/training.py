@@ -10,17 +10,16 @@ from syntaxmill.functions import trees
 from syntaxmill.model import Grammar, Lexicon, save_lexicon, save_rules
 from syntaxmill.operators import compilation, corpus, estimation, evaluation, parsing, tagger
 from syntaxmill.operators import treebank as treebanks
-from syntaxmill.session import checkpoint, side_by_side, stage
-from syntaxmill.sources.tables import write_table
+from syntaxmill.scratch import checkpoint, stage
+from syntaxmill.session import side_by_side
+from syntaxmill.sources.tables import write_table, write_tables
 
 
 def clean_treebank(treebank: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     """Write and return the tables `valid_trees`, in canonical form, and `invalid_trees`."""
     checked = treebanks.check(treebank)
-    return side_by_side(
-        lambda: write_table(treebanks.accepted(checked), output, "valid_trees"),
-        lambda: write_table(treebanks.rejected(checked), output, "invalid_trees"),
-    )
+    valid, invalid = treebanks.accepted(checked), treebanks.rejected(checked)
+    return write_tables(output, valid_trees=valid, invalid_trees=invalid)
 
 
 def train(treebank: DataFrame, model_folder: str) -> Grammar:
@@ -44,8 +43,12 @@ def compile_model(rules: DataFrame, entries: DataFrame, output: str) -> DataFram
     """Write `compiled_rules` and `compiled_lexicon`, both with one-child chains folded in."""
     rules, entries = side_by_side(lambda: checkpoint(rules), lambda: checkpoint(entries))
     chains = compilation.unary_closure(rules)
-    write_table(compilation.compile_lexicon(entries, chains), output, "compiled_lexicon")
-    return write_table(compilation.compile_rules(rules, chains), output, "compiled_rules")
+    compiled, _ = write_tables(
+        output,
+        compiled_rules=compilation.compile_rules(rules, chains),
+        compiled_lexicon=compilation.compile_lexicon(entries, chains),
+    )
+    return compiled
 
 
 def self_train(

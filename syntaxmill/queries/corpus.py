@@ -8,7 +8,7 @@ from syntaxmill.functions.tokens import word_count
 from syntaxmill.model import DependencyRules, Grammar, Lexicon
 from syntaxmill.operators import annotation, corpus, corpus_mining, parsing, profiling, tagging
 from syntaxmill.plans import annotate
-from syntaxmill.session import new_folder
+from syntaxmill.scratch import new_folder
 from syntaxmill.sources.tables import read_table, write_table
 
 

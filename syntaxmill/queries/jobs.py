@@ -8,7 +8,7 @@ from syntaxmill.operators import imports, progress, reports, tasks
 from syntaxmill.operators.analysis import Analyzer
 from syntaxmill.operators.tasks import TASK_KEY
 from syntaxmill.plans import results, service
-from syntaxmill.session import new_folder
+from syntaxmill.scratch import new_folder
 from syntaxmill.sources import fetch, inbox, stores
 from syntaxmill.sources.tables import read_table, write_table
 
@@ -69,8 +69,7 @@ def job_submit(spark: SparkSession, folder: str) -> DataFrame:
 
 def live_url_fetch(spark: SparkSession, folder: str) -> DataFrame:
     """Download each document that a runnable task names, within the default limits."""
-    fetched = service.download_documents(_tasks(spark, folder), new_folder(spark, "fetch"))
-    return fetch.describe(fetched)
+    return fetch.describe(service.documents_for(_tasks(spark, folder), fetch.FetchPolicy()))
 
 
 def manifest_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +97,7 @@ def task_documents(spark: SparkSession, folder: str) -> DataFrame:
 def task_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the tasks that cannot run, each with its line and its cause."""
     fetched = read_table(spark, folder, "web_texts")
-    failed = tasks.explain_failures(tasks.with_documents(_tasks(spark, folder), fetched), fetched)
+    failed = tasks.explain_failures(tasks.with_status(_tasks(spark, folder), fetched), fetched)
     return write_table(failed, new_folder(spark, "errors"), "failed_tasks")
 
 

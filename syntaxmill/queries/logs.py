@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from syntaxmill.operators import events, tasks
-from syntaxmill.session import new_folder
+from syntaxmill.scratch import new_folder
 from syntaxmill.sources.tables import read_table, write_table
 
 

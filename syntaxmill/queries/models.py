@@ -11,7 +11,7 @@ from syntaxmill.operators.analysis import Analyzer
 from syntaxmill.plans import training
 from syntaxmill.queries.corpus import web_documents
 from syntaxmill.queries.trees import valid_trees
-from syntaxmill.session import new_folder, stage
+from syntaxmill.scratch import new_folder, stage
 from syntaxmill.sources.tables import read_table, write_table
 
 

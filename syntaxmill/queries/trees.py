@@ -10,7 +10,7 @@ from syntaxmill.functions.trees import leaf_count
 from syntaxmill.model import DependencyRules
 from syntaxmill.operators import tree_mining, treebank
 from syntaxmill.plans import training
-from syntaxmill.session import new_folder
+from syntaxmill.scratch import new_folder
 from syntaxmill.sources import conll
 from syntaxmill.sources.tables import read_table
 

@@ -1,16 +1,16 @@
-"""The Spark session, and the shared scratch space in which jobs cut their lineage."""
+"""The Spark session, and how work and small tables are shared out over the cluster."""
 
-import tempfile
-import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from types import ModuleType
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# With this many files per core, a task that meets a very large row no longer holds up its stage.
+AMPLE_FILES_PER_CORE = 16
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -29,38 +29,6 @@ def session_builder(name: str = "syntaxmill") -> SparkSession.Builder:
     return SparkSession.builder.appName(name).config(map=SETTINGS)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unnamed."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="syntaxmill-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
-
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-
-
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table, which outlives the executors that made it."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of a loop's state. Cheaper than `stage` if every column is read again."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def parallelism(spark: SparkSession) -> int:
     """The number of partitions for a step whose cost lies in computing rather than in bytes."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -68,9 +36,9 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out over the cluster, unless they already come from enough files to occupy it."""
+    """Deal rows out evenly over the cluster, unless they come from ample files anyway."""
     spark = rows.sparkSession
-    if len(rows.inputFiles()) >= spark.sparkContext.defaultParallelism:
+    if len(rows.inputFiles()) >= AMPLE_FILES_PER_CORE * spark.sparkContext.defaultParallelism:
         return rows
     return rows.repartition(parallelism(spark))
 
@@ -80,9 +48,9 @@ def side_by_side(*actions: Callable[[], Any]) -> tuple:
 
     The last tasks of one then do not leave the cluster idle. Job groups and the like carry over.
     """
-    spark = SparkSession.active()
+    targets = [inheritable_thread_target(SparkSession.active())(action) for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return tuple(action.result() for action in running)
 
 

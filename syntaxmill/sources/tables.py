@@ -1,8 +1,11 @@
 """Parquet tables. A folder of tables holds each as a file or folder named `<table>.parquet`."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from syntaxmill.schemas import INPUT_SCHEMAS
+from syntaxmill.session import side_by_side
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
@@ -33,6 +36,11 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_tables(folder: str, **tables: DataFrame) -> tuple[DataFrame, ...]:
+    """`write_table` for several tables at the same time, each under its keyword."""
+    return side_by_side(*(partial(write_table, rows, folder, name) for name, rows in tables.items()))
+
+
 def append_table(rows: DataFrame, folder: str, name: str) -> None:
     """Add rows to a table. Its files appear whole, and only once they are all written."""
     rows.write.mode("append").parquet(table_path(folder, name))

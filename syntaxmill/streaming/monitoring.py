@@ -1,7 +1,7 @@
 """Live views of the workers' status stream.
 
 A message counts however late it comes, so there is no watermark and the state grows with the
-log. Run these jobs with the RocksDB state store, as `session_builder` does, to keep it on disk.
+log. It is spread by message or by task, and `runner.start` keeps it on disk.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from syntaxmill.operators.messages import ACK, DONE, ERROR, status_events
 from syntaxmill.sources.stores import BATCH, Store, keep_greatest
-from syntaxmill.streaming.runner import for_each_batch
+from syntaxmill.streaming.runner import upsert_updates
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -48,7 +48,7 @@ class StatusCounts:
                 F.count_if("late").alias("n_late"),
             )
         )
-        return for_each_batch(counts, self.output, self.hours.write, "update")
+        return upsert_updates(counts, self.output, self.hours)
 
 
 class TaskDurations:
@@ -81,4 +81,4 @@ class TaskDurations:
             .selectExpr(*self.KEY, "done.analysis", "done.url", "acked_at", "done.sent_at AS done_at")
             .withColumn("micros", F.unix_micros("done_at") - F.unix_micros("acked_at"))
         )
-        return for_each_batch(pairs, self.output, self.pairs.write, "update")
+        return upsert_updates(pairs, self.output, self.pairs)

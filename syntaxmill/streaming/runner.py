@@ -1,29 +1,64 @@
 """What the streaming jobs share.
 
-Each job returns a `DataStreamWriter`: `start()` it to follow the stream for good, or pass it to
-`catch_up`. Batches may be replayed after a failure, so a job writes only to stores, which ignore
-a batch number they have seen, and it decides what is new by what they held before that batch.
+Each job's `follow` returns a `DataStreamWriter` to pass to `start` or to `catch_up`. Batches may
+be replayed after a failure, so a job writes only to stores, which ignore a batch number they have
+seen, and it decides what is new by what they held before that batch.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from syntaxmill.plans.service import Documents
+from syntaxmill.scratch import staging_scope
+from syntaxmill.sources.stores import Store
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 # Gives a table at rest. It is called for every batch, so that the job sees files added meanwhile.
 Lookup = Callable[[], DataFrame]
+DocumentLookup = Callable[[], Documents]
 
 
-def for_each_batch(
-    stream: DataFrame, output: str, handle: BatchHandler, mode: str = "append"
-) -> DataStreamWriter:
+def for_each_batch(stream: DataFrame, output: str, handle: BatchHandler) -> DataStreamWriter:
     """Hand each batch to `handle`, keeping the stream's progress in `<output>/checkpoint`."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
+
+    def handle_and_tidy(rows: DataFrame, batch: int) -> None:
+        with staging_scope(rows.sparkSession):
+            handle(rows, batch)
+
+    writer = stream.writeStream.foreachBatch(handle_and_tidy)
     return writer.option("checkpointLocation", f"{output}/checkpoint")
 
 
+def upsert_updates(aggregate: DataFrame, output: str, store: Store) -> DataStreamWriter:
+    """Keep a keyed store equal to a streaming aggregate."""
+
+    def upsert(updates: DataFrame, batch: int) -> None:
+        if batch < store.next_batch():
+            # Spark commits a batch's state only as its rows are read, also in a replay.
+            updates.write.format("noop").mode("append").save()
+        store.write(updates, batch)
+
+    return for_each_batch(aggregate, output, upsert).outputMode("update")
+
+
+def start(job: DataStreamWriter) -> StreamingQuery:
+    """Start a job, with its state on disk unless the session has chosen a state store."""
+    conf = SparkSession.active().conf
+    if conf.get(STATE_STORE, None):
+        return job.start()
+    conf.set(STATE_STORE, STATE_ON_DISK)
+    try:
+        return job.start()
+    finally:
+        conf.unset(STATE_STORE)
+
+
 def catch_up(job: DataStreamWriter) -> None:
     """Work off everything that has arrived, and return."""
-    job.trigger(availableNow=True).start().awaitTermination()
+    start(job.trigger(availableNow=True)).awaitTermination()

@@ -2,7 +2,8 @@ import os
 
 import pytest
 
-from syntaxmill.session import CHECKPOINT_SETTING, session_builder
+from syntaxmill.scratch import CHECKPOINT_SETTING
+from syntaxmill.session import session_builder
 from tests import odd_tables
 from tests.brute_force.tables import Tables
 
