@@ -13,6 +13,7 @@ from syntaxmill.model import DependencyRules, Grammar
 from syntaxmill.operators.analysis import Analyzer
 from syntaxmill.plans import annotate, service, training
 from syntaxmill.queries import corpus, jobs, logs, models, streams, trees
+from syntaxmill.queries.inputs import web_documents
 from syntaxmill.scratch import staging_scope
 from syntaxmill.session import session_builder
 from syntaxmill.sources import inbox
@@ -116,7 +117,7 @@ def train(spark: SparkSession, args: Arguments) -> None:
     """Estimate a grammar from the table treebank into the model folder OUTPUT."""
     treebank = read_table(spark, args.input, "treebank")
     if args.corpus:
-        documents = corpus.web_documents(spark, args.corpus)
+        documents = web_documents(spark, args.corpus)
         training.train_and_parse(treebank, args.output, documents, args.output)
     else:
         training.train(treebank, args.output)

@@ -56,7 +56,8 @@ def chart(units: DataFrame, grammar: Grammar) -> DataFrame:
     for width in range(2, longest + 1):
         cells = spark.read.schema(words.schema).parquet(path)
         _wider_cells(cells, rules, width).write.mode("append").parquet(path)
-    return spark.read.schema(words.schema).parquet(path)
+    is_helper = F.col("label").contains(" ")
+    return spark.read.schema(words.schema).parquet(path).where(~is_helper)
 
 
 def parse(units: DataFrame, grammar: Grammar) -> DataFrame:

@@ -28,8 +28,8 @@ def salted_look_up(
     Adaptive execution goes by the bytes that enter a join. Here the skew is in those that leave
     it, so hot keys are counted first, and their one value is copied to each of their salts.
     """
-    key_hash = F.xxhash64(*key).alias("key_hash")
-    n_salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(4 * parallelism(rows.sparkSession)))
+    key_hash, n_tasks = F.xxhash64(*key).alias("key_hash"), parallelism(rows.sparkSession)
+    n_salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(4 * n_tasks))
     hot_keys = (
         rows.groupBy(key_hash)
         .count()
@@ -44,6 +44,7 @@ def salted_look_up(
         return counted.select(*side.columns, salt.alias("salt"))
 
     salts = F.coalesce("n_salts", F.lit(1))
-    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    # A fixed number of partitions, or Spark would merge the salts again for being small.
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts)).repartition(n_tasks, *key, "salt")
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*key, "salt"], "left").drop("salt")

@@ -2,5 +2,5 @@
 
 A query that has to write does so in a new folder under `spark.checkpoint.dir`. To keep results
 in a place of your choice, call the plan or streaming job behind it, or use the command line.
-The `.sql` files state what some queries return in DuckDB's dialect; the tests compare the two.
+The `*_sql` modules state what some queries return in DuckDB's dialect; the tests compare the two.
 """

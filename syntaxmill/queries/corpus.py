@@ -8,15 +8,11 @@ from syntaxmill.functions.tokens import word_count
 from syntaxmill.model import DependencyRules, Grammar, Lexicon
 from syntaxmill.operators import annotation, corpus, corpus_mining, parsing, profiling, tagging
 from syntaxmill.plans import annotate
+from syntaxmill.queries.inputs import web_documents
 from syntaxmill.scratch import new_folder
 from syntaxmill.sources.tables import read_table, write_table
 
 
-def web_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The `url` and `text` of the folder's readable documents."""
-    return corpus.readable_documents(read_table(spark, folder, "web_texts")).select("url", "text")
-
-
 def _distinct_units(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.distinct_units(parse_units(spark, folder)).select("unit_id", "words")
 

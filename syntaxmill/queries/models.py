@@ -9,8 +9,7 @@ from syntaxmill.model import DependencyRules, Grammar, save_lexicon, save_rules
 from syntaxmill.operators import compilation, estimation, evaluation, parsing, treebank
 from syntaxmill.operators.analysis import Analyzer
 from syntaxmill.plans import training
-from syntaxmill.queries.corpus import web_documents
-from syntaxmill.queries.trees import valid_trees
+from syntaxmill.queries.inputs import valid_trees, web_documents
 from syntaxmill.scratch import new_folder, stage
 from syntaxmill.sources.tables import read_table, write_table
 

@@ -10,16 +10,12 @@ from syntaxmill.functions.trees import leaf_count
 from syntaxmill.model import DependencyRules
 from syntaxmill.operators import tree_mining, treebank
 from syntaxmill.plans import training
+from syntaxmill.queries.inputs import valid_trees
 from syntaxmill.scratch import new_folder
 from syntaxmill.sources import conll
 from syntaxmill.sources.tables import read_table
 
 
-def valid_trees(spark: SparkSession, folder: str) -> DataFrame:
-    """The `tree_id` and canonical `bracket` of the folder's valid trees."""
-    return treebank.valid_trees(read_table(spark, folder, "treebank").select("tree_id", "bracket"))
-
-
 def treebank_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Store the valid trees in canonical form and quarantine the rest; every row's status."""
     rows = read_table(spark, folder, "treebank")

@@ -2,14 +2,20 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
 def rows_of(table: DataFrame | Iterable) -> list[tuple]:
     """Rows as tuples; through Arrow, so that instants keep their time zone."""
     if isinstance(table, DataFrame):
-        return list(zip(*(column.to_pylist() for column in table.toArrow().columns)))
+        table = table.toArrow()
+    if isinstance(table, pa.Table):
+        table = zip(*(column.to_pylist() for column in table.columns))
     return [tuple(row) for row in table]
 
 
@@ -28,3 +34,14 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     for got, want in zip(found, wanted):
         assert len(got) == len(want) and all(map(_same, got, want)), f"\n{got}\nis not\n{want}"
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
+
+
+def assert_equals_sql(actual: DataFrame, sql: str, folder: str) -> None:
+    with duckdb.connect() as database:
+        database.execute("SET TimeZone = 'UTC'")
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
+                database.register(path.stem, pq.read_table(path))
+        expected = database.sql(sql).to_arrow_table()
+    assert actual.columns == expected.column_names
+    assert_same_rows(actual, expected)
