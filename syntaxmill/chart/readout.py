@@ -1,7 +1,8 @@
 """From Arrow batches of units to charts, and from charts to the columns that a job asks for.
 
-A unit's `leaves` column holds, per word, the `word` and its possible `tags` (cost and tag,
-cheapest first). A reader returns the unit of each output row, and the row's new columns.
+A unit's `leaves` column holds, per word, the `word`, its possible `tags` (cost and tag, cheapest
+first) and whether it is `unknown`. A reader returns the unit of each output row, and the row's
+new columns.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,8 +13,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from syntaxmill.chart.fill import Block, Chart, cells_per_unit
-from syntaxmill.chart.forest import NOTHING, Forest, grow, select
-from syntaxmill.chart.grammar import COST_SCALE, NEVER, ChartGrammar, is_helper
+from syntaxmill.chart.forest import NOTHING, grow, select
+from syntaxmill.chart.grammar import NEVER, ChartGrammar, is_helper
+from syntaxmill.chart.lexicon import ChartLexicon
 
 Reader = Callable[[Chart, pa.RecordBatch], tuple[np.ndarray, dict]]
 
@@ -50,20 +52,30 @@ def _similar_lengths(units: pa.RecordBatch, grammar: ChartGrammar, max_cells: in
 
 
 def read_charts(
-    batches: Iterator[pa.RecordBatch],
     grammar: ChartGrammar,
+    lexicon: ChartLexicon | None,
     reader: Reader,
     carried: list[str],
+    batches: Iterator[pa.RecordBatch],
     max_cells: int = MAX_CELLS,
     reach: int | None = None,
 ) -> Iterator[pa.RecordBatch]:
-    """Fill a chart per block of units, and emit the reader's columns beside the carried ones."""
-    for several in batched(batches, BATCHES_AT_ONCE):
-        for units in _similar_lengths(pa.concat_batches(several), grammar, max_cells):
+    """Fill a chart per block of units, and emit the reader's columns beside the carried ones.
+
+    Without a lexicon, the units must bring their `leaves`.
+    """
+    for several in map(pa.concat_batches, batched(batches, BATCHES_AT_ONCE)):
+        with_leaves = lexicon.with_leaves(several) if lexicon else several
+        for units in _similar_lengths(with_leaves, grammar, max_cells):
             owners, columns = reader(Chart(grammar, _block(units, grammar), reach), units)
             yield pa.record_batch({name: units[name].take(owners) for name in carried} | columns)
 
 
+def _tag_nodes(tags: pa.Array, words: pa.Array) -> pa.Array:
+    """Like every written node here, these start with the space that goes before them."""
+    return pc.binary_join_element_wise(" (", tags, " ", words, ")", "")
+
+
 def _run_starts(values: np.ndarray) -> np.ndarray:
     """For each value of a sorted array, where its run of equal values starts."""
     return np.maximum.accumulate(np.arange(len(values)) * (np.diff(values, prepend=-1) != 0))
@@ -73,7 +85,7 @@ def best_trees(chart: Chart, units: pa.RecordBatch) -> tuple[np.ndarray, dict]:
     """The grammar's k best trees per unit, by cost and then by written form.
 
     No written tree is the beginning of another, so the best trees of a node are made of the best
-    trees of its children. A unit without a tree gets one row with null cost and bracket.
+    trees of its children.
     """
     grammar, k = chart.grammar, chart.grammar.k
     forest = grow(chart, k)
@@ -81,7 +93,7 @@ def best_trees(chart: Chart, units: pa.RecordBatch) -> tuple[np.ndarray, dict]:
     words, word, entries = _entries(units)
     used = forest.leaves.nonzero()[0]
     tag, written = entries.field("tag").take(used), words.field("word").take(word[used])
-    text[forest.leaves[used], 0] = pc.binary_join_element_wise(" (", tag, " ", written, ")", "")
+    text[forest.leaves[used], 0] = _tag_nodes(tag, written)
     cost[forest.leaves[used], 0], cost[NOTHING, 0] = chart.block.cost[used], 0
     left_rank, right_rank = np.nonzero(np.outer(range(1, k + 1), range(1, k + 1)) <= k)
 
@@ -102,13 +114,29 @@ def best_trees(chart: Chart, units: pa.RecordBatch) -> tuple[np.ndarray, dict]:
         node, rank, total, trees = select(rank < k, node, rank, total, trees)
         cost[node, rank], text[node, rank] = total, trees
 
+    cost[NOTHING] = NEVER
     unit, rank = np.nonzero(cost[forest.roots] < NEVER)
     root = forest.roots[unit]
     return unit, {
         "rank": pa.array(rank + 1, pa.int32()),
-        "cost": pa.array(cost[root, rank], mask=root == NOTHING),
+        "cost": cost[root, rank],
         "gap": cost[root, rank] - cost[root, 0],
-        "bracket": pc.ascii_ltrim(pa.array(text[root, rank], pa.string(), root == NOTHING), " "),
+        "bracket": pc.ascii_ltrim(pa.array(text[root, rank], pa.string()), " "),
+    }
+
+
+def tree_or_tags(chart: Chart, units: pa.RecordBatch) -> tuple[np.ndarray, dict]:
+    """One row per unit: its best tree, or else just its words under their cheapest tags."""
+    parsed, best = best_trees(chart, units)
+    every, offsets = np.arange(units.num_rows), units["leaves"].offsets
+    row, words = pc.index_in(every, pa.array(parsed)), units["leaves"].flatten()
+    cheapest = _tag_nodes(pc.list_element(words.field("tags"), 0).field("tag"), words.field("word"))
+    tags = pc.ascii_ltrim(pc.binary_join(pa.ListArray.from_arrays(offsets, cheapest), ""), " ")
+    return every, {
+        "parsed": row.is_valid(),
+        "cost": pc.take(best["cost"], row),
+        "bracket": pc.coalesce(best["bracket"].take(row), tags),
+        "n_unknown": np.add.reduceat(np.asarray(words.field("unknown"), int), offsets[:-1]),
     }
 
 
@@ -130,78 +158,3 @@ def span_costs(chart: Chart, units: pa.RecordBatch) -> tuple[np.ndarray, dict]:
         "label": pa.array(chart.grammar.symbols).take(symbol),
         "cost": pa.array(cost, pa.int64()),
     }
-
-
-def _chain_sums(grammar: ChartGrammar) -> tuple[list[tuple], np.ndarray]:
-    """The one-child rules, and the summed weight of all chains between any two named symbols."""
-    grounded = set(grammar.parent[grammar.chains].tolist())
-    unary = [
-        (rule_no, grammar.number[lhs], grammar.number[rhs[0]], np.exp(-cost / COST_SCALE))
-        for rule_no, (lhs, rhs, cost) in enumerate(grammar.rules)
-        if len(rhs) == 1 and grammar.number[rhs[0]] in grounded
-    ]
-    sums = np.eye(grammar.n_named, dtype=np.longdouble)
-    power = np.zeros_like(sums)
-    for _, parent, child, weight in unary:
-        power[parent, child] = weight
-    while np.any(sums + (longer := sums @ power) > sums):
-        sums, power = sums + longer, power @ power
-        if sums.max() > 1e12:
-            raise ValueError("a cycle of one-child rules has a probability of 1 or more")
-    return unary, sums
-
-
-def _inside(chart: Chart, forest: Forest, sums: np.ndarray) -> tuple:
-    """Per node its best cost and its summed weight, and per level the weight of each edge.
-
-    Weights are relative to the node's best tree, so no sentence is improbable enough to underflow.
-    """
-    grammar = chart.grammar
-    mass = np.ones(len(grammar.cost))
-    chains = grammar.chains[grammar.left[grammar.chains] < grammar.n_named]
-    all_chains = np.log(sums[grammar.parent[chains], grammar.left[chains]])
-    mass[chains] = np.exp(all_chains + grammar.cost[chains] / COST_SCALE)
-    cost, weight, edge_weights = np.full(forest.n_nodes, NEVER), np.zeros(forest.n_nodes), []
-    cost[forest.leaves], weight[forest.leaves] = chart.block.cost, 1
-    cost[NOTHING], weight[NOTHING] = 0, 1
-    for step, parent, left, right in forest.levels:
-        totals = grammar.cost[step] + cost[left] + cost[right]
-        np.minimum.at(cost, parent, totals)
-        handicap = np.exp((cost[parent] - totals) / COST_SCALE)
-        edge_weights.append(handicap * mass[step] * weight[left] * weight[right])
-        np.add.at(weight, parent, edge_weights[-1])
-    return cost, weight, edge_weights
-
-
-def probabilities(chart: Chart, units: pa.RecordBatch) -> tuple[np.ndarray, dict]:
-    """Per unit, the logarithm of the summed weight of its trees and the best tree's share."""
-    forest = grow(chart)
-    cost, weight, _ = _inside(chart, forest, _chain_sums(chart.grammar)[1])
-    total, missing = np.maximum(weight[forest.roots], 1), forest.roots == NOTHING
-    return np.arange(units.num_rows), {
-        "log_prob": pa.array(np.log(total) - cost[forest.roots] / COST_SCALE, mask=missing),
-        "best_share": pa.array(1 / total, mask=missing),
-    }
-
-
-def rule_uses(chart: Chart, units: pa.RecordBatch) -> tuple[np.ndarray, dict]:
-    """Per rule, its expected uses in all trees of the block, counting a unit `n_places` times."""
-    grammar, forest = chart.grammar, grow(chart)
-    unary, sums = _chain_sums(grammar)
-    _, weight, edge_weights = _inside(chart, forest, sums)
-    visits, step_uses = np.zeros(forest.n_nodes), np.zeros(len(grammar.cost))
-    visits[forest.roots] = units["n_places"].to_numpy()
-    for (step, parent, left, right), weights in zip(forest.levels[::-1], edge_weights[::-1]):
-        flow = visits[parent] * weights / weight[parent]
-        for counts, targets in ((visits, left), (visits, right), (step_uses, step)):
-            np.add.at(counts, targets, flow)
-
-    expected, through = np.zeros(len(grammar.rules)), np.zeros_like(sums)
-    expected[grammar.rule_no[grammar.rule_no >= 0]] = step_uses[grammar.rule_no >= 0]
-    top, foot, uses = (x[grammar.chains] for x in (grammar.parent, grammar.left, step_uses))
-    top, foot, uses = select(foot < grammar.n_named, top, foot, uses)
-    through[top, foot] = uses / sums[top, foot]
-    between = sums.T @ through @ sums.T
-    for rule_no, parent, child, probability in unary:
-        expected[rule_no] = probability * between[parent, child]
-    return np.zeros(len(expected), int), {"rule_no": np.arange(len(expected)), "expected": expected}

@@ -20,7 +20,18 @@ def replace_each(text: Column, replacements: dict[str, str]) -> Column:
 
 def count_of(text: Column, character: str) -> Column:
     """How often an ASCII character occurs."""
-    return F.regexp_count(text, F.lit(rf"\Q{character}\E"))
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
+def without_last(text: Column, n_bytes: Column) -> Column:
+    """Drop some ASCII characters from the end, without scanning what may be a very long text."""
+    return F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - n_bytes).cast("string")
+
+
+def line_end_length(text: Column) -> Column:
+    """The length of the line end that a text ends with: 2, 1 or 0."""
+    single = text.endswith("\n") | text.endswith("\r")
+    return F.when(text.endswith("\r\n"), 2).otherwise(single.cast("int"))
 
 
 def unix_newlines(text: Column) -> Column:
@@ -30,7 +41,7 @@ def unix_newlines(text: Column) -> Column:
 
 def normalize_newlines(text: Column) -> Column:
     """Write every line end as LF and drop the one that ends the text."""
-    return F.regexp_replace(unix_newlines(text), r"\n\z", "")
+    return unix_newlines(without_last(text, line_end_length(text)))
 
 
 def split_lines(text: Column) -> Column:

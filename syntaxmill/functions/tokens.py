@@ -4,10 +4,12 @@ No token holds a space, so a sequence of tokens travels as one space-joined stri
 every step a plain string function inside whole-stage code generation.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from syntaxmill.functions.text import replace_each
+from syntaxmill.functions.text import count_of, replace_each
 
 MAX_UNIT_WORDS = 40
 
@@ -27,6 +29,8 @@ TOKEN = "|".join(
         rf"[^{SKIPPED}]",
     ]
 )
+# The same matches, with a short cut for the usual case of a plain word between spaces.
+NEXT_TOKEN = rf" ?+([A-Za-z]++(?= )|{TOKEN})"
 FINAL_CLITIC = r"(?i)(?=[n'’])(?<=[^ ])(n['’]t|['’](?:s|re|ve|ll|d|m))(?![^ ])"
 OPENING_QUOTE = rf'"(?<=^"|[{SKIPPED}(\[{{]")'
 SPACE_AFTER_SENTENCE = r" (?<=^[.!?] | [.!?] )(?![.!?](?![^ ]))"
@@ -49,31 +53,34 @@ TREEBANK_SPELLING = {
 UNKNOWN = "UNK"
 SHAPES = {
     "UNK-NUM": r"^[0-9]",
-    "UNK-PUNCT": r"^[^\p{L}\p{N}]*+\z",
+    "UNK-PUNCT": r"^[^\p{L}\p{N}]*\z",
     "UNK-ING": r"(?i)ing\z",
     "UNK-ED": r"(?i)ed\z",
     "UNK-LY": r"(?i)ly\z",
     "UNK-TION": r"(?i)tion\z",
     "UNK-BLE": r"(?i)ble\z",
-    "UNK-S": r"(?i)s\z",
+    "UNK-S": r"[sS]\z",
     "UNK-CAP": r"^\p{Lu}",
 }
 
 
 def raw_tokens(line: Column) -> Column:
     """The tokens of a line as they are written, joined by spaces; '' if it has none."""
-    matches = F.array_join(F.regexp_extract_all(line, F.lit(TOKEN), 0), " ")
-    return F.regexp_replace(matches, FINAL_CLITIC, " $1")
+    matches = F.array_join(F.regexp_extract_all(line, F.lit(NEXT_TOKEN), 1), " ")
+    has_apostrophe = line.contains("'") | line.contains("’")
+    return F.when(has_apostrophe, F.regexp_replace(matches, FINAL_CLITIC, " $1")).otherwise(matches)
 
 
 def treebank_words(line: Column) -> Column:
     """The same tokens as `raw_tokens`, in treebank spelling."""
-    return replace_each(raw_tokens(F.regexp_replace(line, OPENING_QUOTE, "“")), TREEBANK_SPELLING)
+    respelled = replace_each(raw_tokens(F.regexp_replace(line, OPENING_QUOTE, "“")), TREEBANK_SPELLING)
+    needs_it = line.rlike(f"[{re.escape(''.join(TREEBANK_SPELLING))}]")
+    return F.when(needs_it, respelled).otherwise(raw_tokens(line))
 
 
 def word_count(words: Column) -> Column:
     """The number of words in a non-empty, space-joined sequence."""
-    return F.size(F.split(words, " "))
+    return count_of(words, " ") + 1
 
 
 def cut_units(words: Column, max_words: int = MAX_UNIT_WORDS) -> Column:

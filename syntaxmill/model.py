@@ -2,21 +2,27 @@
 
 from functools import cached_property
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from syntaxmill.chart.grammar import Rule
+from syntaxmill.chart.lexicon import ChartLexicon
 from syntaxmill.functions import dependencies
 from syntaxmill.functions.tokens import SHAPES, UNKNOWN
 from syntaxmill.functions.trees import ROOT
 from syntaxmill.session import collect_within
 from syntaxmill.sources.tables import read_table, write_table
 
-# What may travel with every task. Words are never among it: the lexicon is joined.
+# What may travel with every task. Larger rules and lexicons are joined instead.
 MAX_SHIPPED_RULES = 100_000
+MAX_SHIPPED_ENTRIES = 500_000
+# A model with more tags, or more hand-written rules for dependencies, is rejected.
 MAX_TAGS = 10_000
 MAX_DEPENDENCY_RULES = 10_000
 
+UNSEEN_KEYS = [*SHAPES, UNKNOWN]
+
 
 class ModelError(ValueError):
     """The model cannot be used."""
@@ -33,13 +39,19 @@ def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
 class Lexicon:
     """The tags that each word key can have. It must have an `UNK` entry, so every word has one."""
 
-    def __init__(self, entries: DataFrame):
-        self.entries = entries
-        for_unseen = F.when(F.col("word_key").isin(UNKNOWN, *SHAPES), F.struct("word_key", "cost"))
-        by_tag = entries.groupBy("tag").agg(F.collect_list(for_unseen).alias("unseen"))
-        rows = collect_bounded(by_tag, MAX_TAGS, "tags")
-        self.tags = sorted(row.tag for row in rows)
-        self.unseen = sorted((key, cost, row.tag) for row in rows for key, cost in row.unseen)
+    def __init__(self, entries: DataFrame, max_shipped: int = MAX_SHIPPED_ENTRIES):
+        self.entries, self.shipped = entries, None
+        head = entries.select("word_key", "tag", "cost").limit(max_shipped + 1).toArrow()
+        if head.num_rows <= max_shipped:
+            self.tags = sorted(head["tag"].unique().to_pylist())
+            self.shipped = ChartLexicon(head, SHAPES, UNKNOWN)
+            unseen = head.filter(pc.field("word_key").isin(UNSEEN_KEYS)).to_pylist()
+        else:
+            tags = collect_bounded(entries.select("tag").distinct(), MAX_TAGS, "tags")
+            self.tags = sorted(row.tag for row in tags)
+            unseen = entries.where(F.col("word_key").isin(UNSEEN_KEYS))
+            unseen = collect_bounded(unseen, MAX_TAGS * len(UNSEEN_KEYS), "entries for shapes")
+        self.unseen = sorted((row["word_key"], row["cost"], row["tag"]) for row in unseen)
         if not any(key == UNKNOWN for key, _, _ in self.unseen):
             raise ModelError(f"the lexicon has no {UNKNOWN} entry")
 

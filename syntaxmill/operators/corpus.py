@@ -78,7 +78,7 @@ def units(
             *DOCUMENT_ORDER,
             tokens.unit_id(words).alias("unit_id"),
             words,
-            F.when(words.isNotNull(), tokens.word_count(words)).alias("n_words"),
+            tokens.word_count(words).alias("n_words"),
             "segmented",
         )
     )

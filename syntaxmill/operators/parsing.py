@@ -2,27 +2,30 @@
 
 The input has one row per `unit_id`, with its space-joined `words`. Further columns are carried
 onto the output, so weights and flags need no join afterwards.
+
+The size of the model decides the plan. A small lexicon travels with the tasks and a large one is
+joined; small rules travel too, and with large ones the whole chart is made by joins.
 """
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from syntaxmill.chart import fill, forest, readout
-from syntaxmill.chart import grammar as chart_grammar
+from syntaxmill import chart as chart_package
+from syntaxmill.chart import readout, weights
 from syntaxmill.chart.grammar import ChartGrammar, Rule
 from syntaxmill.functions.binding import constant
-from syntaxmill.functions.trees import ROOT, flat_tree, sentence, tag_node
+from syntaxmill.functions.trees import ROOT, flat_tree, sentence
 from syntaxmill.model import Grammar, Lexicon
 from syntaxmill.operators import join_parsing, tagging
 from syntaxmill.session import parallelism, ship_with_tasks
 
-ship_with_tasks(chart_grammar, fill, forest, readout)
+ship_with_tasks(chart_package)
 
-# On English prose, this reach loses the cheapest tree of well under 1% of the units.
 DEFAULT_REACH = 14
+
 # A forest of all trees is many times larger than its chart, so it is grown in smaller blocks.
 CELLS_FOR_ALL_TREES = readout.MAX_CELLS // 8
 
@@ -31,76 +34,62 @@ CELLS_FOR_ALL_TREES = readout.MAX_CELLS // 8
 COVER = "any pieces"
 PIECE_COST = 2**48
 
-
-def _with_leaves(units: DataFrame, lexicon: Lexicon, *aggregates: Column) -> DataFrame:
-    """Ids are hashes, so long and short units spread evenly over the tasks."""
-    dealt = units.repartition(parallelism(units.sparkSession), "unit_id")
-    return tagging.with_leaves(dealt, lexicon, *aggregates)
+RANKED_TREES = "rank int, cost bigint, gap bigint, bracket string"
 
 
 def _read_charts(
-    units: DataFrame, compiled: ChartGrammar, reader: readout.Reader, columns: str, **options
+    units: DataFrame,
+    lexicon: Lexicon,
+    rules: ChartGrammar,
+    reader: readout.Reader,
+    columns: str,
+    **options,
 ) -> DataFrame:
-    carried = [field for field in units.schema if field.name != "leaves"]
-    task = partial(
-        readout.read_charts,
-        grammar=compiled,
-        reader=reader,
-        carried=[field.name for field in carried],
-        **options,
-    )
-    return units.mapInArrow(task, StructType(carried + StructType.fromDDL(columns).fields))
+    """Deal the units out by their id, a hash, so that each task gets its share of long ones."""
+    carried = units.drop("words").schema
+    dealt = units.repartition(parallelism(units.sparkSession), "unit_id")
+    if lexicon.shipped:
+        prepared = dealt.withColumn("lower_words", F.lower("words"))
+    else:
+        prepared = tagging.with_leaves(dealt, lexicon)
+    task = partial(readout.read_charts, rules, lexicon.shipped, reader, carried.names, **options)
+    return prepared.mapInArrow(task, StructType([*carried, *StructType.fromDDL(columns)]))
 
 
-def _compile(grammar: Grammar, k: int = 1) -> ChartGrammar:
+def _tree_rules(grammar: Grammar, k: int = 1) -> ChartGrammar:
     return ChartGrammar(grammar.shipped_rules, grammar.lexicon.tags, ROOT, k)
 
 
-def _compile_covers(grammar: Grammar, without: str | None = None) -> ChartGrammar:
+def _cover_rules(grammar: Grammar) -> ChartGrammar:
     rules = list(grammar.shipped_rules)
-    labels = sorted({*grammar.lexicon.tags, *(rule.lhs for rule in rules)})
-    for label in (label for label in labels if label != without):
+    for label in sorted({*grammar.lexicon.tags, *(rule.lhs for rule in rules)} - {ROOT}):
         rules += [Rule(COVER, (label,), PIECE_COST), Rule(COVER, (label, COVER), PIECE_COST)]
-    # Any label counts as a tag here, so that one with only one-child rules gets its nodes too.
-    return ChartGrammar(rules, labels, COVER)
-
-
-def _ranked_trees(units: DataFrame, compiled: ChartGrammar, reach: int | None = None) -> DataFrame:
-    columns = "rank int, cost bigint, gap bigint, bracket string"
-    return _read_charts(units, compiled, readout.best_trees, columns, reach=reach)
+    return ChartGrammar(rules, grammar.lexicon.tags, COVER)
 
 
 def parse(units: DataFrame, grammar: Grammar, reach: int | None = None) -> DataFrame:
     """The cheapest tree of each unit: `parsed`, `cost`, `bracket`, and its `n_unknown` words.
 
     Ties go to the smallest written form. A unit without a tree gets a null cost and the flat tree
-    of its words' cheapest tags. A grammar too large to send to the tasks is joined instead.
+    of its words' cheapest tags.
 
     A `reach` gives up phrases of more words than that unless they end with their unit, which is
     faster on long units but no longer promises the cheapest tree.
     """
     if not grammar.fits_in_a_task:
         return join_parsing.parse(units, grammar)
-    cheapest_tags = F.transform("leaves", lambda leaf: tag_node(leaf.tags[0].tag, leaf.word))
-    n_unknown = F.count_if("unknown").alias("n_unknown")
-    prepared = _with_leaves(units, grammar.lexicon, n_unknown).withColumn(
-        "flat", flat_tree(F.array_join(cheapest_tags, " "))
-    )
-    return _ranked_trees(prepared, _compile(grammar), reach).select(
-        *(name for name in units.columns if name != "words"),
-        F.col("cost").isNotNull().alias("parsed"),
-        "cost",
-        F.coalesce("bracket", "flat").alias("bracket"),
-        "n_unknown",
-    )
+    columns = "parsed boolean, cost bigint, bracket string, n_unknown bigint"
+    rules, tree = _tree_rules(grammar), F.col("bracket")
+    found = _read_charts(units, grammar.lexicon, rules, readout.tree_or_tags, columns, reach=reach)
+    return found.withColumn("bracket", F.when(F.col("parsed"), tree).otherwise(flat_tree(tree)))
 
 
 def best_k(units: DataFrame, grammar: Grammar, k: int) -> DataFrame:
     """Up to `k` trees per unit: `rank` from 1, `cost`, its `gap` to the best, and `bracket`."""
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    ranked = _ranked_trees(_with_leaves(units, grammar.lexicon), _compile(grammar, k))
-    return ranked.where(F.col("cost").isNotNull())
+    rules = _tree_rules(grammar, k)
+    return _read_charts(units, grammar.lexicon, rules, readout.best_trees, RANKED_TREES)
 
 
 def unparsed_units(parses: DataFrame) -> DataFrame:
@@ -111,9 +100,9 @@ def unparsed_units(parses: DataFrame) -> DataFrame:
 
 def cover_with_phrases(units: DataFrame, grammar: Grammar) -> DataFrame:
     """Cover each unit with the fewest, then cheapest, subtrees: `n_pieces`, `cost`, `bracket`."""
-    covers = _ranked_trees(_with_leaves(units, grammar.lexicon), _compile_covers(grammar, ROOT))
-    return covers.select(
-        *(name for name in units.columns if name != "words"),
+    rules = _cover_rules(grammar)
+    return _read_charts(units, grammar.lexicon, rules, readout.best_trees, RANKED_TREES).select(
+        *units.drop("words").columns,
         F.expr(f"int(cost div {PIECE_COST})").alias("n_pieces"),
         (F.col("cost") % PIECE_COST).alias("cost"),
         flat_tree(F.col("bracket")).alias("bracket"),
@@ -125,21 +114,17 @@ def chart(units: DataFrame, grammar: Grammar) -> DataFrame:
     units = units.select("unit_id", "words")
     if not grammar.fits_in_a_task:
         return join_parsing.chart(units, grammar).drop("bracket")
-    # Every phrase is part of some cover, so none is ruled out by its neighbours.
-    return _read_charts(
-        _with_leaves(units, grammar.lexicon),
-        _compile_covers(grammar),
-        readout.span_costs,
-        "start int, stop int, label string, cost bigint",
-    )
+    columns = "start int, stop int, label string, cost bigint"
+    return _read_charts(units, grammar.lexicon, _tree_rules(grammar), readout.span_costs, columns)
 
 
 def probabilities(units: DataFrame, grammar: Grammar) -> DataFrame:
     """`log_prob` over all of a unit's trees and the best one's `best_share`; null without one."""
     return _read_charts(
-        _with_leaves(units, grammar.lexicon),
-        _compile(grammar),
-        readout.probabilities,
+        units,
+        grammar.lexicon,
+        _tree_rules(grammar),
+        weights.probabilities,
         "log_prob double, best_share double",
         max_cells=CELLS_FOR_ALL_TREES,
     )
@@ -148,13 +133,13 @@ def probabilities(units: DataFrame, grammar: Grammar) -> DataFrame:
 def expected_rule_uses(units: DataFrame, grammar: Grammar) -> DataFrame:
     """The rules with their `expected` uses in all trees, and the `probability` that follows.
 
-    A unit counts `n_places` times. Tasks sum over their units, so only one row per rule and block
-    is shuffled.
+    A unit counts `n_places` times. Tasks sum over their units, so each shuffles one row per rule.
     """
     per_block = _read_charts(
-        _with_leaves(units, grammar.lexicon).select("n_places", "leaves"),
-        _compile(grammar),
-        readout.rule_uses,
+        units,
+        grammar.lexicon,
+        _tree_rules(grammar),
+        weights.rule_uses,
         "rule_no bigint, expected double",
         max_cells=CELLS_FOR_ALL_TREES,
     )

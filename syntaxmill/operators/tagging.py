@@ -43,8 +43,8 @@ def tag_candidates(units: DataFrame, lexicon: Lexicon) -> DataFrame:
     return look_up_words(units, lexicon).select("*", F.inline_outer("tags")).drop("tags")
 
 
-def with_leaves(units: DataFrame, lexicon: Lexicon, *aggregates: Column) -> DataFrame:
-    """Replace the `words` of distinct rows by `leaves`, an array of (idx, word, tags)."""
-    leaves = F.sort_array(F.collect_list(F.struct("idx", "word", "tags"))).alias("leaves")
+def with_leaves(units: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Replace the `words` of distinct rows by `leaves`, an array of (idx, word, tags, unknown)."""
+    leaves = F.sort_array(F.collect_list(F.struct("idx", "word", "tags", "unknown")))
     carried = [name for name in units.columns if name != "words"]
-    return look_up_words(units, lexicon).groupBy(*carried).agg(leaves, *aggregates)
+    return look_up_words(units, lexicon).groupBy(*carried).agg(leaves.alias("leaves"))

@@ -35,14 +35,14 @@ def _read(reader, rules, sentences, tag_cost, k=1, **options):
     ]
     batch = pa.record_batch({"n_places": range(1, len(leaves) + 1), "leaves": leaves})
     grammar = ChartGrammar(rules, TAGS, "ROOT", k)
-    batches = readout.read_charts([batch], grammar, reader, ["n_places"], **options)
+    batches = readout.read_charts(grammar, None, reader, ["n_places"], [batch], **options)
     return [row for batch in batches for row in batch.to_pylist()]
 
 
 def _best(rules, sentences, tag_cost, k, **options):
     rows = _read(readout.best_trees, rules, sentences, tag_cost, k, **options)
     return [
-        [(row["cost"], row["bracket"]) for row in rows if row["n_places"] == n and row["bracket"]]
+        [(row["cost"], row["bracket"]) for row in rows if row["n_places"] == n]
         for n in range(1, len(sentences) + 1)
     ]
 

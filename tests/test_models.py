@@ -2,7 +2,7 @@
 
 import pytest
 
-from syntaxmill.model import Grammar, ModelError
+from syntaxmill.model import Grammar, Lexicon, ModelError
 from syntaxmill.operators import compilation, corpus, parsing
 from syntaxmill.operators.tagger import Tagger
 from syntaxmill.plans import training
@@ -38,6 +38,14 @@ def test_a_grammar_too_large_to_ship_gives_the_same_trees_by_joins(spark, odd):
     assert_same_rows(parsing.chart(units, joined), parsing.chart(units, shipped))
 
 
+def test_a_lexicon_too_large_to_ship_gives_the_same_trees_by_a_join(spark, tables):
+    shipped = Grammar.load(spark, tables.folder)
+    joined = Grammar(shipped.rules, Lexicon(shipped.lexicon.entries, max_shipped=3))
+    units = corpus.distinct_units(corpus.units(web_documents(spark, tables.folder)))
+    assert shipped.lexicon.shipped and not joined.lexicon.shipped
+    assert_same_rows(parsing.parse(units, joined), parsing.parse(units, shipped))
+
+
 def test_chains_of_any_length_with_ties_and_free_cycles(spark):
     ladder = [(f"L{i}", [f"L{i + 1}"], 1) for i in range(37)]
     others = [("A", ["C"], 1), ("C", ["D"], 1), ("A", ["B"], 1), ("B", ["D"], 1), ("A", ["E"], 2)]
