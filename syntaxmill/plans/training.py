@@ -10,6 +10,7 @@ from syntaxmill.functions import trees
 from syntaxmill.model import Grammar, Lexicon, save_lexicon, save_rules
 from syntaxmill.operators import compilation, corpus, estimation, evaluation, parsing, tagger
 from syntaxmill.operators import treebank as treebanks
+from syntaxmill.operators.latent import LatentGrammar
 from syntaxmill.scratch import checkpoint, stage
 from syntaxmill.session import side_by_side
 from syntaxmill.sources.tables import write_table, write_tables
@@ -69,6 +70,20 @@ def self_train(
     return save_rules(grammar.rules, model_folder)
 
 
+def train_latent(valid: DataFrame, model_folder: str, n_splits: int = 2) -> DataFrame:
+    """Learn a grammar with hidden subcategories, publish it, and return its rules.
+
+    It loads and parses like any other; `latent.plain_labels` restores the labels in its trees.
+    """
+    if n_splits < 1:
+        raise ValueError(f"n_splits must be at least 1, not {n_splits}")
+    grammar = LatentGrammar(valid)
+    for _ in range(n_splits):
+        grammar.refine()
+    save_lexicon(grammar.lexicon(), model_folder)
+    return save_rules(grammar.rules(), model_folder)
+
+
 def _in_folds(valid: DataFrame) -> tuple[DataFrame, dict[int, int]]:
     """The trees with their fold, stored, and the number of trees in each fold that has any."""
     gold = stage(treebanks.with_folds(valid.select("tree_id", "bracket")))

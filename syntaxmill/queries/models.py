@@ -78,6 +78,14 @@ def grammar_self_training(spark: SparkSession, folder: str) -> DataFrame:
     return _spelled_out(training.self_train(documents, grammar, new_folder(spark, "model")))
 
 
+def latent_grammar_training(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn and store a grammar whose labels are split into hidden subcategories, like `NP^2`."""
+    rules = training.train_latent(valid_trees(spark, folder), new_folder(spark, "model"))
+    return rules.selectExpr(
+        "lhs", "rhs[0] AS left_label", "get(rhs, 1) AS right_label", "probability", "cost"
+    )
+
+
 def fast_tagger(spark: SparkSession, folder: str) -> DataFrame:
     """Tag every treebank word, without parsing, by a tagger trained on the other folds."""
     return training.tag_held_out(valid_trees(spark, folder), new_folder(spark, "taggers"))

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from syntaxmill.chart import readout
 from syntaxmill.chart.grammar import ChartGrammar, Rule
+from syntaxmill.chart.weights import probabilities, rule_uses
 from tests.brute_force.parsing import Parser
 
 LABELS, TAGS = ["ROOT", "A", "A-B"], ["T", "T$", "U"]
@@ -94,7 +95,7 @@ def test_large_costs_and_small_blocks_change_nothing(rules, sentences, tag_cost,
 @given(_grammars(st.sampled_from([1_500_000, 2_000_000, 300_000_000])), SENTENCES)
 def test_sums_over_all_trees_however_improbable(rules, sentences):
     tag_cost, uses = 400_000_000, np.zeros(len(rules))
-    for row in _read(readout.probabilities, rules, sentences, tag_cost):
+    for row in _read(probabilities, rules, sentences, tag_cost):
         weights = Parser(rules, _entries(tag_cost)).weights(sentences[row["n_places"] - 1])
         if weights is None:
             assert row["log_prob"] is None and row["best_share"] is None
@@ -102,7 +103,7 @@ def test_sums_over_all_trees_however_improbable(rules, sentences):
             assert math.isclose(row["log_prob"], np.log(weights[0]), rel_tol=1e-12)
             assert 0 < row["best_share"] <= 1
             uses += row["n_places"] * (weights[1:] / weights[0]).astype(float)
-    rows = _read(readout.rule_uses, rules, sentences, tag_cost)
+    rows = _read(rule_uses, rules, sentences, tag_cost)
     found = np.bincount([row["rule_no"] for row in rows], [row["expected"] for row in rows])
     assert found == pytest.approx(uses, rel=1e-8)
 
@@ -111,4 +112,4 @@ def test_a_free_cycle_still_gives_a_tree_but_no_probability():
     rules = [Rule("ROOT", ("A",), 0), Rule("A", ("ROOT",), 0), Rule("A", ("T",), 0)]
     assert _best(rules, ["a"], 0, 1) == [[(0, "(ROOT (A (T a)))")]]
     with pytest.raises(ValueError, match="cycle"):
-        _read(readout.probabilities, rules, ["a"], 0)
+        _read(probabilities, rules, ["a"], 0)
