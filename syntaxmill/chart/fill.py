@@ -11,6 +11,9 @@ from syntaxmill.chart.grammar import NEVER, ChartGrammar
 # With a `reach`, a wider phrase may leave at most this many words of its unit after it.
 TRAILING_WORDS = 2
 
+# Per symbol, its costs by start and unit at the width that is being filled.
+Rows = dict[int, np.ndarray]
+
 
 class Block(NamedTuple):
     """The lengths of some units, and one entry per possible tag of each of their words."""
@@ -31,6 +34,12 @@ def _lower(best: np.ndarray, offer: np.ndarray) -> None:
     np.minimum(best, offer, out=best)
 
 
+def _index_by_stop(plane: np.ndarray) -> np.ndarray:
+    """A view in which `[width, stop]` is the plane's `[width, stop - width]`."""
+    per_width, per_start, per_unit = plane.strides
+    return as_strided(plane, strides=(per_width - per_start, per_start, per_unit))
+
+
 class Chart:
     """The least cost of each symbol over each span, as `planes[symbol][width, start, unit]`.
 
@@ -51,6 +60,9 @@ class Chart:
         self.cells, self._firsts = np.empty(sizes.sum(), dtype), sizes.cumsum() - sizes
         shape = -1, self.n_words + 1, self.n_units
         self.planes = [cells.reshape(shape) for cells in np.split(self.cells, self._firsts[1:])]
+        self._by_stop = [_index_by_stop(plane) for plane in self.planes]
+        self._shortest, self._longest = grammar.shortest.tolist(), grammar.longest.tolist()
+        self._chains = [step for step in grammar.steps(grammar.chains) if step[0] != step[1]]
         self._fill(reach or self.n_words)
 
     def place(self, unit: np.ndarray, position: np.ndarray | int) -> np.ndarray:
@@ -69,50 +81,61 @@ class Chart:
         """The cell of each entry of the block."""
         return self.row(self.block.tag, 1) + self.place(self.block.unit, self.block.position)
 
-    def _group_pairs(self) -> tuple[dict, dict, dict]:
+    def _fill(self, reach: int) -> None:
+        best = self._blank_rows(width=1, first=0)
+        self.cells[self.word_cells()] = self.block.cost
+        self._add_chains(best)
+        self._group_pairs()
+        for width in range(2, self.n_words + 1):
+            first = 0 if width <= reach else max(self.n_words - width - TRAILING_WORDS, 0)
+            best = self._blank_rows(width, first)
+            self._add_one_word(best, width, first)
+            self._add_any_split(best, width, first)
+            self._add_chains(best)
+
+    def _blank_rows(self, width: int, first: int) -> Rows:
+        rows = {}
+        for symbol, plane in enumerate(self.planes):
+            if width <= self._longest[symbol]:
+                spans = plane[width, :-width]
+                spans.fill(self.never)
+                rows[symbol] = spans[first:]
+        return rows
+
+    def _group_pairs(self) -> None:
         """Most steps have a one-word child and so only one split; those alike but for it merge."""
-        word_first, word_last, split_anywhere = {}, {}, defaultdict(list)
+        self._word_first, self._word_last, self._any_split = {}, {}, defaultdict(list)
         for parent, left, right, cost in self.grammar.steps(self.grammar.pairs):
-            for merged, word, rest in ((word_first, left, right), (word_last, right, left)):
-                if self.grammar.longest[word] == 1:
-                    offer = self.planes[word][1, :-1] + cost
-                    _lower(merged.setdefault((parent, rest), offer), offer)
-                    break
+            if self._longest[left] == 1:
+                word = self.planes[left][1, :-1] + cost
+                _lower(self._word_first.setdefault((parent, right), word), word)
+            elif self._longest[right] == 1:
+                word = self.planes[right][1, :-1] + cost
+                _lower(self._word_last.setdefault((parent, left), word), word)
             else:
-                split_anywhere[left, right].append((parent, cost))
-        return word_first, word_last, split_anywhere
-
-    def _fill(self, reach: int) -> None:
-        grammar, planes = self.grammar, self.planes
-        shortest, longest = grammar.shortest.tolist(), grammar.longest.tolist()
-        chains = [step for step in grammar.steps(grammar.chains) if step[0] != step[1]]
-        # The same planes, indexed by where a span stops instead of where it starts.
-        by_stop = [as_strided(p, strides=(p.strides[0] - p.strides[1], *p.strides[1:])) for p in planes]
-        word_first = word_last = split_anywhere = {}
-        for width in range(1, self.n_words + 1):
-            stop = self.n_words - width + 1
-            first = 0 if width <= reach else max(stop - 1 - TRAILING_WORDS, 0)
-            best = {s: p[width, first:stop] for s, p in enumerate(planes) if width <= longest[s]}
-            for symbol in best:
-                planes[symbol][width, :stop] = self.never
-            if width == 1:
-                self.cells[self.word_cells()] = self.block.cost
-            if width == 2:
-                word_first, word_last, split_anywhere = self._group_pairs()
-            for (parent, rest), word in word_first.items():
-                if shortest[rest] < width <= longest[rest] + 1:
-                    _lower(best[parent], word[first:stop] + by_stop[rest][width - 1, first + width :])
-            for (parent, rest), word in word_last.items():
-                if shortest[rest] < width <= longest[rest] + 1:
-                    _lower(best[parent], planes[rest][width - 1, first:stop] + word[first - stop :])
-            for (left, right), parents in split_anywhere.items():
-                low = max(shortest[left], width - longest[right])
-                high = min(longest[left], width - shortest[right]) + 1
-                if low < high:
-                    rights = by_stop[right][width - low : width - high : -1, first + width :]
-                    children = (planes[left][low:high, first:stop] + rights).min(axis=0)
-                    for parent, cost in parents:
-                        _lower(best[parent], children + cost)
-            for top, foot, _, cost in chains:
-                if foot in best:
-                    _lower(best[top], best[foot] + cost)
+                self._any_split[left, right].append((parent, cost))
+
+    def _add_one_word(self, best: Rows, width: int, first: int) -> None:
+        starts, stops = slice(first, self.n_words - width + 1), slice(first + width, None)
+        for (parent, rest), word in self._word_first.items():
+            if self._shortest[rest] <= width - 1 <= self._longest[rest]:
+                _lower(best[parent], word[starts] + self._by_stop[rest][width - 1, stops])
+        for (parent, rest), word in self._word_last.items():
+            if self._shortest[rest] <= width - 1 <= self._longest[rest]:
+                _lower(best[parent], self.planes[rest][width - 1, starts] + word[stops.start - 1 :])
+
+    def _add_any_split(self, best: Rows, width: int, first: int) -> None:
+        for (left, right), parents in self._any_split.items():
+            low = max(self._shortest[left], width - self._longest[right])
+            high = min(self._longest[left], width - self._shortest[right]) + 1
+            if low < high:
+                lefts = self.planes[left][low:high, first:-width]
+                rights = self._by_stop[right][width - low : width - high : -1, first + width :]
+                children = (lefts + rights).min(axis=0)
+                for parent, cost in parents:
+                    _lower(best[parent], children + cost)
+
+    def _add_chains(self, best: Rows) -> None:
+        for top, foot, _, cost in self._chains:
+            if foot in best:
+                _lower(best[top], best[foot] + cost)

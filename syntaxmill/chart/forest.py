@@ -1,4 +1,4 @@
-"""Finding, from the top of a filled chart down, the nodes and edges that whole trees are made of."""
+"""Finding the nodes and edges of whole trees, from the top of a filled chart down."""
 
 from typing import NamedTuple
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from syntaxmill.chart.fill import Block, Chart, cells_per_unit
-from syntaxmill.chart.forest import NOTHING, grow, select
+from syntaxmill.chart.forest import NOTHING, Edges, grow, select
 from syntaxmill.chart.grammar import NEVER, ChartGrammar, is_helper
 from syntaxmill.chart.lexicon import ChartLexicon
 
@@ -76,9 +76,38 @@ def _tag_nodes(tags: pa.Array, words: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(" (", tags, " ", words, ")", "")
 
 
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    """For each value of a sorted array, where its run of equal values starts."""
-    return np.maximum.accumulate(np.arange(len(values)) * (np.diff(values, prepend=-1) != 0))
+def _is_new(values: np.ndarray) -> np.ndarray:
+    """Which values differ from the one before."""
+    return np.concatenate([[True], values[1:] != values[:-1]])
+
+
+def _run_starts(is_new: np.ndarray) -> np.ndarray:
+    """For each row, where its run starts."""
+    return is_new.nonzero()[0][is_new.cumsum() - 1]
+
+
+def _rank_level(edges: Edges, grammar: ChartGrammar, cost: np.ndarray, text: np.ndarray) -> None:
+    """Fill in `[node, rank]` of `cost` and `text` for the parents of one level's edges."""
+    (step, parent, left, right), k = edges, grammar.k
+    # With its children's i-th and j-th best trees, a tree is at best the (i * j)-th of its node.
+    left_rank, right_rank = np.nonzero(np.outer(range(1, k + 1), range(1, k + 1)) <= k)
+    totals = grammar.cost[step, None] + cost[left][:, left_rank] + cost[right][:, right_rank]
+    edge, ranks = np.nonzero(totals < NEVER)
+    order = np.lexsort((totals[edge, ranks], parent[edge]))
+    edge, ranks = edge[order], ranks[order]
+
+    # Write out the trees that are among the first k of their node, or that cost the same as one.
+    node_start = _run_starts(_is_new(parent[edge]))
+    tie_start = _run_starts(_is_new(parent[edge]) | _is_new(totals[edge, ranks]))
+    rank = np.arange(len(edge)) - node_start
+    edge, ranks, rank, tie = select(tie_start - node_start < k, edge, ranks, rank, tie_start)
+    children = text[left[edge], left_rank[ranks]] + text[right[edge], right_rank[ranks]]
+    trees = grammar.opening[step[edge]] + children + grammar.closing[step[edge]]
+    tied = np.bincount(tie)[tie] > 1
+    trees[tied] = [tree for _, tree in sorted(zip(tie[tied].tolist(), trees[tied]))]
+
+    edge, ranks, rank, trees = select(rank < k, edge, ranks, rank, trees)
+    cost[parent[edge], rank], text[parent[edge], rank] = totals[edge, ranks], trees
 
 
 def best_trees(chart: Chart, units: pa.RecordBatch) -> tuple[np.ndarray, dict]:
@@ -87,32 +116,16 @@ def best_trees(chart: Chart, units: pa.RecordBatch) -> tuple[np.ndarray, dict]:
     No written tree is the beginning of another, so the best trees of a node are made of the best
     trees of its children.
     """
-    grammar, k = chart.grammar, chart.grammar.k
-    forest = grow(chart, k)
-    cost, text = np.full((forest.n_nodes, k), NEVER), np.full((forest.n_nodes, k), "", object)
+    forest = grow(chart, chart.grammar.k)
+    cost = np.full((forest.n_nodes, chart.grammar.k), NEVER)
+    text = np.full(cost.shape, "", object)
     words, word, entries = _entries(units)
     used = forest.leaves.nonzero()[0]
     tag, written = entries.field("tag").take(used), words.field("word").take(word[used])
     text[forest.leaves[used], 0] = _tag_nodes(tag, written)
     cost[forest.leaves[used], 0], cost[NOTHING, 0] = chart.block.cost[used], 0
-    left_rank, right_rank = np.nonzero(np.outer(range(1, k + 1), range(1, k + 1)) <= k)
-
-    for step, parent, left, right in forest.levels:
-        totals = grammar.cost[step, None] + cost[left][:, left_rank] + cost[right][:, right_rank]
-        edge, ranks = np.nonzero(totals < NEVER)
-        order = np.lexsort((totals[edge, ranks], parent[edge]))
-        edge, ranks = edge[order], ranks[order]
-        node, total = parent[edge], totals[edge, ranks]
-        tie = ((np.diff(node, prepend=-1) != 0) | (np.diff(total, prepend=-1) != 0)).cumsum()
-        in_reach = _run_starts(tie) - _run_starts(node) < k
-        edge, ranks, node, total, tie = select(in_reach, edge, ranks, node, total, tie)
-        children = text[left[edge], left_rank[ranks]] + text[right[edge], right_rank[ranks]]
-        trees = grammar.opening[step[edge]] + children + grammar.closing[step[edge]]
-        tied = np.bincount(tie)[tie] > 1
-        trees[tied] = [tree for _, tree in sorted(zip(tie[tied].tolist(), trees[tied]))]
-        rank = np.arange(len(node)) - _run_starts(node)
-        node, rank, total, trees = select(rank < k, node, rank, total, trees)
-        cost[node, rank], text[node, rank] = total, trees
+    for edges in forest.levels:
+        _rank_level(edges, chart.grammar, cost, text)
 
     cost[NOTHING] = NEVER
     unit, rank = np.nonzero(cost[forest.roots] < NEVER)

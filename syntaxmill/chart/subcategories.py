@@ -68,7 +68,8 @@ def _count(trees: pa.RecordBatch, model: Parameters, totals: list[np.ndarray]) -
     while len(waiting):
         ready = done[left[waiting]] & done[right[waiting]]
         rows, waiting = waiting[ready], waiting[~ready]
-        below = model.steps[name[rows]] * inside[left[rows], None, :, None] * inside[right[rows], None, None]
+        children = inside[left[rows], :, None] * inside[right[rows], None, :]
+        below = model.steps[name[rows]] * children[:, None]
         inside[rows], done[rows] = _scaled(below.sum(axis=(2, 3))), True
         levels.append((rows, below))
     step_counts, entry_counts, losses = totals

@@ -75,15 +75,15 @@ def heads(tree_phrases: Column, head_ranks: Column) -> Column:
     Following all pointers at once halves the way down, so a few passes serve any depth.
     """
 
+    def pointer(child: Column) -> Column:
+        return F.when(child.word.isNull(), -phrase_no(child)).otherwise(child.stop)
+
+    def follow(pointers: Column, _: Column) -> Column:
+        return F.transform(pointers, lambda to: F.when(to < 0, pointers[-to]).otherwise(to))
+
     def with_words(children: Column) -> Column:
-        pointers = F.transform(
-            children, lambda child: F.when(child.word.isNull(), -phrase_no(child)).otherwise(child.stop)
-        )
-        positions = F.aggregate(
-            F.sequence(F.lit(0), F.log2(F.size(children)).cast("int")),
-            pointers,
-            lambda known, _: F.transform(known, lambda to: F.when(to < 0, known[-to]).otherwise(to)),
-        )
+        passes = F.sequence(F.lit(0), F.log2(F.size(children)).cast("int"))
+        positions = F.aggregate(passes, F.transform(children, pointer), follow)
         return F.zip_with(
             children,
             positions,

@@ -9,6 +9,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from syntaxmill.functions.binding import built_once
 from syntaxmill.functions.text import count_of, replace_each
 
 MAX_UNIT_WORDS = 40
@@ -16,21 +17,17 @@ MAX_UNIT_WORDS = 40
 SKIPPED = r"\p{Z}\p{Cc}\x{FEFF}"
 LETTERS = r"[\p{L}\p{M}\p{N}]++"
 
-# The first alternative that matches wins. Repeated groups are possessive because the JVM
+# Kinds of token; the first that matches wins. Repeated groups are possessive because the JVM
 # recurses once per repetition otherwise, and a long enough word would overflow its stack.
-TOKEN = "|".join(
-    [
-        r"https?://[A-Za-z0-9./_?=&%#~:-]*[A-Za-z0-9/]",
-        r"[A-Za-z0-9][A-Za-z0-9._-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        r"(?:Mrs?|Ms|Dr|Prof|St|Inc|Co|etc)\.",
-        r"[0-9]++(?:[.,:][0-9]++)++",
-        rf"{LETTERS}(?:[-'’]{LETTERS})*+",
-        r"\.\.\.|--",
-        rf"[^{SKIPPED}]",
-    ]
-)
-# The same matches, with a short cut for the usual case of a plain word between spaces.
-NEXT_TOKEN = rf" ?+([A-Za-z]++(?= )|{TOKEN})"
+TOKEN_PATTERNS = {
+    "url": r"https?://[A-Za-z0-9./_?=&%#~:-]*[A-Za-z0-9/]",
+    "e-mail": r"[A-Za-z0-9][A-Za-z0-9._-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "abbreviation": r"(?:Mrs?|Ms|Dr|Prof|St|Inc|Co|etc)\.",
+    "number": r"[0-9]++(?:[.,:][0-9]++)++",
+    "word": rf"{LETTERS}(?:[-'’]{LETTERS})*+",
+    "ellipsis or dash": r"\.\.\.|--",
+    "other": rf"[^{SKIPPED}]",
+}
 FINAL_CLITIC = r"(?i)(?=[n'’])(?<=[^ ])(n['’]t|['’](?:s|re|ve|ll|d|m))(?![^ ])"
 OPENING_QUOTE = rf'"(?<=^"|[{SKIPPED}(\[{{]")'
 SPACE_AFTER_SENTENCE = r" (?<=^[.!?] | [.!?] )(?![.!?](?![^ ]))"
@@ -64,18 +61,28 @@ SHAPES = {
 }
 
 
+def _next_token(without: str | None = None) -> str:
+    """A plain word before a space can be nothing else, so that usual case is tried first."""
+    patterns = (pattern for kind, pattern in TOKEN_PATTERNS.items() if kind != without)
+    return f" ?+([A-Za-z]++(?= )|{'|'.join(patterns)})"
+
+
 def raw_tokens(line: Column) -> Column:
     """The tokens of a line as they are written, joined by spaces; '' if it has none."""
-    matches = F.array_join(F.regexp_extract_all(line, F.lit(NEXT_TOKEN), 1), " ")
+    # Looking for an address from every token on would be quadratic in a line like `a.a.a.a`.
+    pattern = F.when(line.contains("@"), _next_token()).otherwise(_next_token(without="e-mail"))
+    matches = F.array_join(F.regexp_extract_all(line, pattern, 1), " ")
     has_apostrophe = line.contains("'") | line.contains("’")
     return F.when(has_apostrophe, F.regexp_replace(matches, FINAL_CLITIC, " $1")).otherwise(matches)
 
 
+@built_once
 def treebank_words(line: Column) -> Column:
     """The same tokens as `raw_tokens`, in treebank spelling."""
-    respelled = replace_each(raw_tokens(F.regexp_replace(line, OPENING_QUOTE, "“")), TREEBANK_SPELLING)
-    needs_it = line.rlike(f"[{re.escape(''.join(TREEBANK_SPELLING))}]")
-    return F.when(needs_it, respelled).otherwise(raw_tokens(line))
+    needs_respelling = line.rlike(f"[{re.escape(''.join(TREEBANK_SPELLING))}]")
+    with_curly_quotes = raw_tokens(F.regexp_replace(line, OPENING_QUOTE, "“"))
+    respelled = replace_each(with_curly_quotes, TREEBANK_SPELLING)
+    return F.when(needs_respelling, respelled).otherwise(raw_tokens(line))
 
 
 def word_count(words: Column) -> Column:

@@ -5,6 +5,8 @@ Spark has no recursive type, so a tree is stored in its written form, `(LABEL ch
 Except for `canonical_form`, the functions here expect that form with single spaces.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -109,33 +111,41 @@ def _by_depth(parentheses: Column) -> Column:
 
     The k-th bracket to open at a depth is the k-th to close there, so the two arrays line up.
     """
-    opens = F.transform(_positions(parentheses, "("), lambda at, i: (2 * i - at) * LEVEL + i)
-    closes = F.transform(_positions(parentheses, ")"), lambda at, i: (at - 2 * i - 1) * LEVEL + at - i)
-    return record(opens=F.sort_array(opens), closes=F.sort_array(closes))
+
+    def keys(kind: str, key: Callable[[Column, Column], Column]) -> Column:
+        return F.sort_array(F.transform(_positions(parentheses, kind), key))
+
+    return record(
+        opens=keys("(", lambda at, n_opened: (2 * n_opened - at) * LEVEL + n_opened),
+        closes=keys(")", lambda at, n_closed: (at - 2 * n_closed - 1) * LEVEL + at - n_closed),
+    )
 
 
 def _words_before(texts: Column) -> Column:
     """Per node, and once more for the end of the tree, the number of words before it."""
+
+    def counts(leaf_ids: Column) -> Column:
+        def since_last_leaf(leaf_id: Column, n_words: Column) -> Column:
+            last_id = F.coalesce(F.get(leaf_ids, n_words - 1), F.lit(-1))
+            return F.array_repeat(n_words, leaf_id - last_id)
+
+        return F.flatten(F.transform(leaf_ids, since_last_leaf))
+
     every = F.sequence(F.lit(0), F.size(texts))
-    leaves = F.filter(every, lambda i: (i == F.size(texts)) | texts[i].endswith(")"))
-    return let(
-        leaves,
-        lambda ids: F.flatten(
-            F.transform(ids, lambda i, n: F.array_repeat(n, i - F.coalesce(F.get(ids, n - 1), F.lit(-1))))
-        ),
-    )
+    return let(F.filter(every, lambda i: (i == F.size(texts)) | texts[i].endswith(")")), counts)
 
 
-def _node(tree: Column, opening: Column, closing: Column) -> Column:
+def _node(parts: Column, opening: Column, closing: Column) -> Column:
     node_id = (opening % LEVEL).cast("int")
-    text = tree.texts[node_id]
+    text = parts.texts[node_id]
+    word = F.substring_index(F.substring_index(text, ")", 1), " ", -1)
     return record(
         node_id=node_id,
         depth=(opening / LEVEL).cast("int"),
         label=F.substring_index(text, " ", 1),
-        start=tree.starts[node_id],
-        stop=tree.starts[closing % LEVEL],
-        word=F.when(text.endswith(")"), F.substring_index(F.substring_index(text, ")", 1), " ", -1)),
+        start=parts.starts[node_id],
+        stop=parts.starts[closing % LEVEL],
+        word=F.when(text.endswith(")"), word),
     )
 
 

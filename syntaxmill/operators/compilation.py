@@ -40,8 +40,9 @@ def unary_closure(rules: DataFrame, prefer_short: bool = True) -> DataFrame:
                 (F.col("upper.cost") + F.col("lower.cost")).alias("cost"),
             )
         )
-        chosen = best.unionByName(joined).groupBy("top", "foot").agg(F.min(F.struct(*merit)).alias("m"))
-        best = checkpoint(chosen.select("top", "foot", "m.chain", "m.n_rules", "m.cost"))
+        rivals = best.unionByName(joined).groupBy("top", "foot")
+        chosen = rivals.agg(F.min(F.struct(*merit)).alias("best"))
+        best = checkpoint(chosen.select("top", "foot", "best.chain", "best.n_rules", "best.cost"))
         reach *= 2
     return best
 
@@ -50,12 +51,14 @@ def fold_chains(rows: DataFrame, chains: DataFrame) -> DataFrame:
     """Each row as it is, and once more under the top of every chain that ends in its `lhs`.
 
     The chain's cost is added; `prefix` and `suffix` are the brackets around the row's children.
+    An `lhs` with a space is a helper symbol, which has none.
     """
     above = chains.select("top", F.col("foot").alias("lhs"), "chain", F.col("cost").alias("extra"))
     lifted = rows.join(above, "lhs").withColumns(
         {"lhs": F.col("top"), "cost": F.col("cost") + F.col("extra")}
     )
-    both = rows.withColumn("chain", F.col("lhs")).unionByName(lifted.drop("top", "extra"))
+    own_label = F.when(F.col("lhs").contains(" "), "").otherwise(F.col("lhs"))
+    both = rows.withColumn("chain", own_label).unionByName(lifted.drop("top", "extra"))
     return both.select(
         *(name for name in rows.columns if name != "cost"),
         F.regexp_replace("chain", "([^ ]+) ?", "($1 ").alias("prefix"),

@@ -70,7 +70,7 @@ def units(
     carried = [name for name in documents.columns if name != "text"]
     return (
         spread_lines(documents, keep_empty)
-        .withColumn("line_words", once(tokens.treebank_words(F.col("line"))))
+        .withColumn("line_words", once(tokens.treebank_words("line")))
         .withColumn("segmented", tokens.word_count(line_words) > max_words)
         .select("*", numbered(tokens.cut_units(line_words, max_words)).alias("unit_no", "words"))
         .select(

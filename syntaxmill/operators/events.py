@@ -44,9 +44,11 @@ def attribute_errors(events: DataFrame) -> DataFrame:
         .agg(F.max("ack").alias("ack"))
         .select(*key, "minute", F.max("ack").over(earlier).alias("older_ack"))
     )
-    latest = recent.join(carried, [*key, "minute"]).withColumn("ack", F.coalesce("ack", "older_ack"))
-    return errors.join(latest, [*key, "sent_at"], "left").selectExpr(
-        "message_id", "sent_at", "url", "ack.message_id AS ack_message_id", "ack.job_id", "ack.task_id"
+    return (
+        errors.join(recent.join(carried, [*key, "minute"]), [*key, "sent_at"], "left")
+        .withColumn("ack", F.coalesce("ack", "older_ack"))
+        .withColumn("ack_message_id", F.col("ack.message_id"))
+        .select("message_id", "sent_at", "url", "ack_message_id", "ack.job_id", "ack.task_id")
     )
 
 
@@ -67,7 +69,8 @@ def lost_tasks(events: DataFrame) -> DataFrame:
             F.max("failed_at").alias("failed_at"),
         )
         .where((F.col("n_acks") > 0) & ~answered)
-        .selectExpr(*key, "ack.analysis", "ack.url", "ack.worker", "ack.sent_at AS acked_at", "n_acks")
+        .withColumn("acked_at", F.col("ack.sent_at"))
+        .select(*key, "ack.analysis", "ack.url", "ack.worker", "acked_at", "n_acks")
     )
 
 

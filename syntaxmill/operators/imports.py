@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LIST = r"\[[^\[\]]*\]"
-EDGE = r"([^ ()\[\]]++)\(([^ ()]+)-([0-9]{1,9}), ([^ ()]+)-([0-9]{1,9})\)"
+EDGE = r"(?<![^ ()\[\]])([^ ()\[\]]++)\(([^ ()]+)-([0-9]{1,9}), ([^ ()]+)-([0-9]{1,9})\)"
 EDGE_GROUPS = {
     "relation": "string",
     "gov": "string",

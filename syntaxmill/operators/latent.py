@@ -89,10 +89,11 @@ class LatentGrammar:
             raise ModelError("the treebank has no valid tree")
 
         names = [name for rows in (steps, tags, words) for name, in sorted(rows)]
-        self.symbols = ["", *sorted({name.split("\t")[0] for name in names})]
+        fields = [name.split("\t") for name in names]
+        self.names, self.symbols = pa.array(names), ["", *sorted({row[0] for row in fields})]
         number = {symbol: i for i, symbol in enumerate(self.symbols)}
-        self.ends = np.array([[number[x] for x in name.split("\t")] for name in names[: len(steps)]])
-        self.names, self.parents = pa.array(names), np.array([number[x.split("\t")[0]] for x in names])
+        self.parents = np.array([number[row[0]] for row in fields])
+        self.ends = np.array([[number[symbol] for symbol in row] for row in fields[: len(steps)]])
         self.counts = np.ones((len(steps), 1, 1, 1)), np.ones((len(names) - len(steps), 1))
 
     def _maximize(self) -> Parameters:
@@ -162,11 +163,9 @@ class LatentGrammar:
             [self._label(*end) for end in zip(self.ends[step], subcategories) if end[0]]
             for step, *subcategories in np.argwhere(kept)
         ]
-        table = pa.table(
-            {"lhs": [x[0] for x in labels], "rhs": [x[1:] for x in labels], "probability": model.steps[kept]}
-        )
-        cost = estimation.cost_of(F.col("probability"))
-        return self.spark.createDataFrame(table).withColumn("cost", cost)
+        lhs, rhs = [row[0] for row in labels], [row[1:] for row in labels]
+        counts = self.spark.createDataFrame(pa.table({"lhs": lhs, "rhs": rhs, "n": uses[kept]}))
+        return estimation.estimate_rules(counts).drop("n")
 
     def lexicon(self) -> DataFrame:
         """The whole plain lexicon, with each entry weighted for each subcategory of its tag."""
@@ -175,13 +174,14 @@ class LatentGrammar:
         sizes = model.sizes[tags]
         overall = np.average(model.entries, axis=1, weights=sizes, keepdims=True)
         lifts = np.divide(model.entries, overall, out=np.ones(sizes.shape), where=overall > 0)
-        table = pa.table({"name": self.names[len(model.steps) :], "lifts": list(lifts * (sizes > 0))})
-        own = self.spark.createDataFrame(table)
+        table = {"name": self.names[len(model.steps) :], "lifts": list(lifts * (sizes > 0))}
+        own = self.spark.createDataFrame(pa.table(table))
+        each_lift = F.posexplode(F.coalesce("lifts", "rare_lifts")).alias("subcategory", "lift")
         weighted = (
             self.plain_lexicon.select("*", _entry_name())
             .join(own, "name", "left")
             .join(own.toDF("tag", "rare_lifts"), "tag")
-            .select("*", F.posexplode(F.coalesce("lifts", "rare_lifts")).alias("subcategory", "lift"))
+            .select("*", each_lift)
             .where(F.col("lift") > 0)
             .selectExpr("word_key", "concat(tag, '^', subcategory) AS tag", "n * lift AS n")
         )

@@ -21,15 +21,20 @@ def look_up(rows: DataFrame, table: DataFrame, key: list[str], how: str = "inner
 
 
 def salted_look_up(
-    rows: DataFrame, table: DataFrame, key: list[str], rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame,
+    table: DataFrame,
+    key: list[str],
+    n_partitions: int | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Left-join small rows to large values, spreading the rows of each hot key over many tasks.
 
     Adaptive execution goes by the bytes that enter a join. Here the skew is in those that leave
     it, so hot keys are counted first, and their one value is copied to each of their salts.
     """
-    key_hash, n_tasks = F.xxhash64(*key).alias("key_hash"), parallelism(rows.sparkSession)
-    n_salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(4 * n_tasks))
+    n_partitions = n_partitions or parallelism(rows.sparkSession)
+    key_hash = F.xxhash64(*key).alias("key_hash")
+    n_salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(4 * n_partitions))
     hot_keys = (
         rows.groupBy(key_hash)
         .count()
@@ -44,7 +49,8 @@ def salted_look_up(
         return counted.select(*side.columns, salt.alias("salt"))
 
     salts = F.coalesce("n_salts", F.lit(1))
-    # A fixed number of partitions, or Spark would merge the salts again for being small.
-    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts)).repartition(n_tasks, *key, "salt")
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    # A fixed number of partitions, or Spark would merge the salts again for being small.
+    dealt = dealt.repartition(n_partitions, *key, "salt")
     return dealt.join(copied, [*key, "salt"], "left").drop("salt")

@@ -129,12 +129,13 @@ def _lineages(edges: Column) -> Column:
         return record(idx=path, relations=F.transform(path, lambda idx: edges[idx - 1].relation))
 
     names = F.filter(edges, lambda edge: (edge.tag == "NNP") & (edge.relation != "compound"))
-    return F.transform(names, lambda name: F.aggregate(edges, F.array(name.dep_idx), climb, labelled))
+    return F.transform(names.dep_idx, lambda idx: F.aggregate(edges, F.array(idx), climb, labelled))
 
 
 def _path(source: Column, target: Column) -> Column:
     def between(n_shared: Column) -> Column:
-        up, down = (F.slice(end.relations, 1, F.size(end.idx) - n_shared) for end in (source, target))
+        up = F.slice(source.relations, 1, F.size(source.idx) - n_shared)
+        down = F.slice(target.relations, 1, F.size(target.idx) - n_shared)
         steps = F.concat(
             F.transform(up, lambda relation: F.concat(F.lit("<"), relation)),
             F.transform(F.reverse(down), lambda relation: F.concat(F.lit(">"), relation)),

@@ -62,10 +62,9 @@ def run_jobs(
     `task_results`, `failed_tasks` and `job_results`, and the folder `reports`. A rerun replaces
     them.
     """
-    n_workers = worker_count(manifests, n)
-    todo = tasks.expand(manifests).repartition(n_workers, "task_id")
+    todo, n_workers = tasks.expand(manifests), worker_count(manifests, n)
     documents = documents_for(todo, documents, n_workers)
-    results = write_table(analyzer.run(todo, documents), output, "task_results")
+    results = write_table(analyzer.run(todo, documents, n_workers), output, "task_results")
     parts, _ = write_tables(
         output,
         job_results=merge_results(results, manifests, analyzer.style),

@@ -28,7 +28,9 @@ def train(treebank: DataFrame, model_folder: str) -> Grammar:
     valid, _ = clean_treebank(treebank, model_folder)
     rules = estimation.estimate_rules(estimation.count_rules(valid))
     entries = estimation.estimate_lexicon(estimation.count_words(valid))
-    side_by_side(lambda: save_rules(rules, model_folder), lambda: save_lexicon(entries, model_folder))
+    side_by_side(
+        lambda: save_rules(rules, model_folder), lambda: save_lexicon(entries, model_folder)
+    )
     return Grammar.load(treebank.sparkSession, model_folder)
 
 

@@ -31,7 +31,7 @@ def _gold_trees(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the model, and report for each symbol whether it is defined, reachable and productive."""
+    """Load the model, and report which of its symbols are defined, reachable and productive."""
     grammar = Analyzer.load(spark, folder).grammar
     return compilation.audit_symbols(grammar.rules, grammar.lexicon.entries)
 

@@ -12,6 +12,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from syntaxmill.filesystem import locate
+from syntaxmill.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] not in ("local", "local-cluster"):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="syntaxmill-")
     if context.getCheckpointDir() is None:

@@ -29,10 +29,20 @@ def session_builder(name: str = "syntaxmill") -> SparkSession.Builder:
     return SparkSession.builder.appName(name).config(map=SETTINGS)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
+
+
 def parallelism(spark: SparkSession) -> int:
-    """The number of partitions for a step whose cost lies in computing rather than in bytes."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, configured)
+    """The number of partitions for a step whose cost lies in computing rather than in bytes.
+
+    It is `spark.sql.shuffle.partitions`, but at least one per core. Spark's default for that
+    setting is meant for a cluster, and is not applied on a single machine.
+    """
+    cores, setting = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting, "1") if is_local(spark) else spark.conf.get(setting)
+    return max(cores, int(configured))
 
 
 def spread(rows: DataFrame) -> DataFrame:

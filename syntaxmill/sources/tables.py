@@ -38,7 +38,8 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 def write_tables(folder: str, **tables: DataFrame) -> tuple[DataFrame, ...]:
     """`write_table` for several tables at the same time, each under its keyword."""
-    return side_by_side(*(partial(write_table, rows, folder, name) for name, rows in tables.items()))
+    writes = (partial(write_table, rows, folder, name) for name, rows in tables.items())
+    return side_by_side(*writes)
 
 
 def append_table(rows: DataFrame, folder: str, name: str) -> None:

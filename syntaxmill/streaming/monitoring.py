@@ -78,7 +78,7 @@ class TaskDurations:
                 F.min(F.when(kind == DONE, done)).alias("done"),
             )
             .dropna(subset=["acked_at", "done"])
-            .selectExpr(*self.KEY, "done.analysis", "done.url", "acked_at", "done.sent_at AS done_at")
+            .selectExpr(*self.KEY, "acked_at", "done.*", "done.sent_at AS done_at")
             .withColumn("micros", F.unix_micros("done_at") - F.unix_micros("acked_at"))
         )
         return upsert_updates(pairs, self.output, self.pairs)

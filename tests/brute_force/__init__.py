@@ -1 +1 @@
-"""Slow, direct versions of the library's computations in plain Python. They share no code with it."""
+"""Slow, direct versions of the library's computations. They share no code with it."""

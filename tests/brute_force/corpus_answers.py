@@ -44,7 +44,8 @@ def parse_chart(t):
 
 
 def constituency_parse(t):
-    return [(i, t.cost(words) is not None, *t.parser.parse(words)) for i, words in t.distinct.items()]
+    for unit_id, words in t.distinct.items():
+        yield unit_id, t.cost(words) is not None, *t.parser.parse(words)
 
 
 def partial_parse(t):
@@ -156,7 +157,8 @@ def subject_verb_object(t):
 
 def edge_counts(t):
     edges = (edge for unit in t.parsed_places for edge in t.collapsed(t.tree(unit.words)))
-    return Counter((e.relation, e.gov.lower(), e.dep.lower()) for e in edges if e.relation != "root")
+    inner = (edge for edge in edges if edge.relation != "root")
+    return Counter((edge.relation, edge.gov.lower(), edge.dep.lower()) for edge in inner)
 
 
 def dependency_collocations(t):

@@ -158,8 +158,8 @@ def task_event_decode(t):
 
 
 def error_attribution(t):
-    acks = (e for e in t.events if e.kind == "ack" and e.job_id and e.task_id and e.worker and e.url)
-    by_place = grouped(acks, lambda ack: (ack.worker, ack.url))
+    whole = (e for e in t.events if e.job_id and e.task_id and e.worker and e.url)
+    by_place = grouped((e for e in whole if e.kind == "ack"), lambda ack: (ack.worker, ack.url))
     for error in (event for event in t.events if event.kind == "error"):
         match = None, None, None
         for ack in by_place[error.sender, error.url]:

@@ -168,7 +168,8 @@ class Tables:
         events = {}
         for message in self.rows("worker_messages"):
             tag, *rest = fields(message.body, 7)
-            e = Row(**vars(message), job_id=None, task_id=None, analysis=None, worker=None, error=None)
+            e = Row(**vars(message))
+            e.job_id = e.task_id = e.analysis = e.worker = e.error = None
             if tag == "ack task":
                 e.kind, (e.worker, e.job_id, e.analysis, e.url, e.task_id, _) = "ack", rest
             elif tag == "done task":

@@ -70,8 +70,8 @@ def _climb(edges, edge):
 def dependency_paths(t):
     for tree_id, tree in t.gold.items():
         edges = t.edges(tree)
-        names = [e for e, x in zip(edges, tree.leaves) if x.label == "NNP" and e.relation != "compound"]
-        for a, b in combinations(names, 2):
+        proper = (edge for edge, leaf in zip(edges, tree.leaves) if leaf.label == "NNP")
+        for a, b in combinations((edge for edge in proper if edge.relation != "compound"), 2):
             up, down = _climb(edges, a), _climb(edges, b)
             top = next(edge for edge in up if edge in down)
             steps = [f"<{edge.relation}" for edge in up[: up.index(top)]]
@@ -84,8 +84,8 @@ def treebank_conflicts(t):
         forms = [str(tree) for tree in same]
         tags_differ = len({trees.tagged(tree, " ") for tree in same}) > 1
         if len(set(forms)) > 1:
-            majority = commonest(forms)
-            yield sentence, len(forms), len(set(forms)), majority, forms.count(majority), tags_differ
+            usual = commonest(forms)
+            yield sentence, len(forms), len(set(forms)), usual, forms.count(usual), tags_differ
 
 
 def verb_frames(t):
@@ -93,7 +93,7 @@ def verb_frames(t):
     for phrase in (p for tree in t.gold.values() for p in tree.phrases if p.label == "VP"):
         head = trees.head_child(phrase, t.rows("head_rules"))
         frame = (
-            f"{child.label}:{child.words[0].lower()}" if child.label in ("PP", "PRT") else child.label
+            child.label + (f":{child.words[0].lower()}" if child.label in ("PP", "PRT") else "")
             for child in phrase.children[phrase.children.index(head) + 1 :]
         )
         if head.word is not None and head.label.startswith("VB"):
@@ -108,11 +108,12 @@ def tree_pattern_search(t):
                 (a.label, b.label, b.words[0].lower()) == ("VBN", "PP", "by")
                 for a, b in combinations(p.children, 2)
             )
+            nouns_and_verbs = [label for label in p.rhs if label in ("NP", "VP")]
             matches = {
                 "agent_passive": p.label == "VP" and has_agent,
                 "double_object": p.label == "VP" and ("NP", "NP") in pairwise(p.rhs),
                 "nested_clause": p.label == "SBAR" and sum(n.label == "SBAR" for n in p.walk()) > 1,
-                "no_subject": p.label == "S" and [x for x in p.rhs if x in ("NP", "VP")][:1] == ["VP"],
+                "no_subject": p.label == "S" and nouns_and_verbs[:1] == ["VP"],
             }
             for pattern in filter(matches.get, matches):
                 yield pattern, tree_id, p.id, p.start, p.stop, " ".join(p.words)
@@ -190,7 +191,8 @@ def grammar_self_training(t):
     for _ in range(3):
         uses = Counter((rule.lhs, tuple(rule.rhs)) for rule in rules)
         for unit in t.parsed_places:
-            uses.update((p.label, p.rhs) for p in trees.read(parser.parse(unit.words)[1])[1].phrases)
+            _, best = trees.read(parser.parse(unit.words)[1])
+            uses.update((phrase.label, phrase.rhs) for phrase in best.phrases)
         estimates = parsing.with_costs(uses, lambda key: key[0])
         parser = parsing.Parser([(*key, values[2]) for key, values in estimates.items()], entries)
     for rule in rules:

@@ -22,6 +22,20 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Changes settings of the session until the test ends."""
+    before = {}
+
+    def change(settings):
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    change(dict(before))
+
+
 @pytest.fixture(scope="session")
 def odd(tmp_path_factory):
     """The hand-made tables of `odd_tables`."""

@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. Every text, address and broken byte is made up for the tests."""
+"""Small tables of awkward rows. Every text, address and broken byte is made up for the tests."""
 
 import math
 from datetime import UTC, datetime, timedelta
@@ -116,6 +116,7 @@ STORY = (
     "The door was opened by Kim.\nKim's dog gave Lee Blorp 2 days!\nDogs and cats or Lee run\n"
     '"It sat," Kim said.\nThe cat sat on the mat.\non the\nKim said that it sat, and Lee sat.\n'
 )
+OTHER_STORY = "The cat sat on the mat.\nKim saw the dog with a cat."
 TOKENS = (
     'Dr. Lee paid $3.50, ("twice") at 10:30... -- see http://a.example/x?y=1. or a.b@c.example!\n'
     "n't 's I'M a-n't x's's shouldn't've Mrs.Smith Mrx. etc. [a]{b} “q” a\"b\" \"\"\n"
@@ -125,7 +126,7 @@ TOKENS = (
 LONG_LINES = "It sat. " * 14 + "Really?! " + "the dog " * 23 + "\n" + ". " * 41 + "\n" + "! " * 40
 WEB_TEXTS = [
     ("http://a.example/story", STORY.encode(), None, at(9)),
-    ("http://A.example/story", b"The cat sat on the mat.\nKim saw the dog with a cat.", None, at(2)),
+    ("http://A.example/story", OTHER_STORY.encode(), None, at(2)),
     ("https://me@b.example:8080/tokens", TOKENS.encode(), None, at(3)),
     ("http://b.example/long", LONG_LINES.encode(), None, at(4)),
     ("bytes", b"a\xffb caf\xe9 \xe2\x82 \xed\xa0\x80 \xf0\x9f\x98 \xc0\xaf\n\n", None, at(5)),
@@ -143,13 +144,18 @@ MANIFESTS = {
         for analysis in ("DEPENDENCY", "POS", "CONSTITUENCY")
     ),
     "007": f"POS\t{URL}\r\nPOS\t{URL}\textra\rDEPENDENCY\t{URL}",
-    "7": f"{BOM}POS\t{URL}\npos\t{URL}\nPOS {URL}\n\nPOS\t\nPOS\t\t{URL}\n\t{URL}\nPOS\t \nPOS\t<x>\n\n",
+    "7": (
+        f"{BOM}POS\t{URL}\npos\t{URL}\nPOS {URL}\n\nPOS\t\n"
+        f"POS\t\t{URL}\n\t{URL}\nPOS\t \nPOS\t<x>\n\n"
+    ),
     "empty": "",
     "blank": "\n",
     "../_odd id: 100%+*é": f"CONSTITUENCY\t{URL}\n",
     "never announced": f"POS\t{URL}",
 }
-EDGE_LISTS = "[nsubj(sat-2, It-1), x(a-b-3, 1,5-04)]junk(a-1, b-2)[][[dep(a-1234567890, b-1) d(,-1, --2)]"
+EDGE_LISTS = (
+    "[nsubj(sat-2, It-1), x(a-b-3, 1,5-04)]junk(a-1, b-2)[][[dep(a-1234567890, b-1) d(,-1, --2)]"
+)
 ATTEMPTS = [
     (1, "007", 0, 0, at(1), "<b>é&lt;\r", None),
     (1, "007", 0, 0, at(1), "<b>é&lt;\r", None),
@@ -166,6 +172,7 @@ ATTEMPTS = [
     (12, "blank", 0, 0, at(800), None, "no URL"),
     (13, "unknown job", 0, 0, at(7), "orphan", None),
 ]
+BAD_SIZES = ["0", "-1", " 1", "+1", "2147483648", "", "１"]
 JOB_MESSAGES = [
     (1, "new job\t5\t007\treceipt"),
     (50, "new job\t0005\t007"),
@@ -174,7 +181,7 @@ JOB_MESSAGES = [
     (30, "new job\t000000000000000000002\t7"),
     (2, "new job\t3\tblank"),
     (3, "new job\t3\tno manifest"),
-    *((4, f"new job\t{n}\tnever announced") for n in ("0", "-1", " 1", "+1", "2147483648", "", "１")),
+    *((4, f"new job\t{n}\tnever announced") for n in BAD_SIZES),
     (5, "NEW JOB\t1\tnever announced"),
     (5, "Terminate"),
     (5, "new job"),
@@ -218,10 +225,12 @@ WORKER_MESSAGES = [
 IT_SAT = "(S (NP (PRP It)) (VP (VBD sat)) (. .))"
 TREES = [
     "(ROOT (S (NP (DT The) (NN cat)) (VP (VBD sat) (PP (IN on) (NP (DT the) (NN mat)))) (. .)))",
-    "(ROOT (S (NP (DT The) (NN cat)) (VP (VP (VBD sat)) (PP (IN on) (NP (DT the) (NN mat)))) (. .)))",
+    "(ROOT (S (NP (DT The) (NN cat)) (VP (VP (VBD sat)) "
+    "(PP (IN on) (NP (DT the) (NN mat)))) (. .)))",
     "(ROOT (S (NP (NP (NNS Dogs)) (CC and) (NP (NNS cats)) (CC OR) (NP (NNP Lee))) (VP (VB run))))",
     "(ROOT (S (NP (PRP It)) (VP (VBD did) (RB N'T) (VP (VB run) (PRT (RP Off)))) (. .)))",
-    "(ROOT (S (NP (NNP Kim)) (VP (VBD Was) (VP (VBN opened) (RB so) (PP (IN By) (NP (NNP Lee)))))))",
+    "(ROOT (S (NP (NNP Kim)) (VP (VBD Was) (VP (VBN opened) (RB so) "
+    "(PP (IN By) (NP (NNP Lee)))))))",
     "(ROOT (S (NP (NP (NNP Kim) (POS 's)) (NN dog)) (VP (VBD gave) (NP (NNP Lee) (NNP Blorp)) "
     "(NP (CD 2) (NNS days)) (NP (NNP Ann) (POS 's)))))",
     "(ROOT (NP (NNP Kim) (POS 's)))",
@@ -276,7 +285,7 @@ ROWS = {
     ),
     "treebank": numbered((["news", "News", None, ""][i % 4], x) for i, x in enumerate(TREES)),
     "documents": numbered(
-        [(STORY, "en"), (STORY, "EN"), (TOKENS, None), (LONG_LINES, ""), (None, "en"), (" \n", "de")]
+        zip([STORY, STORY, TOKENS, LONG_LINES, None, " \n"], ["en", "EN", None, "", "en", "de"])
     ),
 }
 

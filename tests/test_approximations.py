@@ -1,7 +1,6 @@
 """Queries whose result is allowed an error, against the exact result or held-out labels."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from syntaxmill.queries import corpus, models
 from tests.brute_force import corpus_answers, text, tree_answers, trees
@@ -33,7 +32,7 @@ def test_pruning_loses_little_and_invents_nothing(spark, larger_sample):
 
 
 @pytest.mark.parametrize("name, allowed_share", [("sample", 1.0), ("larger_sample", 0.8)])
-def test_the_tagger_beats_the_commonest_tag_on_unseen_sentences(spark, request, name, allowed_share):
+def test_the_tagger_beats_the_commonest_tag_when_held_out(spark, request, name, allowed_share):
     tables = request.getfixturevalue(name)
     rows = models.fast_tagger(spark, tables.folder).collect()
     assert_same_rows([(*row[:3], row.gold_tag) for row in rows], tree_answers.pos_tags(tables))
@@ -45,7 +44,8 @@ def test_the_tagger_beats_the_commonest_tag_on_unseen_sentences(spark, request,
         n_baseline_errors += sum(usual.get(row.word.lower(), "NN") != row.gold_tag for row in own)
         assert {tree_answers.fold_of(tables.gold[row.tree_id]) for row in own} == {fold}
         assert {row.predicted_tag for row in own} <= {row.gold_tag for row in others}
-    assert sum(row.predicted_tag != row.gold_tag for row in rows) <= allowed_share * n_baseline_errors
+    n_errors = sum(row.predicted_tag != row.gold_tag for row in rows)
+    assert n_errors <= allowed_share * n_baseline_errors
 
 
 def test_the_tagger_repeats_itself_on_odd_rows(spark, odd):

@@ -13,6 +13,8 @@ from tests import odd_tables
 from tests.brute_force import tree_answers
 from tests.compare import assert_same_rows
 
+RULES = "lhs string, rhs array<string>, cost bigint"
+
 
 @pytest.mark.parametrize("query", [jobs.run_job, models.model_load])
 @pytest.mark.parametrize("table, needed", [("grammar_rules", "ROOT"), ("lexicon", "UNK")])
@@ -50,7 +52,7 @@ def test_chains_of_any_length_with_ties_and_free_cycles(spark):
     ladder = [(f"L{i}", [f"L{i + 1}"], 1) for i in range(37)]
     others = [("A", ["C"], 1), ("C", ["D"], 1), ("A", ["B"], 1), ("B", ["D"], 1), ("A", ["E"], 2)]
     cycle = [("D", ["E"], 0), ("E", ["D"], 0), ("E", ["E"], 0)]
-    rules = spark.createDataFrame(ladder + others + cycle, "lhs string, rhs array<string>, cost long")
+    rules = spark.createDataFrame(ladder + others + cycle, RULES)
     chains = {(row.top, row.foot): row.chain for row in compilation.unary_closure(rules).collect()}
     assert len(chains) == 37 * 38 // 2 + 10
     assert chains["L0", "L37"] == " ".join(f"L{i}" for i in range(38))
@@ -81,9 +83,7 @@ def test_a_self_trained_model_can_replace_the_one_it_started_from(spark, tmp_pat
 
 
 def test_the_compiled_lexicon_carries_its_chains(spark):
-    rules = spark.createDataFrame(
-        [("S", ["VP"], 1), ("VP", ["VB"], 2)], "lhs string, rhs array<string>, cost long"
-    )
+    rules = spark.createDataFrame([("S", ["VP"], 1), ("VP", ["VB"], 2)], RULES)
     entries = spark.createDataFrame([("run", "VB", 4)], "word_key string, tag string, cost long")
     assert_same_rows(
         compilation.compile_lexicon(entries, compilation.unary_closure(rules)),

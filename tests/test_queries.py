@@ -4,32 +4,37 @@ import inspect
 
 import pytest
 
-from syntaxmill.queries import corpus, jobs, logs, models, streams, trees
+from syntaxmill.cli import QUERIES
 from tests.brute_force import corpus_answers, job_answers, tree_answers
 from tests.compare import assert_same_rows
 
-
-def _functions(*modules):
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+ANSWERS = {
+    name: function
+    for module in (job_answers, corpus_answers, tree_answers)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if name in QUERIES
+}
+
+
+def test_only_queries_without_a_fixed_result_lack_an_answer():
+    assert set(QUERIES) - set(ANSWERS) == {
+        "approx_corpus_size",
+        "approx_frequent_dependencies",
+        "approx_line_lengths",
+        "fast_tagger",
+        "latent_grammar_training",
+        "live_url_fetch",
+        "pruned_parse",
     }
 
 
-QUERIES = _functions(jobs, corpus, trees, models, logs, streams)
-ANSWERS = _functions(job_answers, corpus_answers, tree_answers)
-EXACT = [name for name in QUERIES if name in ANSWERS]
-
-
-@pytest.mark.parametrize("name", EXACT)
+@pytest.mark.parametrize("name", ANSWERS)
 def test_on_odd_rows(spark, odd, name):
     expected = list(ANSWERS[name](odd))
     assert expected
     assert_same_rows(QUERIES[name](spark, odd.folder), expected)
 
 
-@pytest.mark.parametrize("name", EXACT)
+@pytest.mark.parametrize("name", ANSWERS)
 def test_on_generated_rows(spark, sample, name):
     assert_same_rows(QUERIES[name](spark, sample.folder), ANSWERS[name](sample))

@@ -23,18 +23,15 @@ def _final_plan(rows):
 
 
 @pytest.fixture
-def nothing_is_small(spark):
+def nothing_is_small(configure):
     """No automatic broadcasts, and partitions count as skewed at test sizes."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
 
 
 def test_salting_spreads_a_key_that_holds_a_third_of_the_rows(spark, nothing_is_small):

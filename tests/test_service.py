@@ -56,7 +56,8 @@ def test_resuming_twice_retries_only_failures_under_higher_attempts(spark, odd,
     second = [(job, task_no, n + 1) for job, task_no, n in first if (job, task_no) in hopeless]
     added = spark.read.parquet(f"{tmp_path}/attempts/*").select("job_id", "task_no", "attempt")
     assert_same_rows(added, first + second)
-    assert_same_rows(_written(spark, tmp_path, "failed_tasks").select("job_id", "task_no"), hopeless)
+    quarantined = _written(spark, tmp_path, "failed_tasks")
+    assert_same_rows(quarantined.select("job_id", "task_no"), hopeless)
 
 
 def test_parts_of_any_size_give_the_same_texts_pages_and_offsets(spark, tmp_path):
@@ -64,7 +65,8 @@ def test_parts_of_any_size_give_the_same_texts_pages_and_offsets(spark, tmp_path
     jobs = {f"j{n}": chooser.choices(pieces, k=chooser.randint(1, 9)) for n in range(300)}
     rows = [(job, n, piece) for job, outputs in jobs.items() for n, piece in enumerate(outputs)]
     done = spark.createDataFrame(rows, "job_id string, task_no int, output string")
-    parts = reports.merge(done, done.select("job_id").limit(0), {}, tasks_per_section=3, part_bytes=1)
+    no_jobs = done.select("job_id").limit(0)
+    parts = reports.merge(done, no_jobs, {}, tasks_per_section=3, part_bytes=1)
     expected = [(job, text.page("".join(outputs))) for job, outputs in jobs.items()]
     assert parts.count() > 3 * len(jobs)
     pages = reports.whole(service.write_reports(parts, str(tmp_path)), "html")
@@ -97,7 +99,8 @@ def test_annotating_again_replaces_the_tables(spark, odd, tmp_path):
     for _ in range(2):
         annotate.annotate_corpus(fetched, *model, str(tmp_path))
     n_units, n_parsed = len(odd.places), len(odd.parsed_places)
-    assert_same_rows(_written(spark, tmp_path, "summary"), [(n_units, n_parsed, n_parsed / n_units)])
+    summary = _written(spark, tmp_path, "summary")
+    assert_same_rows(summary, [(n_units, n_parsed, n_parsed / n_units)])
     assert _written(spark, tmp_path, "tags").count() == sum(map(len, odd.distinct.values()))
     causes = dict(rows_of(_written(spark, tmp_path, "unreadable_documents")))
     assert set(causes) == {row[0] for row in odd_tables.WEB_TEXTS} - set(odd.texts)

@@ -34,7 +34,8 @@ def test_examples(spark):
 
 
 def test_each_invalid_byte_sequence_becomes_one_replacement(spark):
-    chooser, edges = random.Random(1), bytes.fromhex("41 80 8f 90 9f a0 bf c0 c2 e0 e1 ed f0 f1 f4 f5")
+    chooser = random.Random(1)
+    edges = bytes.fromhex("41 80 8f 90 9f a0 bf c0 c2 e0 e1 ed f0 f1 f4 f5")
     contents = [bytes(chooser.choices(edges, k=chooser.randint(0, 6))) for _ in range(20_000)]
     rows = spark.createDataFrame(list(enumerate(contents)), "n int, content binary")
     expected = [(n, content.decode(errors="replace")) for n, content in enumerate(contents)]
@@ -72,6 +73,7 @@ def test_shapes_of_random_words(spark):
 
 
 def test_very_long_words_and_lines_lose_nothing(spark):
-    texts = ["a-" * 100_000 + "a", "1." * 100_000 + "1", "x@y" + ".z" * 100_000, "so on . " * 50_000]
-    units = corpus.units(_documents(spark, texts))
-    assert_same_rows(units.groupBy("doc").sum("n_words"), [(0, 1), (1, 1), (2, 1), (3, 150_000)])
+    n = 200_000
+    texts = ["a-" * n + "a", "1." * n + "1", "x@y" + ".z" * n, "so on . " * n, "a_" * n]
+    counts = corpus.units(_documents(spark, texts)).groupBy("doc").sum("n_words")
+    assert_same_rows(counts, enumerate([1, 1, 1, 3 * n, 2 * n]))

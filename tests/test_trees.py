@@ -82,7 +82,8 @@ def test_very_deep_and_very_wide_trees(spark, odd):
     deep = "(ROOT " + "(VP (VBD did) " * n + "(VP (VB run))" + ")" * (n + 1)
     wide = "(ROOT (X" + " (NP (NN a))" * n + "))"
     valid = treebank.valid_trees(_table(spark, [deep, wide]))
-    sizes = treebank.nodes(valid).groupBy("tree_id").agg(F.count("*"), F.max("depth"), F.max("stop"))
+    nodes = treebank.nodes(valid)
+    sizes = nodes.groupBy("tree_id").agg(F.count("*"), F.max("depth"), F.max("stop"))
     assert_same_rows(sizes, [(0, 2 * n + 3, n + 2, n + 1), (1, 2 * n + 2, 3, n)])
     edges = treebank.collapsed_dependencies(valid, DependencyRules.load(spark, odd.folder))
     expected = [(0, "root", 0, 1), (0, "aux", n + 1, n), (1, "root", 0, 1), (1, "dep", 1, n - 1)]
