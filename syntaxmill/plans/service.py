@@ -35,11 +35,10 @@ def documents_for(todo: DataFrame, documents: Documents, n_workers: int | None =
     return documents
 
 
-def write_reports(parts: DataFrame, output: str, style: Style = Style.COMPAT) -> DataFrame:
-    """Write `<output>/reports/<job_id>.html` from stored parts of job texts; return the pages."""
-    pages = reports.pages(parts, style)
-    write_files(pages, f"{output}/reports", "job_id", "html", "html", order="first_task")
-    return pages
+def write_reports(parts: DataFrame, output: str, style: Style = Style.COMPAT) -> None:
+    """Write `<output>/reports/<job_id>.html` from stored parts of job texts."""
+    pages = reports.page_parts(parts, style)
+    write_files(pages, f"{output}/reports", "job_id", "html", content="html", order="first_task")
 
 
 def merge_results(results: DataFrame, manifests: DataFrame, style: Style) -> DataFrame:
@@ -70,7 +69,8 @@ def run_jobs(
         job_results=merge_results(results, manifests, analyzer.style),
         failed_tasks=tasks.explain_failures(results, documents),
     )
-    return reports.whole(write_reports(parts, output, analyzer.style), "html")
+    write_reports(parts, output, analyzer.style)
+    return reports.whole_pages(parts, analyzer.style)
 
 
 def _as_attempts(results: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from syntaxmill.functions import trees
 from syntaxmill.model import Grammar, Lexicon, save_lexicon, save_rules
@@ -15,6 +16,11 @@ from syntaxmill.scratch import checkpoint, stage
 from syntaxmill.session import side_by_side
 from syntaxmill.sources.tables import write_table, write_tables
 
+FOLD_SCORES = (
+    "fold int, n_train bigint, n_trees bigint, n_gold bigint, n_predicted bigint, "
+    "n_matched bigint, f1 double"
+)
+
 
 def clean_treebank(treebank: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     """Write and return the tables `valid_trees`, in canonical form, and `invalid_trees`."""
@@ -89,10 +95,7 @@ def train_latent(valid: DataFrame, model_folder: str, n_splits: int = 2) -> Data
 def _in_folds(valid: DataFrame) -> tuple[DataFrame, dict[int, int]]:
     """The trees with their fold, stored, and the number of trees in each fold that has any."""
     gold = stage(treebanks.with_folds(valid.select("tree_id", "bracket")))
-    sizes = dict(sorted(gold.groupBy("fold").count().collect()))
-    if not sizes:
-        raise ValueError("the treebank has no valid tree")
-    return gold, sizes
+    return gold, dict(sorted(gold.groupBy("fold").count().collect()))
 
 
 def _of_fold(rows: DataFrame, fold: int) -> DataFrame:
@@ -109,6 +112,8 @@ def cross_validate(valid: DataFrame) -> DataFrame:
     The treebank is counted once; each fold's model is a sum of the other folds' counts.
     """
     (gold, sizes), by = _in_folds(valid), ["fold"]
+    if not sizes:
+        return valid.sparkSession.createDataFrame([], FOLD_SCORES)
     rule_counts = treebanks.for_other_folds(estimation.count_rules(gold, by))
     word_counts = treebanks.for_other_folds(estimation.count_words(gold, by))
     rules, entries = side_by_side(
@@ -123,7 +128,8 @@ def cross_validate(valid: DataFrame) -> DataFrame:
         return _union(parsing.parse(_of_fold(units, fold), grammars[fold]) for fold in sizes)
 
     scores = evaluation.bracket_scores(gold, parse_by_fold, "fold", by)
-    return scores.withColumn("n_train", sum(sizes.values()) - F.col("n_trees"))
+    n_train = sum(sizes.values()) - F.col("n_trees")
+    return scores.withColumn("n_train", n_train).to(StructType.fromDDL(FOLD_SCORES))
 
 
 def _publish_tagger(entries: DataFrame, transitions: DataFrame, folder: str) -> tagger.Tagger:
@@ -145,6 +151,9 @@ def tag_held_out(valid: DataFrame, output: str) -> DataFrame:
     The tagger for fold k is trained on the other folds and saved in `<output>/fold-k`.
     """
     (gold, sizes), by = _in_folds(valid), ["fold"]
+    actual = treebanks.tags(gold).selectExpr("tree_id", "idx", "word", "fold", "tag AS gold_tag")
+    if not sizes:
+        return actual.withColumn("predicted_tag", F.lit(None).cast("string"))
     word_counts = treebanks.for_other_folds(checkpoint(estimation.count_words(gold, by)))
     pair_counts = treebanks.for_other_folds(tagger.count_transitions(gold, by))
     entries, transitions = side_by_side(
@@ -159,5 +168,4 @@ def tag_held_out(valid: DataFrame, output: str) -> DataFrame:
 
     predicted = _union(side_by_side(*(partial(predict, fold) for fold in sizes)))
     predicted = predicted.selectExpr("tree_id", "idx", "tag AS predicted_tag")
-    actual = treebanks.tags(gold).selectExpr("tree_id", "idx", "word", "fold", "tag AS gold_tag")
     return actual.join(predicted, ["tree_id", "idx"])

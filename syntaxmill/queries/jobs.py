@@ -158,7 +158,8 @@ def html_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the HTML page of each complete job."""
     output = new_folder(spark, "reports")
     parts = write_table(_complete_job_parts(spark, folder), output, "job_results")
-    return reports.whole(service.write_reports(parts, output), "html").select("job_id", "html")
+    service.write_reports(parts, output)
+    return reports.whole_pages(parts).select("job_id", "html")
 
 
 def large_job_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,5 +113,4 @@ def attachment_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def grammar_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
     """How well a model of three quarters of the treebank parses the fourth, for each quarter."""
-    scores = training.cross_validate(valid_trees(spark, folder))
-    return scores.select("fold", "n_train", "n_trees", "n_gold", "n_predicted", "n_matched", "f1")
+    return training.cross_validate(valid_trees(spark, folder))

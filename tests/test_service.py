@@ -69,8 +69,8 @@ def test_parts_of_any_size_give_the_same_texts_pages_and_offsets(spark, tmp_path
     parts = reports.merge(done, no_jobs, {}, tasks_per_section=3, part_bytes=1)
     expected = [(job, text.page("".join(outputs))) for job, outputs in jobs.items()]
     assert parts.count() > 3 * len(jobs)
-    pages = reports.whole(service.write_reports(parts, str(tmp_path)), "html")
-    assert_same_rows(pages.drop("n_tasks"), expected)
+    service.write_reports(parts, str(tmp_path))
+    assert_same_rows(reports.whole_pages(parts).drop("n_tasks"), expected)
     assert_same_rows(pages_in(tmp_path), expected)
 
     def size(outputs):
