@@ -4,7 +4,7 @@ An edge is a struct of `dep_idx`, `dep`, `tag`, `relation`, `gov_idx` and `gov`.
 1, so that 0 can stand for the root. A tree's edges are an array in word order.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
@@ -38,11 +38,14 @@ def head_lookup(rules: Rules) -> Column:
 def _relation_lookup(rules: Rules) -> Column:
     """Relation rules as a constant map from a dependent's label to its rules, best first."""
     ordered = sorted(rules, key=lambda rule: (rule.priority, rule.rule_id))
-    labels = {rule.dep_label for rule in rules if rule.dep_label is not None}
-    by_label = {
-        label: [rule.asDict() for rule in ordered if rule.dep_label in (label, None)]
-        for label in [*sorted(labels), ANY_LABEL]
-    }
+    # Spark searches a map from its front, and labels with many rules tend to be the common ones.
+    labels = Counter(rule.dep_label for rule in ordered if rule.dep_label is not None).most_common()
+    by_label = {label: [] for label in [*dict(labels), ANY_LABEL]}
+    for label, applicable in by_label.items():
+        for rule in (rule for rule in ordered if rule.dep_label in (label, None)):
+            applicable.append(rule.asDict())
+            if (rule.parent, rule.head_label, rule.side) == (None, None, None):
+                break
     rule_type = "struct<parent: string, head_label: string, side: string, relation: string>"
     return constant(by_label, f"map<string, array<{rule_type}>>")
 

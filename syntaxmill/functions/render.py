@@ -5,7 +5,7 @@ from enum import StrEnum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from syntaxmill.functions.binding import let, record
+from syntaxmill.functions.binding import let
 from syntaxmill.functions.text import replace_each
 from syntaxmill.functions.trees import LEAF, node_depths, node_texts
 
@@ -31,16 +31,16 @@ def indented_tree(tree: Column) -> Column:
     Every phrase starts a line, and so does a tag that follows a phrase.
     """
 
-    def spaced(nodes: Column) -> Column:
-        def space_before(text: Column, i: Column) -> Column:
-            stays = text.endswith(")") & ~nodes.texts[i - 1].endswith("))")
-            new_line = F.rpad(F.lit("\n"), 1 + INDENT * nodes.depths[i], " ")
-            return F.when(i == 0, "").when(stays, " ").otherwise(new_line)
+    def spaced(texts: Column) -> Column:
+        def node(depth: Column, i: Column) -> Column:
+            stays = texts[i].endswith(")") & ~texts[i - 1].endswith("))")
+            new_line = F.rpad(F.lit("\n"), 1 + INDENT * depth, " ")
+            space = F.when(i == 0, "").when(stays, " ").otherwise(new_line)
+            return F.concat(space, F.lit("("), texts[i])
 
-        return F.transform(nodes.texts, lambda t, i: F.concat(space_before(t, i), F.lit("("), t))
+        return F.transform(node_depths(texts), node)
 
-    nodes = record(texts=node_texts(tree), depths=node_depths(tree))
-    return F.concat(F.array_join(let(nodes, spaced), ""), F.lit("\n"))
+    return F.concat(F.array_join(let(node_texts(tree), spaced), ""), F.lit("\n"))
 
 
 def edge_list(edges: Column) -> Column:

@@ -5,7 +5,7 @@ Spark has no recursive type, so a tree is stored in its written form, `(LABEL ch
 Except for `canonical_form`, the functions here expect that form with single spaces.
 """
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,8 +19,8 @@ NAME = r"[^() ]++"
 # One word with all the brackets that open before it and close after it.
 LEAF = rf"(?:\({NAME} (?=\())*+\(({NAME}) ({NAME})\)++"
 
-# A sort key is a depth times LEVEL plus a node id.
-LEVEL = 2**32
+# The low bits of a sort key hold a node id, and the others a depth.
+ID_BITS = 32
 
 
 def canonical_form(bracket: Column) -> Column:
@@ -86,74 +86,90 @@ def flat_tree(pieces: Column) -> Column:
     return F.concat(F.lit(f"({ROOT} (X "), pieces, F.lit("))"))
 
 
-def _parentheses(tree: Column) -> Column:
-    return F.split(F.regexp_replace(tree, r"[^()]+", ""), "")
+def node_texts(tree: Column) -> Column:
+    """Per node in pre-order: a phrase's label, or `TAG word` and the brackets closing after it."""
+    return F.split(F.substr(tree, F.lit(2)), r" \(")
 
 
-def _positions(parentheses: Column, kind: str) -> Column:
-    every = F.sequence(F.lit(0), F.size(parentheses) - 1)
-    return F.filter(every, lambda at: parentheses[at] == kind)
+def _counts_before(marks: Column, n_nodes: Column) -> Column:
+    """For each node id, and for the end, how many of the sorted node ids in `marks` are lower."""
 
+    def run(mark: Column, n_lower: Column) -> Column:
+        return F.array_repeat(n_lower, mark - F.coalesce(F.get(marks, n_lower - 1), F.lit(-1)))
 
-def node_texts(tree: Column) -> Column:
-    """Per node in pre-order: a phrase's label, or `TAG word` and the brackets closing after it."""
-    return F.split(F.substr(tree, F.lit(2)), r" \(")
+    return F.flatten(F.transform(F.array_append(marks, n_nodes), run))
 
 
-def node_depths(tree: Column) -> Column:
-    """Per node in pre-order: the brackets that open before it, less those that close."""
-    openings = let(_parentheses(tree), lambda parentheses: _positions(parentheses, "("))
-    return F.transform(openings, lambda at, node_id: 2 * node_id - at)
+def _closers(texts: Column) -> Column:
+    """For each closing bracket, the id of the tag node in whose text it stands."""
 
+    def once_per_bracket(text: Column, node_id: Column) -> Column:
+        n_brackets = F.octet_length(text) - F.octet_length(F.substring_index(text, ")", 1))
+        return F.array_repeat(node_id, n_brackets)
 
-def _by_depth(parentheses: Column) -> Column:
-    """The `opens` and the `closes`, each as sorted keys of their depth and the nodes before them.
+    return F.flatten(F.transform(texts, once_per_bracket))
 
-    The k-th bracket to open at a depth is the k-th to close there, so the two arrays line up.
-    """
 
-    def keys(kind: str, key: Callable[[Column, Column], Column]) -> Column:
-        return F.sort_array(F.transform(_positions(parentheses, kind), key))
+def node_depths(texts: Column) -> Column:
+    """Per node of `node_texts`: the brackets that open before it, less those that close."""
+    n_closed = let(_closers(texts), lambda closers: _counts_before(closers, F.size(texts) - 1))
+    return F.transform(n_closed, lambda n, node_id: node_id - n)
 
-    return record(
-        opens=keys("(", lambda at, n_opened: (2 * n_opened - at) * LEVEL + n_opened),
-        closes=keys(")", lambda at, n_closed: (at - 2 * n_closed - 1) * LEVEL + at - n_closed),
-    )
 
+def _key(depth: Column, node_id: Column) -> Column:
+    return F.shiftleft(depth.cast("bigint"), ID_BITS).bitwiseOR(node_id)
 
-def _words_before(texts: Column) -> Column:
-    """Per node, and once more for the end of the tree, the number of words before it."""
 
-    def counts(leaf_ids: Column) -> Column:
-        def since_last_leaf(leaf_id: Column, n_words: Column) -> Column:
-            last_id = F.coalesce(F.get(leaf_ids, n_words - 1), F.lit(-1))
-            return F.array_repeat(n_words, leaf_id - last_id)
+def _outline(texts: Column) -> Column:
+    """The `texts`, the word that each `starts` at, and sorted keys of the `opens` and `closes`.
 
-        return F.flatten(F.transform(leaf_ids, since_last_leaf))
+    A bracket's key is its depth and the number of nodes before it. The k-th bracket to open at a
+    depth is the k-th to close there, so the two arrays line up.
+    """
+    n_nodes = F.size(texts)
+    leaves = F.filter(F.sequence(F.lit(0), n_nodes - 1), lambda i: texts[i].endswith(")"))
+
+    def outline(closers: Column) -> Column:
+        n_closed = _counts_before(closers, n_nodes - 1)
+        opens = F.transform(n_closed, lambda n, node_id: _key(node_id - n, node_id))
+        closes = F.transform(closers, lambda node_id, n: _key(node_id - n, node_id + 1))
+        return record(
+            texts=texts,
+            starts=_counts_before(leaves, n_nodes),
+            opens=F.sort_array(opens),
+            closes=F.sort_array(closes),
+        )
 
-    every = F.sequence(F.lit(0), F.size(texts))
-    return let(F.filter(every, lambda i: (i == F.size(texts)) | texts[i].endswith(")")), counts)
+    return let(_closers(texts), outline)
 
 
-def _node(parts: Column, opening: Column, closing: Column) -> Column:
-    node_id = (opening % LEVEL).cast("int")
-    text = parts.texts[node_id]
-    word = F.substring_index(F.substring_index(text, ")", 1), " ", -1)
-    return record(
-        node_id=node_id,
-        depth=(opening / LEVEL).cast("int"),
-        label=F.substring_index(text, " ", 1),
-        start=parts.starts[node_id],
-        stop=parts.starts[closing % LEVEL],
-        word=F.when(text.endswith(")"), word),
-    )
+def _nodes_by_depth(outline: Column) -> Column:
+    def word(text: Column) -> Column:
+        last_name = F.substring_index(F.substring_index(text, ")", 1), " ", -1)
+        return F.when(text.endswith(")"), last_name)
+
+    def node_id(key: Column) -> Column:
+        return key.bitwiseAND(2**ID_BITS - 1)
+
+    def nodes(texts: Column) -> Column:
+        fields = {
+            "node_id": F.transform(outline.opens, lambda key: node_id(key).cast("int")),
+            "depth": F.transform(outline.opens, lambda key: F.shiftright(key, ID_BITS).cast("int")),
+            "label": F.transform(texts, lambda text: F.substring_index(text, " ", 1)),
+            "start": F.transform(outline.opens, lambda key: outline.starts[node_id(key)]),
+            "stop": F.transform(outline.closes, lambda key: outline.starts[node_id(key)]),
+            "word": F.transform(texts, word),
+        }
+        return F.arrays_zip(*(values.alias(name) for name, values in fields.items()))
 
+    return let(F.transform(outline.opens, lambda key: outline.texts[node_id(key)]), nodes)
 
-def _group_children(keys: Column, nodes: Column) -> Column:
+
+def _group_children(outline: Column, nodes: Column) -> Column:
     """In order of depth, siblings are a run of nodes each of which opens where the last closed."""
     run_starts = F.filter(
         F.sequence(F.lit(1), F.size(nodes)),
-        lambda i: ~F.get(keys.opens, i).eqNullSafe(keys.closes[i - 1]),
+        lambda i: ~F.get(outline.opens, i).eqNullSafe(outline.closes[i - 1]),
     )
 
     def with_children(runs: Column) -> Column:
@@ -173,16 +189,12 @@ def phrases(tree: Column) -> Column:
 
     A node has its `node_id` in pre-order, `depth`, `label`, the span of words from `start` up to
     `stop`, and a `word` if it is a tag. Sorting takes the place of recursion, so no depth is too
-    great and the cost is nearly linear.
+    great.
     """
-
-    def build(parts: Column) -> Column:
-        nodes = F.zip_with(parts.keys.opens, parts.keys.closes, lambda a, b: _node(parts, a, b))
-        return let(nodes, lambda by_depth: _group_children(parts.keys, by_depth))
-
-    keys = let(_parentheses(tree), _by_depth)
-    parts = let(node_texts(tree), lambda t: record(texts=t, starts=_words_before(t), keys=keys))
-    return let(parts, build)
+    return let(
+        let(node_texts(tree), _outline),
+        lambda outline: let(_nodes_by_depth(outline), partial(_group_children, outline)),
+    )
 
 
 @built_once

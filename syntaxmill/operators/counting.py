@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syntaxmill.operators.skew import look_up
+from syntaxmill.scratch import checkpoint
 
 
 def with_total(counts: DataFrame, group: list[str], name: str, among: DataFrame) -> DataFrame:
@@ -16,7 +17,11 @@ def with_total(counts: DataFrame, group: list[str], name: str, among: DataFrame)
 
 
 def with_share(counts: DataFrame, group: list[str], name: str = "share") -> DataFrame:
-    """Add each row's `n` as a fraction of its group's."""
+    """Add each row's `n` as a fraction of its group's.
+
+    The counts are used twice, so they are stored first; otherwise all trees would be read twice.
+    """
+    counts = checkpoint(counts)
     return with_total(counts, group, name, counts).withColumn(name, F.col("n") / F.col(name))
 
 
