@@ -21,7 +21,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(located)
 
 
-def finished_folders(spark: SparkSession, path: str) -> list[str]:
-    """The names of the folders directly under `path` that a Spark write has completed."""
-    system, pattern = locate(spark, f"{path}/*/_SUCCESS")
-    return [found.getPath().getParent().getName() for found in system.globStatus(pattern) or []]
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """What a folder holds, in order; nothing if it does not exist."""
+    system, located = locate(spark, path)
+    entries = system.listStatus(located) if system.exists(located) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to this folder has completed."""
+    system, marker = locate(spark, f"{path}/_SUCCESS")
+    return system.exists(marker)

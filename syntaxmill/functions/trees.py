@@ -91,13 +91,17 @@ def node_texts(tree: Column) -> Column:
     return F.split(F.substr(tree, F.lit(2)), r" \(")
 
 
-def _counts_before(marks: Column, n_nodes: Column) -> Column:
-    """For each node id, and for the end, how many of the sorted node ids in `marks` are lower."""
+def _counts_before(node_ids: Column, last_id: Column) -> Column:
+    """For each id from 0 to `last_id`, how many of some sorted ids are lower."""
 
-    def run(mark: Column, n_lower: Column) -> Column:
-        return F.array_repeat(n_lower, mark - F.coalesce(F.get(marks, n_lower - 1), F.lit(-1)))
+    def runs(bounds: Column) -> Column:
+        def run(bound: Column, n_lower: Column) -> Column:
+            previous = F.coalesce(F.get(bounds, n_lower - 1), F.lit(-1))
+            return F.array_repeat(n_lower, bound - previous)
 
-    return F.flatten(F.transform(F.array_append(marks, n_nodes), run))
+        return F.flatten(F.transform(bounds, run))
+
+    return let(F.array_append(node_ids, last_id), runs)
 
 
 def _closers(texts: Column) -> Column:
@@ -112,7 +116,7 @@ def _closers(texts: Column) -> Column:
 
 def node_depths(texts: Column) -> Column:
     """Per node of `node_texts`: the brackets that open before it, less those that close."""
-    n_closed = let(_closers(texts), lambda closers: _counts_before(closers, F.size(texts) - 1))
+    n_closed = _counts_before(_closers(texts), F.size(texts) - 1)
     return F.transform(n_closed, lambda n, node_id: node_id - n)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from syntaxmill.functions import tokens, trees
 from syntaxmill.functions.binding import let, once, record
 from syntaxmill.model import DependencyRules, Lexicon
+from syntaxmill.operators.skew import never_broadcast
 
 # From distinct units to their trees, as `parsing.parse` with a grammar.
 Parse = Callable[[DataFrame], DataFrame]
@@ -25,7 +26,8 @@ def _reparse(gold: DataFrame, parse: Parse, view: Column, by: Sequence[str] = ()
     places = places.withColumn("unit_id", tokens.unit_id(F.col("words")))
     parses = parse(places.select("unit_id", *by, "words").distinct()).withColumn("view", view)
     in_order = F.sort_array(F.collect_list(F.struct("unit_no", "view")))["view"].alias("predicted")
-    predicted = places.join(parses, ["unit_id", *by]).groupBy("tree_id").agg(in_order)
+    placed = places.join(never_broadcast(parses), ["unit_id", *by])
+    predicted = never_broadcast(placed.groupBy("tree_id").agg(in_order))
     return gold.withColumn("gold", view).join(predicted, "tree_id")
 
 

@@ -7,6 +7,8 @@ from syntaxmill.functions.text import url_host
 from syntaxmill.operators import tasks
 from syntaxmill.operators.counting import commonest
 from syntaxmill.operators.messages import ACK, DONE, ERROR, status_events
+from syntaxmill.operators.skew import never_broadcast
+from syntaxmill.scratch import stage
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -38,14 +40,15 @@ def attribute_errors(events: DataFrame) -> DataFrame:
     )
     within_minute = Window.partitionBy(*key, "minute").orderBy("sent_at")
     earlier = Window.partitionBy(*key).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    recent = instants.withColumn("ack", F.max("ack").over(within_minute))
+    recent = stage(instants.withColumn("ack", F.max("ack").over(within_minute)))
     carried = (
         recent.groupBy(*key, "minute")
         .agg(F.max("ack").alias("ack"))
         .select(*key, "minute", F.max("ack").over(earlier).alias("older_ack"))
     )
+    timeline = recent.join(never_broadcast(carried), [*key, "minute"])
     return (
-        errors.join(recent.join(carried, [*key, "minute"]), [*key, "sent_at"], "left")
+        errors.join(never_broadcast(timeline), [*key, "sent_at"], "left")
         .withColumn("ack", F.coalesce("ack", "older_ack"))
         .withColumn("ack_message_id", F.col("ack.message_id"))
         .select("message_id", "sent_at", "url", "ack_message_id", "ack.job_id", "ack.task_id")

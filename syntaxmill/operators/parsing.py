@@ -47,11 +47,11 @@ def _read_charts(
 ) -> DataFrame:
     """Deal the units out by their id, a hash, so that each task gets its share of long ones."""
     carried = units.drop("words").schema
-    dealt = units.repartition(parallelism(units.sparkSession), "unit_id")
     if lexicon.shipped:
+        dealt = units.repartition(parallelism(units.sparkSession), "unit_id")
         prepared = dealt.withColumn("lower_words", F.lower("words"))
     else:
-        prepared = tagging.with_leaves(dealt, lexicon)
+        prepared = tagging.with_leaves(units, lexicon)
     task = partial(readout.read_charts, rules, lexicon.shipped, reader, carried.names, **options)
     return prepared.mapInArrow(task, StructType([*carried, *StructType.fromDDL(columns)]))
 

@@ -11,6 +11,14 @@ ROWS_PER_SALT = 1_000
 MAX_HOT_KEYS = 10_000
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the corpus.
+
+    Spark sizes a side by the compressed files behind it, which can be a thirtieth of its trees.
+    """
+    return table.hint("merge")
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate by `key` in a way that adaptive execution can split.
 
@@ -53,4 +61,4 @@ def salted_look_up(
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     # A fixed number of partitions, or Spark would merge the salts again for being small.
     dealt = dealt.repartition(n_partitions, *key, "salt")
-    return dealt.join(copied, [*key, "salt"], "left").drop("salt")
+    return dealt.join(never_broadcast(copied), [*key, "salt"], "left").drop("salt")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from syntaxmill.functions.binding import constant
 from syntaxmill.functions.tokens import SHAPES, UNKNOWN, word_shape
 from syntaxmill.model import Lexicon
-from syntaxmill.operators.skew import look_up
+from syntaxmill.operators.skew import look_up, never_broadcast
+from syntaxmill.session import parallelism
 
 
 def _unseen_entry(word: Column, lexicon: Lexicon) -> Column:
@@ -23,11 +24,12 @@ def look_up_words(units: DataFrame, lexicon: Lexicon) -> DataFrame:
     """One row per word of `words`: `idx` from 1, `word`, `word_key` and `tags`, cheapest first.
 
     The key is the word's lower case if the lexicon has it. Otherwise the word is `unknown`, and the
-    key is its shape or else `UNK`. Spark broadcasts a small lexicon and shuffles a large one,
-    splitting the partitions of the commonest words.
+    key is its shape or else `UNK`. A lexicon that was found to be small is broadcast. Any other is
+    shuffled, and Spark splits the partitions of the commonest words.
     """
     tags = F.sort_array(F.collect_list(F.struct("cost", "tag"))).alias("tags")
     known = lexicon.entries.groupBy("word_key").agg(F.struct("word_key", tags).alias("known"))
+    known = F.broadcast(known) if lexicon.shipped else never_broadcast(known)
     words = units.select("*", F.posexplode(F.split("words", " ")).alias("word_offset", "word"))
     return (
         look_up(words.withColumn("word_key", F.lower("word")), known, ["word_key"], "left")
@@ -47,4 +49,5 @@ def with_leaves(units: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Replace the `words` of distinct rows by `leaves`, an array of (idx, word, tags, unknown)."""
     leaves = F.sort_array(F.collect_list(F.struct("idx", "word", "tags", "unknown")))
     carried = [name for name in units.columns if name != "words"]
-    return look_up_words(units, lexicon).groupBy(*carried).agg(leaves.alias("leaves"))
+    dealt = units.repartition(parallelism(units.sparkSession), *carried)
+    return look_up_words(dealt, lexicon).groupBy(*carried).agg(leaves.alias("leaves"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from syntaxmill.model import DependencyRules, Grammar
 from syntaxmill.operators import corpus, parsing, treebank
+from syntaxmill.operators.skew import never_broadcast
 from syntaxmill.sources.tables import write_table, write_tables
 
 log = logging.getLogger(__name__)
@@ -44,7 +45,8 @@ def annotate_corpus(
         summary=_summary(trees),
     )
     log.info("annotated %s: %s", output, summary.first().asDict())
-    edges = edges.withColumnRenamed("dep_idx", "idx")
-    return places.join(tags.join(edges, ["unit_id", "idx"], "left"), "unit_id").select(
+    edges = never_broadcast(edges.withColumnRenamed("dep_idx", "idx"))
+    words = tags.join(edges, ["unit_id", "idx"], "left")
+    return places.join(never_broadcast(words), "unit_id").select(
         "url", *corpus.DOCUMENT_ORDER, "idx", "word", "tag", "relation", "gov_idx", "parsed"
     )

@@ -12,6 +12,7 @@ from syntaxmill.model import Grammar, Lexicon, save_lexicon, save_rules
 from syntaxmill.operators import compilation, corpus, estimation, evaluation, parsing, tagger
 from syntaxmill.operators import treebank as treebanks
 from syntaxmill.operators.latent import LatentGrammar
+from syntaxmill.operators.skew import never_broadcast
 from syntaxmill.scratch import checkpoint, stage
 from syntaxmill.session import side_by_side
 from syntaxmill.sources.tables import write_table, write_tables
@@ -32,10 +33,10 @@ def clean_treebank(treebank: DataFrame, output: str) -> tuple[DataFrame, DataFra
 def train(treebank: DataFrame, model_folder: str) -> Grammar:
     """Estimate a grammar, publish it in a model folder, and return it as it loads from there."""
     valid, _ = clean_treebank(treebank, model_folder)
-    rules = estimation.estimate_rules(estimation.count_rules(valid))
-    entries = estimation.estimate_lexicon(estimation.count_words(valid))
+    rule_counts, word_counts = estimation.count_rules(valid), estimation.count_words(valid)
     side_by_side(
-        lambda: save_rules(rules, model_folder), lambda: save_lexicon(entries, model_folder)
+        lambda: save_rules(estimation.estimate_rules(rule_counts), model_folder),
+        lambda: save_lexicon(estimation.estimate_lexicon(word_counts), model_folder),
     )
     return Grammar.load(treebank.sparkSession, model_folder)
 
@@ -50,7 +51,6 @@ def train_and_parse(
 
 def compile_model(rules: DataFrame, entries: DataFrame, output: str) -> DataFrame:
     """Write `compiled_rules` and `compiled_lexicon`, both with one-child chains folded in."""
-    rules, entries = side_by_side(lambda: checkpoint(rules), lambda: checkpoint(entries))
     chains = compilation.unary_closure(rules)
     compiled, _ = write_tables(
         output,
@@ -72,7 +72,7 @@ def self_train(
     for _ in range(n_passes):
         best = parsing.parse(units, grammar).where("parsed")
         counts = estimation.count_rules(best, weight="n_places")
-        rules = estimation.reestimate_rules(grammar.rules, checkpoint(counts))
+        rules = estimation.reestimate_rules(grammar.rules, counts)
         grammar = Grammar(checkpoint(rules), grammar.lexicon)
     save_lexicon(checkpoint(grammar.lexicon.entries), model_folder)
     return save_rules(grammar.rules, model_folder)
@@ -168,4 +168,4 @@ def tag_held_out(valid: DataFrame, output: str) -> DataFrame:
 
     predicted = _union(side_by_side(*(partial(predict, fold) for fold in sizes)))
     predicted = predicted.selectExpr("tree_id", "idx", "tag AS predicted_tag")
-    return actual.join(predicted, ["tree_id", "idx"])
+    return actual.join(never_broadcast(predicted), ["tree_id", "idx"])

@@ -25,8 +25,8 @@ def _states(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _complete_job_parts(spark: SparkSession, folder: str) -> DataFrame:
-    current = progress.current_results(read_table(spark, folder, "task_attempts"))
-    return results.merge_complete_jobs(read_table(spark, folder, "manifests"), current)
+    inputs = (read_table(spark, folder, name) for name in ("manifests", "task_attempts"))
+    return results.merge_complete_jobs(*inputs)
 
 
 def _run_tasks(spark: SparkSession, folder: str) -> DataFrame:

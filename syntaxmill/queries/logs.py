@@ -18,7 +18,7 @@ def task_event_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 def error_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Each error with the task that it most likely belongs to."""
-    return events.attribute_errors(task_event_decode(spark, folder))
+    return events.attribute_errors(_events(spark, folder))
 
 
 def lost_tasks(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,14 +14,20 @@ def write_manifest_files(manifests: DataFrame, folder: str) -> int:
     return write_files(manifests, folder, "job_id", EXTENSION, "manifest")
 
 
-def read_manifest_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `job_id` and `manifest` of each file. Spark passes over files of no bytes.
+def read_manifest_files(spark: SparkSession, path: str, keep_empty: bool = True) -> DataFrame:
+    """The `job_id` and `manifest` of one file, or of each file in a folder.
 
-    A file is read whole, so line numbers never depend on how the folder is shared out.
+    A file is read whole, so line numbers never depend on how the folder is shared out. Spark gives
+    no row for a file of no bytes; with `keep_empty`, those are found in its listing instead.
     """
     reader = spark.read.format("binaryFile")
-    files = reader.load(folder, pathGlobFilter=f"*.{EXTENSION}", recursiveFileLookup=True)
-    return files.select(
+    files = reader.load(path, pathGlobFilter=f"*.{EXTENSION}", recursiveFileLookup=True)
+    manifests = files.select(
         key_of_file(F.col("_metadata.file_path"), EXTENSION).alias("job_id"),
         decode_utf8(F.col("content")).alias("manifest"),
     )
+    if not keep_empty:
+        return manifests
+    listed = spark.createDataFrame(files.inputFiles(), "string")
+    jobs = listed.select(key_of_file(F.col("value"), EXTENSION).alias("job_id")).distinct()
+    return jobs.join(manifests, "job_id", "left").fillna("")

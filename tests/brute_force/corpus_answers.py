@@ -86,6 +86,7 @@ def annotate_corpus(t):
 
 
 def tag_document_table(t):
+    t.parser.parse_ahead({u.words for row in t.rows("documents") for u in t.units_of(row.text)})
     for document in t.rows("documents"):
         units = [unit.words for unit in t.units_of(document.text)]
         tagged = "\n".join(trees.tagged(t.tree(words), " ") for words in units)

@@ -2,7 +2,8 @@
 
 import math
 from collections import Counter, defaultdict
-from functools import cache
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 
 import numpy as np
 
@@ -98,7 +99,7 @@ class Parser:
         for rhs in self.by_rhs:
             for i in range(1, len(rhs)):
                 self.continuations.setdefault(rhs[:i], set()).add(rhs[i])
-        self.parse = cache(self._parse)
+        self.known = {}
 
     @classmethod
     def estimated_from(cls, trees):
@@ -148,6 +149,16 @@ class Parser:
         flat = " ".join(f"({min(self.tags[self.key(word)])[1]} {word})" for word in words)
         return (self.best(words, 1) or [(None, f"(ROOT (X {flat}))")])[0]
 
+    def parse(self, words):
+        if words not in self.known:
+            self.known[words] = self._parse(words)
+        return self.known[words]
+
+    def parse_ahead(self, units):
+        """Use every core on many long units."""
+        with ProcessPoolExecutor(mp_context=get_context("spawn")) as pool:
+            self.known.update(zip(units, pool.map(self._parse, units, chunksize=100)))
+
     def weights(self, words):
         return self.chart(words, Weights(len(self.rules)))[0, len(words)].get("ROOT")
 

@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from syntaxmill.model import Grammar
+from syntaxmill.model import Grammar, Lexicon
 from syntaxmill.operators import annotation, corpus, skew, tagging
 from syntaxmill.queries import corpus as corpus_queries
 from syntaxmill.queries import jobs, logs, models, trees
@@ -49,7 +49,8 @@ def test_a_repeated_footer_and_a_common_word_are_split(spark, odd, nothing_is_sm
     places = corpus.units(documents)
     annotated = annotation.annotate(places, grammar, parsed=F.col("parsed"))
     assert "skew=true" in _final_plan(annotated)
-    assert "skew=true" in _final_plan(tagging.look_up_words(places, grammar.lexicon))
+    large = Lexicon(grammar.lexicon.entries, max_shipped=3)
+    assert "skew=true" in _final_plan(tagging.look_up_words(places, large))
 
 
 @pytest.mark.parametrize(
