@@ -26,8 +26,10 @@ class Block(NamedTuple):
 
 
 def cells_per_unit(grammar: ChartGrammar, n_words: int) -> np.ndarray:
-    """The room that each symbol takes in the chart of one unit."""
-    return (np.minimum(grammar.longest, n_words) + 1) * (n_words + 1)
+    """The room that each symbol takes in one unit's chart; none for a rule's overlong tail."""
+    n_widths = np.minimum(grammar.longest, n_words) + 1
+    n_widths[grammar.n_named :] *= grammar.shortest[grammar.n_named :] <= n_words
+    return n_widths * (n_words + 1)
 
 
 def _lower(best: np.ndarray, offer: np.ndarray) -> None:
@@ -96,7 +98,7 @@ class Chart:
     def _blank_rows(self, width: int, first: int) -> Rows:
         rows = {}
         for symbol, plane in enumerate(self.planes):
-            if width <= self._longest[symbol]:
+            if width < len(plane):
                 spans = plane[width, :-width]
                 spans.fill(self.never)
                 rows[symbol] = spans[first:]
@@ -106,6 +108,8 @@ class Chart:
         """Most steps have a one-word child and so only one split; those alike but for it merge."""
         self._word_first, self._word_last, self._any_split = {}, {}, defaultdict(list)
         for parent, left, right, cost in self.grammar.steps(self.grammar.pairs):
+            if self._shortest[left] + self._shortest[right] > self.n_words:
+                continue
             if self._longest[left] == 1:
                 word = self.planes[left][1, :-1] + cost
                 _lower(self._word_first.setdefault((parent, right), word), word)

@@ -1,5 +1,8 @@
 """Paths as Spark resolves them, on whatever file system the cluster is set up for."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -32,3 +35,21 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to this folder has completed."""
     system, marker = locate(spark, f"{path}/_SUCCESS")
     return system.exists(marker)
+
+
+def write_in_place_of(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have `write` make the folder `path`, without deleting whatever is there already.
+
+    An earlier version stays readable until the new one is complete, and is then kept beside it
+    under a name that starts with `_replaced`.
+    """
+    system, target = locate(spark, path)
+    if not system.exists(target):
+        write(path)
+        return
+    (parent, _, name), version = path.rpartition("/"), uuid.uuid4().hex
+    draft, earlier = (f"{parent}/_{kind}-{name}-{version}" for kind in ("draft", "replaced"))
+    write(draft)
+    for source, destination in ((path, earlier), (draft, path)):
+        if not system.rename(locate(spark, source)[1], locate(spark, destination)[1]):
+            raise OSError(f"could not rename {source} to {destination}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from syntaxmill.chart.grammar import COST_SCALE
 from syntaxmill.functions import trees
-from syntaxmill.functions.binding import constant, record
+from syntaxmill.functions.binding import constant, let, record
 from syntaxmill.functions.tokens import UNKNOWN
 from syntaxmill.model import Lexicon, collect_bounded
 from syntaxmill.operators import estimation, tagging, treebank
@@ -65,12 +65,15 @@ class Tagger:
         costs = constant(self._costs, "map<string, map<string, bigint>>")
 
         def cheapest(paths: Column, tag: Column, tag_cost: Column) -> Column:
-            def extended(path: Column) -> Column:
+            def offer(path: Column, path_no: Column) -> Column:
                 step = F.coalesce(costs[path.last][tag], F.lit(self._unseen_cost))
-                tags = F.concat(path.tags, F.lit(" "), tag)
-                return record(cost=path.cost + step + tag_cost, last=tag, tags=tags)
+                return record(cost=path.cost + step + tag_cost, path_no=path_no)
 
-            return F.array_min(F.transform(paths, extended))
+            def extend(best: Column) -> Column:
+                tags = F.concat(paths[best.path_no].tags, F.lit(" "), tag)
+                return record(cost=best.cost, last=tag, tags=tags)
+
+            return let(F.array_min(F.transform(paths, offer)), extend)
 
         def finish(paths: Column) -> Column:
             return F.split(F.trim(cheapest(paths, F.lit(BOUNDARY), F.lit(0)).tags), " ")

@@ -74,7 +74,7 @@ def self_train(
         counts = estimation.count_rules(best, weight="n_places")
         rules = estimation.reestimate_rules(grammar.rules, counts)
         grammar = Grammar(checkpoint(rules), grammar.lexicon)
-    save_lexicon(checkpoint(grammar.lexicon.entries), model_folder)
+    save_lexicon(grammar.lexicon.entries, model_folder)
     return save_rules(grammar.rules, model_folder)
 
 

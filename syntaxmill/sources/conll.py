@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from syntaxmill.filesystem import write_in_place_of
 from syntaxmill.functions.render import conll_block
 from syntaxmill.model import DependencyRules
 
@@ -10,7 +11,7 @@ from syntaxmill.model import DependencyRules
 def write_conll(trees: DataFrame, rules: DependencyRules, folder: str, key: str) -> None:
     """Export trees to `<folder>/conll`. A block is one row, so no file ends within one."""
     blocks = trees.select(conll_block(F.col(key), rules.basic("bracket")).alias("block"))
-    blocks.write.mode("overwrite").text(f"{folder}/conll", lineSep="\n")
+    write_in_place_of(trees.sparkSession, f"{folder}/conll", blocks.write.text)
 
 
 def read_conll(spark: SparkSession, folder: str) -> DataFrame:

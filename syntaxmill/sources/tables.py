@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from syntaxmill.filesystem import write_in_place_of
 from syntaxmill.schemas import INPUT_SCHEMAS
 from syntaxmill.session import side_by_side
 
@@ -32,7 +33,7 @@ def stream_table(
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a table in place of its earlier version, and return it as it is read back."""
     path = table_path(folder, name)
-    rows.write.mode("overwrite").parquet(path)
+    write_in_place_of(rows.sparkSession, path, rows.write.parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
