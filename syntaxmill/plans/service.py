@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syntaxmill.functions.render import Style
@@ -41,11 +41,14 @@ def write_reports(parts: DataFrame, output: str, style: Style = Style.COMPAT) ->
     write_files(pages, f"{output}/reports", "job_id", "html", content="html", order="first_task")
 
 
-def merge_results(results: DataFrame, manifests: DataFrame, style: Style) -> DataFrame:
+def merge_results(
+    results: DataFrame, manifests: DataFrame, style: Style, counts: dict[str, Column] | None = None
+) -> DataFrame:
     """The parts of the text of every job in `manifests`, from all its tasks' results."""
     if style is Style.READABLE:
         results = reports.with_headers(results)
-    return reports.merge(results, tasks.empty_jobs(manifests), reports.outcome_counts("status"))
+    counts = counts or reports.outcome_counts("status")
+    return reports.merge(results, tasks.empty_jobs(manifests), counts)
 
 
 def run_jobs(
@@ -106,17 +109,17 @@ def resume_jobs(
     rerun = stage(analyzer.run(todo, documents))
     added.write(_as_attempts(rerun))
 
-    columns, status = [*tasks.TASK_KEY, "output"], F.col("status")
-    kept = states.where(F.col("state") == tasks.OK).select(*columns)
-    results = rerun.select(*columns, status).unionByName(kept, allowMissingColumns=True)
-    counts = {
-        "n_kept": status.isNull(),
-        "n_rerun_ok": status == tasks.OK,
-        "n_failed": status != tasks.OK,
-    }
+    columns = [*tasks.TASK_KEY, "analysis", "url", "output"]
+    results = (
+        states.where(F.col("state") == tasks.OK)
+        .selectExpr(*columns, "state AS status", "true AS kept")
+        .unionByName(rerun.selectExpr(*columns, "status", "false AS kept"))
+    )
+    kept, ok = F.col("kept"), F.col("status") == tasks.OK
+    counts = {"n_kept": kept, "n_rerun_ok": ok & ~kept, "n_failed": ~ok}
     parts, _ = write_tables(
         output,
-        job_results=reports.merge(results, tasks.empty_jobs(manifests), counts),
+        job_results=merge_results(results, manifests, analyzer.style, counts),
         failed_tasks=tasks.explain_failures(rerun, documents),
     )
     write_reports(parts, output, analyzer.style)

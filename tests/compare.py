@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable
 from pathlib import Path
+from urllib.parse import unquote
 
 import duckdb
 import pyarrow as pa
@@ -19,6 +20,12 @@ def rows_of(table: DataFrame | Iterable) -> list[tuple]:
     return [tuple(row) for row in table]
 
 
+def pages_in(output: Path) -> list[tuple]:
+    """The job id and the page of every report file in an output folder."""
+    files = Path(output, "reports").iterdir()
+    return [(unquote(file.stem.lstrip("~")), file.read_bytes().decode()) for file in files]
+
+
 def _exact_part(row: tuple) -> list[tuple]:
     return [(value is None, str(value)) for value in row if not isinstance(value, float)]
 
@@ -36,12 +43,12 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_equals_sql(actual: DataFrame, sql: str, folder: str) -> None:
+def assert_equals_sql(actual: pa.Table, sql: str, folder: str) -> None:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for path in Path(folder).glob("*.parquet"):
             if path.stem in sql:
                 database.register(path.stem, pq.read_table(path))
         expected = database.sql(sql).to_arrow_table()
-    assert actual.columns == expected.column_names
+    assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)

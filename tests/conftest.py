@@ -1,4 +1,5 @@
 import os
+from functools import cache
 
 import pytest
 
@@ -22,6 +23,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def result_of(spark):
+    """Runs a query on a folder, once for all the tests that check its result."""
+    return cache(lambda query, folder: query(spark, folder).toArrow())
+
+
 @pytest.fixture
 def configure(spark):
     """Changes settings of the session until the test ends."""

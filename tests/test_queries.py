@@ -29,12 +29,12 @@ def test_only_queries_without_a_fixed_result_lack_an_answer():
 
 
 @pytest.mark.parametrize("name", ANSWERS)
-def test_on_odd_rows(spark, odd, name):
+def test_on_odd_rows(result_of, odd, name):
     expected = list(ANSWERS[name](odd))
     assert expected
-    assert_same_rows(QUERIES[name](spark, odd.folder), expected)
+    assert_same_rows(result_of(QUERIES[name], odd.folder), expected)
 
 
 @pytest.mark.parametrize("name", ANSWERS)
-def test_on_generated_rows(spark, sample, name):
-    assert_same_rows(QUERIES[name](spark, sample.folder), ANSWERS[name](sample))
+def test_on_generated_rows(result_of, sample, name):
+    assert_same_rows(result_of(QUERIES[name], sample.folder), ANSWERS[name](sample))

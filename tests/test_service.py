@@ -1,12 +1,11 @@
 """What the batch jobs leave in their output folder, also when they are run again."""
 
 import random
-from pathlib import Path
-from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
 
+from syntaxmill.functions.render import Style
 from syntaxmill.model import DependencyRules, Grammar
 from syntaxmill.operators import reports
 from syntaxmill.operators.analysis import Analyzer
@@ -14,19 +13,17 @@ from syntaxmill.plans import annotate, results, service
 from syntaxmill.sources.tables import read_table
 from tests import odd_tables
 from tests.brute_force import job_answers, text
-from tests.compare import assert_same_rows, rows_of
-
-
-def pages_in(output):
-    """Job id and page of every file in a report folder."""
-    files = Path(output, "reports").iterdir()
-    return [(unquote(file.stem.lstrip("~")), file.read_bytes().decode()) for file in files]
+from tests.compare import assert_same_rows, pages_in, rows_of
 
 
 def _written(spark, output, name):
     return spark.read.parquet(f"{output}/{name}.parquet")
 
 
+def _resume_inputs(spark, odd):
+    return [read_table(spark, odd.folder, x) for x in ("manifests", "task_attempts", "web_texts")]
+
+
 def test_a_rerun_with_another_size_replaces_the_same_outputs(spark, odd, tmp_path):
     manifests, fetched = (read_table(spark, odd.folder, x) for x in ("manifests", "web_texts"))
     analyzer, expected = Analyzer.load(spark, odd.folder), job_answers.run_job(odd)
@@ -43,8 +40,7 @@ def test_a_rerun_with_another_size_replaces_the_same_outputs(spark, odd, tmp_pat
 
 
 def test_resuming_twice_retries_only_failures_under_higher_attempts(spark, odd, tmp_path):
-    inputs = [read_table(spark, odd.folder, x) for x in ("manifests", "task_attempts", "web_texts")]
-    analyzer = Analyzer.load(spark, odd.folder)
+    inputs, analyzer = _resume_inputs(spark, odd), Analyzer.load(spark, odd.folder)
     outputs = [(row[0], row[-1]) for row in job_answers.resume_jobs(odd)]
     for _ in range(2):
         resumed = service.resume_jobs(*inputs, analyzer, str(tmp_path))
@@ -60,6 +56,14 @@ def test_resuming_twice_retries_only_failures_under_higher_attempts(spark, odd,
     assert_same_rows(quarantined.select("job_id", "task_no"), hopeless)
 
 
+def test_resuming_from_nothing_equals_a_clean_run(spark, odd, tmp_path):
+    manifests, attempts, fetched = _resume_inputs(spark, odd)
+    analyzer = Analyzer.load(spark, odd.folder, Style.READABLE)
+    service.resume_jobs(manifests, attempts.limit(0), fetched, analyzer, str(tmp_path))
+    expected = [(row[0], row[-1]) for row in job_answers.run_job_readable(odd)]
+    assert_same_rows(pages_in(tmp_path), expected)
+
+
 def test_parts_of_any_size_give_the_same_texts_pages_and_offsets(spark, tmp_path):
     chooser, pieces = random.Random(1), ["", "", "\r", "\n", "\r\n", "é<", "a\r", "\n\n"]
     jobs = {f"j{n}": chooser.choices(pieces, k=chooser.randint(1, 9)) for n in range(300)}
