@@ -74,6 +74,7 @@ class ChartGrammar:
     """The steps of a grammar, with enough chains for the `k` best trees under the label `top`.
 
     The steps are parallel arrays. `pairs` and `chains` number those of each kind, by parent.
+    The first `n_named` symbols are those that the rules name, and the others their tails.
     A symbol covers between `shortest` and `longest` words.
     """
 
@@ -123,3 +124,25 @@ class ChartGrammar:
         """These steps' parent, left, right and cost, as plain numbers."""
         columns = self.parent, self.left, self.right, self.cost
         return list(zip(*(column[numbers].tolist() for column in columns)))
+
+    def one_child_rules(self) -> list[tuple[int, int, int, float]]:
+        """Number, parent, child and probability of each one-child rule that can lead anywhere."""
+        grounded = set(self.parent[self.chains].tolist())
+        return [
+            (rule_no, self.number[lhs], self.number[rhs[0]], np.exp(-cost / COST_SCALE))
+            for rule_no, (lhs, rhs, cost) in enumerate(self.rules)
+            if len(rhs) == 1 and self.number[rhs[0]] in grounded
+        ]
+
+    @cached_property
+    def chain_sums(self) -> np.ndarray:
+        """The summed weight of all chains, cycles included, between any two named symbols."""
+        sums = np.eye(self.n_named, dtype=np.longdouble)
+        power = np.zeros_like(sums)
+        for _, parent, child, probability in self.one_child_rules():
+            power[parent, child] = probability
+        while np.any(sums + (longer := sums @ power) > sums):
+            sums, power = sums + longer, power @ power
+            if sums.max() > 1e12:
+                raise ValueError("a cycle of one-child rules has a probability of 1 or more")
+        return sums

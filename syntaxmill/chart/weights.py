@@ -8,34 +8,19 @@ from syntaxmill.chart.forest import NOTHING, Forest, grow, select
 from syntaxmill.chart.grammar import COST_SCALE, NEVER, ChartGrammar
 
 
-def _chain_sums(grammar: ChartGrammar) -> tuple[list[tuple], np.ndarray]:
-    """The one-child rules, and the summed weight of all chains between any two named symbols."""
-    grounded = set(grammar.parent[grammar.chains].tolist())
-    unary = [
-        (rule_no, grammar.number[lhs], grammar.number[rhs[0]], np.exp(-cost / COST_SCALE))
-        for rule_no, (lhs, rhs, cost) in enumerate(grammar.rules)
-        if len(rhs) == 1 and grammar.number[rhs[0]] in grounded
-    ]
-    sums = np.eye(grammar.n_named, dtype=np.longdouble)
-    power = np.zeros_like(sums)
-    for _, parent, child, weight in unary:
-        power[parent, child] = weight
-    while np.any(sums + (longer := sums @ power) > sums):
-        sums, power = sums + longer, power @ power
-        if sums.max() > 1e12:
-            raise ValueError("a cycle of one-child rules has a probability of 1 or more")
-    return unary, sums
+def _chains_of_labels(grammar: ChartGrammar) -> np.ndarray:
+    return grammar.chains[grammar.left[grammar.chains] < grammar.n_named]
 
 
-def _inside(chart: Chart, forest: Forest, sums: np.ndarray) -> tuple:
+def _inside(chart: Chart, forest: Forest) -> tuple:
     """Per node its best cost and its summed weight, and per level the weight of each edge.
 
     Weights are relative to the node's best tree, so no sentence is improbable enough to underflow.
     """
     grammar = chart.grammar
-    mass = np.ones(len(grammar.cost))
-    chains = grammar.chains[grammar.left[grammar.chains] < grammar.n_named]
-    all_chains = np.log(sums[grammar.parent[chains], grammar.left[chains]])
+    # A chain step stands for all chains between its ends, which weigh `mass` times the best one.
+    mass, chains = np.ones(len(grammar.cost)), _chains_of_labels(grammar)
+    all_chains = np.log(grammar.chain_sums[grammar.parent[chains], grammar.left[chains]])
     mass[chains] = np.exp(all_chains + grammar.cost[chains] / COST_SCALE)
     cost, weight, edge_weights = np.full(forest.n_nodes, NEVER), np.zeros(forest.n_nodes), []
     cost[forest.leaves], weight[forest.leaves] = chart.block.cost, 1
@@ -52,7 +37,7 @@ def _inside(chart: Chart, forest: Forest, sums: np.ndarray) -> tuple:
 def probabilities(chart: Chart, units: pa.RecordBatch) -> tuple[np.ndarray, dict]:
     """Per unit, the logarithm of the summed weight of its trees and the best tree's share."""
     forest = grow(chart)
-    cost, weight, _ = _inside(chart, forest, _chain_sums(chart.grammar)[1])
+    cost, weight, _ = _inside(chart, forest)
     total, missing = np.maximum(weight[forest.roots], 1), forest.roots == NOTHING
     return np.arange(units.num_rows), {
         "log_prob": pa.array(np.log(total) - cost[forest.roots] / COST_SCALE, mask=missing),
@@ -60,11 +45,23 @@ def probabilities(chart: Chart, units: pa.RecordBatch) -> tuple[np.ndarray, dict
     }
 
 
+def _by_rule(grammar: ChartGrammar, step_uses: np.ndarray) -> np.ndarray:
+    """A one-child rule gets, of each chain step, the share of its chains that pass through it."""
+    expected, is_rule = np.zeros(len(grammar.rules)), grammar.rule_no >= 0
+    expected[grammar.rule_no[is_rule]] = step_uses[is_rule]
+    chains, sums = _chains_of_labels(grammar), grammar.chain_sums
+    ends, uses_per_weight = (grammar.parent[chains], grammar.left[chains]), np.zeros_like(sums)
+    uses_per_weight[ends] = step_uses[chains] / sums[ends]
+    around = sums.T @ uses_per_weight @ sums.T
+    for rule_no, parent, child, probability in grammar.one_child_rules():
+        expected[rule_no] = probability * around[parent, child]
+    return expected
+
+
 def rule_uses(chart: Chart, units: pa.RecordBatch) -> tuple[np.ndarray, dict]:
     """Per rule, its expected uses in all trees of the block, counting a unit `n_places` times."""
     grammar, forest = chart.grammar, grow(chart)
-    unary, sums = _chain_sums(grammar)
-    _, weight, edge_weights = _inside(chart, forest, sums)
+    _, weight, edge_weights = _inside(chart, forest)
     visits, step_uses = np.zeros(forest.n_nodes), np.zeros(len(grammar.cost))
     visits[forest.roots] = units["n_places"].to_numpy()
     for (step, parent, left, right), weights in zip(forest.levels[::-1], edge_weights[::-1]):
@@ -72,12 +69,5 @@ def rule_uses(chart: Chart, units: pa.RecordBatch) -> tuple[np.ndarray, dict]:
         for counts, targets in ((visits, left), (visits, right), (step_uses, step)):
             np.add.at(counts, targets, flow)
 
-    expected, through = np.zeros(len(grammar.rules)), np.zeros_like(sums)
-    expected[grammar.rule_no[grammar.rule_no >= 0]] = step_uses[grammar.rule_no >= 0]
-    top, foot, uses = (x[grammar.chains] for x in (grammar.parent, grammar.left, step_uses))
-    top, foot, uses = select(foot < grammar.n_named, top, foot, uses)
-    through[top, foot] = uses / sums[top, foot]
-    between = sums.T @ through @ sums.T
-    for rule_no, parent, child, probability in unary:
-        expected[rule_no] = probability * between[parent, child]
+    expected = _by_rule(grammar, step_uses)
     return np.zeros(len(expected), int), {"rule_no": np.arange(len(expected)), "expected": expected}

@@ -62,9 +62,10 @@ def head_child(phrase: Column, head_ranks: Column) -> Column:
 
     def choose(ranks: Column) -> Column:
         best = F.array_min(ranks)
-        tied = F.transform(ranks, lambda rank, i: F.when(rank <= best + 1, i + 1))
-        position = F.when(best % 2 == 0, F.array_max(tied)).otherwise(F.array_position(ranks, best))
-        return F.coalesce(position.cast("int"), F.lit(1))
+        from_right = best % 2 == 0
+        same_priority = F.transform(ranks, lambda rank, i: F.when(rank <= best + 1, i + 1))
+        leftmost = F.array_position(ranks, best).cast("int")
+        return F.coalesce(F.when(from_right, F.array_max(same_priority)), leftmost, F.lit(1))
 
     ranked = F.transform(candidates, lambda label: _for_label(head_ranks[phrase.label], label))
     position = F.when(F.size(phrase.children) == 1, 1).otherwise(let(ranked, choose))
@@ -112,13 +113,14 @@ def _relation(phrase: Column, head: Column, child: Column, relations: Column) ->
 def _attachments(tree_phrases: Column, tree_heads: Column, relations: Column) -> Column:
     """(dep_idx, gov_idx, relation) per word: each other child depends on its phrase's head."""
 
+    def head_idx(node: Column) -> Column:
+        return F.when(node.word.isNull(), tree_heads[phrase_no(node)].idx).otherwise(node.stop)
+
     def attach(phrase: Column, head: Column) -> Column:
         return F.transform(
             F.filter(phrase.children, lambda child: child.node_id != head.child_id),
             lambda child: record(
-                dep_idx=F.when(child.word.isNull(), tree_heads[phrase_no(child)].idx).otherwise(
-                    child.stop
-                ),
+                dep_idx=head_idx(child),
                 gov_idx=head.idx,
                 relation=_relation(phrase, head, child, relations),
             ),

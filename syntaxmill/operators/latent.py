@@ -67,34 +67,45 @@ def _two_child_nodes(phrase: Column) -> Column:
     )
 
 
+def _step_names(node_trees: DataFrame) -> list[str]:
+    """Parent, left and right of each step, joined by tabs; a missing right child is ''."""
+    steps = node_trees.select(F.inline("nodes")).where("left IS NOT NULL").select("name").distinct()
+    return sorted(row.name for row in collect_bounded(steps, MAX_STEP_PROBABILITIES // 8, "steps"))
+
+
+def _entry_names(lexicon: DataFrame) -> list[str]:
+    """Each tag, for its rare words, and then the tag and word of each frequent entry."""
+    tags = collect_bounded(lexicon.select("tag").distinct(), MAX_TAGS, "tags")
+    frequent = lexicon.where((F.col("n") >= MIN_WORD_COUNT) & ~F.col("word_key").isin(UNSEEN_KEYS))
+    words = frequent.select("n", _entry_name()).orderBy(F.desc("n"), "name").take(MAX_WORD_ENTRIES)
+    return sorted(row.tag for row in tags) + sorted(row.name for row in words)
+
+
 class LatentGrammar:
-    """Starts as the treebank's plain grammar. Each `refine` at most doubles the subcategories."""
+    """Starts as the treebank's plain grammar. Each `refine` at most doubles the subcategories.
+
+    Its state is `counts`: the expected uses of steps and entries, laid out as in `Parameters`.
+    """
 
     def __init__(self, valid: DataFrame, seed: int = 0):
         self.spark, self.random = valid.sparkSession, np.random.default_rng(seed)
         distinct = valid.groupBy("bracket").agg(F.count("*").alias("n"))
-        nodes = F.flatten(F.transform(trees.phrases("bracket"), _two_child_nodes)).alias("nodes")
-        self.trees = checkpoint(
-            distinct.repartition(parallelism(self.spark), F.xxhash64("bracket")).select("n", nodes)
-        )
-        self.plain_lexicon = checkpoint(estimation.estimate_lexicon(estimation.count_words(valid)))
-
-        inner = self.trees.select(F.inline("nodes")).where("left IS NOT NULL").select("name")
-        steps = collect_bounded(inner.distinct(), MAX_STEP_PROBABILITIES // 8, "two-child rules")
-        tags = collect_bounded(self.plain_lexicon.select("tag").distinct(), MAX_TAGS, "tags")
-        frequent = self.plain_lexicon.where(F.col("n") >= MIN_WORD_COUNT)
-        words = frequent.where(~F.col("word_key").isin(UNSEEN_KEYS)).select("n", _entry_name())
-        words = words.orderBy(F.desc("n"), "name").select("name").take(MAX_WORD_ENTRIES)
+        dealt = distinct.repartition(parallelism(self.spark), F.xxhash64("bracket"))
+        nodes = F.flatten(F.transform(trees.phrases("bracket"), _two_child_nodes))
+        self.trees = checkpoint(dealt.select("n", nodes.alias("nodes")))
+        self.plain_lexicon = estimation.estimate_lexicon(estimation.count_words(valid))
+
+        steps, entries = _step_names(self.trees), _entry_names(self.plain_lexicon)
         if not steps:
             raise ModelError("the treebank has no valid tree")
+        self.names = pa.array(steps + entries)
+        self.counts = np.ones((len(steps), 1, 1, 1)), np.ones((len(entries), 1))
 
-        names = [name for rows in (steps, tags, words) for name, in sorted(rows)]
-        fields = [name.split("\t") for name in names]
-        self.names, self.symbols = pa.array(names), ["", *sorted({row[0] for row in fields})]
+        parents = [name.split("\t")[0] for name in steps + entries]
+        self.symbols = ["", *sorted(set(parents))]
         number = {symbol: i for i, symbol in enumerate(self.symbols)}
-        self.parents = np.array([number[row[0]] for row in fields])
-        self.ends = np.array([[number[symbol] for symbol in row] for row in fields[: len(steps)]])
-        self.counts = np.ones((len(steps), 1, 1, 1)), np.ones((len(names) - len(steps), 1))
+        self.parents = np.array([number[symbol] for symbol in parents])
+        self.ends = np.array([[number[symbol] for symbol in name.split("\t")] for name in steps])
 
     def _maximize(self) -> Parameters:
         """Smoothed relative frequencies of the expected counts."""
@@ -133,21 +144,27 @@ class LatentGrammar:
             np.einsum("np,npx->nx", entries, mapping[self.parents[len(steps) :]]),
         )
 
-    def refine(self, n_passes: int = 12) -> None:
-        """Split every subcategory and refit; merge the less useful half again and refit."""
-        k, whole = self.counts[1].shape[1], [0, self.symbols.index(trees.ROOT)]
+    def _split(self) -> None:
+        """Halve every subcategory, except those of the top label and of a missing child."""
         if 8 * self.counts[0].size > MAX_STEP_PROBABILITIES:
             raise ModelError("another split would make the grammar too large to send to every task")
+        k = self.counts[1].shape[1]
         halves = np.tile(np.eye(k).repeat(2, axis=1) / 2, (len(self.symbols), 1, 1))
-        halves[whole] = np.eye(k, 2 * k)
+        halves[[self.symbols.index(""), self.symbols.index(trees.ROOT)]] = np.eye(k, 2 * k)
         self._regroup(halves)
         self.counts = [x * self.random.uniform(1 - NOISE, 1 + NOISE, x.shape) for x in self.counts]
-        losses = self._refit(n_passes)
 
+    def _merge(self, losses: np.ndarray) -> None:
+        """Undo the half of the splits that gained least."""
         was_split = self._maximize().sizes[:, 1::2] > 0
         merged = (losses <= np.median(losses[was_split])).repeat(2, axis=1)
-        own = np.arange(2 * k)
-        self._regroup(np.eye(2 * k)[np.where(merged, own - own % 2, own)])
+        own = np.arange(merged.shape[1])
+        self._regroup(np.eye(len(own))[np.where(merged, own - own % 2, own)])
+
+    def refine(self, n_passes: int = 12) -> None:
+        """Split and refit; then merge and refit again, which takes fewer passes."""
+        self._split()
+        self._merge(self._refit(n_passes))
         self._refit(max(n_passes // 4, 1))
 
     def _label(self, symbol: int, subcategory: int) -> str:

@@ -88,8 +88,14 @@ def best_k(units: DataFrame, grammar: Grammar, k: int) -> DataFrame:
     """Up to `k` trees per unit: `rank` from 1, `cost`, its `gap` to the best, and `bracket`."""
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    rules = _tree_rules(grammar, k)
-    return _read_charts(units, grammar.lexicon, rules, readout.best_trees, RANKED_TREES)
+    return _read_charts(
+        units,
+        grammar.lexicon,
+        _tree_rules(grammar, k),
+        readout.best_trees,
+        RANKED_TREES,
+        max_cells=readout.MAX_CELLS // k,
+    )
 
 
 def unparsed_units(parses: DataFrame) -> DataFrame:
