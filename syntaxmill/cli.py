@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from syntaxmill.functions.render import Style
 from syntaxmill.model import DependencyRules, Grammar
 from syntaxmill.operators.analysis import Analyzer
-from syntaxmill.plans import annotate, service, training
+from syntaxmill.plans import annotate, results, service, training
 from syntaxmill.queries import corpus, jobs, logs, models, streams, trees
-from syntaxmill.queries.inputs import web_documents
+from syntaxmill.queries.inputs import valid_trees, web_documents
 from syntaxmill.scratch import staging_scope
 from syntaxmill.session import session_builder
-from syntaxmill.sources import inbox
+from syntaxmill.sources import conll, inbox
 from syntaxmill.sources.fetch import FetchPolicy
 from syntaxmill.sources.manifests import read_manifest_files
 from syntaxmill.sources.tables import read_table, stream_table, write_table
@@ -123,6 +123,34 @@ def train(spark: SparkSession, args: Arguments) -> None:
         training.train(treebank, args.output)
 
 
+def train_latent(spark: SparkSession, args: Arguments) -> None:
+    """Learn a grammar with hidden subcategories from the table treebank into OUTPUT."""
+    training.train_latent(valid_trees(spark, args.input), args.output, args.splits)
+
+
+def train_tagger(spark: SparkSession, args: Arguments) -> None:
+    """Train a tagger on the table treebank into OUTPUT."""
+    training.train_tagger(valid_trees(spark, args.input), args.output)
+
+
+def adapt(spark: SparkSession, args: Arguments) -> None:
+    """Adapt a model's rule costs to the table web_texts, into the model folder OUTPUT."""
+    documents, grammar = web_documents(spark, args.input), Grammar.load(spark, args.model)
+    training.self_train(documents, grammar, args.output, args.passes)
+
+
+def export_jobs(spark: SparkSession, args: Arguments) -> None:
+    """Write the complete jobs of the table task_attempts as ordered part files with an index."""
+    attempts = read_table(spark, args.input, "task_attempts")
+    results.export_jobs(_manifests(spark, args), attempts, args.output)
+
+
+def export_conll(spark: SparkSession, args: Arguments) -> None:
+    """Write the tags and dependencies of the table treebank as CoNLL-U files."""
+    rules = DependencyRules.load(spark, args.model)
+    conll.write_conll(valid_trees(spark, args.input), rules, args.output, "tree_id")
+
+
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a query on the tables of INPUT and store its result under its name."""
     write_table(QUERIES[args.name](spark, args.input), args.output, args.name)
@@ -179,6 +207,11 @@ def argument_parser() -> argparse.ArgumentParser:
     streaming.add_argument("--every", help="keep running, with a batch every e.g. '30 seconds'")
     add(annotate_corpus, _model_option)
     add(train).add_argument("--corpus", help="folder whose web_texts to parse with the new model")
+    add(train_latent).add_argument("--splits", type=int, default=2)
+    add(train_tagger)
+    add(adapt, _model_option).add_argument("--passes", type=int, default=3)
+    add(export_jobs, _manifest_options)
+    add(export_conll, _model_option)
     add(query).add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="%(choices)s")
     return parser
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from syntaxmill.functions.binding import once
 from syntaxmill.session import parallelism
 
-ROWS_PER_SALT = 1_000
+ROWS_PER_SALT = 100
 # This bounds the broadcast. Any other key has less than one in so many rows, and is joined as is.
 MAX_HOT_KEYS = 10_000
 
