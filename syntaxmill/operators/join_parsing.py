@@ -12,9 +12,11 @@ from syntaxmill.functions.tokens import word_count
 from syntaxmill.functions.trees import ROOT, flat_tree, tag_node
 from syntaxmill.model import Grammar
 from syntaxmill.operators import compilation, tagging
+from syntaxmill.operators.skew import never_broadcast
 from syntaxmill.scratch import new_folder, stage
 
-CELL = ["unit_id", "start", "stop", "label"]
+UNIT = ["unit_id", "n_words"]
+CELL = [*UNIT, "start", "stop", "label"]
 
 
 def _cheapest(derivations: DataFrame) -> DataFrame:
@@ -26,18 +28,21 @@ def _cheapest(derivations: DataFrame) -> DataFrame:
 
 def _word_cells(units: DataFrame, grammar: Grammar, chains: DataFrame) -> DataFrame:
     tagged = tagging.tag_candidates(units, grammar.lexicon).selectExpr(
-        "unit_id", "idx - 1 AS start", "idx AS stop", "tag AS lhs", "word AS children", "cost"
+        *UNIT, "idx - 1 AS start", "idx AS stop", "tag AS lhs", "word AS children", "cost"
     )
     return _cheapest(compilation.fold_chains(tagged, chains))
 
 
 def _wider_cells(cells: DataFrame, rules: DataFrame, width: int) -> DataFrame:
-    left = cells.toDF("unit_id", "start", "middle", "left_label", "left_cost", "left")
-    right = cells.toDF("unit_id", "middle", "stop", "right_label", "right_cost", "right")
+    """Only cells that leave room for the width take part, so short units soon drop out."""
+    left = cells.toDF(*UNIT, "start", "middle", "left_label", "left_cost", "left")
+    right = cells.toDF(*UNIT, "middle", "stop", "right_label", "right_cost", "right")
+    right = never_broadcast(right.where(F.col("stop") >= width))
     return _cheapest(
-        left.join(rules, "left_label")
-        .withColumn("stop", F.col("start") + width)
-        .join(right, ["unit_id", "middle", "stop", "right_label"])
+        left.withColumn("stop", F.col("start") + width)
+        .where(F.col("stop") <= F.col("n_words"))
+        .join(rules, "left_label")
+        .join(right, [*UNIT, "middle", "stop", "right_label"])
         .withColumn("cost", F.col("cost") + F.col("left_cost") + F.col("right_cost"))
         .withColumn("children", F.concat_ws(" ", "left", "right"))
     )
@@ -46,10 +51,10 @@ def _wider_cells(cells: DataFrame, rules: DataFrame, width: int) -> DataFrame:
 def chart(units: DataFrame, grammar: Grammar) -> DataFrame:
     """The `cost` and `bracket` of the best subtree for every unit, span and label."""
     spark = units.sparkSession
-    units = stage(units.select("unit_id", "words"))
+    units = stage(units.select("unit_id", word_count(F.col("words")).alias("n_words"), "words"))
     chains = compilation.unary_closure(grammar.rules, prefer_short=False)
     rules = stage(compilation.compile_rules(grammar.rules, chains))
-    longest = units.agg(F.max(word_count(F.col("words")))).first()[0] or 1
+    longest = units.agg(F.max("n_words")).first()[0] or 1
 
     path, words = new_folder(spark, "chart"), _word_cells(units, grammar, chains)
     words.write.parquet(path)
@@ -57,7 +62,7 @@ def chart(units: DataFrame, grammar: Grammar) -> DataFrame:
         cells = spark.read.schema(words.schema).parquet(path)
         _wider_cells(cells, rules, width).write.mode("append").parquet(path)
     is_helper = F.col("label").contains(" ")
-    return spark.read.schema(words.schema).parquet(path).where(~is_helper)
+    return spark.read.schema(words.schema).parquet(path).where(~is_helper).drop("n_words")
 
 
 def parse(units: DataFrame, grammar: Grammar) -> DataFrame:
@@ -71,11 +76,11 @@ def parse(units: DataFrame, grammar: Grammar) -> DataFrame:
         flat_tree(concat_in_order(leaf, ["idx"], " ")).alias("flat"),
     )
     roots = chart(units, grammar).where((F.col("start") == 0) & (F.col("label") == ROOT))
-    best = flat.join(roots, ["unit_id", "stop"], "left").select(
+    best = flat.join(never_broadcast(roots), ["unit_id", "stop"], "left").select(
         "unit_id",
         F.col("cost").isNotNull().alias("parsed"),
         "cost",
         F.coalesce("bracket", "flat").alias("bracket"),
         "n_unknown",
     )
-    return units.drop("words").join(best, "unit_id")
+    return units.drop("words").join(never_broadcast(best), "unit_id")
