@@ -5,7 +5,7 @@ What is written here outlives the executors that made it, so losing one costs on
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -37,13 +37,28 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table, for several later steps to read."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
-    rows.write.parquet(path)
+def scoped_folder(spark: SparkSession, purpose: str) -> str:
+    """A `new_folder` that the enclosing `staging_scope`, if there is one, removes."""
+    path = new_folder(spark, purpose)
     _staged_in_scope.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return path
+
+
+def _written(rows: DataFrame, path: str, options: dict[str, str] | None = None) -> DataFrame:
+    rows.write.options(**options or {}).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stage(rows: DataFrame, options: dict[str, str] | None = None) -> DataFrame:
+    """Compute rows once into a scratch table, for several later steps to read."""
+    return _written(rows, scoped_folder(rows.sparkSession, "stage"), options)
+
+
+def stage_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what a job returns, and remove the tables that it staged on its way there."""
+    path = scoped_folder(spark, "result")
+    with staging_scope(spark):
+        return _written(job(), path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -54,7 +69,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the tables that `stage` itself made inside, and nothing else."""
+    """On leaving, remove the scratch folders that this module made inside, and nothing else."""
     staged: list[str] = []
     token = _staged_in_scope.set(staged)
     try:
