@@ -1,12 +1,13 @@
 """The Spark session, and how work and small tables are shared out over the cluster."""
 
+import pickle
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from types import ModuleType
 from typing import Any
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 # With this many files per core, a task that meets a very large row no longer holds up its stage.
@@ -76,3 +77,18 @@ def ship_with_tasks(*modules: ModuleType) -> None:
     """Send these modules' code along with the tasks, so executors need no copy of the package."""
     for module in modules:
         cloudpickle.register_pickle_by_value(module)
+
+
+class _ByValue:
+    """Unpickles as the value it wraps. A broadcast by itself would name classes, not send them."""
+
+    def __init__(self, value: Any):
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast_by_value(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast an object of a module that is shipped with the tasks. Check its size first."""
+    return spark.sparkContext.broadcast(_ByValue(value))
