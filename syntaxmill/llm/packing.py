@@ -4,8 +4,9 @@ A level array counts the open sequences at each fill level. Each piece, as it ar
 level at which the sum of the squared counts ends up smallest. That keeps a sequence ready at every
 level, so that later pieces can fill them exactly.
 
-Pieces are dealt by a hash into streams that are packed independently, and arrive in hash order.
-So the result does not depend on partitioning, and a retried task repeats it.
+Pieces are dealt by a hash into streams that are packed independently. They arrive in classes from
+long to short, so that few sequences are still open when a stream ends, and in hash order within a
+class. The result does not depend on partitioning, and a retried task repeats it.
 """
 
 import math
@@ -24,6 +25,7 @@ from syntaxmill.llm.encoding import ID_TYPE, Encoder, ids_column, share
 
 # Long enough for the sequences that are open at a stream's end to be a small share of all.
 DOCUMENTS_PER_STREAM = 50_000
+LENGTH_CLASSES = 8
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
@@ -106,10 +108,11 @@ def place_pieces(pieces: DataFrame, capacity: int, n_streams: int) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces. Their `ids` are not needed, and may be left out."""
     placed = pieces.selectExpr("*", "0L AS sequence_id", "0L AS offset").schema
     arrival = F.xxhash64("doc_id", "start", "doc_tokens")
+    length_class = F.floor(F.col("length") * LENGTH_CLASSES / capacity)
     return (
         pieces.withColumn("stream", F.pmod(arrival, F.lit(n_streams)).cast("int"))
         .repartitionById(n_streams, "stream")
-        .sortWithinPartitions("stream", arrival, *pieces.columns)
+        .sortWithinPartitions("stream", length_class.desc(), arrival, *pieces.columns)
         .mapInArrow(partial(_place, capacity=capacity, n_streams=n_streams), placed.toNullable())
     )
 
