@@ -155,6 +155,20 @@ def _variants(suspects: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
+def _within(line: Column, other: Column, edited: Column, max_edits: int) -> Column:
+    """Whether two lines are equal outside a stretch of the first, and within the bound inside it.
+
+    Spark's edit distance takes quadratic time even under a bound, so it sees that stretch alone.
+    """
+    n_before, n_after = edited["start"], F.length(line) - edited["stop"]
+    middles = (F.substring(x, n_before + 1, F.length(x) - n_before - n_after) for x in (line, other))
+    return (
+        other.startswith(F.left(line, n_before))
+        & other.endswith(F.right(line, n_after))
+        & (F.levenshtein(*middles, max_edits) >= 0)
+    )
+
+
 def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     """The `place` of each line that is within `max_edits` of an earlier one.
 
@@ -174,18 +188,20 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
         F.min(F.struct("place", "line_id")).alias("other")
     )
     few_gaps = F.size("gaps") + F.size("other_gaps") <= max_edits
+    gaps = F.concat("gaps", "other_gaps")
+    edited = record(start=F.array_min(gaps), stop=F.array_max(gaps) + F.size("gaps"))
     pairs = (
         look_up(shared, earliest, ["variant"])
         .where(F.col("other.place") < F.col("place"))
         .where(few_gaps | F.arrays_overlap("gaps", "other_gaps"))
-        .select("line_id", F.col("other.line_id").alias("other_id"))
-        .distinct()
+        .groupBy("line_id", F.col("other.line_id").alias("other_id"))
+        .agg(F.max(edited).alias("edited"))
     )
     others = suspects.select(F.col("line_id").alias("other_id"), F.col("line").alias("other"))
     return (
         pairs.join(never_broadcast(others), "other_id")
         .join(never_broadcast(suspects), "line_id")
-        .where(F.levenshtein("line", "other", max_edits) >= 0)
+        .where(_within(F.col("line"), F.col("other"), F.col("edited"), max_edits))
         .select("place")
     )
 
