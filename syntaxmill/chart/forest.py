@@ -4,8 +4,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from syntaxmill.chart.fill import Chart
 from syntaxmill.chart.grammar import NEVER
+from syntaxmill.chart.table import Chart, ranges, select
 
 NOTHING = 0
 
@@ -28,26 +28,13 @@ class Forest(NamedTuple):
     roots: np.ndarray
 
 
-def select(wanted: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
-    """The rows of parallel arrays where `wanted` is true."""
-    rows = wanted.nonzero()[0]
-    return [column[rows] for column in columns]
-
-
-def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All members of the given ranges: which range each is from, and its value."""
-    counts = np.maximum(stops - starts, 0)
-    owners = np.arange(len(counts)).repeat(counts)
-    return owners, np.arange(len(owners)) + (stops - counts.cumsum())[owners]
-
-
 def _distinct(cells: np.ndarray) -> np.ndarray:
     ordered = np.sort(cells)
     return ordered[np.diff(ordered, prepend=NOTHING) != 0]
 
 
 def _matches(parents: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return _ranges(parents.searchsorted(symbols), parents.searchsorted(symbols, "right"))
+    return ranges(parents.searchsorted(symbols), parents.searchsorted(symbols, "right"))
 
 
 def _among_cheapest(node: np.ndarray, cost: np.ndarray, k: int | None, never: int) -> np.ndarray:
@@ -64,28 +51,32 @@ def _among_cheapest(node: np.ndarray, cost: np.ndarray, k: int | None, never: in
 
 def _chain_edges(chart: Chart, cells: np.ndarray, width: int, k: int | None) -> list[np.ndarray]:
     grammar, symbols = chart.grammar, chart.symbol_at(cells)
-    steps = grammar.chains[grammar.longest[grammar.left[grammar.chains]] >= width]
+    _, chains = _matches(grammar.parent[len(grammar.pairs) :], np.flatnonzero(np.bincount(symbols)))
+    steps = grammar.chains[chains]
+    steps = steps[grammar.longest[grammar.left[steps]] >= width]
     shift = chart.row(grammar.left[steps], width) - chart.row(grammar.parent[steps], width)
     node, way = _matches(grammar.parent[steps], symbols)
     foot = cells[node] + shift[way]
-    cost = grammar.cost[steps[way]] + chart.cells[foot]
+    cost = chart.step_cost[steps[way]] + chart.cells[foot]
     return select(_among_cheapest(node, cost, k, chart.never), steps[way], cells[node], foot)
 
 
 def _pair_edges(chart: Chart, cells: np.ndarray, width: int, k: int | None) -> list[np.ndarray]:
-    grammar = chart.grammar
-    lefts, rights = grammar.left[grammar.pairs], grammar.right[grammar.pairs]
-    steps, splits = _ranges(
+    grammar, symbols = chart.grammar, chart.symbol_at(cells)
+    _, steps = _matches(grammar.parent[: len(grammar.pairs)], np.flatnonzero(np.bincount(symbols)))
+    lefts, rights = grammar.left[steps], grammar.right[steps]
+    which, splits = ranges(
         np.maximum(grammar.shortest[lefts], width - grammar.longest[rights]),
         np.minimum(grammar.longest[lefts], width - grammar.shortest[rights]) + 1,
     )
+    steps = steps[which]
     own_row = chart.row(grammar.parent[steps], width)
-    to_left = chart.row(lefts[steps], splits) - own_row
-    to_right = chart.row(rights[steps], width - splits) + splits * chart.n_units - own_row
-    node, way = _matches(grammar.parent[steps], chart.symbol_at(cells))
+    to_left = chart.row(lefts[which], splits) - own_row
+    to_right = chart.row(rights[which], width - splits) + splits * chart.n_units - own_row
+    node, way = _matches(grammar.parent[steps], symbols)
     node, way = select(chart.cells[cells[node] + to_left[way]] < chart.never, node, way)
     left, right = cells[node] + to_left[way], cells[node] + to_right[way]
-    cost = grammar.cost[steps[way]] + chart.cells[left] + chart.cells[right]
+    cost = chart.step_cost[steps[way]] + chart.cells[left] + chart.cells[right]
     chosen = _among_cheapest(node, cost, k, chart.never)
     node, way, left, right = select(chosen, node, way, left, right)
     return [steps[way], cells[node], left, right, splits[way]]
@@ -96,13 +87,10 @@ def grow(chart: Chart, k: int | None = None) -> Forest:
 
     A cell stands for two nodes: `cell` itself at the top of a chain, and `-cell` at its foot.
     """
-    lengths = chart.block.lengths
-    widths = np.minimum(lengths, chart.grammar.longest[chart.grammar.top])
-    roots = chart.row(chart.grammar.top, widths) + chart.place(np.arange(chart.n_units), 0)
-    roots[(widths < lengths) | (chart.cells[roots] >= chart.never)] = NOTHING
-    waiting, widths = select(roots != NOTHING, roots, widths)
+    roots = chart.roots()
+    waiting, widths = select(roots != NOTHING, roots, chart.block.lengths)
     levels, nodes = [], [np.array([NOTHING])]
-    for width in range(chart.n_words, 0, -1):
+    while width := int(widths.max(initial=0)):
         tops = _distinct(waiting[widths == width])
         step, parent, foot = _chain_edges(chart, tops, width, k)
         levels.append(Edges(step, parent, -foot, np.full(len(step), NOTHING)))

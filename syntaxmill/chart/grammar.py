@@ -120,10 +120,19 @@ class ChartGrammar:
         per_pair = (self.cost + under[self.left] + under[self.right])[self.pairs]
         return int(per_pair.max(initial=under.max()))
 
-    def steps(self, numbers: np.ndarray) -> list[tuple[int, int, int, int]]:
-        """These steps' parent, left, right and cost, as plain numbers."""
-        columns = self.parent, self.left, self.right, self.cost
-        return list(zip(*(column[numbers].tolist() for column in columns)))
+    def _by_right_child(self, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        steps = steps[np.argsort(self.right[steps], stable=True)]
+        return steps, self.right[steps].searchsorted(np.arange(len(self.symbols) + 1))
+
+    @cached_property
+    def pairs_by_right(self) -> tuple[np.ndarray, np.ndarray]:
+        """The two-child steps by their right child, and where each symbol's begin."""
+        return self._by_right_child(self.pairs)
+
+    @cached_property
+    def chains_by_foot(self) -> tuple[np.ndarray, np.ndarray]:
+        """The chains that lead to another symbol by their foot, and where each symbol's begin."""
+        return self._by_right_child(self.chains[(self.parent != self.left)[self.chains]])
 
     def one_child_rules(self) -> list[tuple[int, int, int, float]]:
         """Number, parent, child and probability of each one-child rule that can lead anywhere."""

@@ -1,4 +1,4 @@
-"""A small lexicon as Arrow arrays. It stands in for the join of `tagging.with_leaves`."""
+"""A small lexicon as Arrow arrays. It stands in for the join of `tagging.look_up_words`."""
 
 import numpy as np
 import pyarrow as pa
@@ -6,9 +6,9 @@ import pyarrow.compute as pc
 
 
 class ChartLexicon:
-    """Entries by key. `shapes` maps the keys for unseen words to their patterns, in order."""
+    """Entries by key. Which keys a word may have is decided by Spark, never here."""
 
-    def __init__(self, entries: pa.Table, shapes: dict[str, str], last_resort: str):
+    def __init__(self, entries: pa.Table):
         order = ["word_key", "cost", "tag"]
         entries = entries.sort_by([(name, "ascending") for name in order])
         key, cost, tag = (entries[name].combine_chunks() for name in order)
@@ -17,19 +17,16 @@ class ChartLexicon:
         self.tags = pa.ListArray.from_arrays(
             np.append(0, runs.run_ends), pa.StructArray.from_arrays([cost, tag], order[1:])
         )
-        found = pc.index_in([*shapes, last_resort], self.keys)
-        *self.shape_keys, self.last_key = found.fill_null(found[-1]).to_pylist()
-        self.patterns = list(shapes.values())
 
     def with_leaves(self, units: pa.RecordBatch) -> pa.RecordBatch:
-        """Add `leaves` to units that have space-joined `words` and `lower_words`."""
-        words = pc.split_pattern(units["words"], " ")
-        known = pc.index_in(pc.split_pattern(units["lower_words"], " ").flatten(), self.keys)
-        unseen = words.flatten().filter(known.is_null())
-        fits = [np.asarray(pc.match_substring_regex(unseen, shape)) for shape in self.patterns]
-        stand_ins = pa.array(np.select(fits, self.shape_keys, self.last_key), known.type)
-        tags = self.tags.take(pc.replace_with_mask(known, known.is_null(), stand_ins))
+        """Make `leaves` of space-joined `words`, their `own_keys` and their `fallback_keys`."""
+        names = ["words", "own_keys", "fallback_keys"]
+        words, *keys = (pc.split_pattern(units[name], " ") for name in names)
+        found = pc.index_in(pa.concat_arrays([some.flatten() for some in keys]), self.keys)
+        own, fallback = found[: len(found) // 2], found[len(found) // 2 :]
         leaves = pa.StructArray.from_arrays(
-            [words.flatten(), tags, known.is_null()], ["word", "tags", "unknown"]
+            [words.flatten(), self.tags.take(pc.coalesce(own, fallback)), own.is_null()],
+            ["word", "tags", "unknown"],
         )
-        return units.append_column("leaves", pa.ListArray.from_arrays(words.offsets, leaves))
+        leaves = pa.ListArray.from_arrays(words.offsets, leaves)
+        return units.append_column("leaves", leaves).drop_columns(names)

@@ -5,23 +5,24 @@ first) and whether it is `unknown`. A reader returns the unit of each output row
 new columns.
 """
 
-from collections.abc import Callable, Iterator
-from itertools import batched
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from syntaxmill.chart.fill import Block, Chart, cells_per_unit
-from syntaxmill.chart.forest import NOTHING, Edges, grow, select
+from syntaxmill.chart.dense import fill_densely
+from syntaxmill.chart.forest import NOTHING, Edges, grow
 from syntaxmill.chart.grammar import NEVER, ChartGrammar, is_helper
-from syntaxmill.chart.lexicon import ChartLexicon
+from syntaxmill.chart.sparse import fill_sparsely
+from syntaxmill.chart.table import Block, Chart, cells_per_unit, select
 
 Reader = Callable[[Chart, pa.RecordBatch], tuple[np.ndarray, dict]]
 
-# These two bound a task's memory, whatever the size of its partition.
+# This bounds a task's memory, whatever the size of its partition.
 MAX_CELLS = 2**24
-BATCHES_AT_ONCE = 4
+# Both ways to fill a chart give the same cells; up to so many steps the dense one is the faster.
+MAX_DENSE_STEPS = 1000
 
 
 def _entries(units: pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray, pa.StructArray]:
@@ -52,23 +53,31 @@ def _similar_lengths(units: pa.RecordBatch, grammar: ChartGrammar, max_cells: in
 
 
 def read_charts(
+    batches: Iterable[pa.RecordBatch],
     grammar: ChartGrammar,
-    lexicon: ChartLexicon | None,
     reader: Reader,
-    carried: list[str],
-    batches: Iterator[pa.RecordBatch],
     max_cells: int = MAX_CELLS,
-    reach: int | None = None,
+    rough: bool = False,
 ) -> Iterator[pa.RecordBatch]:
-    """Fill a chart per block of units, and emit the reader's columns beside the carried ones.
+    """Fill a chart per block of units, and emit the reader's columns in place of their `leaves`.
 
-    Without a lexicon, the units must bring their `leaves`.
+    A unit whose every tree a `rough` chart may have given up gets an exact chart after all.
     """
-    for several in map(pa.concat_batches, batched(batches, BATCHES_AT_ONCE)):
-        with_leaves = lexicon.with_leaves(several) if lexicon else several
-        for units in _similar_lengths(with_leaves, grammar, max_cells):
-            owners, columns = reader(Chart(grammar, _block(units, grammar), reach), units)
-            yield pa.record_batch({name: units[name].take(owners) for name in carried} | columns)
+    fill = fill_densely if len(grammar.cost) <= MAX_DENSE_STEPS else fill_sparsely
+    for batch in batches:
+        doubtful = []
+        for units in _similar_lengths(batch, grammar, max_cells):
+            chart = Chart(grammar, _block(units, grammar), rough)
+            fill(chart)
+            owners, columns = reader(chart, units)
+            carried = {name: units[name].take(owners) for name in units.schema.names[:-1]}
+            rows = pa.record_batch(carried | columns)
+            if rough and (lost := chart.may_have_lost_trees()).any():
+                rows = rows.filter(~lost[owners])
+                doubtful.append(units.filter(lost))
+            yield rows
+        if doubtful:
+            yield from read_charts([pa.concat_batches(doubtful)], grammar, reader, max_cells)
 
 
 def _tag_nodes(tags: pa.Array, words: pa.Array) -> pa.Array:
@@ -156,8 +165,9 @@ def tree_or_tags(chart: Chart, units: pa.RecordBatch) -> tuple[np.ndarray, dict]
 def span_costs(chart: Chart, units: pa.RecordBatch) -> tuple[np.ndarray, dict]:
     """The cheapest cost of every label over every span."""
     found = []
-    for symbol, plane in enumerate(chart.planes):
-        if not is_helper(chart.grammar.symbols[symbol]):
+    for symbol, name in enumerate(chart.grammar.symbols):
+        if not is_helper(name):
+            plane = chart.plane(symbol)
             widths, starts = np.indices(plane.shape[:2])
             widths, starts = np.nonzero((widths > 0) & (starts + widths <= chart.n_words))
             costs = plane[widths, starts]

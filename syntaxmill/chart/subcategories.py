@@ -14,6 +14,11 @@ import pyarrow.compute as pc
 
 # Trees times probabilities per step in one slice of a batch. It bounds a task's memory.
 SLICE_BUDGET = 2**17
+# A subcategory is smoothed with this many uses of its label's overall distribution, and this share.
+PRIOR_USES, PRIOR_SHARE = 2.0, 0.01
+
+# What a row of `shard_expectations` counts.
+STEPS, RARE_WORDS, LOSSES, ALL_OWN_WORDS, OWN_WORD = range(5)
 
 
 class Parameters(NamedTuple):
@@ -30,6 +35,13 @@ class Parameters(NamedTuple):
     sizes: np.ndarray
 
 
+def smoothed(counts: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Relative frequencies of counts by parent subcategory, given those subcategories' sizes."""
+    overall = counts.sum(axis=1, keepdims=True) / size.sum(axis=1, keepdims=True)
+    prior = PRIOR_USES + PRIOR_SHARE * size
+    return (counts + prior * overall) / (size + prior) * (size > 0)
+
+
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     width = table[0].size
     np.add.at(table.reshape(-1), (rows[:, None] * width + np.arange(width)).ravel(), values.ravel())
@@ -84,19 +96,49 @@ def _count(trees: pa.RecordBatch, model: Parameters, totals: list[np.ndarray]) -
     _add_rows(losses, symbol, lost * weight[:, None])
 
 
-def empty_totals(model: Parameters) -> list[np.ndarray]:
-    """Zero expected uses of the steps and the entries, and zero losses from merging sisters."""
-    return [np.zeros(table.shape) for table in (model.steps, model.entries, model.sizes[:, ::2])]
-
-
-def expectations(model: Parameters, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One partition's totals over trees that count `n` times, as (`table`, `cell`, `value`)."""
-    totals, at_once = empty_totals(model), max(SLICE_BUDGET // model.steps[0].size, 1)
+def expectations(model: Parameters, batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+    """Over trees that count `n` times: the uses of steps and entries, and what merges lose."""
+    totals = [np.zeros(table.shape) for table in (model.steps, model.entries, model.sizes[:, ::2])]
+    at_once = max(SLICE_BUDGET // model.steps[0].size, 1)
     for batch in batches:
         for first in range(0, batch.num_rows, at_once):
             _count(batch.slice(first, at_once), model, totals)
-    for table, values in enumerate(totals):
-        cells = np.flatnonzero(values)
-        yield pa.record_batch(
-            {"table": np.full(len(cells), table), "cell": cells, "value": values.flat[cells]}
-        )
+    return totals
+
+
+def shard_expectations(model: Parameters, trees: pa.Table, words: pa.Table) -> pa.Table:
+    """`expectations` for some trees, given the `name`, `row` and `counts` of their own words.
+
+    The model has an entry per tag, for its rare words, and a word's `row` is that of its tag. The
+    result has `counts` by subcategory per `kind` and `row`, and per `name` for the words.
+    """
+    k, tags = model.sizes.shape[1], words["row"].to_numpy()
+    symbols, names = model.symbols[len(model.steps) + tags], words["name"].combine_chunks()
+    own = smoothed(pc.list_flatten(words["counts"]).to_numpy().reshape(-1, k), model.sizes[symbols])
+    local = model._replace(
+        names=pa.concat_arrays([model.names, names]),
+        symbols=np.concatenate([model.symbols, symbols]),
+        entries=np.concatenate([model.entries, own]),
+    )
+    steps, entries, losses = expectations(local, trees.to_batches())
+    (rare, own), all_own = np.split(entries, [len(model.entries)]), np.zeros(model.entries.shape)
+    np.add.at(all_own, tags, own)
+    tables = [steps.reshape(-1, k), rare, losses.repeat(2, axis=1), all_own, own]
+    rows, counts = [np.arange(len(table)) for table in tables[:OWN_WORD]], np.concatenate(tables)
+    columns = {
+        "kind": np.arange(len(tables)).repeat([len(table) for table in tables]),
+        "row": np.concatenate([*rows, tags]),
+        "name": pa.concat_arrays([pa.nulls(len(counts) - len(own), pa.string()), names]),
+        "counts": pa.ListArray.from_arrays(np.arange(0, counts.size + 1, k), counts.ravel()),
+    }
+    return pa.table(columns).filter(counts.any(axis=1))
+
+
+def entry_lifts(batches: Iterator[pa.RecordBatch], sizes: np.ndarray) -> Iterator:
+    """By which factor each subcategory of its tag favours an entry."""
+    for batch in batches:
+        size = sizes[batch["row"].to_numpy()]
+        shares = smoothed(batch["counts"].flatten().to_numpy().reshape(size.shape), size)
+        overall = np.average(shares, axis=1, weights=size, keepdims=True)
+        lifts = np.divide(shares, overall, out=np.ones(size.shape), where=overall > 0) * (size > 0)
+        yield pa.record_batch({"name": batch["name"], "lifts": list(lifts)})

@@ -1,0 +1,59 @@
+"""The cheapest tag sequences of a batch of sentences, in time linear in their length."""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from syntaxmill.chart.table import ranges
+
+
+class Transitions(NamedTuple):
+    """`costs[previous, tag]` by position in `tags`. Tag 0 stands between sentences."""
+
+    tags: pa.Array
+    costs: np.ndarray
+
+
+def _by_depth(sizes: np.ndarray) -> list[np.ndarray]:
+    """The words after the first, grouped by how far back the last word of a single tag lies.
+
+    Every path goes through such a word, so the stretches between them are solved side by side.
+    """
+    words = np.arange(len(sizes))
+    depth = words[1:] - np.maximum.accumulate(words * (sizes == 1))[:-1]
+    return np.split(np.argsort(depth, stable=True) + 1, np.bincount(depth).cumsum()[1:-1])
+
+
+def _cheapest_entries(sizes: np.ndarray, tag: np.ndarray, cost: np.ndarray, steps: np.ndarray):
+    """Per word, which of its `sizes` entries the cheapest path takes; the first of equal ones."""
+    stops = sizes.cumsum()
+    chosen, levels = stops - sizes, _by_depth(sizes)
+    total, back = np.zeros((2, len(tag)), np.int64)
+    for words in levels:
+        word, entries = ranges(chosen[words], stops[words])
+        entry, previous = ranges(chosen[words[word] - 1], stops[words[word] - 1])
+        offers = total[previous] + steps[tag[previous], tag[entries[entry]]]
+        least = np.minimum.reduceat(offers, np.flatnonzero(np.diff(entry, prepend=-1)))
+        best = np.flatnonzero(offers == least[entry])
+        back[entries] = previous[best[np.diff(entry[best], prepend=-1) != 0]]
+        total[entries] = least + cost[entries]
+    for words in reversed(levels):
+        chosen[words - 1] = back[chosen[words]]
+    return chosen
+
+
+def tag_sentences(batches: Iterator[pa.RecordBatch], transitions: Transitions) -> Iterator:
+    """Replace each sentence's `leaves` by its `tags`."""
+    for batch in filter(len, batches):
+        offsets = batch["leaves"].offsets.to_numpy()
+        options = batch["leaves"].flatten().field("tags")
+        entries, cuts = options.flatten(), options.offsets.to_numpy()[offsets]
+        tag = np.insert(pc.index_in(entries.field("tag"), transitions.tags).to_numpy(), cuts, 0)
+        cost = np.insert(entries.field("cost").to_numpy(), cuts, 0)
+        sizes = np.insert(options.value_lengths().to_numpy(), offsets, 1)
+        best = tag[_cheapest_entries(sizes, tag, cost, transitions.costs)]
+        tags = pa.ListArray.from_arrays(offsets, transitions.tags.take(best[best != 0]))
+        yield batch.drop_columns("leaves").append_column("tags", tags)

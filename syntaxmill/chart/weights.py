@@ -3,9 +3,9 @@
 import numpy as np
 import pyarrow as pa
 
-from syntaxmill.chart.fill import Chart
 from syntaxmill.chart.forest import NOTHING, Forest, grow
 from syntaxmill.chart.grammar import COST_SCALE, NEVER, ChartGrammar
+from syntaxmill.chart.table import Chart
 
 
 def _chains_of_labels(grammar: ChartGrammar) -> np.ndarray:

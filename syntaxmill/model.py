@@ -1,23 +1,26 @@
 """The model: a probabilistic grammar with its lexicon, and the rules for dependencies."""
 
-from functools import cached_property
+from collections.abc import Callable
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from syntaxmill.chart.grammar import Rule
+from syntaxmill import chart
+from syntaxmill.chart.grammar import ChartGrammar, Rule
 from syntaxmill.chart.lexicon import ChartLexicon
 from syntaxmill.functions import dependencies
 from syntaxmill.functions.tokens import SHAPES, UNKNOWN
 from syntaxmill.functions.trees import ROOT
-from syntaxmill.session import collect_within
+from syntaxmill.session import collect_within, ship_with_tasks
+from syntaxmill.sharing import share
 from syntaxmill.sources.tables import read_table, write_table
 
-# What may travel with every task. Larger rules and lexicons are joined instead.
-MAX_SHIPPED_RULES = 100_000
+ship_with_tasks(chart)
+
+# A larger lexicon is joined instead of sent to the tasks, with the same result.
 MAX_SHIPPED_ENTRIES = 500_000
-# A model with more tags, or more hand-written rules for dependencies, is rejected.
+# The defaults of limits that only catch a wrong table; real models stay far below them.
 MAX_TAGS = 10_000
 MAX_DEPENDENCY_RULES = 10_000
 
@@ -37,36 +40,44 @@ def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
 
 
 class Lexicon:
-    """The tags that each word key can have. It must have an `UNK` entry, so every word has one."""
+    """The tags that each word key can have. It must have an `UNK` entry, so every word has one.
+
+    A lexicon of any size with more than `max_tags` different tags is rejected.
+    """
 
-    def __init__(self, entries: DataFrame, max_shipped: int = MAX_SHIPPED_ENTRIES):
+    def __init__(
+        self, entries: DataFrame, max_shipped: int = MAX_SHIPPED_ENTRIES, max_tags: int = MAX_TAGS
+    ):
         self.entries, self.shipped = entries, None
         head = entries.select("word_key", "tag", "cost").limit(max_shipped + 1).toArrow()
         if head.num_rows <= max_shipped:
             self.tags = sorted(head["tag"].unique().to_pylist())
-            self.shipped = ChartLexicon(head, SHAPES, UNKNOWN)
+            self.shipped = share(entries.sparkSession, ChartLexicon(head))
             unseen = head.filter(pc.field("word_key").isin(UNSEEN_KEYS)).to_pylist()
         else:
-            tags = collect_bounded(entries.select("tag").distinct(), MAX_TAGS, "tags")
-            self.tags = sorted(row.tag for row in tags)
+            self.tags = sorted(
+                tag for (tag,) in entries.select("tag").distinct().take(max_tags + 1)
+            )
             unseen = entries.where(F.col("word_key").isin(UNSEEN_KEYS))
-            unseen = collect_bounded(unseen, MAX_TAGS * len(UNSEEN_KEYS), "entries for shapes")
+            unseen = collect_bounded(unseen, max_tags * len(UNSEEN_KEYS), "entries for shapes")
+        if len(self.tags) > max_tags:
+            raise ModelError(f"the model has more than {max_tags:,} tags")
         self.unseen = sorted((row["word_key"], row["cost"], row["tag"]) for row in unseen)
         if not any(key == UNKNOWN for key, _, _ in self.unseen):
             raise ModelError(f"the lexicon has no {UNKNOWN} entry")
 
 
 class Grammar:
-    """Phrase rules and a lexicon. It must have a `ROOT` rule."""
+    """Phrase rules and a lexicon. It must have a `ROOT` rule.
 
-    def __init__(self, rules: DataFrame, lexicon: Lexicon, max_shipped: int = MAX_SHIPPED_RULES):
-        self.rules, self.lexicon = rules, lexicon
-        self._rows = collect_within(rules.select("lhs", "rhs", "cost"), max_shipped)
-        if self.fits_in_a_task:
-            has_root = any(row.lhs == ROOT for row in self._rows)
-        else:
-            has_root = not rules.where(F.col("lhs") == ROOT).isEmpty()
-        if not has_root:
+    Every unit needs all rules, so each task holds them, however many they are.
+    """
+
+    def __init__(self, rules: DataFrame, lexicon: Lexicon):
+        self.rules, self.lexicon, self._steps = rules, lexicon, {}
+        rows = zip(*rules.select("lhs", "rhs", "cost").toArrow().to_pydict().values())
+        self.listed_rules = sorted(Rule(lhs, tuple(rhs), cost) for lhs, rhs, cost in rows)
+        if not any(rule.lhs == ROOT for rule in self.listed_rules):
             raise ModelError(f"the grammar has no {ROOT} rule")
 
     @classmethod
@@ -75,26 +86,33 @@ class Grammar:
         lexicon = Lexicon(read_table(spark, folder, "lexicon"))
         return cls(read_table(spark, folder, "grammar_rules"), lexicon)
 
-    @property
-    def fits_in_a_task(self) -> bool:
-        return self._rows is not None
-
-    @cached_property
-    def shipped_rules(self) -> list[Rule]:
-        """The rules as a sorted list, for a grammar that fits in a task."""
-        if not self.fits_in_a_task:
-            raise ModelError("this job needs a grammar that is small enough to send to every task")
-        return sorted(Rule(lhs, tuple(rhs), cost) for lhs, rhs, cost in self._rows)
+    def steps(
+        self, k: int = 1, top: str = ROOT, more_rules: tuple[Rule, ...] = ()
+    ) -> Callable[[], ChartGrammar]:
+        """The rules as tasks use them. They are compiled and sent once for all later jobs."""
+        key = k, top, more_rules
+        if key not in self._steps:
+            compiled = ChartGrammar([*self.listed_rules, *more_rules], self.lexicon.tags, top, k)
+            self._steps[key] = share(self.rules.sparkSession, compiled)
+        return self._steps[key]
 
 
 class DependencyRules:
-    """Which child heads a phrase, and how the other children relate to it."""
-
-    def __init__(self, head_rules: DataFrame, dep_rules: DataFrame | None = None):
-        self._heads = tuple(collect_bounded(head_rules, MAX_DEPENDENCY_RULES, "head rules"))
+    """Which child heads a phrase, and how the other children relate to it.
+
+    The rules become part of an expression, so a table of more than `max_rules` is rejected.
+    """
+
+    def __init__(
+        self,
+        head_rules: DataFrame,
+        dep_rules: DataFrame | None = None,
+        max_rules: int = MAX_DEPENDENCY_RULES,
+    ):
+        self._heads = tuple(collect_bounded(head_rules, max_rules, "head rules"))
         self._relations = ()
         if dep_rules is not None:
-            self._relations = tuple(collect_bounded(dep_rules, MAX_DEPENDENCY_RULES, "relations"))
+            self._relations = tuple(collect_bounded(dep_rules, max_rules, "relations"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "DependencyRules":

@@ -1,37 +1,38 @@
 """Learning hidden subcategories of a treebank's labels: split, refit, merge (Petrov et al. 2006).
 
-Each pass of expectation maximization is one Spark job over all distinct trees. Only the
-probabilities leave the cluster, and their number is bounded: rare words share theirs per tag.
+Each pass of expectation maximization is one Spark job over all distinct trees, in shards. The
+weights of words are a table, from which each shard is joined the words that it holds. Only the
+counts of the phrase rules, which every parser task has to hold anyway, leave the cluster.
 """
 
+import math
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from syntaxmill import chart
-from syntaxmill.chart.subcategories import Parameters, empty_totals, expectations
+from syntaxmill.chart.subcategories import (
+    OWN_WORD,
+    Parameters,
+    entry_lifts,
+    shard_expectations,
+    smoothed,
+)
 from syntaxmill.functions import trees
-from syntaxmill.functions.binding import record
-from syntaxmill.model import MAX_TAGS, UNSEEN_KEYS, ModelError, collect_bounded
+from syntaxmill.functions.binding import constant, record
+from syntaxmill.model import UNSEEN_KEYS, ModelError
 from syntaxmill.operators import estimation
-from syntaxmill.scratch import checkpoint
-from syntaxmill.session import parallelism, ship_with_tasks
-
-ship_with_tasks(chart)
-
-MAX_STEP_PROBABILITIES = 2**23
-MAX_WORD_ENTRIES = 200_000
-MIN_WORD_COUNT = 5
+from syntaxmill.operators.skew import never_broadcast
+from syntaxmill.scratch import stage
+from syntaxmill.session import parallelism
+from syntaxmill.sharing import share
 
+TREES_PER_SHARD = 20_000
 # Halves of a split differ by this much at random, or refitting could never tell them apart.
 NOISE = 0.5
-# A subcategory is smoothed with this many uses of its label's overall distribution, and this share.
-PRIOR_USES, PRIOR_SHARE = 2.0, 0.01
-# A variant of a step is published if it has this share of the uses of the step's commonest one.
-MIN_VARIANT_SHARE = 1e-3
 
 
 def plain_labels(tree: Column) -> Column:
@@ -70,94 +71,118 @@ def _two_child_nodes(phrase: Column) -> Column:
 def _step_names(node_trees: DataFrame) -> list[str]:
     """Parent, left and right of each step, joined by tabs; a missing right child is ''."""
     steps = node_trees.select(F.inline("nodes")).where("left IS NOT NULL").select("name").distinct()
-    return sorted(row.name for row in collect_bounded(steps, MAX_STEP_PROBABILITIES // 8, "steps"))
-
-
-def _entry_names(lexicon: DataFrame) -> list[str]:
-    """Each tag, for its rare words, and then the tag and word of each frequent entry."""
-    tags = collect_bounded(lexicon.select("tag").distinct(), MAX_TAGS, "tags")
-    frequent = lexicon.where((F.col("n") >= MIN_WORD_COUNT) & ~F.col("word_key").isin(UNSEEN_KEYS))
-    words = frequent.select("n", _entry_name()).orderBy(F.desc("n"), "name").take(MAX_WORD_ENTRIES)
-    return sorted(row.tag for row in tags) + sorted(row.name for row in words)
+    return sorted(steps.toArrow()["name"].to_pylist())
 
 
 class LatentGrammar:
     """Starts as the treebank's plain grammar. Each `refine` at most doubles the subcategories.
 
-    Its state is `counts`: the expected uses of steps and entries, laid out as in `Parameters`.
+    Every word that has a tag at least `min_word_count` times gets weights of its own; rarer ones
+    share their tag's. The expected uses of the former are the table `words`. Those of the steps,
+    of each tag's rare words and of all its other words together are the arrays `counts`.
     """
 
-    def __init__(self, valid: DataFrame, seed: int = 0):
+    def __init__(self, valid: DataFrame, min_word_count: int = 5, seed: int = 0):
         self.spark, self.random = valid.sparkSession, np.random.default_rng(seed)
-        distinct = valid.groupBy("bracket").agg(F.count("*").alias("n"))
-        dealt = distinct.repartition(parallelism(self.spark), F.xxhash64("bracket"))
-        nodes = F.flatten(F.transform(trees.phrases("bracket"), _two_child_nodes))
-        self.trees = checkpoint(dealt.select("n", nodes.alias("nodes")))
-        self.plain_lexicon = estimation.estimate_lexicon(estimation.count_words(valid))
-
-        steps, entries = _step_names(self.trees), _entry_names(self.plain_lexicon)
+        distinct = stage(valid.groupBy("bracket").agg(F.count("*").alias("n")))
+        n_shards = max(parallelism(self.spark), math.ceil(distinct.count() / TREES_PER_SHARD))
+        dealt = distinct.withColumn("shard", F.pmod(F.hash("bracket"), F.lit(n_shards)))
+        nodes = F.flatten(F.transform(trees.phrases("bracket"), _two_child_nodes)).alias("nodes")
+        self.trees = stage(dealt.repartition(n_shards, "shard").select("shard", "n", nodes))
+        steps = _step_names(self.trees)
         if not steps:
             raise ModelError("the treebank has no valid tree")
-        self.names = pa.array(steps + entries)
-        self.counts = np.ones((len(steps), 1, 1, 1)), np.ones((len(entries), 1))
 
-        parents = [name.split("\t")[0] for name in steps + entries]
+        self.plain_lexicon = stage(estimation.estimate_lexicon(estimation.count_words(valid)))
+        tags = sorted(tag for (tag,) in self.plain_lexicon.select("tag").distinct().collect())
+        frequent = (F.col("n") >= min_word_count) & ~F.col("word_key").isin(UNSEEN_KEYS)
+        row = (F.array_position(F.lit(tags), F.col("tag")) - 1).alias("row")
+        self.words = self.plain_lexicon.where(frequent).select(
+            _entry_name(), row, F.array(F.lit(1.0)).alias("counts")
+        )
+        leaves = self.trees.select("shard", F.inline("nodes")).where("left IS NULL")
+        self._holdings = stage(leaves.select("shard", "name").distinct())
+        self.names = pa.array(steps + tags)
+        self.counts = np.ones((len(steps), 1, 1, 1)), np.ones((len(tags), 1)), None
+
+        parents = [name.split("\t")[0] for name in steps + tags]
         self.symbols = ["", *sorted(set(parents))]
         number = {symbol: i for i, symbol in enumerate(self.symbols)}
         self.parents = np.array([number[symbol] for symbol in parents])
         self.ends = np.array([[number[symbol] for symbol in name.split("\t")] for name in steps])
+        self.tags = self.parents[len(steps) :]
 
     def _maximize(self) -> Parameters:
-        """Smoothed relative frequencies of the expected counts."""
-        steps, entries = self.counts
-        sizes = np.zeros((len(self.symbols), entries.shape[1]))
-        np.add.at(sizes, self.parents, np.concatenate([steps.sum(axis=(2, 3)), entries]))
-
-        def relative(counts: np.ndarray, size: np.ndarray) -> np.ndarray:
-            overall = counts.sum(axis=1, keepdims=True) / size.sum(axis=1, keepdims=True)
-            prior = PRIOR_USES + PRIOR_SHARE * size
-            return (counts + prior * overall) / (size + prior) * (size > 0)
-
-        of_steps, of_entries = np.split(sizes[self.parents], [len(steps)])
-        tables = relative(steps, of_steps[:, :, None, None]), relative(entries, of_entries)
+        """Smoothed relative frequencies of the steps and of the rare words."""
+        steps, rare, own = self.counts
+        sizes = np.zeros((len(self.symbols), rare.shape[1]))
+        np.add.at(sizes, self.parents, np.concatenate([steps.sum(axis=(2, 3)), rare + own]))
+        of_steps, of_tags = np.split(sizes[self.parents], [len(steps)])
+        tables = smoothed(steps, of_steps[:, :, None, None]), smoothed(rare, of_tags)
         return Parameters(self.names, self.parents, *tables, sizes)
 
+    def _expect(self, model: Parameters) -> DataFrame:
+        shared, k = share(self.spark, model), model.sizes.shape[1]
+        held = self._holdings.join(never_broadcast(self.words), "name")
+        per_shard = self.trees.groupBy("shard").cogroup(held.groupBy("shard")).applyInArrow(
+            lambda some_trees, words: shard_expectations(shared(), some_trees, words),
+            "kind bigint, row bigint, name string, counts array<double>",
+        )
+        sums = F.array(*(F.sum(F.col("counts")[i]) for i in range(k))).alias("counts")
+        return stage(per_shard.groupBy("kind", "row", "name").agg(sums))
+
     def _refit(self, n_passes: int) -> np.ndarray:
-        """Returns what merging each pair of sister subcategories would lose."""
+        """Returns, per symbol and subcategory, what merging it with its sister would lose."""
         for _ in range(n_passes):
             model = self._maximize()
-            parts = self.trees.mapInArrow(
-                partial(expectations, model), "table bigint, cell bigint, value double"
-            )
-            summed = parts.groupBy("table", "cell").sum("value").toArrow()
-            (table, cell, value), totals = map(np.asarray, summed.columns), empty_totals(model)
-            for i, total in enumerate(totals):
-                total.flat[cell[table == i]] = value[table == i]
-            *self.counts, losses = totals
+            expected, k = self._expect(model), model.sizes.shape[1]
+            self.words = expected.where(F.col("kind") == OWN_WORD).drop("kind")
+            small = expected.where(F.col("kind") < OWN_WORD).toArrow()
+            kinds, rows = small["kind"].to_numpy(), small["row"].to_numpy()
+            values = pc.list_flatten(small["counts"]).to_numpy().reshape(-1, k)
+            shapes = model.steps.shape, model.entries.shape, model.sizes.shape, model.entries.shape
+            totals = list(map(np.zeros, shapes))
+            for kind, total in enumerate(totals):
+                total.reshape(-1, k)[rows[kinds == kind]] = values[kinds == kind]
+            steps, rare, losses, own = totals
+            self.counts = steps, rare, own
         return losses
 
-    def _regroup(self, mapping: np.ndarray) -> None:
-        """Move counts by `mapping[symbol, old subcategory, new subcategory]`."""
-        steps, entries = self.counts
-        self.counts = (
-            np.einsum("nplr,npx,nly,nrz->nxyz", steps, *mapping[self.ends.T], optimize=True),
-            np.einsum("np,npx->nx", entries, mapping[self.parents[len(steps) :]]),
+    def _regroup(self, mapping: np.ndarray, noise: float = 0.0) -> None:
+        """Move counts by `mapping[symbol, old subcategory, new subcategory]`, and disturb them."""
+        steps, rare, _ = self.counts
+        steps = np.einsum("nplr,npx,nly,nrz->nxyz", steps, *mapping[self.ends.T], optimize=True)
+        rare = np.einsum("np,npx->nx", rare, mapping[self.tags])
+        steps, rare = (
+            x * self.random.uniform(1 - noise, 1 + noise, x.shape) for x in (steps, rare)
         )
+        seed = F.lit(int(self.random.integers(2**31)))
+
+        def moved(shares: Column, new: Column) -> Column:
+            count = sum(shares[old] * F.col("counts")[old] for old in range(mapping.shape[1]))
+            return count * (1 + noise * F.hash(seed, "name", new) / 2**31)
+
+        by_new = constant(mapping[self.tags].swapaxes(1, 2).tolist(), "array<array<array<double>>>")
+        self.words = stage(
+            self.words.withColumn("counts", F.transform(by_new[F.col("row")], moved))
+        )
+        own = np.zeros(rare.shape)
+        sums = self.words.select("row", F.posexplode("counts")).groupBy("row", "pos").sum("col")
+        for row, subcategory, total in sums.collect():
+            own[row, subcategory] = total
+        self.counts = steps, rare, own
 
     def _split(self) -> None:
         """Halve every subcategory, except those of the top label and of a missing child."""
-        if 8 * self.counts[0].size > MAX_STEP_PROBABILITIES:
-            raise ModelError("another split would make the grammar too large to send to every task")
         k = self.counts[1].shape[1]
         halves = np.tile(np.eye(k).repeat(2, axis=1) / 2, (len(self.symbols), 1, 1))
         halves[[self.symbols.index(""), self.symbols.index(trees.ROOT)]] = np.eye(k, 2 * k)
-        self._regroup(halves)
-        self.counts = [x * self.random.uniform(1 - NOISE, 1 + NOISE, x.shape) for x in self.counts]
+        self._regroup(halves, NOISE)
 
     def _merge(self, losses: np.ndarray) -> None:
         """Undo the half of the splits that gained least."""
         was_split = self._maximize().sizes[:, 1::2] > 0
-        merged = (losses <= np.median(losses[was_split])).repeat(2, axis=1)
+        merged = losses <= np.median(losses[:, 1::2][was_split])
         own = np.arange(merged.shape[1])
         self._regroup(np.eye(len(own))[np.where(merged, own - own % 2, own)])
 
@@ -167,37 +192,43 @@ class LatentGrammar:
         self._merge(self._refit(n_passes))
         self._refit(max(n_passes // 4, 1))
 
-    def _label(self, symbol: int, subcategory: int) -> str:
-        name = self.symbols[symbol]
-        return name if name == trees.ROOT else f"{name}^{subcategory}"
+    def _labels(self, symbols: np.ndarray, subcategories: np.ndarray) -> pa.Array:
+        names = pa.array(self.symbols).take(symbols)
+        numbered = pc.binary_join_element_wise(
+            names, pa.array(subcategories).cast(pa.string()), "^"
+        )
+        return pc.if_else(pc.is_in(names, pa.array(["", trees.ROOT])), names, numbered)
+
+    def rules(self, min_variant_share: float = 1e-3) -> DataFrame:
+        """`lhs`, `rhs`, `probability` and `cost`. A label with a space stands for a rule's tail.
 
-    def rules(self) -> DataFrame:
-        """`lhs`, `rhs`, `probability` and `cost`. A label with a space stands for a rule's tail."""
+        A variant of a step needs more than `min_variant_share` of the commonest one's uses.
+        """
         model = self._maximize()
         uses = model.steps * model.sizes[self.ends[:, 0], :, None, None]
-        kept = uses > MIN_VARIANT_SHARE * uses.max(axis=(1, 2, 3), keepdims=True)
-        labels = [
-            [self._label(*end) for end in zip(self.ends[step], subcategories) if end[0]]
-            for step, *subcategories in np.argwhere(kept)
-        ]
-        lhs, rhs = [row[0] for row in labels], [row[1:] for row in labels]
-        counts = self.spark.createDataFrame(pa.table({"lhs": lhs, "rhs": rhs, "n": uses[kept]}))
+        kept = uses > min_variant_share * uses.max(axis=(1, 2, 3), keepdims=True)
+        step, *subcategories = np.nonzero(kept)
+        labels = map(self._labels, self.ends[step].T, subcategories)
+        variants = self.spark.createDataFrame(
+            pa.table([*labels, uses[kept]], ["lhs", "a", "b", "n"])
+        )
+        counts = variants.selectExpr("lhs", "array_remove(array(a, b), '') AS rhs", "n")
         return estimation.estimate_rules(counts).drop("n")
 
     def lexicon(self) -> DataFrame:
         """The whole plain lexicon, with each entry weighted for each subcategory of its tag."""
-        model = self._maximize()
-        tags = self.parents[len(model.steps) :]
-        sizes = model.sizes[tags]
-        overall = np.average(model.entries, axis=1, weights=sizes, keepdims=True)
-        lifts = np.divide(model.entries, overall, out=np.ones(sizes.shape), where=overall > 0)
-        table = {"name": self.names[len(model.steps) :], "lifts": list(lifts * (sizes > 0))}
-        own = self.spark.createDataFrame(pa.table(table))
+        lifts = partial(entry_lifts, sizes=self._maximize().sizes[self.tags])
+        tags = self.names[len(self.ends) :]
+        rare = pa.table({"name": tags, "row": range(len(tags)), "counts": list(self.counts[1])})
+        own, rare = (
+            counts.mapInArrow(lifts, "name string, lifts array<double>")
+            for counts in (self.words, self.spark.createDataFrame(rare))
+        )
         each_lift = F.posexplode(F.coalesce("lifts", "rare_lifts")).alias("subcategory", "lift")
         weighted = (
             self.plain_lexicon.select("*", _entry_name())
-            .join(own, "name", "left")
-            .join(own.toDF("tag", "rare_lifts"), "tag")
+            .join(never_broadcast(own), "name", "left")
+            .join(rare.toDF("tag", "rare_lifts"), "tag")
             .select("*", each_lift)
             .where(F.col("lift") > 0)
             .selectExpr("word_key", "concat(tag, '^', subcategory) AS tag", "n * lift AS n")

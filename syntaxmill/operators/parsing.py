@@ -3,28 +3,22 @@
 The input has one row per `unit_id`, with its space-joined `words`. Further columns are carried
 onto the output, so weights and flags need no join afterwards.
 
-The size of the model decides the plan. A small lexicon travels with the tasks and a large one is
-joined; small rules travel too, and with large ones the whole chart is made by joins.
+Units are parsed in the partitions in which they arrive. Those of `corpus.distinct_units` are dealt
+out by a hash already; `session.spread` does that for any others.
 """
 
-from functools import partial
+from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from syntaxmill import chart as chart_package
 from syntaxmill.chart import readout, weights
 from syntaxmill.chart.grammar import ChartGrammar, Rule
-from syntaxmill.functions.binding import constant
+from syntaxmill.chart.readout import read_charts
 from syntaxmill.functions.trees import ROOT, flat_tree, sentence
 from syntaxmill.model import Grammar, Lexicon
-from syntaxmill.operators import join_parsing, tagging
-from syntaxmill.session import parallelism, ship_with_tasks
-
-ship_with_tasks(chart_package)
-
-DEFAULT_REACH = 14
+from syntaxmill.operators import tagging
 
 # A forest of all trees is many times larger than its chart, so it is grown in smaller blocks.
 CELLS_FOR_ALL_TREES = readout.MAX_CELLS // 8
@@ -40,47 +34,38 @@ RANKED_TREES = "rank int, cost bigint, gap bigint, bracket string"
 def _read_charts(
     units: DataFrame,
     lexicon: Lexicon,
-    rules: ChartGrammar,
+    steps: Callable[[], ChartGrammar],
     reader: readout.Reader,
     columns: str,
     **options,
 ) -> DataFrame:
-    """Deal the units out by their id, a hash, so that each task gets its share of long ones."""
-    carried = units.drop("words").schema
-    if lexicon.shipped:
-        dealt = units.repartition(parallelism(units.sparkSession), "unit_id")
-        prepared = dealt.withColumn("lower_words", F.lower("words"))
-    else:
-        prepared = tagging.with_leaves(units, lexicon)
-    task = partial(readout.read_charts, rules, lexicon.shipped, reader, carried.names, **options)
-    return prepared.mapInArrow(task, StructType([*carried, *StructType.fromDDL(columns)]))
-
+    def kernel(batches: tagging.Batches) -> tagging.Batches:
+        return read_charts(batches, steps(), reader, **options)
 
-def _tree_rules(grammar: Grammar, k: int = 1) -> ChartGrammar:
-    return ChartGrammar(grammar.shipped_rules, grammar.lexicon.tags, ROOT, k)
+    return tagging.map_with_leaves(units, lexicon, kernel, columns)
 
 
-def _cover_rules(grammar: Grammar) -> ChartGrammar:
-    rules = list(grammar.shipped_rules)
-    for label in sorted({*grammar.lexicon.tags, *(rule.lhs for rule in rules)} - {ROOT}):
-        rules += [Rule(COVER, (label,), PIECE_COST), Rule(COVER, (label, COVER), PIECE_COST)]
-    return ChartGrammar(rules, grammar.lexicon.tags, COVER)
+def _cover_rules(grammar: Grammar) -> Callable[[], ChartGrammar]:
+    labels = sorted({*grammar.lexicon.tags, *(rule.lhs for rule in grammar.listed_rules)} - {ROOT})
+    pieces = (rhs for label in labels for rhs in ((label,), (label, COVER)))
+    return grammar.steps(
+        top=COVER, more_rules=tuple(Rule(COVER, rhs, PIECE_COST) for rhs in pieces)
+    )
 
 
-def parse(units: DataFrame, grammar: Grammar, reach: int | None = None) -> DataFrame:
+def parse(units: DataFrame, grammar: Grammar, rough: bool = False) -> DataFrame:
     """The cheapest tree of each unit: `parsed`, `cost`, `bracket`, and its `n_unknown` words.
 
     Ties go to the smallest written form. A unit without a tree gets a null cost and the flat tree
     of its words' cheapest tags.
 
-    A `reach` gives up phrases of more words than that unless they end with their unit, which is
-    faster on long units but no longer promises the cheapest tree.
+    A `rough` parse searches with rounded costs and gives up very unlikely phrases, which halves
+    the chart. It parses the same units and gives each tree's exact cost, but may miss a tree that
+    is cheaper by less than the rounding.
     """
-    if not grammar.fits_in_a_task:
-        return join_parsing.parse(units, grammar)
     columns = "parsed boolean, cost bigint, bracket string, n_unknown bigint"
-    rules, tree = _tree_rules(grammar), F.col("bracket")
-    found = _read_charts(units, grammar.lexicon, rules, readout.tree_or_tags, columns, reach=reach)
+    steps, tree = grammar.steps(), F.col("bracket")
+    found = _read_charts(units, grammar.lexicon, steps, readout.tree_or_tags, columns, rough=rough)
     return found.withColumn("bracket", F.when(F.col("parsed"), tree).otherwise(flat_tree(tree)))
 
 
@@ -91,7 +76,7 @@ def best_k(units: DataFrame, grammar: Grammar, k: int) -> DataFrame:
     return _read_charts(
         units,
         grammar.lexicon,
-        _tree_rules(grammar, k),
+        grammar.steps(k),
         readout.best_trees,
         RANKED_TREES,
         max_cells=readout.MAX_CELLS // k,
@@ -118,10 +103,8 @@ def cover_with_phrases(units: DataFrame, grammar: Grammar) -> DataFrame:
 def chart(units: DataFrame, grammar: Grammar) -> DataFrame:
     """The least `cost` of every `label` over every span from `start` up to `stop`."""
     units = units.select("unit_id", "words")
-    if not grammar.fits_in_a_task:
-        return join_parsing.chart(units, grammar).drop("bracket")
     columns = "start int, stop int, label string, cost bigint"
-    return _read_charts(units, grammar.lexicon, _tree_rules(grammar), readout.span_costs, columns)
+    return _read_charts(units, grammar.lexicon, grammar.steps(), readout.span_costs, columns)
 
 
 def probabilities(units: DataFrame, grammar: Grammar) -> DataFrame:
@@ -129,7 +112,7 @@ def probabilities(units: DataFrame, grammar: Grammar) -> DataFrame:
     return _read_charts(
         units,
         grammar.lexicon,
-        _tree_rules(grammar),
+        grammar.steps(),
         weights.probabilities,
         "log_prob double, best_share double",
         max_cells=CELLS_FOR_ALL_TREES,
@@ -144,18 +127,16 @@ def expected_rule_uses(units: DataFrame, grammar: Grammar) -> DataFrame:
     per_block = _read_charts(
         units,
         grammar.lexicon,
-        _tree_rules(grammar),
+        grammar.steps(),
         weights.rule_uses,
         "rule_no bigint, expected double",
         max_cells=CELLS_FOR_ALL_TREES,
     )
-    rules = constant(
-        [rule._asdict() for rule in grammar.shipped_rules],
-        "array<struct<lhs: string, rhs: array<string>>>",
-    )
+    lhs, rhs, _ = zip(*grammar.listed_rules)
+    numbered = pa.table({"rule_no": range(len(lhs)), "lhs": lhs, "rhs": rhs})
     totals = per_block.groupBy("rule_no").agg(F.sum("expected").alias("expected"))
-    named = totals.select(rules[F.col("rule_no")].alias("rule"), "expected")
-    counted = grammar.rules.join(named.select("rule.*", "expected"), ["lhs", "rhs"], "left")
+    named = totals.join(units.sparkSession.createDataFrame(numbered), "rule_no").drop("rule_no")
+    counted = grammar.rules.join(named, ["lhs", "rhs"], "left")
     # The grammar fits in a task, so its rules fit in a window.
     probability = F.try_divide("expected", F.sum("expected").over(Window.partitionBy("lhs")))
     return counted.fillna(0.0, ["expected"]).withColumn("probability", probability)

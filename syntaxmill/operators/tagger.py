@@ -5,20 +5,22 @@ Its model is two tables: a lexicon like the parser's, and the cost of each tag a
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syntaxmill.chart.grammar import COST_SCALE
+from syntaxmill.chart.viterbi import Transitions, tag_sentences
 from syntaxmill.functions import trees
-from syntaxmill.functions.binding import constant, let, record
 from syntaxmill.functions.tokens import UNKNOWN
-from syntaxmill.model import Lexicon, collect_bounded
+from syntaxmill.model import Lexicon
 from syntaxmill.operators import estimation, tagging, treebank
+from syntaxmill.sharing import share
 from syntaxmill.sources.tables import read_table
 
 # Stands before the first tag of a sentence and after the last. No real tag is empty.
 BOUNDARY = ""
-MAX_TRANSITIONS = 1_000_000
 # An unseen pair of tags costs this much more than the rarest one that was seen.
 UNSEEN_PENALTY = 2 * COST_SCALE
 
@@ -47,13 +49,14 @@ class Tagger:
     """Finds the cheapest tag sequence of each sentence by the Viterbi algorithm."""
 
     def __init__(self, lexicon: Lexicon, transitions: DataFrame):
-        self.lexicon = lexicon
-        pairs = transitions.select("previous", "tag", "cost")
-        rows = collect_bounded(pairs, MAX_TRANSITIONS, "pairs of tags")
-        self._unseen_cost = max(row.cost for row in rows) + UNSEEN_PENALTY
-        self._costs = {}
-        for previous, tag, cost in sorted(rows, key=lambda row: row.cost):
-            self._costs.setdefault(previous, {})[tag] = cost
+        self.lexicon, tags = lexicon, [BOUNDARY, *lexicon.tags]
+        rows = transitions.select("previous", "tag", "cost").collect()
+        number = {tag: i for i, tag in enumerate(tags)}
+        costs = np.full((len(tags), len(tags)), max(row.cost for row in rows) + UNSEEN_PENALTY)
+        for previous, tag, cost in rows:
+            if previous in number and tag in number:
+                costs[number[previous], number[tag]] = cost
+        self._transitions = share(transitions.sparkSession, Transitions(pa.array(tags), costs))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Tagger":
@@ -61,39 +64,15 @@ class Tagger:
         lexicon = Lexicon(read_table(spark, folder, "lexicon"))
         return cls(lexicon, read_table(spark, folder, "tag_transitions"))
 
-    def _best_tags(self, leaves: Column) -> Column:
-        costs = constant(self._costs, "map<string, map<string, bigint>>")
-
-        def cheapest(paths: Column, tag: Column, tag_cost: Column) -> Column:
-            def offer(path: Column, path_no: Column) -> Column:
-                step = F.coalesce(costs[path.last][tag], F.lit(self._unseen_cost))
-                return record(cost=path.cost + step + tag_cost, path_no=path_no)
-
-            def extend(best: Column) -> Column:
-                tags = F.concat(paths[best.path_no].tags, F.lit(" "), tag)
-                return record(cost=best.cost, last=tag, tags=tags)
-
-            return let(F.array_min(F.transform(paths, offer)), extend)
-
-        def finish(paths: Column) -> Column:
-            return F.split(F.trim(cheapest(paths, F.lit(BOUNDARY), F.lit(0)).tags), " ")
-
-        # Spark copies the paths at every word, which is cheap for a string and dear for an array.
-        path_type = "array<struct<cost: bigint, last: string, tags: string>>"
-        return F.aggregate(
-            leaves,
-            constant([{"cost": 0, "last": BOUNDARY, "tags": ""}], path_type),
-            lambda paths, leaf: F.transform(leaf.tags, lambda t: cheapest(paths, t.tag, t.cost)),
-            finish,
-        )
-
     def tag(self, sentences: DataFrame) -> DataFrame:
         """Per word of the space-joined `words` of distinct rows: `idx`, `word` and `tag`."""
-        leaves = F.col("leaves")
-        tagged = F.zip_with(
-            leaves,
-            self._best_tags(leaves),
-            lambda leaf, tag: record(idx=leaf.idx, word=leaf.word, tag=tag),
+        transitions = self._transitions
+        tagged = tagging.map_with_leaves(
+            sentences.withColumn("sentence", F.col("words")),
+            self.lexicon,
+            lambda batches: tag_sentences(batches, transitions()),
+            "tags array<string>",
         )
-        prepared = tagging.with_leaves(sentences, self.lexicon)
-        return prepared.select("*", F.inline(tagged)).drop("leaves")
+        idx, word = F.sequence(F.lit(1), F.size("tags")), F.split("sentence", " ")
+        words = F.arrays_zip(idx.alias("idx"), word.alias("word"), F.col("tags").alias("tag"))
+        return tagged.select(*sentences.drop("words").columns, F.inline(words))

@@ -1,13 +1,27 @@
-"""Looking up the possible tags of words."""
+"""Looking up the possible tags of words. Their keys are decided here alone, by SQL functions."""
 
+from collections.abc import Callable, Iterator
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from syntaxmill.functions.binding import constant
+from syntaxmill.functions.binding import constant, let
 from syntaxmill.functions.tokens import SHAPES, UNKNOWN, word_shape
 from syntaxmill.model import Lexicon
 from syntaxmill.operators.skew import look_up, never_broadcast
-from syntaxmill.session import parallelism
+
+BATCHES_AT_ONCE = 4
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def _fallback_key(word: Column, lexicon: Lexicon) -> Column:
+    """The key for a word that the lexicon lacks: its shape if that has entries, or else `UNK`."""
+    keys = sorted({key for key, _, _ in lexicon.unseen})
+    return let(word_shape(word), lambda shape: F.when(shape.isin(keys), shape).otherwise(UNKNOWN))
 
 
 def _unseen_entry(word: Column, lexicon: Lexicon) -> Column:
@@ -16,8 +30,7 @@ def _unseen_entry(word: Column, lexicon: Lexicon) -> Column:
         entry = by_key.setdefault(key, {"word_key": key, "tags": []})
         entry["tags"].append({"cost": cost, "tag": tag})
     entry_type = "struct<word_key: string, tags: array<struct<cost: bigint, tag: string>>>"
-    entries = constant(by_key, f"map<string, {entry_type}>")
-    return F.coalesce(entries[word_shape(word)], entries[UNKNOWN])
+    return constant(by_key, f"map<string, {entry_type}>")[_fallback_key(word, lexicon)]
 
 
 def look_up_words(units: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -45,9 +58,25 @@ def tag_candidates(units: DataFrame, lexicon: Lexicon) -> DataFrame:
     return look_up_words(units, lexicon).select("*", F.inline_outer("tags")).drop("tags")
 
 
-def with_leaves(units: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Replace the `words` of distinct rows by `leaves`, an array of (idx, word, tags, unknown)."""
-    leaves = F.sort_array(F.collect_list(F.struct("idx", "word", "tags", "unknown")))
-    carried = [name for name in units.columns if name != "words"]
-    dealt = units.repartition(parallelism(units.sparkSession), *carried)
-    return look_up_words(dealt, lexicon).groupBy(*carried).agg(leaves.alias("leaves"))
+def map_with_leaves(
+    units: DataFrame, lexicon: Lexicon, kernel: Callable[[Batches], Batches], columns: str
+) -> DataFrame:
+    """Run a kernel on distinct rows, to replace their `words` by the `columns` that it returns.
+
+    It gets, as the last column, `leaves`: per word the `word`, its `tags` and whether it is
+    `unknown`. A small lexicon is applied inside the task, and a large one is joined before.
+    """
+    carried, shipped = units.drop("words").schema, lexicon.shipped
+    schema = StructType([*carried, *StructType.fromDDL(columns)])
+    if not shipped:
+        leaves = F.sort_array(F.collect_list(F.struct("idx", "word", "tags", "unknown")))
+        joined = look_up_words(units, lexicon).groupBy(*carried.names).agg(leaves.alias("leaves"))
+        return joined.mapInArrow(kernel, schema)
+
+    def with_lexicon(batches: Batches) -> Batches:
+        larger = map(pa.concat_batches, batched(batches, BATCHES_AT_ONCE))
+        return kernel(map(shipped().with_leaves, larger))
+
+    fallbacks = F.transform(F.split("words", " "), lambda word: _fallback_key(word, lexicon))
+    keys = {"own_keys": F.lower("words"), "fallback_keys": F.array_join(fallbacks, " ")}
+    return units.withColumns(keys).mapInArrow(with_lexicon, schema)

@@ -14,7 +14,7 @@ from syntaxmill.operators import treebank as treebanks
 from syntaxmill.operators.latent import LatentGrammar
 from syntaxmill.operators.skew import never_broadcast
 from syntaxmill.scratch import checkpoint, stage
-from syntaxmill.session import side_by_side
+from syntaxmill.session import side_by_side, spread
 from syntaxmill.sources.tables import write_table, write_tables
 
 FOLD_SCORES = (
@@ -70,7 +70,7 @@ def self_train(
     """
     units = stage(corpus.distinct_units(corpus.units(documents)))
     for _ in range(n_passes):
-        best = parsing.parse(units, grammar).where("parsed")
+        best = parsing.parse(spread(units), grammar).where("parsed")
         counts = estimation.count_rules(best, weight="n_places")
         rules = estimation.reestimate_rules(grammar.rules, counts)
         grammar = Grammar(checkpoint(rules), grammar.lexicon)
@@ -78,18 +78,26 @@ def self_train(
     return save_rules(grammar.rules, model_folder)
 
 
-def train_latent(valid: DataFrame, model_folder: str, n_splits: int = 2) -> DataFrame:
+def train_latent(
+    valid: DataFrame,
+    model_folder: str,
+    n_splits: int = 2,
+    min_word_count: int = 5,
+    min_variant_share: float = 1e-3,
+) -> DataFrame:
     """Learn a grammar with hidden subcategories, publish it, and return its rules.
 
     It loads and parses like any other; `latent.plain_labels` restores the labels in its trees.
+    Words with fewer than `min_word_count` uses of a tag share that tag's weights. A rule's
+    variants with at most `min_variant_share` of its commonest one's uses are left out; 0 keeps all.
     """
     if n_splits < 1:
         raise ValueError(f"n_splits must be at least 1, not {n_splits}")
-    grammar = LatentGrammar(valid)
+    grammar = LatentGrammar(valid, min_word_count)
     for _ in range(n_splits):
         grammar.refine()
     save_lexicon(grammar.lexicon(), model_folder)
-    return save_rules(grammar.rules(), model_folder)
+    return save_rules(grammar.rules(min_variant_share), model_folder)
 
 
 def _in_folds(valid: DataFrame) -> tuple[DataFrame, dict[int, int]]:

@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A few kilobytes of units are worth a task of their own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # One batch of the service compiles more classes than the default cache keeps.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site per expression doubles the time it takes to build a plan.

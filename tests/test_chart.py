@@ -2,6 +2,8 @@
 
 import math
 from functools import cache
+from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,7 @@ from hypothesis import strategies as st
 
 from syntaxmill.chart import readout
 from syntaxmill.chart.grammar import ChartGrammar, Rule
+from syntaxmill.chart.viterbi import Transitions, tag_sentences
 from syntaxmill.chart.weights import probabilities, rule_uses
 from tests.brute_force.parsing import Parser
 
@@ -36,8 +39,13 @@ def _read(reader, rules, sentences, tag_cost, k=1, **options):
     ]
     batch = pa.record_batch({"n_places": range(1, len(leaves) + 1), "leaves": leaves})
     grammar = ChartGrammar(rules, TAGS, "ROOT", k)
-    batches = readout.read_charts(grammar, None, reader, ["n_places"], [batch], **options)
-    return [row for batch in batches for row in batch.to_pylist()]
+    results = []
+    for max_dense_steps in (0, math.inf):
+        with patch.object(readout, "MAX_DENSE_STEPS", max_dense_steps):
+            batches = readout.read_charts([batch], grammar, reader, **options)
+            results.append([row for batch in batches for row in batch.to_pylist()])
+    assert results[0] == results[1], "the sparse and the dense fill disagree"
+    return results[0]
 
 
 def _best(rules, sentences, tag_cost, k, **options):
@@ -113,3 +121,32 @@ def test_a_free_cycle_still_gives_a_tree_but_no_probability():
     assert _best(rules, ["a"], 0, 1) == [[(0, "(ROOT (A (T a)))")]]
     with pytest.raises(ValueError, match="cycle"):
         _read(probabilities, rules, ["a"], 0)
+
+
+@settings(max_examples=100, deadline=None, derandomize=True)
+@given(_grammars(st.sampled_from([1, 10**5, 4 * 10**8, 10**10])), SENTENCES)
+def test_a_rough_chart_loses_no_unit_however_unlikely(rules, sentences):
+    exact, rough = (_best(rules, sentences, 7, 1, rough=rough) for rough in (False, True))
+    assert list(map(len, rough)) == list(map(len, exact))
+    assert all(found >= best for found, best in zip(rough, exact))
+
+
+@settings(max_examples=100, deadline=None, derandomize=True)
+@given(st.lists(st.integers(0, 50), min_size=16, max_size=16), SENTENCES)
+def test_the_tagger_takes_a_cheapest_of_all_tag_sequences(costs, sentences):
+    names, steps = ["", *TAGS], np.reshape(costs, (4, 4))
+
+    def cost(tags):
+        path = [0, *map(names.index, tags), 0]
+        return steps[path[:-1], path[1:]].sum() + sum(9 * len(tag) for tag in tags)
+
+    leaves = [
+        [{"tags": [{"cost": 9 * len(tag), "tag": tag} for tag in WORDS[word]]} for word in sentence]
+        for sentence in sentences
+    ]
+    (found,) = tag_sentences(
+        [pa.record_batch({"leaves": leaves})], Transitions(pa.array(names), steps)
+    )
+    for sentence, tags in zip(sentences, found["tags"].to_pylist(), strict=True):
+        sequences = list(product(*(WORDS[word] for word in sentence)))
+        assert tuple(tags) in sequences and cost(tags) == min(map(cost, sequences))

@@ -1,6 +1,7 @@
 """Hidden subcategories: the expectations against a sum over all assignments, and the accuracy."""
 
 import math
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -36,10 +37,17 @@ def test_expectations_sum_over_all_assignments_of_subcategories():
             expected[table][cell] += weight
 
     found = expectations(model, [pa.record_batch({"n": [2, 3], "nodes": [nodes, nodes[::-1]]})])
-    for counts, batch in zip(expected, found):
-        assert batch["cell"].to_pylist() == np.flatnonzero(counts).tolist()
-        shares = counts[counts > 0] / expected[0][0].sum()
-        assert batch["value"].to_numpy() == pytest.approx(5 * shares)
+    for counts, total in zip(expected, found):
+        assert total == pytest.approx(5 * counts / expected[0][0].sum())
+
+
+@pytest.mark.parametrize("min_word_count", [1, 3])
+def test_every_qualifying_word_gets_weights_of_its_own(spark, sample, min_word_count):
+    grammar = latent.LatentGrammar(valid_trees(spark, sample.folder), min_word_count)
+    grammar.refine(n_passes=1)
+    uses = Counter(f"{x.label}\t{x.word.lower()}" for t in sample.gold.values() for x in t.leaves)
+    found = {row.name: sum(row.counts) for row in grammar.words.collect()}
+    assert found == pytest.approx({name: n for name, n in uses.items() if n >= min_word_count})
 
 
 def test_subcategories_parse_unseen_sentences_better(spark, larger_sample, tmp_path):

@@ -1,9 +1,15 @@
 """Rejecting, publishing and joining models."""
 
+import random
+from functools import partial
+
+import pyarrow as pa
 import pytest
 
+from syntaxmill import sharing
+from syntaxmill.chart import readout
 from syntaxmill.model import Grammar, Lexicon, ModelError
-from syntaxmill.operators import compilation, corpus, parsing
+from syntaxmill.operators import compilation, corpus, parsing, tagging, treebank
 from syntaxmill.operators.tagger import Tagger
 from syntaxmill.plans import training
 from syntaxmill.queries import jobs, models
@@ -11,6 +17,8 @@ from syntaxmill.queries.inputs import valid_trees, web_documents
 from syntaxmill.sources.tables import read_table
 from tests import odd_tables
 from tests.brute_force import tree_answers
+from tests.brute_force.parsing import Parser
+from tests.brute_force.tables import grouped
 from tests.compare import assert_same_rows
 
 RULES = "lhs string, rhs array<string>, cost bigint"
@@ -31,13 +39,67 @@ def test_a_treebank_without_rare_words_is_rejected(spark, tmp_path, query):
         query(spark, odd_tables.write_all(tmp_path, treebank=twice))
 
 
-def test_a_grammar_too_large_to_ship_gives_the_same_trees_by_joins(spark, odd):
-    shipped = Grammar.load(spark, odd.folder)
-    joined = Grammar(shipped.rules, shipped.lexicon, max_shipped=3)
-    units = corpus.distinct_units(corpus.units(web_documents(spark, odd.folder), max_words=9))
-    assert not joined.fits_in_a_task
-    assert_same_rows(parsing.parse(units, joined), parsing.parse(units, shipped))
-    assert_same_rows(parsing.chart(units, joined), parsing.chart(units, shipped))
+@pytest.mark.parametrize(
+    "job",
+    [
+        parsing.parse,
+        partial(parsing.parse, rough=True),
+        partial(parsing.best_k, k=3),
+        parsing.chart,
+        parsing.cover_with_phrases,
+        parsing.probabilities,
+        parsing.expected_rule_uses,
+    ],
+)
+def test_a_model_beyond_every_size_threshold_gives_the_same_rows(spark, odd, monkeypatch, job):
+    units = corpus.distinct_units(corpus.units(web_documents(spark, odd.folder)))
+    small = Grammar.load(spark, odd.folder)
+    expected = job(units, small).toArrow()
+    monkeypatch.setattr(sharing, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(readout, "MAX_DENSE_STEPS", 0)
+    large = Grammar(small.rules, Lexicon(small.lexicon.entries, max_shipped=3))
+    assert_same_rows(job(units, large), expected)
+
+
+@pytest.mark.parametrize("max_shipped", [3, 10**6])
+def test_recently_encoded_letters_are_parsed_with_their_candidate_tags(spark, sample, max_shipped):
+    sentences = ["The \ua7c0 .", "The \U0001e290 .", "\ua7c0x \ua7c1 \U0001e290ing"]
+    units = spark.createDataFrame(zip(sentences, sentences), "unit_id string, words string")
+    lexicon = Lexicon(read_table(spark, sample.folder, "lexicon"), max_shipped)
+    parses = parsing.parse(
+        units, Grammar(read_table(spark, sample.folder, "grammar_rules"), lexicon)
+    )
+    used, offered = (
+        set(rows.select("unit_id", "idx", "tag").collect())
+        for rows in (treebank.tags(parses), tagging.tag_candidates(units, lexicon))
+    )
+    assert len(used) == 9 and used <= offered
+
+
+def _flattened(rules, n_rules):
+    """A made-up grammar of treebank size, from rules with some children spelt out in place."""
+    draw, rules = random.Random(0), list(rules)
+    by_lhs, known = grouped(rules, lambda rule: rule[0]), {rule[:2] for rule in rules}
+    while len(rules) < n_rules:
+        lhs, rhs, cost = draw.choice(rules)
+        if inner := by_lhs.get(rhs[at := draw.randrange(len(rhs))]):
+            _, children, more = draw.choice(inner)
+            if len(rhs := rhs[:at] + children + rhs[at + 1 :]) <= 7 and (lhs, rhs) not in known:
+                known.add((lhs, rhs))
+                rules.append((lhs, rhs, int((cost + more) * draw.uniform(0.9, 1.2))))
+    return rules
+
+
+def test_a_grammar_of_fifteen_thousand_rules(spark, sample):
+    small = Grammar.load(spark, sample.folder)
+    rules = _flattened(small.listed_rules, 15_000)
+    table = spark.createDataFrame(pa.table(list(map(list, zip(*rules))), ["lhs", "rhs", "cost"]))
+    units = corpus.distinct_units(corpus.units(web_documents(spark, sample.folder)))
+    parses = parsing.parse(units, Grammar(table, small.lexicon)).collect()
+    assert len(parses) == len(sample.distinct)
+    parser = Parser(rules, [(e.word_key, e.tag, e.cost) for e in sample.rows("lexicon")])
+    for row in [row for row in parses if 3 <= len(sample.distinct[row.unit_id]) <= 5][:12]:
+        assert (row.cost, row.bracket) == parser.parse(sample.distinct[row.unit_id])
 
 
 def test_a_lexicon_too_large_to_ship_gives_the_same_trees_by_a_join(spark, tables):
@@ -62,7 +124,7 @@ def test_chains_of_any_length_with_ties_and_free_cycles(spark):
 def test_training_publishes_a_model_and_quarantines_invalid_trees(spark, odd, tmp_path):
     for _ in range(2):
         training.train(read_table(spark, odd.folder, "treebank"), str(tmp_path))
-    rules = Grammar.load(spark, str(tmp_path)).shipped_rules
+    rules = Grammar.load(spark, str(tmp_path)).listed_rules
     assert_same_rows(
         [(lhs, " ".join(rhs), cost) for lhs, rhs, cost in rules],
         [(lhs, rhs, cost) for lhs, rhs, _, _, cost in tree_answers.grammar_estimate(odd)],
@@ -77,8 +139,8 @@ def test_a_self_trained_model_can_replace_the_one_it_started_from(spark, tmp_pat
     documents, before = web_documents(spark, folder), Grammar.load(spark, folder)
     training.self_train(documents, before, folder, n_passes=1)
     after = Grammar.load(spark, folder)
-    assert [rule[:2] for rule in after.shipped_rules] == [rule[:2] for rule in before.shipped_rules]
-    assert after.shipped_rules != before.shipped_rules
+    assert [rule[:2] for rule in after.listed_rules] == [rule[:2] for rule in before.listed_rules]
+    assert after.listed_rules != before.listed_rules
     assert_same_rows(after.lexicon.entries, odd_tables.ROWS["lexicon"])
 
 
