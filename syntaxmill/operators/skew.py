@@ -9,6 +9,9 @@ from syntaxmill.session import parallelism
 ROWS_PER_SALT = 100
 # This bounds the broadcast. Any other key has less than one in so many rows, and is joined as is.
 MAX_HOT_KEYS = 10_000
+# Up to so many short keys become a filter on a scan; up to so many hashes are broadcast.
+MAX_LISTED_KEYS, MAX_LISTED_KEY_CHARS = 256, 4096
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:
@@ -28,6 +31,22 @@ def look_up(rows: DataFrame, table: DataFrame, key: list[str], how: str = "inner
     return rows.join(table.withColumn(key[0], once(F.col(key[0]))), key, how)
 
 
+def restricted_to(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """A large table with at least the rows whose `key` a stored batch names, and few others.
+
+    This spares a small batch the decoding and shuffling of the whole table. A few keys are pushed
+    into the scan, and more are broadcast as hashes; a batch beyond that gets the table as it is.
+    """
+    keys = wanted.select(key).dropna()
+    n_keys, longest = keys.agg(F.count_distinct(key), F.max(F.length(key))).first()
+    if n_keys <= MAX_LISTED_KEYS and (longest or 0) <= MAX_LISTED_KEY_CHARS:
+        return table.where(F.col(key).isin([value for (value,) in keys.distinct().collect()]))
+    if n_keys > MAX_BROADCAST_KEYS:
+        return table
+    hashes = F.broadcast(keys.select(F.xxhash64(key).alias("wanted_hash")).distinct())
+    return table.join(hashes, F.xxhash64(key) == F.col("wanted_hash"), "left_semi")
+
+
 def salted_look_up(
     rows: DataFrame,
     table: DataFrame,

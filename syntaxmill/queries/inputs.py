@@ -1,8 +1,9 @@
-"""The two inputs that most queries start from."""
+"""The inputs that many queries start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from syntaxmill.operators import corpus, treebank
+from syntaxmill.sources.recording import Recording
 from syntaxmill.sources.tables import read_table
 
 
@@ -14,3 +15,8 @@ def web_documents(spark: SparkSession, folder: str) -> DataFrame:
 def valid_trees(spark: SparkSession, folder: str) -> DataFrame:
     """The `tree_id` and canonical `bracket` of the folder's valid trees."""
     return treebank.valid_trees(read_table(spark, folder, "treebank").select("tree_id", "bracket"))
+
+
+def recorded_network(spark: SparkSession, folder: str) -> Recording:
+    """The hosts' answers that the folder has recorded, under the default download limits."""
+    return Recording(read_table(spark, folder, "http_answers"))

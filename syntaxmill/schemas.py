@@ -5,6 +5,10 @@ QUEUE_LOG = "message_id bigint, sent_at timestamp, received_at timestamp"
 INPUT_SCHEMAS = {
     "manifests": "job_id string, manifest string, uploaded_at timestamp",
     "web_texts": "url string, content binary, error string, fetched_at timestamp",
+    "http_answers": (
+        "answer_id bigint, url string, status int, failure string, "
+        "headers array<struct<name string, value string>>, delay_ms bigint, body binary"
+    ),
     "job_messages": f"{QUEUE_LOG}, body string",
     "task_messages": f"{QUEUE_LOG}, body string",
     "worker_messages": f"{QUEUE_LOG}, sender string, body string",

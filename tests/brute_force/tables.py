@@ -6,7 +6,7 @@ from types import SimpleNamespace as Row
 
 import pyarrow.parquet as pq
 
-from tests.brute_force import text, trees
+from tests.brute_force import network, text, trees
 from tests.brute_force.parsing import Parser
 
 ANALYSES = ("POS", "CONSTITUENCY", "DEPENDENCY")
@@ -59,6 +59,26 @@ class Tables:
         readable = (r for r in self.rows("web_texts") if r.content is not None and r.error is None)
         return {row.url: row.content.decode(errors="replace") for row in readable}
 
+    @cached_property
+    def answers(self):
+        return {
+            row.url: row for row in sorted(self.rows("http_answers"), key=lambda a: a.answer_id)
+        }
+
+    def download(self, url):
+        return network.download(self.answers, url)
+
+    def but(self, **replaced):
+        """The same tables with other `texts` or another `parser`."""
+        other = Tables(self.folder)
+        vars(other).update({"parser": self.parser} | replaced)
+        return other
+
+    @cached_property
+    def downloaded(self):
+        texts = {url: self.download(url)[1] for url in self.answers}
+        return self.but(texts={url: text for url, text in texts.items() if text is not None})
+
     @staticmethod
     def units_of(document, url=None):
         units = []
@@ -114,13 +134,16 @@ class Tables:
     def output(self, analysis, url, readable=False):
         if self.status(analysis, url) != "ok":
             return ""
+        return "".join(self.printed(analysis, unit.words, readable) for unit in self.units[url])
+
+    def printed(self, analysis, words, readable=False):
         space, end = (" ", "\n") if readable else ("", "")
         write = {
             "POS": lambda tree: trees.tagged(tree, space) + end,
             "CONSTITUENCY": trees.indented,
             "DEPENDENCY": lambda tree: trees.edge_list(self.collapsed(tree)) + end,
         }[analysis]
-        return "".join(write(self.tree(unit.words)) for unit in self.units[url])
+        return write(self.tree(words))
 
     @cached_property
     def jobs(self):

@@ -1,6 +1,7 @@
 """Small tables of awkward rows. Every text, address and broken byte is made up for the tests."""
 
 import math
+import re
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -18,6 +19,9 @@ ARROW_TYPES = {
     "boolean": pa.bool_(),
     "timestamp": pa.timestamp("us", "UTC"),
     "array<string>": pa.list_(pa.string()),
+    "array<struct<name string, value string>>": pa.list_(
+        pa.struct({"name": pa.string(), "value": pa.string()})
+    ),
 }
 
 
@@ -27,7 +31,7 @@ def at(minutes: float) -> datetime:
 
 def add_file(folder, name: str, rows: list[tuple]) -> None:
     """Add one Parquet file with these rows to a table."""
-    columns = dict(column.split(" ") for column in INPUT_SCHEMAS[name].split(", "))
+    columns = dict(re.findall(r"(\w+) (\w+(?:<.*>)?)", INPUT_SCHEMAS[name]))
     schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in columns.items()})
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
@@ -137,6 +141,38 @@ WEB_TEXTS = [
     ("http://c.example/nothing", None, None, at(8)),
 ]
 URL = WEB_TEXTS[0][0]
+
+
+def _answer(url, body=None, status=200, failure=None, delay_ms=5, locations=()):
+    headers = [(None, "x"), *(("LOCATION", location) for location in locations)]
+    return url, status, failure, headers if locations else None, delay_ms, body
+
+
+def _redirect(url, *locations, delay_ms=5):
+    return _answer(url, b"moved", 301, delay_ms=delay_ms, locations=locations)
+
+
+HTTP_ANSWERS = [
+    _answer(URL, b"superseded"),
+    _answer(URL, f"{STORY}\nThe door sat on a dog.".encode(), locations=["/ignored"]),
+    _answer("http://A.example/story", f"\n\n{OTHER_STORY.removeprefix(BOM)}".encode()),
+    _answer("https://me@b.example:8080/tokens", b"gone", 404),
+    _answer("http://b.example/long", None, 204),
+    _answer("bytes", b"never asked for"),
+    _answer("http://c.example/empty", b"The", failure=""),
+    _answer("http://c.example/blank", b"late", delay_ms=30_001),
+    _redirect("http://c.example/broken", "//a.example/story", "/second"),
+    _redirect("http://c.example/silent", "../0"),
+    *(_redirect(f"http://c.example/{n}", str(n + 1)) for n in range(20)),
+    _answer("http://c.example/20", b"\n" * 1001),
+    _redirect("http://d.example/slow", "/slower", delay_ms=20_000),
+    _redirect("http://d.example/slower", URL, delay_ms=20_000),
+    _redirect("http://d.example/loop", "/loop"),
+    _redirect("http://d.example/local", "file:///made/up"),
+    _redirect("http://d.example/dead", "/unanswered"),
+    _redirect("http://d.example/null", None),
+    _redirect("http://d.example/none"),
+]
 MANIFESTS = {
     "all": "".join(
         f"{analysis}\t{row[0]}\n"
@@ -276,6 +312,7 @@ ROWS = {
     "head_rules": numbered(HEAD_RULES),
     "dep_rules": numbered(DEP_RULES),
     "web_texts": WEB_TEXTS,
+    "http_answers": numbered(HTTP_ANSWERS),
     "manifests": [(job_id, manifest, at(0)) for job_id, manifest in MANIFESTS.items()],
     "task_attempts": ATTEMPTS,
     "job_messages": _twice_the_first(numbered((at(0), at(m), body) for m, body in JOB_MESSAGES)),
