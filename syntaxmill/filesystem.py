@@ -31,6 +31,12 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def bytes_in(spark: SparkSession, path: str) -> int:
+    """The size of all files below a folder."""
+    system, located = locate(spark, path)
+    return system.getContentSummary(located).getLength()
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to this folder has completed."""
     system, marker = locate(spark, f"{path}/_SUCCESS")
