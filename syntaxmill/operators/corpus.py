@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from syntaxmill.functions import tokens
 from syntaxmill.functions.binding import once
 from syntaxmill.functions.text import decode_utf8, split_lines
+from syntaxmill.operators.skew import never_broadcast
 from syntaxmill.session import spread
 
 DOCUMENT_ORDER = ["line_no", "unit_no"]
@@ -96,3 +97,14 @@ def distinct_units(places: DataFrame, *aggregates: Column) -> DataFrame:
         .agg(F.count("*").alias("n_places"), *aggregates)
         .select(tokens.unit_id(F.col("words")).alias("unit_id"), "*")
     )
+
+
+def at_places(places: DataFrame, per_unit: DataFrame) -> DataFrame:
+    """Left-join stored places to one row per `unit_id`.
+
+    Blank lines, which have no unit, go around the join. Adaptive execution splits the places of a
+    much repeated unit over many tasks.
+    """
+    has_unit = F.col("unit_id").isNotNull()
+    joined = places.where(has_unit).join(never_broadcast(per_unit), "unit_id", "left")
+    return joined.unionByName(places.where(~has_unit), allowMissingColumns=True)

@@ -2,13 +2,17 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from syntaxmill.filesystem import write_in_place_of
+from syntaxmill.functions.text import concat_in_order
 from syntaxmill.model import DependencyRules, Grammar
-from syntaxmill.operators import corpus, parsing, treebank
-from syntaxmill.operators.skew import never_broadcast
-from syntaxmill.sources.tables import write_table, write_tables
+from syntaxmill.operators import corpus, parsing
+from syntaxmill.operators.skew import look_up, never_broadcast
+from syntaxmill.plans.service import Network, download
+from syntaxmill.scratch import stage
+from syntaxmill.sources.tables import table_path, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +27,24 @@ def _summary(trees: DataFrame) -> DataFrame:
     )
 
 
+def _analysed(units: DataFrame, grammar: Grammar, rules: DependencyRules) -> DataFrame:
+    """Stage the parses of distinct units, with the `edges` into all their words."""
+    return stage(parsing.parse(units, grammar).withColumn("edges", rules.collapsed("bracket")))
+
+
+def _annotations(analysed: DataFrame) -> dict[str, DataFrame]:
+    words = analysed.select("unit_id", "parsed", F.inline("edges"))
+    return {
+        "trees": analysed.drop("edges"),
+        "tags": words.selectExpr("unit_id", "parsed", "dep_idx AS idx", "dep AS word", "tag"),
+        "dependencies": words.dropna(subset="relation").drop("parsed", "tag"),
+    }
+
+
+def _places(fetched: DataFrame) -> DataFrame:
+    return corpus.units(corpus.readable_documents(fetched).select("url", "text"))
+
+
 def annotate_corpus(
     fetched: DataFrame, grammar: Grammar, rules: DependencyRules, output: str
 ) -> DataFrame:
@@ -33,20 +55,96 @@ def annotate_corpus(
     A rerun replaces them.
     """
     places, _ = write_tables(
-        output,
-        units=corpus.units(corpus.readable_documents(fetched).select("url", "text")),
-        unreadable_documents=corpus.unreadable_documents(fetched),
-    )
-    trees = write_table(parsing.parse(corpus.distinct_units(places), grammar), output, "trees")
-    tags, edges, summary = write_tables(
-        output,
-        tags=treebank.tags(trees.select("unit_id", "parsed", "bracket")),
-        dependencies=treebank.collapsed_dependencies(trees.select("unit_id", "bracket"), rules),
-        summary=_summary(trees),
+        output, units=_places(fetched), unreadable_documents=corpus.unreadable_documents(fetched)
     )
+    analysed = _analysed(corpus.distinct_units(places), grammar, rules)
+    summary, *_ = write_tables(output, summary=_summary(analysed), **_annotations(analysed))
     log.info("annotated %s: %s", output, summary.first().asDict())
-    edges = never_broadcast(edges.withColumnRenamed("dep_idx", "idx"))
-    words = tags.join(edges, ["unit_id", "idx"], "left")
-    return places.join(never_broadcast(words), "unit_id").select(
-        "url", *corpus.DOCUMENT_ORDER, "idx", "word", "tag", "relation", "gov_idx", "parsed"
+    return (
+        places.join(never_broadcast(analysed), "unit_id")
+        .select("url", *corpus.DOCUMENT_ORDER, "parsed", F.inline("edges"))
+        .withColumnsRenamed({"dep_idx": "idx", "dep": "word"})
+        .withColumn("gov_idx", F.when(F.col("relation").isNotNull(), F.col("gov_idx")))
+        .select(
+            "url", *corpus.DOCUMENT_ORDER, "idx", "word", "tag", "relation", "gov_idx", "parsed"
+        )
+    )
+
+
+def _stored(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    names = "units", "trees", "tags", "dependencies", "unreadable_documents"
+    return {name: spark.read.parquet(table_path(folder, name)) for name in names}
+
+
+def _changes(
+    downloads: DataFrame, old: dict[str, DataFrame], fresh: DataFrame, unseen: DataFrame
+) -> DataFrame:
+    """Per `url` its `change`, and as `n_unseen` its fresh places of units that were not stored."""
+    sequence = F.sha2(concat_in_order(F.col("unit_id"), corpus.DOCUMENT_ORDER), 256)
+    before = old["units"].groupBy("url").agg(sequence.alias("before"))
+    after = (
+        fresh.join(never_broadcast(unseen.select("unit_id", "parsed")), "unit_id", "left")
+        .groupBy("url")
+        .agg(sequence.alias("after"), F.count("parsed").alias("n_unseen"))
+    )
+    was_readable = F.col("cause").isNull()
+    change = (
+        F.when(F.col("error").isNotNull(), F.when(was_readable, "stale").otherwise("missing"))
+        .when(~was_readable, "recovered")
+        .when(F.col("before").eqNullSafe(F.col("after")), "unchanged")
+        .otherwise("changed")
+    )
+    for facts in old["unreadable_documents"], before, after:
+        downloads = downloads.join(facts, "url", "left")
+    return downloads.select("url", change.alias("change"), "n_unseen")
+
+
+def _read_back(changes: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    edge_counts = tables["dependencies"].groupBy("unit_id").count()
+    per_unit = never_broadcast(tables["trees"].join(edge_counts, "unit_id", "left"))
+    documents = (
+        look_up(tables["units"], per_unit, ["unit_id"])
+        .groupBy("url")
+        .agg(
+            F.count("*").alias("n_units"),
+            F.sum("count").alias("n_edges"),
+            concat_in_order(F.col("bracket"), corpus.DOCUMENT_ORDER, "\n").alias("trees"),
+        )
     )
+    described = changes.join(never_broadcast(documents), "url", "left").fillna(0).fillna("")
+    return described.select("url", "change", "n_units", "n_unseen", "n_edges", "trees")
+
+
+def refresh_corpus(
+    urls: DataFrame, network: Network, grammar: Grammar, rules: DependencyRules, folder: str
+) -> DataFrame:
+    """Download documents of an annotated corpus again, and bring its tables up to date.
+
+    Only units that the tables lack are parsed, and those that no document holds any more go. A
+    failed download leaves its document as it was, and is listed in `failed_downloads`. All tables
+    are written beside the folder, which is then replaced as a whole.
+
+    Returns per `url` its `change`, which is `unchanged`, `changed`, `recovered`, `stale` or
+    `missing`, and from the new tables its `n_units`, `n_unseen` ones, `n_edges` and `trees`.
+    """
+    spark, folder = urls.sparkSession, folder.rstrip("/")
+    old, downloads = _stored(spark, folder), download(urls, network)
+    replaced, fresh = downloads.where("error IS NULL").select("url"), stage(_places(downloads))
+    places = old["units"].join(replaced, "url", "left_anti").unionByName(fresh)
+    held = stage(corpus.distinct_units(places))
+    unseen = held.join(never_broadcast(old["trees"]), "unit_id", "left_anti")
+    analysed = _analysed(unseen, grammar, rules)
+    changes = stage(_changes(downloads, old, fresh, analysed))
+
+    tables = {
+        name: old[name].drop("n_places").join(held, "unit_id").select(new.columns).union(new)
+        for name, new in _annotations(analysed).items()
+    }
+    tables |= {
+        "units": places,
+        "summary": _summary(tables["trees"]),
+        "unreadable_documents": old["unreadable_documents"].join(replaced, "url", "left_anti"),
+        "failed_downloads": corpus.unreadable_documents(downloads),
+    }
+    write_in_place_of(spark, folder, lambda draft: write_tables(draft, **tables))
+    return _read_back(changes, _stored(spark, folder))

@@ -1,12 +1,14 @@
 """The service as a batch: manifests in, one merged text and one HTML report per job out."""
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from syntaxmill.functions.render import Style
-from syntaxmill.operators import progress, reports, tasks
+from syntaxmill.filesystem import write_in_place_of
+from syntaxmill.functions.render import Style, escape_html
+from syntaxmill.operators import model_change, progress, reports, tasks
 from syntaxmill.operators.analysis import Analyzer
 from syntaxmill.schemas import INPUT_SCHEMAS
 from syntaxmill.scratch import stage
@@ -14,11 +16,14 @@ from syntaxmill.session import parallelism
 from syntaxmill.sources.fetch import FetchPolicy, fetch
 from syntaxmill.sources.files import write_files
 from syntaxmill.sources.inbox import check_tasks_per_worker
+from syntaxmill.sources.recording import Recording
 from syntaxmill.sources.stores import Store
 from syntaxmill.sources.tables import write_table, write_tables
 
-# A table of fetched documents, or the policy under which to download them.
-Documents = DataFrame | FetchPolicy
+# The policy under which to download, or recorded answers to replay.
+Network = FetchPolicy | Recording
+# A table of fetched documents, or where to get them.
+Documents = DataFrame | Network
 
 
 def worker_count(manifests: DataFrame, n: int) -> int:
@@ -29,16 +34,30 @@ def worker_count(manifests: DataFrame, n: int) -> int:
 
 
 def documents_for(todo: DataFrame, documents: Documents, n_workers: int | None = None) -> DataFrame:
-    """The given table; or, given a policy, the runnable tasks' documents, each downloaded once."""
-    if isinstance(documents, FetchPolicy):
-        return stage(fetch(todo.where(tasks.is_runnable()), documents, n_workers))
-    return documents
+    """The given table; or else the runnable tasks' documents, each downloaded once."""
+    if isinstance(documents, DataFrame):
+        return documents
+    return download(todo.where(tasks.is_runnable()), documents, n_workers)
+
+
+def download(urls: DataFrame, network: Network, n_workers: int | None = None) -> DataFrame:
+    """Fetch each distinct `url` once, into a staged table."""
+    if isinstance(network, Recording):
+        return stage(network.fetch(urls))
+    return stage(fetch(urls, network, n_workers))
+
+
+def add_pages(parts: DataFrame, folder: str, style: Style) -> None:
+    """Write `<job_id>.html` from the parts of job texts, beside the pages that are there."""
+    escaped = parts.withColumn("output", escape_html(F.col("output")))
+    page = partial(reports.page_pieces, element=reports.TEXT_ELEMENT[style])
+    write_files(escaped, folder, "job_id", "html", "output", order="first_task", finish=page)
 
 
 def write_reports(parts: DataFrame, output: str, style: Style = Style.COMPAT) -> None:
-    """Write `<output>/reports/<job_id>.html` from stored parts of job texts."""
-    pages = reports.page_parts(parts, style)
-    write_files(pages, f"{output}/reports", "job_id", "html", content="html", order="first_task")
+    """Make these jobs' pages, and no others, the folder `<output>/reports`."""
+    write = partial(add_pages, parts, style=style)
+    write_in_place_of(parts.sparkSession, f"{output}/reports", write)
 
 
 def merge_results(
@@ -124,3 +143,14 @@ def resume_jobs(
     )
     write_reports(parts, output, analyzer.style)
     return reports.whole(parts)
+
+
+def compare_models(
+    manifests: DataFrame, documents: Documents, current: Analyzer, candidate: Analyzer, output: str
+) -> DataFrame:
+    """Write what a switch of models would change as `model_changes`, and the `tasks_to_rerun`."""
+    todo = tasks.expand(manifests)
+    changes = model_change.compare(todo, documents_for(todo, documents), current, candidate)
+    changes = write_table(changes, output, "model_changes")
+    write_table(model_change.tasks_to_rerun(todo, changes), output, "tasks_to_rerun")
+    return changes
