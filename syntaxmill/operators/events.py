@@ -10,6 +10,8 @@ from syntaxmill.operators.messages import ACK, DONE, ERROR, status_events
 from syntaxmill.operators.skew import never_broadcast
 from syntaxmill.scratch import stage
 
+ASSIGNMENT = ["job_id", "task_id", "worker"]
+
 
 def decode(messages: DataFrame) -> DataFrame:
     """One typed event per message, however often it was delivered."""
@@ -17,6 +19,25 @@ def decode(messages: DataFrame) -> DataFrame:
     return status_events(messages).drop("received_at").dropDuplicates(["message_id", "kind"])
 
 
+def task_durations(events: DataFrame) -> DataFrame:
+    """Pair each worker's first acknowledgement of a task with its first completion of it.
+
+    Taking minimums pairs the events in either order, and redeliveries change no minimum.
+    """
+    kind, done = F.col("kind"), F.struct("sent_at", "message_id", "analysis", "url")
+    return (
+        events.dropna(subset=ASSIGNMENT)
+        .groupBy(*ASSIGNMENT)
+        .agg(
+            F.min(F.when(kind == ACK, F.col("sent_at"))).alias("acked_at"),
+            F.min(F.when(kind == DONE, done)).alias("done"),
+        )
+        .dropna(subset=["acked_at", "done"])
+        .selectExpr(*ASSIGNMENT, "acked_at", "done.*", "done.sent_at AS done_at")
+        .withColumn("micros", F.unix_micros("done_at") - F.unix_micros("acked_at"))
+    )
+
+
 def attribute_errors(events: DataFrame) -> DataFrame:
     """Trace each error to the task that its sender had last acknowledged for the same URL.
 

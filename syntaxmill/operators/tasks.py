@@ -58,12 +58,17 @@ def task_record() -> Column:
     return tab_record(*map(F.col, ("job_id", "analysis", "url", "task_id")))
 
 
+def task_id() -> Column:
+    """The id of a manifest line's task, which is the same on every run."""
+    return F.sha2(F.concat_ws(":", *TASK_KEY), 256)
+
+
 def expand(manifests: DataFrame) -> DataFrame:
-    """Per line: `task_no`, a `task_id` that is the same on every run, `analysis`, `url`, `raw`."""
+    """Per line: `task_no`, `task_id`, `analysis`, `url` and `raw`."""
     fields = F.split("raw", "\t", 3)
     return manifest_lines(manifests).select(
         *TASK_KEY,
-        F.sha2(F.concat_ws(":", *TASK_KEY), 256).alias("task_id"),
+        task_id().alias("task_id"),
         fields[0].alias("analysis"),
         field(fields, 1).alias("url"),
         "raw",

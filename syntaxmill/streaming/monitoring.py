@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from syntaxmill.operators.events import ASSIGNMENT, task_durations
 from syntaxmill.operators.messages import ACK, DONE, ERROR, status_events
 from syntaxmill.sources.stores import BATCH, Store, keep_greatest
 from syntaxmill.streaming.runner import upsert_updates
@@ -54,8 +55,6 @@ class StatusCounts:
 class TaskDurations:
     """Pairs each worker's first acknowledgement of a task with its first completion of it."""
 
-    KEY = ["job_id", "task_id", "worker"]
-
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
         self.pairs = Store(
@@ -63,22 +62,9 @@ class TaskDurations:
             f"{output}/task_durations",
             "job_id string, task_id string, worker string, analysis string, url string, "
             "acked_at timestamp, done_at timestamp, micros bigint",
-            keep_greatest(self.KEY, [BATCH]),
+            keep_greatest(ASSIGNMENT, [BATCH]),
         )
 
     def follow(self, worker_messages: DataFrame) -> DataStreamWriter:
-        # Taking minimums pairs the events in either order, and redeliveries change no minimum.
-        kind, done = F.col("kind"), F.struct("sent_at", "message_id", "analysis", "url")
-        pairs = (
-            status_events(worker_messages)
-            .dropna(subset=self.KEY)
-            .groupBy(*self.KEY)
-            .agg(
-                F.min(F.when(kind == ACK, F.col("sent_at"))).alias("acked_at"),
-                F.min(F.when(kind == DONE, done)).alias("done"),
-            )
-            .dropna(subset=["acked_at", "done"])
-            .selectExpr(*self.KEY, "acked_at", "done.*", "done.sent_at AS done_at")
-            .withColumn("micros", F.unix_micros("done_at") - F.unix_micros("acked_at"))
-        )
+        pairs = task_durations(status_events(worker_messages))
         return upsert_updates(pairs, self.output, self.pairs)
