@@ -19,9 +19,11 @@ from syntaxmill.session import session_builder
 from syntaxmill.sources import conll, inbox
 from syntaxmill.sources.fetch import FetchPolicy
 from syntaxmill.sources.manifests import read_manifest_files
+from syntaxmill.sources.recording import Recording
 from syntaxmill.sources.tables import read_table, stream_table, write_table
 from syntaxmill.streaming import coordinator, monitoring, runner, worker
 from syntaxmill.streaming.grammar import GrammarUpdate
+from syntaxmill.streaming.service import Service
 
 QUERIES = {
     name: function
@@ -49,10 +51,18 @@ def _manifests(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_table(spark, args.input, "manifests")
 
 
-def _documents(spark: SparkSession, args: Arguments) -> service.Documents:
-    if args.fetch:
-        return FetchPolicy(tuple(args.schemes.split(",")), args.max_seconds, args.max_bytes)
-    return read_table(spark, args.input, "web_texts")
+def _network(spark: SparkSession, args: Arguments) -> service.Network:
+    policy = FetchPolicy(tuple(args.schemes.split(",")), args.max_seconds, args.max_bytes)
+    if args.replay:
+        return Recording(read_table(spark, args.replay, "http_answers"), policy)
+    return policy
+
+
+def _documents(spark: SparkSession, args: Arguments) -> runner.DocumentLookup:
+    if args.fetch or args.replay:
+        network = _network(spark, args)
+        return lambda: network
+    return partial(read_table, spark, args.input, "web_texts")
 
 
 def _analyzer(spark: SparkSession, args: Arguments) -> Analyzer:
@@ -61,7 +71,7 @@ def _analyzer(spark: SparkSession, args: Arguments) -> Analyzer:
 
 def run(spark: SparkSession, args: Arguments) -> None:
     """Run every manifest and write one HTML report per job."""
-    manifests, documents = _manifests(spark, args), _documents(spark, args)
+    manifests, documents = _manifests(spark, args), _documents(spark, args)()
     service.run_jobs(manifests, documents, _analyzer(spark, args), args.output, args.n)
 
 
@@ -69,7 +79,7 @@ def resume(spark: SparkSession, args: Arguments) -> None:
     """Finish the jobs that the table task_attempts leaves incomplete."""
     manifests, attempts = _manifests(spark, args), read_table(spark, args.input, "task_attempts")
     analyzer = _analyzer(spark, args)
-    service.resume_jobs(manifests, attempts, _documents(spark, args), analyzer, args.output)
+    service.resume_jobs(manifests, attempts, _documents(spark, args)(), analyzer, args.output)
 
 
 def submit(spark: SparkSession, args: Arguments) -> None:
@@ -80,21 +90,27 @@ def submit(spark: SparkSession, args: Arguments) -> None:
 
 
 def drain(spark: SparkSession, args: Arguments) -> None:
-    """Run the unfinished jobs of the inbox INPUT, up to its first terminate message."""
+    """Run the unfinished jobs of the inbox INPUT, up to its next terminate message, and end."""
     manifests = partial(read_table, spark, args.input, "manifests")
-    documents = partial(_documents, spark, args)
-    job = coordinator.Drain(manifests, documents, _analyzer(spark, args), args.output)
+    job = coordinator.Drain(manifests, _documents(spark, args), _analyzer(spark, args), args.output)
     job.run(stream_table(spark, args.input, "job_messages"), obey_terminate=not args.restart)
 
 
+def serve(spark: SparkSession, args: Arguments) -> None:
+    """Keep turning the jobs of the inbox INPUT into reports, until a terminate message."""
+    manifests = partial(read_table, spark, args.input, "manifests")
+    job = Service(manifests, _documents(spark, args), _analyzer(spark, args), args.output)
+    job.run(stream_table(spark, args.input, "job_messages"), poll_seconds=args.poll_seconds)
+
+
 def follow(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the files that arrive in its table."""
     manifests = partial(read_table, spark, args.input, "manifests")
-    documents, output = partial(_documents, spark, args), args.output
+    documents, output = _documents(spark, args), args.output
     job = {
         "intake": lambda: coordinator.JobIntake(spark, manifests, output),
         "analysis": lambda: worker.TaskAnalysis(documents, _analyzer(spark, args), output),
-        "completion": lambda: coordinator.JobCompletion(spark, manifests, output),
+        "completion": lambda: coordinator.JobCompletion(spark, manifests, output, args.style),
         "status-counts": lambda: monitoring.StatusCounts(spark, output),
         "durations": lambda: monitoring.TaskDurations(spark, output),
         "trees": lambda: worker.TreeStore(Grammar.load(spark, args.model), output),
@@ -113,6 +129,20 @@ def annotate_corpus(spark: SparkSession, args: Arguments) -> None:
     annotate.annotate_corpus(read_table(spark, args.input, "web_texts"), *model, args.output)
 
 
+def refresh_corpus(spark: SparkSession, args: Arguments) -> None:
+    """Download the URLs of web_texts again, and update what annotate-corpus wrote to OUTPUT."""
+    model = Grammar.load(spark, args.model), DependencyRules.load(spark, args.model)
+    urls = read_table(spark, args.input, "web_texts")
+    annotate.refresh_corpus(urls, _network(spark, args), *model, args.output)
+
+
+def compare_models(spark: SparkSession, args: Arguments) -> None:
+    """List the analyses and the tasks that another grammar and lexicon would change."""
+    current, documents = _analyzer(spark, args), _documents(spark, args)()
+    candidate = Analyzer(Grammar.load(spark, args.candidate), current.rules, current.style)
+    service.compare_models(_manifests(spark, args), documents, current, candidate, args.output)
+
+
 def train(spark: SparkSession, args: Arguments) -> None:
     """Estimate a grammar from the table treebank into the model folder OUTPUT."""
     treebank = read_table(spark, args.input, "treebank")
@@ -170,10 +200,15 @@ def _model_option(command: argparse.ArgumentParser) -> None:
 
 
 def _analysis_options(command: argparse.ArgumentParser) -> None:
-    limits = FetchPolicy()
     _model_option(command)
+    _download_options(command)
     command.add_argument("--style", type=Style, choices=list(Style), default=Style.COMPAT)
     command.add_argument("--fetch", action="store_true", help="download instead of using web_texts")
+
+
+def _download_options(command: argparse.ArgumentParser) -> None:
+    limits = FetchPolicy()
+    command.add_argument("--replay", help="download from the table http_answers of this folder")
     command.add_argument("--schemes", default=",".join(limits.schemes), help="allowed in URLs")
     command.add_argument("--max-seconds", type=float, default=limits.max_seconds, help="per URL")
     command.add_argument("--max-bytes", type=int, default=limits.max_bytes, help="per URL")
@@ -202,10 +237,15 @@ def argument_parser() -> argparse.ArgumentParser:
     add(drain, _analysis_options).add_argument(
         "--restart", action="store_true", help="ignore terminate messages"
     )
+    add(serve, _analysis_options).add_argument("--poll-seconds", type=float, default=20.0)
     streaming = add(follow, _analysis_options)
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("--every", help="keep running, with a batch every e.g. '30 seconds'")
     add(annotate_corpus, _model_option)
+    add(refresh_corpus, _model_option, _download_options)
+    add(compare_models, _manifest_options, _analysis_options).add_argument(
+        "candidate", help="folder of the other model's tables"
+    )
     add(train).add_argument("--corpus", help="folder whose web_texts to parse with the new model")
     add(train_latent).add_argument("--splits", type=int, default=2)
     add(train_tagger)

@@ -6,9 +6,18 @@ from pyspark.sql import functions as F
 from syntaxmill.functions.text import normalize_newlines
 from syntaxmill.functions.tokens import word_count
 from syntaxmill.model import DependencyRules, Grammar, Lexicon
-from syntaxmill.operators import annotation, corpus, corpus_mining, parsing, profiling, tagging
+from syntaxmill.operators import (
+    annotation,
+    corpus,
+    corpus_mining,
+    heavy_hitters,
+    parsing,
+    profiling,
+    tagging,
+    thesaurus,
+)
 from syntaxmill.plans import annotate
-from syntaxmill.queries.inputs import web_documents
+from syntaxmill.queries.inputs import recorded_network, web_documents
 from syntaxmill.scratch import new_folder
 from syntaxmill.sources.tables import read_table, write_table
 
@@ -64,9 +73,9 @@ def constituency_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pruned_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Nearly always the same trees, found sooner by giving up long phrases in mid-sentence."""
+    """Nearly always the same trees, found sooner with rounded costs and no unlikely phrases."""
     grammar = Grammar.load(spark, folder)
-    parses = parsing.parse(_sized_units(spark, folder), grammar, parsing.DEFAULT_REACH)
+    parses = parsing.parse(_sized_units(spark, folder), grammar, rough=True)
     return parses.select("unit_id", "n_words", "parsed", "cost", "bracket")
 
 
@@ -102,6 +111,14 @@ def annotate_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return annotate.annotate_corpus(fetched, *_model(spark, folder), new_folder(spark, "corpus"))
 
 
+def refresh_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Annotate the corpus, download it again, and tell per document what the refresh changed."""
+    fetched, model = read_table(spark, folder, "web_texts"), _model(spark, folder)
+    tables = f"{new_folder(spark, 'refresh')}/corpus"
+    annotate.annotate_corpus(fetched, *model, tables)
+    return annotate.refresh_corpus(fetched, recorded_network(spark, folder), *model, tables)
+
+
 def tag_document_table(spark: SparkSession, folder: str) -> DataFrame:
     """Tag and store every text of the warehouse table `documents`."""
     documents = read_table(spark, folder, "documents")
@@ -143,7 +160,13 @@ def dependency_collocations(spark: SparkSession, folder: str) -> DataFrame:
 def approx_frequent_dependencies(spark: SparkSession, folder: str) -> DataFrame:
     """The dependencies that make up a thousandth of all, found without counting the rest."""
     edges = corpus_mining.word_edges(parse_units(spark, folder), *_model(spark, folder))
-    return corpus_mining.frequent_edges(edges)
+    return heavy_hitters.frequent_keys(edges, corpus_mining.TRIPLE)
+
+
+def similar_words(spark: SparkSession, folder: str) -> DataFrame:
+    """For each content word, the ten words that are used in the most similar contexts."""
+    uses = thesaurus.context_uses(parse_units(spark, folder), *_model(spark, folder))
+    return thesaurus.similar_words(uses)
 
 
 def syntactic_complexity(spark: SparkSession, folder: str) -> DataFrame:

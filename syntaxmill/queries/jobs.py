@@ -7,7 +7,8 @@ from syntaxmill.functions.render import Style
 from syntaxmill.operators import imports, progress, reports, tasks
 from syntaxmill.operators.analysis import Analyzer
 from syntaxmill.operators.tasks import TASK_KEY
-from syntaxmill.plans import results, service
+from syntaxmill.plans import results, service, training
+from syntaxmill.queries.inputs import recorded_network
 from syntaxmill.scratch import new_folder
 from syntaxmill.sources import fetch, inbox, stores
 from syntaxmill.sources.tables import read_table, write_table
@@ -67,9 +68,28 @@ def job_submit(spark: SparkSession, folder: str) -> DataFrame:
     return inbox.submitted_jobs(spark, path)
 
 
+def _downloads(spark: SparkSession, folder: str, network: service.Network) -> DataFrame:
+    described = fetch.describe(service.documents_for(_tasks(spark, folder), network))
+    return described.withColumn("outcome", fetch.outcome(F.col("error")))
+
+
 def live_url_fetch(spark: SparkSession, folder: str) -> DataFrame:
-    """Download each document that a runnable task names, within the default limits."""
-    return fetch.describe(service.documents_for(_tasks(spark, folder), fetch.FetchPolicy()))
+    """Download each document that a runnable task names, from its host's recorded answers."""
+    return _downloads(spark, folder, recorded_network(spark, folder))
+
+
+def network_url_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """The same over the real network, within the same limits."""
+    return _downloads(spark, folder, fetch.FetchPolicy())
+
+
+def model_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Which requested analyses would change under a model trained on the folder's treebank."""
+    current = Analyzer.load(spark, folder)
+    trained = training.train(read_table(spark, folder, "treebank"), new_folder(spark, "model"))
+    inputs = (read_table(spark, folder, name) for name in ("manifests", "web_texts"))
+    candidate = Analyzer(trained, current.rules)
+    return service.compare_models(*inputs, current, candidate, new_folder(spark, "impact"))
 
 
 def manifest_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,9 +128,9 @@ def task_output_concat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def job_output_concat(spark: SparkSession, folder: str) -> DataFrame:
-    """Run every task; per job, the outputs in manifest order as plain text."""
+    """Run every task; each job's plain text, as parts of about 1 MB in order of `first_task`."""
     manifests = read_table(spark, folder, "manifests")
-    return reports.whole(service.merge_results(_run_tasks(spark, folder), manifests, Style.COMPAT))
+    return service.merge_results(_run_tasks(spark, folder), manifests, Style.COMPAT)
 
 
 def job_task_count(spark: SparkSession, folder: str) -> DataFrame:

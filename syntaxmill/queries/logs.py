@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from syntaxmill.operators import events, tasks
+from syntaxmill.operators import events, messages, progress, tasks, turnaround
 from syntaxmill.scratch import new_folder
 from syntaxmill.sources.tables import read_table, write_table
 
@@ -37,3 +37,12 @@ def job_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each job's requested, reported and stored tasks agree."""
     manifests, attempts = (read_table(spark, folder, n) for n in ("manifests", "task_attempts"))
     return events.reconcile(manifests, _events(spark, folder), attempts)
+
+
+def job_turnaround(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each client waited, and how many workers its job wanted and got."""
+    manifests = read_table(spark, folder, "manifests")
+    history = progress.attempt_history(read_table(spark, folder, "task_attempts"))
+    jobs = progress.job_progress(manifests, progress.task_states(tasks.expand(manifests), history))
+    log = messages.status_events(read_table(spark, folder, "worker_messages"))
+    return turnaround.turnaround(read_table(spark, folder, "job_messages"), jobs, log)

@@ -1,6 +1,6 @@
 """The rows that the queries on the corpus must return, under the queries' names."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import product
 from statistics import fmean
 
@@ -191,3 +191,41 @@ def syntactic_complexity(t):
             ratio(sum(distances), len(distances)),
             fmean(any(edge.relation == "auxpass" for edge in es) for es in edges),
         )
+
+
+def refresh_corpus(t):
+    new = t.downloaded
+    for url in t.fetches:
+        units = new.units.get(url, t.units.get(url, []))
+        if url not in new.texts:
+            change = "stale" if url in t.texts else "missing"
+        elif url not in t.texts:
+            change = "recovered"
+        else:
+            change = (
+                "unchanged" if [u.id for u in units] == [u.id for u in t.units[url]] else "changed"
+            )
+        n_unseen = sum(unit.id not in t.distinct for unit in units)
+        n_edges = sum(len(t.collapsed(t.tree(unit.words))) for unit in units)
+        brackets = "\n".join(t.parser.parse(unit.words)[1] for unit in units)
+        yield url, change, len(units), n_unseen, n_edges, brackets
+
+
+def word_similarities(t):
+    """Per word and class of at least ten uses, its similarity to every other of that class."""
+    uses = defaultdict(Counter)
+    for tree in (t.tree(unit.words) for unit in t.parsed_places):
+        classes = [None, *(leaf.label[:2] for leaf in tree.leaves)]
+        for edge in (edge for edge in t.collapsed(tree) if edge.relation != "root"):
+            gov, dep = edge.gov.lower(), edge.dep.lower()
+            uses[dep, classes[edge.dep_idx]][edge.relation, gov, "up"] += 1
+            uses[gov, classes[edge.gov_idx]][edge.relation, dep, "down"] += 1
+    totals = {
+        e: n for e in uses if (n := uses[e].total()) >= 10 and e[1] in ("NN", "VB", "JJ", "RB")
+    }
+
+    def similarity(a, b):
+        common = sum(min(uses[a][key], uses[b][key]) for key in uses[a].keys() & uses[b].keys())
+        return common / (totals[a] + totals[b] - common)
+
+    return {a: {b[0]: similarity(a, b) for b in totals if b != a and b[1] == a[1]} for a in totals}

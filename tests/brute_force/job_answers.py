@@ -1,5 +1,6 @@
 """The rows that the queries on jobs, logs and streams must return, under the queries' names."""
 
+import math
 import re
 from collections import Counter
 from datetime import timedelta
@@ -12,14 +13,14 @@ def _outcomes(values):
     return len(values), values.count("ok"), len(values) - values.count("ok")
 
 
-def job_output_concat(t):
+def job_texts(t):
     for job_id, tasks in t.jobs.items():
         output = "".join(t.output(task.analysis, task.url) for task in tasks)
         yield job_id, *_outcomes([task.status for task in tasks]), output
 
 
 def run_job(t):
-    return [(*counts, text.page(output)) for *counts, output in job_output_concat(t)]
+    return [(*counts, text.page(output)) for *counts, output in job_texts(t)]
 
 
 def run_job_readable(t):
@@ -217,7 +218,7 @@ def stream_job_completion(t):
 
 def stream_drain(t):
     stops = [m.received_at for m in t.rows("job_messages") if fields(m.body, 1) == ["terminate"]]
-    for job_id, *rest in job_output_concat(t):
+    for job_id, *rest in job_texts(t):
         if job_id in t.announcements:
             yield job_id, 2 if stops and t.announcements[job_id] > min(stops) else 1, *rest
 
@@ -251,3 +252,48 @@ def stream_tree_store(t):
 def stream_grammar_update(t):
     for (lhs, rhs), (n, _, cost) in parsing.estimate_rules(t.gold.values()).items():
         yield lhs, " ".join(rhs), n, cost
+
+
+def stream_service(t):
+    stops = {m.message_id: m for m in t.rows("job_messages") if fields(m.body, 1) == ["terminate"]}
+    stops = sorted(message.received_at for message in stops.values())[:2]
+    for job_id, *counts, html in run_job(t.downloaded):
+        if job_id in t.announcements:
+            errors = ",".join(
+                f"{x.key[1]}:{t.download(x.url)[0] if x.status == 'fetch_error' else x.status}"
+                for x in t.downloaded.jobs[job_id]
+                if x.status != "ok"
+            )
+            run_no = 1 + sum(t.announcements[job_id] > stop for stop in stops)
+            yield job_id, run_no, *counts, errors, html, 1
+
+
+def model_change_impact(t):
+    new = t.but(parser=parsing.Parser.estimated_from(t.gold.values()))
+    demand = Counter((task.url, task.analysis) for task in t.tasks if task.status == "ok")
+    for (url, analysis), n_tasks in demand.items():
+        units = [unit.words for unit in t.units[url]]
+        texts = [(t.printed(analysis, words), new.printed(analysis, words)) for words in units]
+        changed = [pair for pair in texts if pair[0] != pair[1]]
+        flat = Counter((t.cost(words) is None, new.cost(words) is None) for words in units)
+        counts = n_tasks, len(units), len(changed), flat[True, False], flat[False, True]
+        yield url, analysis, *counts, *(changed or [(None, None)])[0]
+
+
+def job_turnaround(t):
+    acks = grouped((event for event in t.events if event.kind == "ack"), lambda e: e.job_id)
+    durations = grouped(stream_task_durations(t), lambda row: row[0])
+    progress, seen = {row[0]: row for row in job_progress(t)}, set()
+    for message in sorted(t.rows("job_messages"), key=lambda m: (m.sent_at, m.message_id)):
+        kind, n, job_id = fields(message.body, 3)
+        is_size = re.fullmatch("[0-9]+", n or "") and 1 <= int(n) < 2**31
+        if kind == "new job" and is_size and job_id in progress.keys() - seen:
+            seen.add(job_id)
+            (_, n_tasks, *_, completed_at), spans = progress[job_id], durations[job_id]
+            peak = max((sum(b[5] <= a[5] < b[6] for b in spans) for a in spans), default=0)
+            ends = min((event.sent_at for event in acks[job_id]), default=None), completed_at
+            waits = (end and (end - message.sent_at) // timedelta(microseconds=1) for end in ends)
+            workers = min(math.ceil(n_tasks / int(n)), 18), len(
+                {e.worker for e in acks[job_id]} - {None}
+            )
+            yield job_id, message.sent_at, int(n), n_tasks, *workers, peak, *waits

@@ -1,8 +1,15 @@
 """Queries whose result is allowed an error, against the exact result or held-out labels."""
 
+from collections import Counter
+
 import pytest
 
+from syntaxmill.model import DependencyRules, Grammar
+from syntaxmill.operators import corpus as corpus_steps
+from syntaxmill.operators import parsing, thesaurus
+from syntaxmill.operators.heavy_hitters import frequent_keys
 from syntaxmill.queries import corpus, models
+from syntaxmill.sources.tables import read_table
 from tests.brute_force import corpus_answers, text, tree_answers, trees
 from tests.brute_force.tables import commonest, grouped
 from tests.compare import assert_same_rows, rows_of
@@ -82,8 +89,54 @@ def test_line_lengths(spark, tables):
             assert sum(n <= value for n in values) / len(values) >= quantile - 0.005
 
 
+@pytest.mark.parametrize("source", ["long web units", "documents"])
+def test_pruning_keeps_its_bounds_on_long_units(spark, sample, larger_sample, source):
+    if source == "documents":
+        places = corpus_steps.units(read_table(spark, sample.folder, "documents"))
+    else:
+        places = corpus.parse_units(spark, larger_sample.folder).where("n_words > 20")
+    units, grammar = corpus_steps.distinct_units(places), Grammar.load(spark, sample.folder)
+    exact, pruned = (
+        dict(
+            parsing.parse(units, grammar, rough).where("parsed").select("unit_id", "cost").collect()
+        )
+        for rough in (False, True)
+    )
+    assert pruned.keys() == exact.keys()
+    assert len(pruned.items() & exact.items()) >= 0.95 * len(exact) > 50
+
+
+def _assert_frequent(found, counts, one_in):
+    total, estimates = counts.total(), {row[:-2]: row[-2] for row in rows_of(found)}
+    assert {row[-1] for row in rows_of(found)} == {total}
+    assert {key for key, n in counts.items() if one_in * n >= total} <= set(estimates)
+    for key, estimate in estimates.items():
+        assert 0 <= counts[key] - estimate <= total / (2 * one_in) <= counts[key]
+
+
 def test_frequent_dependencies(spark, tables):
-    counts = corpus_answers.edge_counts(tables)
-    total = counts.total()
-    expected = [(*triple, n, total) for triple, n in counts.items() if 1000 * n >= total]
-    assert_same_rows(corpus.approx_frequent_dependencies(spark, tables.folder), expected)
+    found = corpus.approx_frequent_dependencies(spark, tables.folder).toArrow()
+    _assert_frequent(found, corpus_answers.edge_counts(tables), 1000)
+
+
+def test_frequent_keys_among_far_more_keys_than_counters(spark):
+    key = "if(id % 2 = 0, id, floor(1e5 / (1 + pmod(hash(id), 100000)))) AS key"
+    rows = spark.range(100_000, numPartitions=3).selectExpr(key, "1 + id % 3 AS n")
+    counts = Counter({(key,): n for key, n in rows.groupBy("key").sum("n").collect()})
+    _assert_frequent(frequent_keys(rows, ["key"], one_in=50).toArrow(), counts, 50)
+
+
+@pytest.mark.parametrize("block_size", [1024, 48])
+def test_similar_words_are_exact_and_nearly_the_best(spark, larger_sample, block_size):
+    folder, exact = larger_sample.folder, corpus_answers.word_similarities(larger_sample)
+    model = Grammar.load(spark, folder), DependencyRules.load(spark, folder)
+    uses = thesaurus.context_uses(corpus.parse_units(spark, folder), *model)
+    rows = thesaurus.similar_words(uses, block_size=block_size).orderBy("rank").collect()
+    for entry, own in grouped(rows, lambda row: row[:2]).items():
+        assert [row.rank for row in own] == list(range(1, len(own) + 1)) and len(own) <= 10
+        assert [(-row.similarity, row.neighbour) for row in own] == sorted(
+            (-exact[entry][row.neighbour], row.neighbour) for row in own
+        )
+    for word_class, entries in grouped(exact, lambda entry: entry[1]).items():
+        best = sum(sum(sorted(exact[entry].values())[-10:]) for entry in entries)
+        assert sum(row.similarity for row in rows if row.word_class == word_class) >= 0.95 * best

@@ -22,9 +22,12 @@ def test_only_queries_without_a_fixed_result_lack_an_answer():
         "approx_frequent_dependencies",
         "approx_line_lengths",
         "fast_tagger",
+        "job_output_concat",
         "latent_grammar_training",
         "live_url_fetch",
+        "network_url_fetch",
         "pruned_parse",
+        "similar_words",
     }
 
 

@@ -5,12 +5,14 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from syntaxmill.model import Grammar, Lexicon
 from syntaxmill.operators import annotation, corpus, skew, tagging
 from syntaxmill.queries import corpus as corpus_queries
 from syntaxmill.queries import jobs, logs, models, trees
+from syntaxmill.sources.tables import read_table
 from tests.brute_force import corpus_answers, job_answers
 from tests.compare import assert_same_rows
 
@@ -89,3 +91,50 @@ def test_trees_are_converted_within_their_row(spark, odd, query):
 def test_progress_reads_no_outputs(spark, odd, query):
     scans = re.findall(r"FileScan parquet \[(.*?)\]", _final_plan(query(spark, odd.folder)))
     assert scans and not any("output" in columns for columns in scans)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        corpus_queries.parse_coverage,
+        corpus_queries.unknown_words,
+        corpus_queries.word_tag_counts,
+        corpus_queries.noun_phrase_index,
+        corpus_queries.subject_verb_object,
+        corpus_queries.syntactic_complexity,
+        corpus_queries.tag_document_table,
+        corpus_queries.annotate_corpus,
+    ],
+)
+def test_texts_are_scanned_once_and_words_are_never_joined(spark, odd, monkeypatch, query):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    plans.append(_final_plan(query(spark, odd.folder)))
+    tokenizing = [plan for plan in plans if "regexp_extract_all" in plan or "MapInArrow" in plan]
+    assert len(re.findall(r"FileScan parquet \[[^]]*\b(?:content|text)#", "".join(tokenizing))) == 1
+    assert not re.search(r"Join \[[^]]*idx#", "".join(plans))
+
+
+def test_units_cross_one_exchange_on_their_way_to_the_chart(spark, odd):
+    plan = _final_plan(corpus_queries.constituency_parse(spark, odd.folder))
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize(
+    "n_listed, n_broadcast, step",
+    [(9, 9, r"PushedFilters: \[In"), (0, 9, "BroadcastHashJoin"), (0, 0, "")],
+)
+def test_a_small_batch_shuffles_no_unwanted_document(
+    spark, odd, monkeypatch, nothing_is_small, n_listed, n_broadcast, step
+):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", n_listed)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", n_broadcast)
+    fetched, urls = read_table(spark, odd.folder, "web_texts"), sorted(odd.texts)[:2]
+    wanted = skew.restricted_to(fetched, fetched.where(F.col("url").isin(urls)), "url")
+    assert sorted(row.url for row in wanted.collect()) == (urls if step else sorted(odd.fetches))
+    assert re.search(step, plan := _final_plan(wanted)) and "SortMergeJoin" not in plan

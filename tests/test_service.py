@@ -7,9 +7,11 @@ import pytest
 
 from syntaxmill.functions.render import Style
 from syntaxmill.model import DependencyRules, Grammar
-from syntaxmill.operators import reports
+from syntaxmill.operators import corpus, parsing, reports
 from syntaxmill.operators.analysis import Analyzer
 from syntaxmill.plans import annotate, results, service
+from syntaxmill.queries import jobs
+from syntaxmill.queries.inputs import recorded_network
 from syntaxmill.sources.tables import read_table
 from tests import odd_tables
 from tests.brute_force import job_answers, text
@@ -34,7 +36,7 @@ def test_a_rerun_with_another_size_replaces_the_same_outputs(spark, odd, tmp_pat
     stored = _written(spark, tmp_path, "task_results").drop("task_id", "url", "raw")
     assert_same_rows(stored, job_answers.task_output_concat(odd))
     merged = reports.whole(_written(spark, tmp_path, "job_results"))
-    assert_same_rows(merged, job_answers.job_output_concat(odd))
+    assert_same_rows(merged, job_answers.job_texts(odd))
     with pytest.raises(ValueError, match="n must be"):
         service.run_jobs(manifests, fetched, analyzer, str(tmp_path), 0)
 
@@ -109,3 +111,49 @@ def test_annotating_again_replaces_the_tables(spark, odd, tmp_path):
     causes = dict(rows_of(_written(spark, tmp_path, "unreadable_documents")))
     assert set(causes) == {row[0] for row in odd_tables.WEB_TEXTS} - set(odd.texts)
     assert causes["http://c.example/broken"] == "connection reset" and all(causes.values())
+
+
+def test_a_rerun_with_fewer_jobs_leaves_exactly_their_pages(spark, odd, tmp_path):
+    manifests, fetched = (read_table(spark, odd.folder, x) for x in ("manifests", "web_texts"))
+    for some in manifests, manifests.where("job_id = '7'"):
+        service.run_jobs(some, fetched, Analyzer.load(spark, odd.folder), str(tmp_path), 5)
+    assert pages_in(tmp_path) == [
+        ("7", row[-1]) for row in job_answers.run_job(odd) if row[0] == "7"
+    ]
+
+
+def test_the_parts_of_a_job_make_up_its_text(spark, tables):
+    parts = jobs.job_output_concat(spark, tables.folder)
+    assert_same_rows(reports.whole(parts), job_answers.job_texts(tables))
+
+
+def test_a_refresh_equals_a_fresh_annotation_and_a_second_parses_nothing(
+    spark, odd, tmp_path, monkeypatch
+):
+    model = Grammar.load(spark, odd.folder), DependencyRules.load(spark, odd.folder)
+    fetched, network = (
+        read_table(spark, odd.folder, "web_texts"), recorded_network(spark, odd.folder)
+    )
+    downloads = network.fetch(fetched).where(corpus.is_readable())
+    resulting = fetched.join(downloads, "url", "left_anti").unionByName(downloads)
+    annotate.annotate_corpus(resulting, *model, f"{tmp_path}/fresh")
+    annotate.annotate_corpus(fetched, *model, f"{tmp_path}/kept")
+
+    n_parsed, parse = [], parsing.parse
+    monkeypatch.setattr(parsing, "parse", lambda u, g: n_parsed.append(u.count()) or parse(u, g))
+    for _ in range(2):
+        annotate.refresh_corpus(fetched, network, *model, f"{tmp_path}/kept")
+        for name in "units", "trees", "tags", "dependencies", "summary", "unreadable_documents":
+            assert_same_rows(
+                *(_written(spark, tmp_path / side, name) for side in ("kept", "fresh"))
+            )
+    held = {unit.id for url in odd.fetches for unit in odd.downloaded.units.get(url, [])}
+    assert n_parsed == [len(held - set(odd.distinct)), 0] != [0, 0]
+
+
+def test_equal_models_change_nothing(spark, odd, tmp_path):
+    inputs = (read_table(spark, odd.folder, name) for name in ("manifests", "web_texts"))
+    models = (Analyzer.load(spark, odd.folder) for _ in range(2))
+    changes = service.compare_models(*inputs, *models, str(tmp_path))
+    assert {row[4:] for row in rows_of(changes)} == {(0, 0, 0, None, None)}
+    assert _written(spark, tmp_path, "tasks_to_rerun").isEmpty()
