@@ -8,8 +8,9 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import partial
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from syntaxmill.session import broadcast_by_value
 
 ID_TYPE = np.dtype("<u4")
 SLICE_BYTES = 4 * 2**20
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 690_000
 MAX_VOCABULARY_CHARS = 2**27
 
 # The settings of a lower-casing BPE that drops white space and keeps letters apart from the rest.
@@ -41,6 +42,7 @@ WORD_PRE_TOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+LATIN_WORD = re.compile(f"[{LATIN_LETTERS}]+")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -54,25 +56,41 @@ def _encodes_words_alone(settings: dict) -> bool:
         (settings["normalizer"] or {}).get("normalizers") == WORD_NORMALIZERS
         and (settings["pre_tokenizer"] or {}).get("pretokenizers") == WORD_PRE_TOKENIZERS
         and not settings["model"].get("dropout")
-        and all(re.fullmatch(r"<\S+>", added["content"]) for added in settings["added_tokens"])
+        and all(re.fullmatch(r"<\S*[a-z]\S*>", t["content"]) for t in settings["added_tokens"])
     )
 
 
-def _word_encoder(tokenizer: Tokenizer) -> Callable[[str], bytes]:
-    """The ids of one word. Latin letters go straight to the merges, spelt as the tokenizer would."""
-    plain = re.compile(f"([{LATIN_LETTERS}]+)([.,;:!?]*)").fullmatch
-    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
-    spelling = {ord(letter): split(normalize(letter))[0][0] for letter in LATIN_LETTERS}
-    merge = tokenizer.model.tokenize
+def _ids(tokenizer: Tokenizer, text: str) -> bytes:
+    return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    @lru_cache(REMEMBERED_WORDS)
-    def encode(word: str) -> bytes:
-        if found := plain(word):
-            ids = [token.id for token in merge(found[1].translate(spelling))]
-            return array("I", ids).tobytes() + encode(found[2])
-        return array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
-    return encode
+class _WordIds(dict):
+    """The ids of words, worked out on first use.
+
+    Latin letters go straight to the merges, spelt as the tokenizer would spell them, and apart from
+    any punctuation after them. When there are too many words, the later and so rarer half goes.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        normalize = tokenizer.normalizer.normalize_str
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spelling = {ord(letter): split(normalize(letter))[0][0] for letter in LATIN_LETTERS}
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(punctuation)
+        if not (letters.isalpha() and (letters.isascii() or LATIN_WORD.fullmatch(letters))):
+            ids = _ids(self._tokenizer, word)
+        elif (lower := letters.lower()) != word:
+            ids = self[lower] + self[word[len(letters) :]]
+        else:
+            tokens = self._merge(word if word.isascii() else word.translate(self._spelling))
+            ids = array("I", [token.id for token in tokens]).tobytes()
+        if len(self) >= REMEMBERED_WORDS:
+            for _ in range(REMEMBERED_WORDS // 2):
+                self.popitem()
+        self[word] = ids
+        return ids
 
 
 class Encoder:
@@ -97,9 +115,7 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        if self._by_word:
-            return _word_encoder(tokenizer)
-        return lambda text: array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return _WordIds(tokenizer).__getitem__ if self._by_word else partial(_ids, tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between them. Null is the empty text."""
