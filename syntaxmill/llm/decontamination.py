@@ -142,7 +142,8 @@ class _ItemIndex:
         cuts = arrays.run_starts(arrays.offsets_of(sizes)[:-1] // HITS_AT_ONCE)
         for a, b in pairwise([*cuts, len(positions)]):
             part = slice(a, np.searchsorted(positions, positions[b - 1] + self.matching.reach))
-            at, rows = np.repeat(positions[part], sizes[part]), arrays.ranges(firsts[part], sizes[part])
+            at = np.repeat(positions[part], sizes[part])
+            rows = arrays.ranges(firsts[part], sizes[part])
             equal = hashes[at] == self.hashes[rows]
             yield at[equal], rows[equal]
 
@@ -202,7 +203,8 @@ class _ItemIndex:
                 start = np.maximum(stop - self.window[item] - edits, text.starts[row])
                 stop = np.minimum(stop, (text.starts + text.lengths)[row])
                 start, stop = (text.origins[end] - text.margins[row] for end in (start, stop))
-                yield _merged(pa.table(dict(row=row, item=item, edits=edits, start=start, stop=stop)))
+                found = {"row": row, "item": item, "edits": edits, "start": start, "stop": stop}
+                yield _merged(pa.table(found))
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, dict]]:
         """The number of a text and one of `LEAKS`, for every item that leaks into it."""

@@ -272,5 +272,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     untouched, repeated = without(documents, document_key(), affected), affected.where("leads")
     if repeated.isEmpty():
         return untouched
-    leaders = keyed(documents, document_key()).join(broadcast_if_small(repeated), "key", "left_semi")
+    leaders = keyed(documents, document_key()).join(
+        broadcast_if_small(repeated), "key", "left_semi"
+    )
     return untouched.union(leaders.dropDuplicates(["key"]).select("row.*"))

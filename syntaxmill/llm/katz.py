@@ -85,7 +85,7 @@ class KatzModel:
 
 
 def good_turing_discounts(n_with_count: dict[int, int]) -> list[float]:
-    """Katz's factors for the counts 0 to `MAX_DISCOUNTED + 1`; 1 where the data give no valid one."""
+    """Katz's factors for the counts 0 to `MAX_DISCOUNTED + 1`; 1 where none is valid."""
     mass = [c * n_with_count.get(c, 0) for c in range(MAX_DISCOUNTED + 2)]
     factors = [1.0] * len(mass)
     if mass[1] > mass[-1]:
@@ -97,7 +97,7 @@ def good_turing_discounts(n_with_count: dict[int, int]) -> list[float]:
 
 
 class _Grams(NamedTuple):
-    """A block's distinct `keys`, and per order and token the place of the n-gram that ends there."""
+    """A block's distinct `keys`, and per order and token the place of the n-gram it ends."""
 
     keys: np.ndarray
     places: np.ndarray
@@ -292,7 +292,8 @@ def fit(documents: DataFrame, folder: str, order: int = 2) -> KatzModel:
                 store = partial(_store_backoffs, model=model, n=n)
                 deliver(masses, store, "n_contexts bigint")
     summary = {name: value for name, value in vars(model).items() if name != "uri"}
-    spark.createDataFrame(pa.Table.from_pylist([summary]), SUMMARY).write.parquet(f"{folder}/summary")
+    stored = spark.createDataFrame(pa.Table.from_pylist([summary]), SUMMARY)
+    stored.write.parquet(f"{folder}/summary")
     return model
 
 
@@ -309,7 +310,8 @@ def _score_block(block: Block, *answers: np.ndarray, model: KatzModel) -> pa.Tab
         count = known.count[grams.places[n - 1][tokens]]
         seen, mass = count > 0, model.discount(n, count) * count
         if n == 1:
-            return np.log10(np.where(seen, mass, model.freed_for_unknown or 1) / model.unigram_total)
+            mass[~seen] = model.freed_for_unknown or 1
+            return np.log10(mass / model.unigram_total)
         contexts = grams.contexts(n)[tokens]
         result = known.log_backoff[contexts]
         result[~seen] += log_probability(n - 1, tokens[~seen])

@@ -50,6 +50,7 @@ def _segment_keys(line: Column, length: Column, max_edits: int) -> Column:
 def _hashed_lines(documents: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
     """`place`, `digest` and `segments` of every line that is not blank."""
     line, length = F.col("line"), F.col("length")
+    segments = F.when(length >= min_near_chars, _segment_keys(line, length, max_edits))
     return (
         documents.select(once(document_key()).alias("key"), "text")
         .select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -58,14 +59,16 @@ def _hashed_lines(documents: DataFrame, max_edits: int, min_near_chars: int) ->
         .select(
             F.struct("key", "line_no").alias("place"),
             record(a=F.xxhash64(line), b=F.xxhash64(length, line)).alias("digest"),
-            F.when(length >= min_near_chars, _segment_keys(line, length, max_edits)).alias("segments"),
+            segments.alias("segments"),
         )
     )
 
 
 def _by_document(places: DataFrame, *counts: Column) -> DataFrame:
     """Per document `key`, the `line_nos` of some of its lines."""
-    return places.groupBy("place.key").agg(F.collect_set("place.line_no").alias("line_nos"), *counts)
+    return places.groupBy("place.key").agg(
+        F.collect_set("place.line_no").alias("line_nos"), *counts
+    )
 
 
 def _join_side(by_document: DataFrame) -> DataFrame:
@@ -138,12 +141,13 @@ def _variants(suspects: DataFrame, max_edits: int) -> DataFrame:
     after = xor(F.bit_xor(shifted).over(whole), F.bit_xor(shifted).over(so_far))
     # Position -1 of a line's first block stands for deleting nothing.
     first = F.when((number == 0) & (F.size("gaps") == 0), -1).otherwise(0)
+    next_character = F.lead(block, 1, "").over(in_line).substr(1, 1)
     gap = number * BLOCK_CHARS + at
     edited = xor(F.col("others"), hashed(F.overlay(extended, F.lit(""), at + 1, 1)))
     return (
         reduce(DataFrame.unionByName, levels)
         .select("line_id", "gaps", F.posexplode(blocks).alias("number", "block"))
-        .withColumn("extended", F.concat(block, F.left(F.lead(block, 1, "").over(in_line), F.lit(1))))
+        .withColumn("extended", F.concat(block, next_character))
         .withColumns({"others": xor(before, after), "intact": F.bit_xor(kept).over(whole)})
         .select("*", F.explode(F.sequence(first, F.length(block) - 1)).alias("at"))
         .where((at < 0) | (gap >= _last_gap()))
@@ -161,7 +165,9 @@ def _within(line: Column, other: Column, edited: Column, max_edits: int) -> Colu
     Spark's edit distance takes quadratic time even under a bound, so it sees that stretch alone.
     """
     n_before, n_after = edited["start"], F.length(line) - edited["stop"]
-    middles = (F.substring(x, n_before + 1, F.length(x) - n_before - n_after) for x in (line, other))
+    middles = (
+        F.substring(x, n_before + 1, F.length(x) - n_before - n_after) for x in (line, other)
+    )
     return (
         other.startswith(F.left(line, n_before))
         & other.endswith(F.right(line, n_after))

@@ -96,7 +96,9 @@ def _place(batches: Iterator[pa.RecordBatch], capacity: int, n_streams: int) ->
                 current, packer = stream, SumOfSquares(capacity)
             sequence, offset = packer.place(length)
             places[:, i] = sequence * n_streams + stream, offset
-        yield arrays.with_columns(batch.drop_columns("stream"), sequence_id=places[0], offset=places[1])
+        yield arrays.with_columns(
+            batch.drop_columns("stream"), sequence_id=places[0], offset=places[1]
+        )
 
 
 def streams_for(documents: DataFrame) -> int:
@@ -128,16 +130,17 @@ def pack(documents: DataFrame, encoder: Encoder, capacity: int = 2048) -> DataFr
 
 
 def sequences(packed: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
-    """Per `sequence_id` its `ids`, padded to the capacity, and its pieces' `doc_ids` and `lengths`."""
+    """Per `sequence_id` its padded `ids`, and its pieces' `doc_ids` and `lengths`."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
+    padded = F.call_function("rpad", joined, F.lit(capacity * ID_TYPE.itemsize), padding)
     return (
         packed.groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
         .select(
             "sequence_id",
-            F.call_function("rpad", joined, F.lit(capacity * ID_TYPE.itemsize), padding).alias("ids"),
+            padded.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
         )

@@ -68,7 +68,8 @@ class PerfectHashFile:
         self._file, self._slot = file, _slot_type(entry)
         n_levels, self.n_keys = self._read(0, WORD, 2).tolist()
         self._levels = self._read(2 * WORD.itemsize, WORD, n_levels).tolist()
-        self._starts = (2 + n_levels) * WORD.itemsize + CELL.itemsize * arrays.offsets_of(self._levels)
+        header_bytes = (2 + n_levels) * WORD.itemsize
+        self._starts = header_bytes + CELL.itemsize * arrays.offsets_of(self._levels)
 
     def _read(self, start: int, kind: np.dtype, n: int) -> np.ndarray:
         return np.frombuffer(self._file.read_at(n * kind.itemsize, start), kind)

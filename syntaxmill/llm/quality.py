@@ -114,7 +114,9 @@ def statistics(documents: DataFrame, **carried: Column) -> DataFrame:
         "n_distinct_words": F.size(F.array_distinct(words)),
         "n_plain_letters": F.length(F.regexp_replace(text, r"[^\p{Ll}\p{Lo}\p{M}]+", "")),
     }
-    return parts.select("carried.*", *(values[name].cast("long").alias(name) for name in STATISTICS))
+    return parts.select(
+        "carried.*", *(values[name].cast("long").alias(name) for name in STATISTICS)
+    )
 
 
 def _group() -> Column:

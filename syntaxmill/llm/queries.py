@@ -58,7 +58,7 @@ def shard_assignments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's statistics, and whether it is kept among those of its language and source."""
+    """Every document's statistics, and whether it is kept within its language and source."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     verdicts = quality.assess(read(spark, sf_dir, "documents"))
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
@@ -77,7 +77,9 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
             return F.when(kind == "response", measured).otherwise(stated)
 
         n_bytes = of_payload(F.length("payload"), field(warc_writer.PAYLOAD_LENGTH).cast("bigint"))
-        digest = of_payload(F.sha1("payload"), F.substring_index(field("WARC-Payload-Digest"), ":", -1))
+        digest = of_payload(
+            F.sha1("payload"), F.substring_index(field("WARC-Payload-Digest"), ":", -1)
+        )
         return warc_salvage.read_entries(spark, folder).select(
             field(warc_writer.PAGE_ID).cast("bigint").alias("page_id"),
             n_bytes.alias("payload_bytes"),
@@ -119,7 +121,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's place and checksum, read through the index of a newly written token store."""
+    """Every document's place and checksum, read through the index of a new token store."""
 
     def job() -> DataFrame:
         documents, folder = read(spark, sf_dir, "documents"), scoped_folder(spark, "tokens")

@@ -35,7 +35,8 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     low, high = 0.0, 200.0 + 4 * degrees
     while high - low > 1e-9:
         middle = (low + high) / 2
-        low, high = (low, middle) if chi_square_cdf(middle, degrees) > probability else (middle, high)
+        too_high = chi_square_cdf(middle, degrees) > probability
+        low, high = (low, middle) if too_high else (middle, high)
     return high
 
 
@@ -119,7 +120,9 @@ def _concentrate(points: DataFrame, estimates: DataFrame, p: int, support: float
         .agg(*_sums(p))
     )
     outwards = Window.partitionBy(*trial).orderBy("band")
-    total = F.sum("n").over(outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    total = F.sum("n").over(
+        outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
     nearer = F.sum("n").over(outwards.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
     weight = F.least(F.lit(1.0), (F.ceil(total * support) - nearer) / F.col("n"))
     sums = (

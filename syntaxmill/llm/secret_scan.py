@@ -44,7 +44,8 @@ class Rule(NamedTuple):
 BASE_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*"""
+        r"""["']?([A-Za-z0-9+/_.=-]+)""",
         min_chars=8,
         group=2,
     ),

@@ -38,7 +38,8 @@ class _Knowledge(NamedTuple):
         if self.spellings is None:
             return self.required
         return _any_of(
-            _all_of(text[i : i + 3] for i in range(len(text) - 2)) for text in sorted(self.spellings)
+            _all_of(text[i : i + 3] for i in range(len(text) - 2))
+            for text in sorted(self.spellings)
         )
 
 

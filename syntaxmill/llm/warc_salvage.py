@@ -92,7 +92,9 @@ def _digest_fails(labelled: str, content: bytes) -> bool:
     if algorithm not in DIGESTS:
         return False
     actual = hashlib.new(algorithm, content, usedforsecurity=False).digest()
-    spellings = (encode(actual) for encode in (base64.b16encode, base64.b32encode, base64.b64encode))
+    spellings = (
+        encode(actual) for encode in (base64.b16encode, base64.b32encode, base64.b64encode)
+    )
     return all(stated.rstrip("=") != spelt.decode().lower().rstrip("=") for spelt in spellings)
 
 

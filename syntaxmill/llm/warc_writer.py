@@ -38,7 +38,9 @@ def _payloads(pages: DataFrame) -> DataFrame:
 def _record_id(page: Column) -> Column:
     """A name-based UUID, so that a revisit can work out the id of its response."""
     name = F.sha1(F.concat(F.to_json(page), F.col("digest")))
-    return F.regexp_replace(name, "^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", "<urn:uuid:$1-$2-5$3-8$4-$5>")
+    return F.regexp_replace(
+        name, "^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", "<urn:uuid:$1-$2-5$3-8$4-$5>"
+    )
 
 
 def _record(date: str) -> Column:

@@ -117,10 +117,14 @@ def send(blocks: DataFrame, ask: Callable[[Block], pa.Table]) -> DataFrame:
     return blocks.mapInArrow(for_each, PARCELS)
 
 
-def deliver(sent: DataFrame, handle: Callable[[Inbox], pa.Table], schema: str = PARCELS) -> DataFrame:
+def deliver(
+    sent: DataFrame, handle: Callable[[Inbox], pa.Table], schema: str = PARCELS
+) -> DataFrame:
     """Group parcels by shard, and stage what `handle` makes of each shard's."""
     by_shard = sent.repartition(parallelism(sent.sparkSession), "shard").groupBy("shard")
-    return stage(by_shard.applyInArrow(lambda received: handle(Inbox(received)), schema), LARGE_ROWS)
+    return stage(
+        by_shard.applyInArrow(lambda received: handle(Inbox(received)), schema), LARGE_ROWS
+    )
 
 
 def receive(

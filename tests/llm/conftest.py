@@ -18,7 +18,9 @@ def folder():
 def generated(folder):
     """The generated documents as `(doc_id, text, lang, source)`."""
     columns = ["doc_id", "text", "lang", "source"]
-    return list(zip(*pq.read_table(f"{folder}/documents.parquet", columns=columns).to_pydict().values()))
+    return list(
+        zip(*pq.read_table(f"{folder}/documents.parquet", columns=columns).to_pydict().values())
+    )
 
 
 @pytest.fixture(scope="session")

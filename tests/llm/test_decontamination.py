@@ -23,7 +23,9 @@ def brute_force(rows, items, matching):
                 yield doc_id, item_id, edits
 
 
-@pytest.mark.parametrize("matching", [Matching(20, 3, 3, 8), Matching(16, 0, 5, 5), Matching(18, 5, 2, 12)])
+@pytest.mark.parametrize(
+    "matching", [Matching(20, 3, 3, 8), Matching(16, 0, 5, 5), Matching(18, 5, 2, 12)]
+)
 def test_equals_aligning_every_window_everywhere(spark, monkeypatch, matching):
     for name, size in ("HITS_AT_ONCE", 50), ("WINDOWS_AT_ONCE", 64), ("BENCHMARK_BYTES", 400):
         monkeypatch.setattr(decontamination, name, size)
@@ -77,8 +79,12 @@ def test_a_budget_that_the_lemma_cannot_filter_is_refused():
 
 def test_query_finds_the_copied_items_and_little_else(spark, folder, generated):
     items = pq.read_table(f"{folder}/benchmark.parquet")["text"].to_pylist()
-    flagged = {row.doc_id for row in queries.benchmark_leaks(spark, folder).collect() if row.contaminated}
+    flagged = {
+        row.doc_id for row in queries.benchmark_leaks(spark, folder).collect() if row.contaminated
+    }
     pieces = [item[i : i + 30].lower() for item in items for i in range(0, len(item) - 30, 10)]
-    assert set() < {i for i, text, *_ in generated if any(item in text for item in items)} <= flagged
+    assert set() < {
+        i for i, text, *_ in generated if any(item in text for item in items)
+    } <= flagged
     for doc_id, text, *_ in generated:
         assert doc_id not in flagged or any(piece in text.lower() for piece in pieces)

@@ -16,7 +16,9 @@ TEXTS = st.lists(st.none() | st.text("ab é\t\n\x0b\x0c\r\x1c\x85\xa0"), min_siz
 @settings(deadline=None)
 def test_slices_and_words_cover_every_text(texts, n_bytes):
     found = []
-    for rows in arrays.text_slices([pa.record_batch({"text": pa.array(texts, pa.string())})], n_bytes):
+    for rows in arrays.text_slices(
+        [pa.record_batch({"text": pa.array(texts, pa.string())})], n_bytes
+    ):
         vocabulary, codes, lengths = arrays.split_words(rows["text"])
         found += [list(words) for words in np.split(vocabulary[codes], np.cumsum(lengths)[:-1])]
     assert found == [words_of(text) for text in texts]

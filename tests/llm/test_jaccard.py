@@ -39,7 +39,9 @@ def reworded(text, n_words, draw):
 def test_equals_comparing_all_pairs(spark, monkeypatch, width, min_percent):
     monkeypatch.setattr(word_blocks, "BLOCK_BYTES", 10_000)
     draw = random.Random(width)
-    texts = [" ".join(draw.choices("abcdefghijklmnopqrstuv", k=draw.randint(1, 12))) for _ in range(250)]
+    texts = [
+        " ".join(draw.choices("abcdefghijklmnopqrstuv", k=draw.randint(1, 12))) for _ in range(250)
+    ]
     family = [prose(n, 100) for n in range(5)]
     for _ in range(120):
         family.append(reworded(draw.choice(family), draw.randint(0, 3), draw))

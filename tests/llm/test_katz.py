@@ -51,7 +51,9 @@ def assert_scores(found, rows, training_texts, order):
 
     def scores(doc_id, text, *_):
         tokens = [END, *lower_words_of(text), END]
-        steps = [(tuple(tokens[max(0, i - order + 1) : i]), tokens[i]) for i in range(1, len(tokens))]
+        steps = [
+            (tuple(tokens[max(0, i - order + 1) : i]), tokens[i]) for i in range(1, len(tokens))
+        ]
         return (
             doc_id,
             len(steps),
@@ -63,14 +65,18 @@ def assert_scores(found, rows, training_texts, order):
     def in_order(results):
         return sorted(map(tuple, results), key=lambda row: (repr(row[:3]), row[3]))
 
-    for actual, expected in zip(in_order(found), in_order(scores(*row) for row in rows), strict=True):
+    for actual, expected in zip(
+        in_order(found), in_order(scores(*row) for row in rows), strict=True
+    ):
         assert actual[:3] == expected[:3] and actual[3:] == pytest.approx(expected[3:], rel=1e-9)
 
 
 @pytest.mark.parametrize("order", [1, 2, 4])
 def test_scores_equal_the_definition(spark, tmp_path, monkeypatch, order):
     monkeypatch.setattr(word_blocks, "BLOCK_BYTES", 20_000)
-    training = [(n, prose(n, n % 70)) for n in range(100, 400)] + [(0, "always so")] * 9 + [(0, None)]
+    training = (
+        [(n, prose(n, n % 70)) for n in range(100, 400)] + [(0, "always so")] * 9 + [(0, None)]
+    )
     rows = ODD_ROWS + training[::7] + [(n, prose(n, 50)) for n in range(20)] + [(0, "always th so")]
     katz.fit(table(spark, training), str(tmp_path), order)
     found = katz.score(table(spark, rows), katz.load_model(spark, str(tmp_path))).collect()
@@ -98,7 +104,9 @@ def test_training_on_empty_texts_alone(spark, tmp_path):
 def test_query_beats_word_frequencies_on_held_out_texts(spark, folder, generated):
     result = queries.language_model_scores(spark, folder)
     training = {i: text for i, text, *_ in generated if zlib.crc32(str(i).encode()) % 10}
-    assert_scores(result.drop("held_out", "train_tokens").collect(), generated, training.values(), 2)
+    assert_scores(
+        result.drop("held_out", "train_tokens").collect(), generated, training.values(), 2
+    )
     held_out = result.where("held_out").collect()
     assert {row.doc_id for row in held_out} == {row[0] for row in generated} - set(training)
     assert held_out[0].train_tokens == sum(len(lower_words_of(t)) + 1 for t in training.values())

@@ -49,7 +49,9 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least():
 def test_odd_rows_are_packed_whole_whatever_their_partitioning(spark, ids_of, monkeypatch):
     monkeypatch.setattr(packing, "DOCUMENTS_PER_STREAM", 30)
     rows = ODD_ROWS + [(n, prose(n, n % 50)) for n in range(20, 100)]
-    packed, again = (packing.pack(table(spark, rows, n), queries.word_encoder(), 64) for n in (1, 5))
+    packed, again = (
+        packing.pack(table(spark, rows, n), queries.word_encoder(), 64) for n in (1, 5)
+    )
     pieces = packed.collect()
     assert ordered(pieces) == ordered(again.collect())
     assert ordered(piece[:5] for piece in pieces) == ordered(expected_pieces(rows, ids_of, 64))

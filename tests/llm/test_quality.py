@@ -26,7 +26,9 @@ def test_statistics_of_repetitive_texts(spark):
     pieces = ["a ", "a ", "a\n", "b# ", "\t", "\r\n"]
     rows = [(n, "".join(draw.choices(pieces, k=n))) for n in range(120)]
     found = quality.statistics(table(spark, rows), id=F.col("doc_id")).collect()
-    assert ordered(row[:6] for row in found) == ordered((n, *base_statistics(t)[:5]) for n, t in rows)
+    assert ordered(row[:6] for row in found) == ordered(
+        (n, *base_statistics(t)[:5]) for n, t in rows
+    )
 
 
 def test_chi_square_quantiles_are_those_of_the_tables():

@@ -27,7 +27,9 @@ MADE_UP = {
 }
 
 PATTERNS = st.recursive(
-    st.sampled_from(["a", "B", "é", "ab", "abB", "Bab", "[ab]", "[A-B]", "[^a]", ".", r"\b", "(?=a)"]),
+    st.sampled_from(
+        ["a", "B", "é", "ab", "abB", "Bab", "[ab]", "[A-B]", "[^a]", ".", r"\b", "(?=a)"]
+    ),
     lambda inner: st.lists(inner, min_size=2, max_size=4).map("".join)
     | st.builds("(?:{}|{})".format, inner, inner)
     | st.builds("({}){}".format, inner, st.sampled_from(["?", "*", "+", "{2}", "{2,3}", "{4}"]))
@@ -68,7 +70,9 @@ def test_the_index_narrows_the_candidates():
     texts = ["an apikey", "API_KEY", "api key", "tok", "en", "a token", None]
     assert candidates("(?i)(token|api_?key)", texts) == [0, 1, 5]
     assert candidates("to|api", texts) == list(range(7))
-    assert [rule.kind for rule in DEFAULT_RULES if trigram_query(rule.pattern) == ANYTHING] == ["hex"]
+    assert [
+        rule.kind for rule in DEFAULT_RULES if trigram_query(rule.pattern) == ANYTHING
+    ] == ["hex"]
 
 
 @pytest.mark.parametrize("kind", MADE_UP)
@@ -98,7 +102,9 @@ def test_no_rows(spark):
 def test_query(spark, folder, generated):
     def row(doc_id, text, *_):
         base = spans_of(text, [*DEFAULT_RULES[:2], Rule("hex", "[0-9a-f]+", 32)])
-        listed = [",".join(":".join(map(str, s)) for s in spans) for spans in (base, spans_of(text))]
+        listed = [
+            ",".join(":".join(map(str, s)) for s in spans) for spans in (base, spans_of(text))
+        ]
         counts = (sum(span[0] == kind for span in base) for kind in ("assign", "access", "hex"))
         return doc_id, *counts, hashlib.sha256(listed[0].encode()).hexdigest(), listed[1]
 

@@ -12,7 +12,9 @@ from syntaxmill.llm.encoding import LATIN_LETTERS, Encoder, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, prose, table
 
 AWKWARD = [" ", "\n", "\x1c", "\x85", "\xa0", "'s", "'", ".", "!?", "́", "Σ", "<|endoftext|>"]
-TEXTS = st.lists(st.sampled_from(AWKWARD) | st.text(LATIN_LETTERS, max_size=6) | st.text(max_size=2))
+TEXTS = st.lists(
+    st.sampled_from(AWKWARD) | st.text(LATIN_LETTERS, max_size=6) | st.text(max_size=2)
+)
 
 
 def encoded(encoder, texts):

@@ -112,7 +112,9 @@ def test_odd_pages_make_the_round_trip(spark, tmp_path):
     assert write_archives(pages, folder, date=datetime(2020, 1, 2, tzinfo=UTC)) == len(rows)
     records, gaps = (rows.collect() for rows in salvage(spark, folder))
     assert gaps == []
-    found = [(r.fields.get("warc-page-id"), r.fields["warc-type"], r.payload.decode()) for r in records]
+    found = [
+        (r.fields.get("warc-page-id"), r.fields["warc-type"], r.payload.decode()) for r in records
+    ]
     revisits = [("1", "revisit", ""), (None, "revisit", "")]
     responses = [(str(i), "response", html or "") for i, _, html in rows if i not in (1, None)]
     assert ordered(found) == ordered(revisits + responses)
