@@ -2,7 +2,8 @@
 
 import struct
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from io import BytesIO
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -91,14 +92,21 @@ def narrowed(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
 
 
+def _planes(array: np.ndarray) -> np.ndarray:
+    return array.view(np.uint8).reshape(-1, array.itemsize).T
+
+
 def pack(*arrays: np.ndarray) -> bytes:
-    """Arrays as one value. Bytes of equal significance are compressed together."""
-    stream = zstandard.ZstdCompressor(level=1).compressobj()
-    parts = []
-    for array in map(np.ascontiguousarray, arrays):
+    """Arrays as one value. Bytes of equal significance are compressed together.
+
+    Fractions hardly compress, so only those that are not zero are stored, followed by a mask.
+    """
+    stream, parts = zstandard.ZstdCompressor(level=1).compressobj(), []
+    stored = ((x[x != 0], x != 0) if x.dtype.kind == "f" else (x,) for x in arrays)
+    for array in map(np.ascontiguousarray, chain.from_iterable(stored)):
         header = struct.pack(_ARRAY_HEADER, array.dtype.char.encode(), len(array))
         parts.append(stream.compress(header))
-        for plane in array.view(np.uint8).reshape(-1, array.itemsize).T:
+        for plane in _planes(array):
             parts.append(stream.compress(plane.tobytes()))
             parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, stream.flush()])
@@ -106,15 +114,21 @@ def pack(*arrays: np.ndarray) -> bytes:
 
 def unpack(packed: bytes) -> list[np.ndarray]:
     """The arrays that `pack` was given."""
-    data = zstandard.ZstdDecompressor().decompressobj().decompress(packed)
-    arrays, at = [], 0
-    while at < len(data):
-        kind, length = struct.unpack_from(_ARRAY_HEADER, data, at)
-        at += struct.calcsize(_ARRAY_HEADER)
+    stream, arrays = BytesIO(zstandard.ZstdDecompressor().decompressobj().decompress(packed)), []
+
+    def read_array() -> np.ndarray:
+        kind, length = struct.unpack(_ARRAY_HEADER, stream.read(struct.calcsize(_ARRAY_HEADER)))
         array = np.empty(length, kind.decode())
-        for plane in array.view(np.uint8).reshape(-1, array.itemsize).T:
-            plane[:] = np.frombuffer(data, np.uint8, length, at)
-            at += length
+        for plane in _planes(array):
+            plane[:] = np.frombuffer(stream.read(length), np.uint8)
+        return array
+
+    while stream.tell() < len(stream.getvalue()):
+        array = read_array()
+        if array.dtype.kind == "f":
+            values, mask = array, read_array()
+            array = np.zeros(len(mask), values.dtype)
+            array[mask] = values
         arrays.append(array)
     return arrays
 

@@ -11,11 +11,13 @@ Nothing is sampled or estimated, and no step before the count loses a link:
 - Linked sets have their first common shingle early in both, so only such pairs are counted.
 - Each set is first counted against the most typical set of each of its early shingles. Pairs
   which those links connect already are skipped, so many near copies cost as many counts, not their
-  square. All remaining pairs are then counted.
+  square. All remaining pairs are then counted. Where those are many they come in growing
+  portions, so that the links of each portion spare the next.
 """
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +37,11 @@ from syntaxmill.llm.tables import (
 )
 from syntaxmill.llm.word_blocks import (
     Block,
-    Inbox,
+    Keyed,
     deliver,
-    parcels,
     receive,
+    routes_for,
     send,
-    shards_for,
     store_blocks,
 )
 from syntaxmill.operators.skew import look_up, never_broadcast
@@ -49,6 +50,8 @@ from syntaxmill.operators.skew import look_up, never_broadcast
 HASH_BITS, MAX_TIER = 58, 31
 # A fragment is a range of ranks: half of the shingles of one such logarithm.
 FRAGMENT_SHIFT = HASH_BITS - 1
+# The pairs per set and shingle in the first portion of the remaining pairs, and how portions grow.
+FIRST_PORTION, PORTION_GROWTH = 32, 4
 
 
 @dataclass(frozen=True)
@@ -80,16 +83,14 @@ def _shingles(block: Block, width: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return keys, (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
 
 
-def _local_frequencies(block: Block, width: int, n_shards: int) -> pa.Table:
+def _local_frequencies(block: Block, width: int) -> Keyed:
     keys, _, places = _shingles(block, width)
-    return parcels(block, n_shards, keys, arrays.narrowed(np.bincount(places)))
+    return keys, arrays.narrowed(np.bincount(places))
 
 
-def _tiers(inbox: Inbox) -> pa.Table:
-    """Tell each block the logarithm of the number of documents that hold each of its shingles."""
-    _, places = arrays.numbered(inbox.keys, in_sorted_runs=True)
-    tiers = np.minimum(np.log2(np.bincount(places, inbox.values[0])), MAX_TIER).astype(np.uint8)
-    return inbox.reply(lambda part: (tiers[places[part]],))
+def _tiers(shard: int, keys: np.ndarray, frequencies: np.ndarray) -> tuple[np.ndarray]:
+    """The logarithm of the number of documents that hold each shingle."""
+    return (np.minimum(np.log2(frequencies, dtype=float), MAX_TIER).astype(np.uint8),)
 
 
 def _profile(block: Block, tiers: np.ndarray, similarity: Similarity) -> pa.Table:
@@ -122,8 +123,9 @@ def _profile(block: Block, tiers: np.ndarray, similarity: Similarity) -> pa.Tabl
 def _profiles(documents: DataFrame, similarity: Similarity) -> DataFrame:
     texts = documents.select(document_key().alias("key"), "text")
     blocks = store_blocks(texts)
-    ask = partial(_local_frequencies, width=similarity.width, n_shards=shards_for(blocks))
-    replies = deliver(send(blocks, ask), _tiers)
+    routes = routes_for(blocks)
+    counted = send(blocks, routes, partial(_local_frequencies, width=similarity.width))
+    replies = deliver(counted, routes, _tiers)
     key = texts.select("key").schema.toDDL()
     schema = f"{key}, size bigint, digest binary, segments array<array<bigint>>"
     return receive(blocks, replies, partial(_profile, similarity=similarity), schema)
@@ -182,25 +184,32 @@ def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
     )
 
 
-def _unsettled(meetings: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every `member` beside each `other` set of its rank that is not yet in its component.
-
-    One of any two such sets is outside the rank's largest component, so the join starts from
-    those, and never goes through the pairs within that component.
-    """
-    members = meetings.select("rank", "member", F.col("member.node").alias("component"))
-    members = relabel(members, labels, "component")
-    divided = stage(
+def _divided(members: DataFrame) -> DataFrame:
+    """The members of the ranks that have several components, and `n_outside` their `largest`."""
+    outside = (F.sum("count") - F.max("count")).alias("n_outside")
+    ranks = stage(
         members.groupBy("rank", "component")
         .count()
         .groupBy("rank")
-        .agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("n"))
-        .where("n > 1")
+        .agg(F.max_by("component", "count").alias("largest"), outside)
+        .where("n_outside > 0")
     )
-    members = stage(members.join(broadcast_if_small(divided), "rank"))
-    others = members.selectExpr("rank", "member AS other", "component AS other_component")
-    outsiders = members.where("component != largest")
-    return outsiders.join(never_broadcast(others), "rank").where("component != other_component")
+    return stage(members.join(broadcast_if_small(ranks), "rank"))
+
+
+def _portion(members: DataFrame, size: int) -> DataFrame:
+    """Each `member` outside its rank's largest component, beside `other` sets of other components.
+
+    One of any two such sets is outside it, so the join never goes through the pairs within that
+    component. A rank with at most `size` outside gets all its pairs, and is then settled. Any other
+    gets about `size` for each of its members, and stays for the next portion.
+    """
+    lot = F.pmod(F.xxhash64("member.node"), 2**30) / 2**30
+    others = members.where(lot * F.col("n_outside") < size).selectExpr(
+        "rank", "member AS other", "component AS other_component"
+    )
+    outside = members.where("component != largest")
+    return outside.join(never_broadcast(others), "rank").where("component != other_component")
 
 
 def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -214,16 +223,24 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .drop("n")
     )
     meetings = stage(early.join(broadcast_if_small(hubs), "rank"))
-    spokes = stage(_candidates(meetings, "hub", similarity))
-    labels = connected_components(stage(_links(spokes, sets, similarity)))
-    found = relabel(sets.selectExpr("digest", "first", "node AS component"), labels, "component")
-
-    others = _candidates(_unsettled(meetings, labels), "other", similarity)
-    others = stage(others.join(never_broadcast(spokes), ["a", "b"], "left_anti"))
-    if others.isEmpty():
-        return found
-    bridges = stage(relabel(_links(others, sets, similarity), labels, "a", "b"))
-    return relabel(found, connected_components(bridges), "component")
+    members = meetings.selectExpr("rank", "member", "member.node AS component")
+    found = sets.selectExpr("digest", "first", "node", "node AS component")
+    pairs = counted = stage(_candidates(meetings, "hub", similarity))
+    for size in (FIRST_PORTION * PORTION_GROWTH**n for n in count()):
+        if not pairs.isEmpty():
+            links = _links(pairs, sets, similarity)
+            if size > FIRST_PORTION:
+                links = relabel(links, found.selectExpr("node", "component AS label"), "a", "b")
+            labels = connected_components(stage(links))
+            found = stage(relabel(found, labels, "component"))
+            members = relabel(members, labels, "component")
+        if members.isEmpty():
+            return found
+        divided = _divided(members)
+        pairs = _candidates(_portion(divided, size), "other", similarity)
+        pairs = stage(pairs.join(never_broadcast(counted), ["a", "b"], "left_anti"))
+        members = divided.where(F.col("n_outside") > size).select(members.columns)
+        counted = counted.union(pairs)
 
 
 def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -235,7 +252,7 @@ def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.min("key").alias("first"), F.first("segments").alias("segments"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    components = stage(_components(sets, similarity))
+    components = _components(sets, similarity)
     leaders = components.groupBy("component").agg(F.min("first").alias("leader"))
     led = stage(look_up(components, leaders, ["component"]).select("digest", "leader"))
     alone = profiles.where(F.col("digest").isNull()).selectExpr("key", "size", "key AS leader")

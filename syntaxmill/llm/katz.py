@@ -28,14 +28,14 @@ from syntaxmill.llm import arrays
 from syntaxmill.llm.files import claim_folder, create_file, open_file
 from syntaxmill.llm.tables import stage_result
 from syntaxmill.llm.word_blocks import (
-    PARCELS,
     Block,
-    Inbox,
+    Keyed,
+    Routes,
     deliver,
-    parcels,
     receive,
+    routes_for,
     send,
-    shards_for,
+    send_again,
     store_blocks,
 )
 from syntaxmill.scratch import staging_scope
@@ -49,7 +49,7 @@ NO_GRAM, END = 0, 1
 
 COUNTS = "key bigint, order tinyint, count bigint, shard int"
 SUMMARY = (
-    "order int, n_shards int, n_tokens bigint, vocabulary_size bigint, "
+    "order int, routes array<int>, n_tokens bigint, vocabulary_size bigint, "
     "discounts array<array<double>>, freed_for_unknown double"
 )
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
@@ -64,7 +64,7 @@ class KatzModel:
 
     uri: str
     order: int
-    n_shards: int
+    routes: Routes
     n_tokens: int = 0
     vocabulary_size: int = 0
     discounts: tuple = ()
@@ -75,7 +75,7 @@ class KatzModel:
         return self.n_tokens + (self.freed_for_unknown == 0)
 
     def discount(self, n: int, counts: np.ndarray) -> np.ndarray:
-        return np.take(self.discounts[n - 1], counts, mode="clip")
+        return np.take(self.discounts[n - 1], counts.astype(np.intp), mode="clip")
 
     def counts_file(self, shard: int) -> str:
         return f"{self.uri}/counts/shard={shard}/part.parquet"
@@ -133,20 +133,8 @@ class _Known(NamedTuple):
     reserved: np.ndarray
     log_backoff: np.ndarray
 
-    def sparse(self, part: slice) -> tuple[np.ndarray, ...]:
-        weighted = self.log_backoff[part] != 0
-        count = arrays.narrowed(self.count[part])
-        return count, self.reserved[part], weighted, self.log_backoff[part][weighted]
-
-    @classmethod
-    def from_sparse(cls, *answers: np.ndarray) -> "_Known":
-        count, reserved, weighted, weights = answers
-        log_backoff = np.zeros(len(count))
-        log_backoff[weighted] = weights
-        return cls(count.astype(np.int64), reserved, log_backoff)
-
     def total(self, contexts: np.ndarray) -> np.ndarray:
-        return self.count[contexts] + self.reserved[contexts]
+        return self.count[contexts] + self.reserved[contexts].astype(float)
 
 
 def _write_part(uri: str, keys: np.ndarray, **columns: np.ndarray) -> None:
@@ -172,25 +160,21 @@ def _find(uri: str, keys: np.ndarray, **into: np.ndarray) -> None:
             column[found] = part[name].to_numpy()[rows[found]]
 
 
-def _local_counts(block: Block, model: KatzModel) -> pa.Table:
-    grams = _Grams.of(block, model.order)
-    orders, counts = np.zeros(len(grams.keys), np.int8), np.zeros(len(grams.keys), np.int64)
-    for n, places in enumerate(grams.places, 1):
-        orders[places] = n
-        counts += np.bincount(places, minlength=len(counts))
-    orders[NO_GRAM] = counts[NO_GRAM] = 0
-    return parcels(block, model.n_shards, grams.keys, orders, arrays.narrowed(counts))
+def _local_counts(block: Block, order: int) -> Keyed:
+    """A block's n-grams, with their counts under each order."""
+    grams = _Grams.of(block, order)
+    counts = [np.bincount(places, minlength=len(grams.keys)) for places in grams.places]
+    return grams.keys, *(arrays.narrowed(own * (grams.keys != NO_GRAM)) for own in counts)
 
 
-def _store_counts(inbox: Inbox, model: KatzModel) -> pa.Table:
-    """Sum and store one shard's counts, and tell each block those of its own n-grams."""
-    keys, places = arrays.numbered(inbox.keys, in_sorted_runs=True)
-    orders = np.zeros(len(keys), np.int8)
-    orders[places] = inbox.values[0]
-    counts = np.bincount(places, inbox.values[1]).astype(np.int64)
-    _write_part(model.counts_file(inbox.shard), keys, order=orders, count=counts)
-    known = _Known(counts[places], np.zeros(len(places), bool), np.zeros(len(places)))
-    return inbox.reply(known.sparse)
+def _store_counts(shard: int, keys: np.ndarray, *by_order: np.ndarray, model: KatzModel) -> _Known:
+    """Store one shard's counts, and tell each block those of its own n-grams."""
+    counts, orders = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int8)
+    for n, own in enumerate(by_order, 1):
+        counts += own.astype(np.int64)
+        orders[own > 0] = n
+    _write_part(model.counts_file(shard), keys, order=orders, count=counts)
+    return _Known(arrays.narrowed(counts), np.zeros(len(keys), bool), np.zeros(len(keys)))
 
 
 def _with_discounts(spark: SparkSession, folder: str, model: KatzModel) -> KatzModel:
@@ -217,12 +201,12 @@ def _with_discounts(spark: SparkSession, folder: str, model: KatzModel) -> KatzM
     )
 
 
-def _local_masses(block: Block, *answers: np.ndarray, model: KatzModel, n: int) -> pa.Table:
+def _local_masses(block: Block, *answers: np.ndarray, model: KatzModel, n: int) -> Keyed:
     """Per context, a block's part of the count that is freed, and of the lower-order mass taken.
 
     An n-gram of count c must enter the second sum once, so each occurrence adds a c-th of it.
     """
-    grams, known = _Grams.of(block, model.order), _Known.from_sparse(*answers)
+    grams, known = _Grams.of(block, model.order), _Known(*answers)
     whole = grams.places[n - 1] != NO_GRAM
     contexts = grams.contexts(n)[whole]
     count, shorter = (known.count[grams.places[k - 1][whole]] for k in (n, n - 1))
@@ -231,36 +215,31 @@ def _local_masses(block: Block, *answers: np.ndarray, model: KatzModel, n: int)
     taken = np.bincount(contexts, model.discount(n - 1, shorter) * shorter / below / count)
     uses = np.bincount(contexts)
     used = np.flatnonzero(uses)
-    sums = arrays.narrowed(uses[used]), freed[used], taken[used]
-    return parcels(block, model.n_shards, grams.keys[used], *sums)
+    return grams.keys[used], arrays.narrowed(uses[used]), freed[used], taken[used]
 
 
-def _store_backoffs(inbox: Inbox, model: KatzModel, n: int) -> pa.Table:
-    keys, places = arrays.numbered(inbox.keys, in_sorted_runs=True)
-    count, freed, taken = (np.bincount(places, value) for value in inbox.values)
+def _store_backoffs(shard: int, keys: np.ndarray, *sums: np.ndarray, model: KatzModel, n: int):
+    count, freed, taken = sums
     reserved = freed == 0
-    log_backoff = np.log10((freed + reserved) / (count + reserved) / (1 - taken))
-    uri = model.contexts_file(n, inbox.shard)
-    _write_part(uri, keys, reserved=reserved, log_backoff=log_backoff)
-    return pa.table({"n_contexts": [len(keys)]})
+    log_backoff = np.log10((freed + reserved) / (count.astype(float) + reserved) / (1 - taken))
+    _write_part(model.contexts_file(n, shard), keys, reserved=reserved, log_backoff=log_backoff)
+    return ()
 
 
 def _look_up(blocks: DataFrame, model: KatzModel, weighted_up_to: int) -> DataFrame:
     """Replies with the counts of all n-grams, and the contexts' weights up to an order."""
 
-    def ask(block: Block) -> pa.Table:
-        return parcels(block, model.n_shards, _Grams.of(block, model.order).keys)
-
-    def answer(inbox: Inbox) -> pa.Table:
-        known = _Known(*(np.zeros(len(inbox.keys), kind) for kind in (np.int64, bool, float)))
-        if model.n_tokens:
-            _find(model.counts_file(inbox.shard), inbox.keys, count=known.count)
+    def answer(shard: int, keys: np.ndarray) -> _Known:
+        count, reserved, log_backoff = (np.zeros(len(keys), kind) for kind in (int, bool, float))
+        if model.n_tokens and len(keys):
+            _find(model.counts_file(shard), keys, count=count)
             for n in range(2, weighted_up_to + 1):
-                uri = model.contexts_file(n, inbox.shard)
-                _find(uri, inbox.keys, reserved=known.reserved, log_backoff=known.log_backoff)
-        return inbox.reply(known.sparse)
+                uri = model.contexts_file(n, shard)
+                _find(uri, keys, reserved=reserved, log_backoff=log_backoff)
+        return _Known(arrays.narrowed(count), reserved, log_backoff)
 
-    return deliver(send(blocks, ask), answer)
+    asked = send(blocks, model.routes, lambda block: (_Grams.of(block, model.order).keys,))
+    return deliver(asked, model.routes, answer)
 
 
 def _blocks_of(documents: DataFrame) -> DataFrame:
@@ -279,18 +258,17 @@ def fit(documents: DataFrame, folder: str, order: int = 2) -> KatzModel:
     uri = claim_folder(spark, folder)
     with staging_scope(spark):
         blocks = _blocks_of(documents)
-        n_shards = shards_for(blocks, order)
-        model = KatzModel(uri, order, n_shards, discounts=[good_turing_discounts({})] * order)
+        routes = routes_for(blocks, order)
+        model = KatzModel(uri, order, routes, discounts=[good_turing_discounts({})] * order)
         if not blocks.select("block_id").isEmpty():
-            counted = send(blocks, partial(_local_counts, model=model))
-            replies = deliver(counted, partial(_store_counts, model=model))
+            counted = send(blocks, routes, partial(_local_counts, order=order))
+            replies = deliver(counted, routes, partial(_store_counts, model=model))
             model = _with_discounts(spark, folder, model)
             for n in range(2, order + 1):
                 replies = replies if n == 2 else _look_up(blocks, model, n - 1)
                 weigh = partial(_local_masses, model=model, n=n)
-                masses = receive(blocks, replies, weigh, PARCELS)
-                store = partial(_store_backoffs, model=model, n=n)
-                deliver(masses, store, "n_contexts bigint")
+                masses = send_again(blocks, replies, routes, weigh)
+                deliver(masses, routes, partial(_store_backoffs, model=model, n=n))
     summary = {name: value for name, value in vars(model).items() if name != "uri"}
     stored = spark.createDataFrame(pa.Table.from_pylist([summary]), SUMMARY)
     stored.write.parquet(f"{folder}/summary")
@@ -300,11 +278,12 @@ def fit(documents: DataFrame, folder: str, order: int = 2) -> KatzModel:
 def load_model(spark: SparkSession, folder: str) -> KatzModel:
     """The model that `fit` wrote to a folder."""
     summary = spark.read.schema(SUMMARY).parquet(f"{folder}/summary").first()
-    return KatzModel(qualified_uri(spark, folder), **summary.asDict())
+    fields = summary.asDict() | {"routes": Routes(*summary.routes)}
+    return KatzModel(qualified_uri(spark, folder), **fields)
 
 
 def _score_block(block: Block, *answers: np.ndarray, model: KatzModel) -> pa.Table:
-    grams, known = _Grams.of(block, model.order), _Known.from_sparse(*answers)
+    grams, known = _Grams.of(block, model.order), _Known(*answers)
 
     def log_probability(n: int, tokens: np.ndarray) -> np.ndarray:
         count = known.count[grams.places[n - 1][tokens]]

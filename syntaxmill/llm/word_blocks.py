@@ -1,13 +1,16 @@
 """Corpus-wide n-gram lookups that shuffle packed arrays instead of a row per n-gram.
 
 The corpus is stored as blocks of about a million hashed words. A block sends each of its distinct
-keys once to the shard that owns that range of keys, the shard answers in the same order, and the
-answers are grouped with the block again. However frequent an n-gram is, its shard gets it once per
-block, so there are no hot keys; and a key costs about six bytes of shuffle.
+keys once towards the shard that owns that range of keys, the shard answers in the same order, and
+the answers are grouped with the block again. However frequent an n-gram is, a block sends it once,
+so there are no hot keys; and a key costs about six bytes of shuffle.
+
+No sender cuts its keys into more than `MAX_FAN_OUT` parcels. Where there are more shards than that,
+keys are summed in a tree of aggregations, so the number of parcels stays linear in the corpus.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -16,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from syntaxmill.llm import arrays
@@ -25,13 +28,16 @@ from syntaxmill.session import parallelism
 
 BLOCK_BYTES = 8 * 2**20
 KEYS_PER_SHARD = 2_000_000
-PARCELS = "block_id bigint, shard int, content binary"
+MAX_FAN_OUT = 1024
+PARCELS = "sender bigint, receiver bigint, content binary"
+
+# Distinct keys in ascending order, followed by any values for them.
+Keyed = tuple[np.ndarray, ...]
 
 
 class Block(NamedTuple):
     """Some documents: their other columns, their numbers of words, and the words' hashes."""
 
-    block_id: int
     rows: pa.RecordBatch
     lengths: np.ndarray
     words: np.ndarray
@@ -42,7 +48,7 @@ def _encode(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Reco
         vocabulary, codes, lengths = arrays.split_words(pc.ascii_lower(rows["text"]))
         hashes = map(xxhash.xxh3_64_intdigest, map(str.encode, vocabulary))
         hashes = np.fromiter(hashes, np.uint64, len(vocabulary))
-        # Frequent words get the small numbers, and the rest stay in order: both compress well.
+        # Frequent words get the small numbers, which compress well.
         by_use = np.argsort(-np.bincount(codes, minlength=len(hashes)), stable=True)
         codes = arrays.narrowed(np.argsort(by_use))[codes]
         yield pa.record_batch(
@@ -57,7 +63,7 @@ def _encode(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Reco
 def _decode(stored: pa.Table | pa.RecordBatch, i: int) -> Block:
     lengths, hashes, codes = arrays.unpack(stored["words"][i].as_py())
     rows = arrays.unpack_rows(stored["rows"][i].as_py())
-    return Block(stored["block_id"][i].as_py(), rows, lengths, hashes[codes])
+    return Block(rows, lengths, hashes[codes])
 
 
 def store_blocks(documents: DataFrame) -> DataFrame:
@@ -67,77 +73,142 @@ def store_blocks(documents: DataFrame) -> DataFrame:
     return stage(blocks.withColumn("block_id", F.monotonically_increasing_id()), LARGE_ROWS)
 
 
-def shards_for(blocks: DataFrame, keys_per_word: int = 1) -> int:
-    """Enough shards to use the cluster and for none to get more than about `KEYS_PER_SHARD`."""
-    n_keys = keys_per_word * (blocks.agg(F.sum("n_tokens")).first()[0] or 0)
-    return max(parallelism(blocks.sparkSession), math.ceil(n_keys / KEYS_PER_SHARD))
+class Routes(NamedTuple):
+    """A tree of `depth` aggregations, each of which divides a range of keys by `fan_out`.
+
+    Every level has as many groups as there are shards. After `hop` levels, group g holds the keys
+    of the `span(hop)` shards around shard g, from one in so many of the senders.
+    """
+
+    fan_out: int
+    depth: int
+
+    @property
+    def n_shards(self) -> int:
+        return self.span(0)
+
+    def span(self, hop: int) -> int:
+        return self.fan_out ** (self.depth - hop)
 
+    def parcels(self, sender: int, hop: int, keys: np.ndarray, *values: np.ndarray) -> pa.Table:
+        """The `PARCELS` that a block, or a group after some hops, sends on."""
+        group = sender if hop else xxhash.xxh3_64_intdigest(str(sender).encode()) % self.n_shards
+        shards = group - group % self.span(hop) + np.arange(self.fan_out) * self.span(hop + 1)
+        lowest = shards.astype(np.uint64) * np.uint64((2**64 - 1) // self.n_shards)
+        contents = [
+            arrays.pack(np.diff(keys[a:b], prepend=np.uint64(0)), *(value[a:b] for value in values))
+            for a, b in pairwise([*np.searchsorted(keys, lowest), len(keys)])
+        ]
+        senders, receivers = np.full(self.fan_out, sender), shards + group % self.span(hop + 1)
+        return pa.table({"sender": senders, "receiver": receivers, "content": contents})
 
-def parcels(block: Block, n_shards: int, keys: np.ndarray, *values: np.ndarray) -> pa.Table:
-    """A block's ascending keys and their values, cut into one row of `PARCELS` per shard."""
-    lowest = np.arange(n_shards, dtype=np.uint64) * np.uint64((2**64 - 1) // n_shards)
-    contents = [
-        arrays.pack(np.diff(keys[a:b], prepend=np.uint64(0)), *(value[a:b] for value in values))
-        for a, b in pairwise([*np.searchsorted(keys, lowest), len(keys)])
-    ]
-    return pa.table(
-        {
-            "block_id": np.full(n_shards, block.block_id),
-            "shard": np.arange(n_shards, dtype=np.int32),
-            "content": contents,
-        }
-    )
 
+def routes_for(blocks: DataFrame, keys_per_word: int = 1) -> Routes:
+    """Enough shards to use the cluster and for none to get more than about `KEYS_PER_SHARD`."""
+    n_keys = keys_per_word * (blocks.agg(F.sum("n_tokens")).first()[0] or 0)
+    n_shards = max(parallelism(blocks.sparkSession), math.ceil(n_keys / KEYS_PER_SHARD))
+    depth = max(1, math.ceil(math.log(n_shards, MAX_FAN_OUT)))
+    return Routes(math.ceil(n_shards ** (1 / depth)), depth)
 
-class Inbox:
-    """The parcels that one shard got, with all their `keys` and `values` end to end."""
+
+class _Group:
+    """The parcels that one receiver got, as distinct `keys` and the `sums` of their values."""
 
     def __init__(self, received: pa.Table):
         steps, *values = zip(*(arrays.unpack(content.as_py()) for content in received["content"]))
-        self.shard = received["shard"][0].as_py()
-        self.keys = np.concatenate([np.cumsum(step) for step in steps])
-        self.values = [np.concatenate(value) for value in values]
-        self._senders = received.drop_columns("content")
+        keys = np.concatenate([np.cumsum(step) for step in steps])
+        self.number = received["receiver"][0].as_py()
+        self.keys, self._places = arrays.numbered(keys, in_sorted_runs=True)
+        self.sums = [self._summed(np.concatenate(value)) for value in values]
+        self._addresses = received.drop_columns("content")
         self._bounds = arrays.offsets_of([len(step) for step in steps])
 
-    def reply(self, answer: Callable[[slice], tuple[np.ndarray, ...]]) -> pa.Table:
-        """`PARCELS` that bring each block the answer for its own part of the keys."""
-        contents = [arrays.pack(*answer(slice(a, b))) for a, b in pairwise(self._bounds)]
-        return self._senders.append_column("content", pa.array(contents, pa.binary()))
+    def _summed(self, values: np.ndarray) -> np.ndarray:
+        sums = np.bincount(self._places, values).astype(float)
+        return sums if values.dtype.kind == "f" else arrays.narrowed(sums)
+
+    def replies(self, answers: Iterable[np.ndarray]) -> pa.Table:
+        """The parcels, each with the answers for its own keys as its content."""
+        spread = [answer[self._places] for answer in answers]
+        contents = [arrays.pack(*(one[a:b] for one in spread)) for a, b in pairwise(self._bounds)]
+        return self._addresses.append_column("content", pa.array(contents, pa.binary()))
+
+
+def _answers(replies: pa.Table) -> list[np.ndarray]:
+    """What came back to one sender, in the order of its keys."""
+    contents = (arrays.unpack(part.as_py()) for part in replies.sort_by("receiver")["content"])
+    return list(map(np.concatenate, zip(*contents)))
+
+
+def _grouped(rows: DataFrame, key: str) -> GroupedData:
+    return rows.repartition(parallelism(rows.sparkSession), key).groupBy(key)
 
 
-def send(blocks: DataFrame, ask: Callable[[Block], pa.Table]) -> DataFrame:
-    """The `parcels` that `ask` makes of each block."""
+def _forward(sent: DataFrame, routes: Routes, hop: int) -> DataFrame:
+    def merge(received: pa.Table) -> pa.Table:
+        group = _Group(received)
+        return routes.parcels(group.number, hop, group.keys, *group.sums)
+
+    return _grouped(sent, "receiver").applyInArrow(merge, PARCELS)
+
+
+def _backward(sent: DataFrame, replies: DataFrame) -> DataFrame:
+    both = _grouped(sent, "receiver").cogroup(_grouped(replies, "sender"))
+    return both.applyInArrow(lambda got, back: _Group(got).replies(_answers(back)), PARCELS)
+
+
+def send(blocks: DataFrame, routes: Routes, ask: Callable[[Block], Keyed]) -> DataFrame:
+    """The parcels of what `ask` makes of each block."""
 
     def for_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(len(batch)):
-                yield from ask(_decode(batch, i)).to_batches()
+            for i, block_id in enumerate(batch["block_id"].to_pylist()):
+                yield from routes.parcels(block_id, 0, *ask(_decode(batch, i))).to_batches()
 
     return blocks.mapInArrow(for_each, PARCELS)
 
 
-def deliver(
-    sent: DataFrame, handle: Callable[[Inbox], pa.Table], schema: str = PARCELS
-) -> DataFrame:
-    """Group parcels by shard, and stage what `handle` makes of each shard's."""
-    by_shard = sent.repartition(parallelism(sent.sparkSession), "shard").groupBy("shard")
-    return stage(
-        by_shard.applyInArrow(lambda received: handle(Inbox(received)), schema), LARGE_ROWS
-    )
+def deliver(sent: DataFrame, routes: Routes, answer: Callable[..., Iterable]) -> DataFrame:
+    """Call `answer(shard, keys, *sums)` once per shard, and stage the replies to the blocks.
+
+    It returns any number of arrays, each with a value for every key.
+    """
+
+    def reply(received: pa.Table) -> pa.Table:
+        group = _Group(received)
+        return group.replies(answer(group.number, group.keys, *group.sums))
+
+    on_the_way = []
+    for hop in range(1, routes.depth):
+        on_the_way.append(stage(sent, LARGE_ROWS))
+        sent = _forward(on_the_way[-1], routes, hop)
+    replies = stage(_grouped(sent, "receiver").applyInArrow(reply, PARCELS), LARGE_ROWS)
+    for earlier in reversed(on_the_way):
+        replies = stage(_backward(earlier, replies), LARGE_ROWS)
+    return replies
+
+
+def _with_replies(blocks: DataFrame, replies: DataFrame, use: Callable, schema: str) -> DataFrame:
+    def with_answers(stored: pa.Table, back: pa.Table) -> pa.Table:
+        return use(stored["block_id"][0].as_py(), _decode(stored, 0), *_answers(back))
+
+    both = _grouped(blocks, "block_id").cogroup(_grouped(replies, "sender"))
+    return both.applyInArrow(with_answers, schema)
 
 
 def receive(
     blocks: DataFrame, replies: DataFrame, use: Callable[..., pa.Table], schema: str
 ) -> DataFrame:
-    """Call `use(block, *answers)` for each block, with the answers in the order of its keys."""
+    """The rows of `use(block, *answers)` for each block; answers follow the order of its keys."""
+    return _with_replies(blocks, replies, lambda _, *given: use(*given), schema)
+
+
+def send_again(
+    blocks: DataFrame, replies: DataFrame, routes: Routes, ask: Callable[..., Keyed]
+) -> DataFrame:
+    """`send` for an `ask(block, *answers)` that needs earlier replies."""
 
-    def with_answers(stored: pa.Table, received: pa.Table) -> pa.Table:
-        contents = (arrays.unpack(part.as_py()) for part in received.sort_by("shard")["content"])
-        return use(_decode(stored, 0), *map(np.concatenate, zip(*contents)))
+    def parcels(block_id: int, *given) -> pa.Table:
+        return routes.parcels(block_id, 0, *ask(*given))
 
-    n_tasks = parallelism(blocks.sparkSession)
-    left, right = (
-        side.repartition(n_tasks, "block_id").groupBy("block_id") for side in (blocks, replies)
-    )
-    return left.cogroup(right).applyInArrow(with_answers, schema)
+    return _with_replies(blocks, replies, parcels, PARCELS)

@@ -28,6 +28,16 @@ def groups(spark, rows, *similarity):
     return ordered(near_duplicate_groups(table(spark, rows), Similarity(*similarity)).collect())
 
 
+@pytest.fixture
+def counted(monkeypatch):
+    """How many pairs had their overlap counted, step by step."""
+    sizes, links = [], jaccard._links
+    monkeypatch.setattr(
+        jaccard, "_links", lambda pairs, *rest: sizes.append(pairs.count()) or links(pairs, *rest)
+    )
+    return sizes
+
+
 def reworded(text, n_words, draw):
     words = text.split()
     for _ in range(n_words):
@@ -38,6 +48,7 @@ def reworded(text, n_words, draw):
 @pytest.mark.parametrize("width, min_percent", [(1, 70), (2, 100), (4, 85)])
 def test_equals_comparing_all_pairs(spark, monkeypatch, width, min_percent):
     monkeypatch.setattr(word_blocks, "BLOCK_BYTES", 10_000)
+    monkeypatch.setattr(word_blocks, "MAX_FAN_OUT", 2 * width)
     draw = random.Random(width)
     texts = [
         " ".join(draw.choices("abcdefghijklmnopqrstuv", k=draw.randint(1, 12))) for _ in range(250)
@@ -56,16 +67,22 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark, monkeypatch):
     assert groups(spark, rows, 1, 85) == [(0, 20, 0), (1, 17, 0), (2, 20, 2), (3, 16, 3)]
 
 
-def test_many_near_copies_are_not_counted_pair_by_pair(spark, monkeypatch):
-    draw, original, counted, links = random.Random(0), prose(0, 200), [], jaccard._links
-    monkeypatch.setattr(
-        jaccard, "_links", lambda pairs, *rest: counted.append(pairs.count()) or links(pairs, *rest)
-    )
+def test_many_near_copies_are_not_counted_pair_by_pair(spark, counted):
+    draw, original = random.Random(0), prose(0, 200)
     rows = [(n, reworded(original, 1, draw)) for n in range(1500)]
     assert {component for *_, component in groups(spark, rows)} == {0}
     assert 1499 <= sum(counted) < 5 * len(rows)
 
 
+def test_near_copies_without_their_original_are_joined_in_portions(spark, monkeypatch, counted):
+    monkeypatch.setattr(jaccard, "FIRST_PORTION", 8)
+    draw, halves = random.Random(0), (prose(0, 68), prose(1, 68))
+    frame = "a b c d e {} f g h i j {} k l m n o"
+    rows = [(n, frame.format(*(reworded(half, 1, draw) for half in halves))) for n in range(600)]
+    assert groups(spark, rows) == brute_force(rows, 5, 80)
+    assert len(counted) > 2 and sum(counted) < len(rows) ** 2 / 10
+
+
 def test_odd_rows(spark):
     assert groups(spark, ODD_ROWS) == brute_force(ODD_ROWS, 5, 80)
 

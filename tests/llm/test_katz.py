@@ -71,8 +71,9 @@ def assert_scores(found, rows, training_texts, order):
         assert actual[:3] == expected[:3] and actual[3:] == pytest.approx(expected[3:], rel=1e-9)
 
 
-@pytest.mark.parametrize("order", [1, 2, 4])
-def test_scores_equal_the_definition(spark, tmp_path, monkeypatch, order):
+@pytest.mark.parametrize("order, max_fan_out", [(1, 2), (2, 3), (4, 1024)])
+def test_scores_equal_the_definition(spark, tmp_path, monkeypatch, order, max_fan_out):
+    monkeypatch.setattr(word_blocks, "MAX_FAN_OUT", max_fan_out)
     monkeypatch.setattr(word_blocks, "BLOCK_BYTES", 20_000)
     training = (
         [(n, prose(n, n % 70)) for n in range(100, 400)] + [(0, "always so")] * 9 + [(0, None)]
