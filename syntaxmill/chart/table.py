@@ -6,8 +6,8 @@ import numpy as np
 
 from syntaxmill.chart.grammar import COST_SCALE, NEVER, ChartGrammar
 
-# A rough chart counts costs in steps of this size, which leaves room for about 800 nats.
-ROUGH_STEP = COST_SCALE // 40
+# A rough chart counts costs in steps of this size, which leaves room for about 2,000 nats.
+ROUGH_STEP = COST_SCALE // 16
 MAX_ROUGH_COST = 2**14
 
 

@@ -38,12 +38,13 @@ def restricted_to(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     into the scan, and more are broadcast as hashes; a batch beyond that gets the table as it is.
     """
     keys = wanted.select(key).dropna()
-    n_keys, longest = keys.agg(F.count_distinct(key), F.max(F.length(key))).first()
-    if n_keys <= MAX_LISTED_KEYS and (longest or 0) <= MAX_LISTED_KEY_CHARS:
-        return table.where(F.col(key).isin([value for (value,) in keys.distinct().collect()]))
-    if n_keys > MAX_BROADCAST_KEYS:
+    short = keys.select(F.when(F.length(key) <= MAX_LISTED_KEY_CHARS, F.col(key))).distinct()
+    listed = [value for (value,) in short.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS and None not in listed:
+        return table.where(F.col(key).isin(listed))
+    if keys.count() > MAX_BROADCAST_KEYS:
         return table
-    hashes = F.broadcast(keys.select(F.xxhash64(key).alias("wanted_hash")).distinct())
+    hashes = F.broadcast(keys.select(F.xxhash64(key).alias("wanted_hash")))
     return table.join(hashes, F.xxhash64(key) == F.col("wanted_hash"), "left_semi")
 
 

@@ -53,7 +53,8 @@ def parallelism(spark: SparkSession) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly over the cluster, unless they come from ample files anyway."""
     spark = rows.sparkSession
-    if len(rows.inputFiles()) >= AMPLE_FILES_PER_CORE * spark.sparkContext.defaultParallelism:
+    n_files = len(rows._jdf.inputFiles())
+    if n_files >= AMPLE_FILES_PER_CORE * spark.sparkContext.defaultParallelism:
         return rows
     return rows.repartition(parallelism(spark))
 
