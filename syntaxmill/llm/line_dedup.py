@@ -7,6 +7,9 @@ distance is verified, and the later line goes. Everything here is built from SQL
 Two steps that lose no match come first. Equal lines, the variants with no deletion, are settled
 by a 128-bit hash, so that a line in a third of all documents has one neighbourhood. And of
 `max_edits + 1` segments one survives any edits, so a line that shares none has no neighbour.
+
+Every table here grows with the corpus, so none is broadcast and the plan is the same at any size.
+Adaptive execution splits the joins of a much repeated line or segment.
 """
 
 from functools import reduce
@@ -15,14 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from syntaxmill.functions.binding import let, once, record
-from syntaxmill.llm.tables import (
-    NARROW_ROW_BYTES,
-    broadcast_if_small,
-    document_key,
-    keyed,
-    stage,
-    stage_result,
-)
+from syntaxmill.llm.tables import document_key, keyed, stage, stage_result
 from syntaxmill.operators.skew import look_up, never_broadcast
 
 # A variant is hashed block by block, so that it costs one block and not the whole line.
@@ -71,22 +67,18 @@ def _by_document(places: DataFrame, *counts: Column) -> DataFrame:
     )
 
 
-def _join_side(by_document: DataFrame) -> DataFrame:
-    return broadcast_if_small(by_document, 2 * NARROW_ROW_BYTES + 4 * F.size("line_nos"))
-
-
 def _suspects(documents: DataFrame, firsts: DataFrame) -> DataFrame:
     """`line_id`, `place` and text of the distinct lines that share a segment with another."""
     segments = firsts.select("place", F.explode("segments").alias("segment"))
     shared = stage(segments.groupBy("segment").count().where("count > 1").select("segment"))
-    wanted = stage(_by_document(segments.join(broadcast_if_small(shared), "segment", "left_semi")))
+    wanted = stage(_by_document(segments.join(never_broadcast(shared), "segment", "left_semi")))
     lines = let(
         F.split("text", "\n"),
         lambda split: F.transform("line_nos", lambda i: record(line_no=i, line=split[i])),
     )
     return (
         documents.select(document_key().alias("key"), "text")
-        .join(_join_side(wanted), "key")
+        .join(never_broadcast(wanted), "key")
         .select("key", F.inline(lines))
         .distinct()
         .select(
@@ -223,7 +215,7 @@ def _removals(documents: DataFrame, max_edits: int, min_near_chars: int) -> Data
     )
     repeated = firsts.where("n > 1").select("digest", F.col("place").alias("first"))
     removed = (
-        lines.join(broadcast_if_small(repeated, 2 * NARROW_ROW_BYTES), "digest")
+        lines.join(never_broadcast(repeated), "digest")
         .where(F.col("place") != F.col("first"))
         .select("place", F.lit(False).alias("near"))
     )
@@ -267,5 +259,5 @@ def remove_repeated_lines(
         .withField("removed_lines", F.sort_array(F.coalesce(line_nos, F.array())))
         .withField("n_near_lines", F.coalesce("n_near", F.lit(0)))
     )
-    joined = keyed(documents, document_key()).join(_join_side(removals), "key", "left")
+    joined = keyed(documents, document_key()).join(never_broadcast(removals), "key", "left")
     return joined.select(F.inline(F.array(row)))

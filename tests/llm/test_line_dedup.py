@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from syntaxmill.llm import queries, tables
+from syntaxmill.llm import queries
 from syntaxmill.llm.line_dedup import BLOCK_CHARS, remove_repeated_lines
 from tests.llm.corpus import ODD_ROWS, edited, ordered, prose, table, words_of
 
@@ -49,8 +49,7 @@ def test_equals_comparing_all_lines(spark, max_edits):
     assert deduplicated(spark, rows, max_edits, 4) == ordered(brute_force(rows, max_edits, 4))
 
 
-def test_every_single_edit_of_a_line_is_found_without_broadcasts(spark, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 0)
+def test_every_single_edit_of_a_line_is_found(spark):
     rows = []
     for at in range(2 * BLOCK_CHARS + 2):
         for added, removed in ("!", 0), ("", 1), ("!", 1):
