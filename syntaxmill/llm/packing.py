@@ -24,7 +24,7 @@ from syntaxmill.llm import arrays
 from syntaxmill.llm.encoding import ID_TYPE, Encoder, ids_column, share
 
 # Long enough for the sequences that are open at a stream's end to be a small share of all.
-DOCUMENTS_PER_STREAM = 50_000
+DOCUMENTS_PER_STREAM = 10_000
 LENGTH_CLASSES = 8
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
