@@ -21,8 +21,9 @@ Reader = Callable[[Chart, pa.RecordBatch], tuple[np.ndarray, dict]]
 
 # This bounds a task's memory, whatever the size of its partition.
 MAX_CELLS = 2**24
-# Both ways to fill a chart give the same cells; up to so many steps the dense one is the faster.
-MAX_DENSE_STEPS = 1000
+# Both ways to fill a chart give the same cells. With more symbols than this, most are the tails of
+# rare rules and blocks hold few units, so the sparse way is the faster.
+MAX_DENSE_SYMBOLS = 1500
 
 
 def _entries(units: pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray, pa.StructArray]:
@@ -63,7 +64,7 @@ def read_charts(
 
     A unit whose every tree a `rough` chart may have given up gets an exact chart after all.
     """
-    fill = fill_densely if len(grammar.cost) <= MAX_DENSE_STEPS else fill_sparsely
+    fill = fill_densely if len(grammar.symbols) <= MAX_DENSE_SYMBOLS else fill_sparsely
     for batch in batches:
         doubtful = []
         for units in _similar_lengths(batch, grammar, max_cells):

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syntaxmill.functions.binding import once, record
+from syntaxmill.functions.binding import record
 from syntaxmill.operators import corpus, parsing
 from syntaxmill.operators.analysis import Analyzer, asked_for, of_own_analysis
+from syntaxmill.operators.skew import never_broadcast
 from syntaxmill.operators.tasks import ANALYSES, TASK_KEY, is_runnable
 from syntaxmill.scratch import stage
 
@@ -19,11 +20,16 @@ def _differing_units(places: DataFrame, current: Analyzer, candidate: Analyzer)
     both = parsing.parse(before, candidate.grammar)
     if current.rules is candidate.rules:
         both = both.where("bracket != old_bracket OR parsed != was_parsed")
-    return (
-        both.withColumn("new", once(record(**candidate.printed)))
-        .withColumn("bracket", F.col("old_bracket"))
-        .select("unit_id", "was_parsed", "parsed", record(**current.printed).alias("old"), "new")
+    both = stage(both)
+    old, new = (
+        stage(trees.select("unit_id", record(**model.printed).alias(side)))
+        for side, model, trees in (
+            ("old", current, both.withColumn("bracket", F.col("old_bracket"))),
+            ("new", candidate, both),
+        )
     )
+    flags = both.select("unit_id", "was_parsed", "parsed")
+    return stage(flags.join(never_broadcast(old), "unit_id").join(never_broadcast(new), "unit_id"))
 
 
 def compare(

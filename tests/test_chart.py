@@ -40,8 +40,8 @@ def _read(reader, rules, sentences, tag_cost, k=1, **options):
     batch = pa.record_batch({"n_places": range(1, len(leaves) + 1), "leaves": leaves})
     grammar = ChartGrammar(rules, TAGS, "ROOT", k)
     results = []
-    for max_dense_steps in (0, math.inf):
-        with patch.object(readout, "MAX_DENSE_STEPS", max_dense_steps):
+    for max_dense_symbols in (0, math.inf):
+        with patch.object(readout, "MAX_DENSE_SYMBOLS", max_dense_symbols):
             batches = readout.read_charts([batch], grammar, reader, **options)
             results.append([row for batch in batches for row in batch.to_pylist()])
     assert results[0] == results[1], "the sparse and the dense fill disagree"

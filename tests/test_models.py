@@ -56,7 +56,7 @@ def test_a_model_beyond_every_size_threshold_gives_the_same_rows(spark, odd, mon
     small = Grammar.load(spark, odd.folder)
     expected = job(units, small).toArrow()
     monkeypatch.setattr(sharing, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(readout, "MAX_DENSE_STEPS", 0)
+    monkeypatch.setattr(readout, "MAX_DENSE_SYMBOLS", 0)
     large = Grammar(small.rules, Lexicon(small.lexicon.entries, max_shipped=3))
     assert_same_rows(job(units, large), expected)
 

@@ -24,6 +24,19 @@ def _final_plan(rows):
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
+@pytest.fixture
+def plans_of(spark, odd, monkeypatch):
+    """Runs a query, and gives its final plan and those of all tables that it writes on the way."""
+    written, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        written.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return lambda query: [_final_plan(query(spark, odd.folder)), *written]
+
+
 @pytest.fixture
 def nothing_is_small(configure):
     """No automatic broadcasts, and partitions count as skewed at test sizes."""
@@ -76,8 +89,8 @@ def test_results_do_not_depend_on_broadcasts(spark, odd, nothing_is_small, query
         models.attachment_scores,
     ],
 )
-def test_a_corpus_is_parsed_once(spark, odd, query):
-    plan = _final_plan(query(spark, odd.folder))
+def test_a_corpus_is_parsed_once(plans_of, query):
+    plan = "".join(plans_of(query))
     assert plan.count("MapInArrow") == 1
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan)
 
@@ -106,15 +119,8 @@ def test_progress_reads_no_outputs(spark, odd, query):
         corpus_queries.annotate_corpus,
     ],
 )
-def test_texts_are_scanned_once_and_words_are_never_joined(spark, odd, monkeypatch, query):
-    plans, write = [], DataFrameWriter.parquet
-
-    def recording(writer, path):
-        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    plans.append(_final_plan(query(spark, odd.folder)))
+def test_texts_are_tokenized_once_and_words_are_never_joined(plans_of, query):
+    plans = plans_of(query)
     tokenizing = [plan for plan in plans if "regexp_extract_all" in plan or "MapInArrow" in plan]
     assert len(re.findall(r"FileScan parquet \[[^]]*\b(?:content|text)#", "".join(tokenizing))) == 1
     assert not re.search(r"Join \[[^]]*idx#", "".join(plans))
