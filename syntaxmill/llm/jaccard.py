@@ -17,7 +17,6 @@ Nothing is sampled or estimated, and no step before the count loses a link:
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -226,21 +225,26 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     members = meetings.selectExpr("rank", "member", "member.node AS component")
     found = sets.selectExpr("digest", "first", "node", "node AS component")
     pairs = counted = stage(_candidates(meetings, "hub", similarity))
-    for size in (FIRST_PORTION * PORTION_GROWTH**n for n in count()):
-        if not pairs.isEmpty():
-            links = _links(pairs, sets, similarity)
+    size = FIRST_PORTION
+    while True:
+        links = pairs if pairs.isEmpty() else stage(_links(pairs, sets, similarity))
+        if not links.isEmpty():
             if size > FIRST_PORTION:
-                links = relabel(links, found.selectExpr("node", "component AS label"), "a", "b")
-            labels = connected_components(stage(links))
+                known = found.selectExpr("node", "component AS label")
+                links = stage(relabel(links, known, "a", "b"))
+            labels = connected_components(links)
             found = stage(relabel(found, labels, "component"))
             members = relabel(members, labels, "component")
+        elif size > FIRST_PORTION:
+            # A portion without links spared nothing, so the next one is much larger.
+            size *= PORTION_GROWTH**2
         if members.isEmpty():
             return found
         divided = _divided(members)
         pairs = _candidates(_portion(divided, size), "other", similarity)
         pairs = stage(pairs.join(never_broadcast(counted), ["a", "b"], "left_anti"))
         members = divided.where(F.col("n_outside") > size).select(members.columns)
-        counted = counted.union(pairs)
+        counted, size = counted.union(pairs), size * PORTION_GROWTH
 
 
 def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
