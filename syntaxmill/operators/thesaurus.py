@@ -2,12 +2,13 @@
 
 Similarity is the weighted Jaccard index of two words' context counts. Nearly all words share some
 context, so not all pairs are compared. Each word class is sorted several times, by frequency band
-and then by weighted min-hashes, and cut into blocks. Within a block, similarities are exact.
+and then by weighted min-hashes, and cut into blocks. Within a block, similarities are exact, and a
+word's last neighbour there sets a floor. The word then visits every other block in which a prefix
+and a size filter leave room for a neighbour at or above that floor, so none is missed.
 """
 
 import sys
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -81,67 +82,162 @@ def _seats(uses: DataFrame, min_uses: int, n_orders: int, block_size: int) -> Da
     return entries.join(runs, [*ordering, "run"]).select(*ENTRY, "total", "order_no", block)
 
 
-def _nearest_in_block(
-    contexts: Iterator[pa.RecordBatch], block_size: int, top: int
-) -> Iterator[pa.RecordBatch]:
-    """Stream a block's contexts into its overlaps, and emit each word's best neighbours."""
-    number, totals = {}, np.ones(block_size, np.int64)
-    overlap = np.zeros(block_size * block_size, np.int64)
-    for batch in contexts:
-        word_class, users = batch["word_class"][0], batch["users"].flatten()
+class _Seating:
+    """Numbers the words of one block as they stream by, and keeps their totals."""
+
+    def __init__(self, block_size: int):
+        self.number, self.totals = {}, np.ones(block_size, np.int64)
+
+    def seat(self, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The seat and the count of every use in these lists, and the lists' sizes."""
+        users, number = lists.flatten(), self.number
         words = users.field("word").dictionary_encode()
         seats = [number.setdefault(word, len(number)) for word in words.dictionary.to_pylist()]
-        seat, n = np.take(seats, words.indices), users.field("n").to_numpy()
-        totals[seat] = users.field("total")
-        sizes = batch["users"].value_lengths().to_numpy()
-        user, stops = np.arange(len(seat)), sizes.cumsum().repeat(sizes)
-        cuts = np.flatnonzero(np.diff((stops - user).cumsum() // PAIRS_AT_ONCE))
-        for some in np.split(user, cuts):
-            a, b = ranges(some + 1, stops[some])
-            np.add.at(overlap, seat[some[a]] * block_size + seat[b], np.minimum(n[some[a]], n[b]))
-
-    names = sorted(number)
-    seats, overlap = [number[name] for name in names], overlap.reshape(block_size, -1)
-    overlap, totals = (overlap + overlap.T)[np.ix_(seats, seats)], totals[seats]
-    similarity = overlap / (totals[:, None] + totals - overlap)
+        seat = np.take(seats, words.indices)
+        self.totals[seat] = users.field("total")
+        return seat, users.field("n").to_numpy(), lists.value_lengths().to_numpy()
+
+    def by_name(self) -> tuple[pa.Array, list[int]]:
+        names = sorted(self.number)
+        return pa.array(names), [self.number[name] for name in names]
+
+
+def _pairs(starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """What `ranges` gives, in portions of about `PAIRS_AT_ONCE`."""
+    cuts = np.flatnonzero(np.diff((stops - starts).cumsum() // PAIRS_AT_ONCE))
+    for some in np.split(np.arange(len(starts)), cuts):
+        a, b = ranges(starts[some], stops[some])
+        yield some[a], b
+
+
+def _best(
+    overlap: np.ndarray, words: _Seating, others: _Seating, word_class: pa.Scalar, top: int
+) -> pa.RecordBatch:
+    """Each word's best neighbours among the others, given their overlaps by seat."""
+    (names, rows), (other_names, columns) = words.by_name(), others.by_name()
+    overlap = overlap[np.ix_(rows, columns)]
+    similarity = overlap / (words.totals[rows, None] + others.totals[columns] - overlap)
     best = np.argsort(-similarity, axis=1, stable=True)[:, :top]
     word, rank = np.nonzero(np.take_along_axis(similarity, best, axis=1))
-    yield pa.record_batch(
+    return pa.record_batch(
         {
-            "word": pa.array(names).take(word),
+            "word": names.take(word),
             "word_class": pa.repeat(word_class, len(word)),
-            "neighbour": pa.array(names).take(best[word, rank]),
+            "neighbour": other_names.take(best[word, rank]),
             "similarity": similarity[word, best[word, rank]],
         }
     )
 
 
+def _nearest_in_block(
+    contexts: Iterator[pa.RecordBatch], block_size: int, top: int
+) -> pa.RecordBatch:
+    """Stream a block's contexts into its overlaps, and emit each word's best neighbours."""
+    users, overlap = _Seating(block_size), np.zeros(block_size * block_size, np.int64)
+    for batch in contexts:
+        word_class, (seat, n, sizes) = batch["word_class"][0], users.seat(batch["users"])
+        for a, b in _pairs(np.arange(len(seat)) + 1, sizes.cumsum().repeat(sizes)):
+            np.add.at(overlap, seat[a] * block_size + seat[b], np.minimum(n[a], n[b]))
+    overlap = overlap.reshape(block_size, -1)
+    return _best(overlap + overlap.T, users, users, word_class, top)
+
+
+def _nearest_to_guests(
+    contexts: Iterator[pa.RecordBatch], block_size: int, top: int
+) -> pa.RecordBatch:
+    """The best neighbours that the `guests` from one block have among the `users` of another."""
+    guests, users = _Seating(block_size), _Seating(block_size)
+    overlap = np.zeros(block_size * block_size, np.int64)
+    for batch in contexts:
+        word_class, (seat, n, sizes) = batch["word_class"][0], users.seat(batch["users"])
+        guest, guest_n, n_guests = guests.seat(batch["guests"])
+        stops = sizes.cumsum()
+        for a, b in _pairs((stops - sizes).repeat(n_guests), stops.repeat(n_guests)):
+            np.add.at(overlap, guest[a] * block_size + seat[b], np.minimum(guest_n[a], n[b]))
+    return _best(overlap.reshape(block_size, -1), guests, users, word_class, top)
+
+
+def _users() -> Column:
+    return F.collect_list(F.struct("word", "n", "total"))
+
+
+def _visits(members: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each entry with every other block, its `host`, where a neighbour may reach its `floor`.
+
+    If a context is the rarest that two words share, they overlap in at most the uses of that one
+    and of all commoner ones. With the totals of its users in a block, that bounds the similarity.
+    """
+    context, total, floor = ["word_class", "context"], F.col("total"), F.col("floor")
+    popularity = hosts.groupBy(*context).agg(F.sum("n_users").alias("n_users"))
+    commonest_first = Window.partitionBy(*ENTRY).orderBy(F.desc("n_users"), "context")
+    prefixes = (
+        look_up(members, never_broadcast(popularity), context)
+        .withColumn("reach", F.sum("n").over(commonest_first))
+        .where(F.col("reach") / total >= floor)
+    )
+    overlap = F.least("reach", "max_total")
+    return (
+        prefixes.join(never_broadcast(hosts.drop("users", "n_users")), context)
+        .where(F.col("host") != F.col("block"))
+        .where(overlap / (total + F.greatest("min_total", overlap) - overlap) >= floor)
+        .select(*ENTRY, "host")
+        .distinct()
+    )
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """Per context that they share, the `guests` from a `block` and the `users` of their `host`."""
+    hosts = stage(
+        members.groupBy("word_class", "context", F.col("block").alias("host")).agg(
+            _users().alias("users"),
+            F.count("*").alias("n_users"),
+            F.min("total").alias("min_total"),
+            F.max("total").alias("max_total"),
+        )
+    )
+    return (
+        members.join(never_broadcast(_visits(members, hosts)), ENTRY)
+        .groupBy("word_class", "context", "host", "block")
+        .agg(_users().alias("guests"))
+        .join(never_broadcast(hosts), ["word_class", "context", "host"])
+        .select("word_class", "host", "block", "guests", "users")
+    )
+
+
 def similar_words(
     uses: DataFrame, top: int = 10, min_uses: int = 10, n_orders: int = 8, block_size: int = 1024
 ) -> DataFrame:
-    """Up to `top` ranked neighbours of each entry with `min_uses`, among those of its class.
+    """The `top` best neighbours, ranked, of each entry with `min_uses` among those of its class.
 
-    A class that fits in one block gets its true best neighbours. In a larger one some may be
-    missed; more orders or larger blocks miss fewer.
+    The result is exact for a class of any size; `n_orders` and `block_size` change only the cost.
+    That nears the square of a class if its words are alike only in contexts that most of them have.
     """
-    uses = stage(uses)
-    in_block = partial(_nearest_in_block, block_size=block_size, top=top)
 
-    def nearest(contexts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return in_block(contexts)
+    def neighbours(contexts: DataFrame, group: list[str], find: Callable) -> DataFrame:
+        def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield find(batches, block_size, top)
+
+        return contexts.groupBy(*group).applyInArrow(
+            nearest, "word string, word_class string, neighbour string, similarity double"
+        )
+
+    def ranked(found: DataFrame) -> DataFrame:
+        by_similarity = Window.partitionBy(*ENTRY).orderBy(F.desc("similarity"), "neighbour")
+        rank = F.row_number().over(by_similarity)
+        return found.distinct().withColumn("rank", rank).where(F.col("rank") <= top)
 
+    uses = stage(uses)
+    seats = stage(_seats(uses, min_uses, n_orders, block_size))
     block = ["word_class", "order_no", "block"]
-    by_similarity = Window.partitionBy(*ENTRY).orderBy(F.desc("similarity"), "neighbour")
-    return (
-        look_up(uses, never_broadcast(_seats(uses, min_uses, n_orders, block_size)), ENTRY)
+    shared = (
+        uses.join(never_broadcast(seats), ENTRY)
         .groupBy(*block, "context")
-        .agg(F.collect_list(F.struct("word", "n", "total")).alias("users"))
+        .agg(_users().alias("users"))
         .where(F.size("users") > 1)
-        .groupBy(*block)
-        .applyInArrow(
-            nearest, "word string, word_class string, neighbour string, similarity double"
-        )
-        .distinct()
-        .withColumn("rank", F.row_number().over(by_similarity))
-        .where(F.col("rank") <= top)
     )
+    nearby = stage(ranked(neighbours(shared, block, _nearest_in_block)))
+    floors = nearby.where(F.col("rank") == top).select(*ENTRY, F.col("similarity").alias("floor"))
+    homes = seats.where("order_no = 0").join(never_broadcast(floors), ENTRY, "left")
+    members = stage(uses.join(never_broadcast(homes.fillna(0.0, "floor")), ENTRY))
+    further = neighbours(_meetings(members), ["word_class", "host", "block"], _nearest_to_guests)
+    return ranked(nearby.drop("rank").unionByName(further))

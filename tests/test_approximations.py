@@ -1,5 +1,6 @@
 """Queries whose result is allowed an error, against the exact result or held-out labels."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -140,3 +141,25 @@ def test_similar_words_are_exact_and_nearly_the_best(spark, larger_sample, block
     for word_class, entries in grouped(exact, lambda entry: entry[1]).items():
         best = sum(sum(sorted(exact[entry].values())[-10:]) for entry in entries)
         assert sum(row.similarity for row in rows if row.word_class == word_class) >= 0.95 * best
+
+
+def test_similar_words_are_the_best_in_a_class_of_forty_blocks(spark):
+    # Made-up nouns with skewed contexts, among them ties, a lone pair and one without neighbours.
+    draw, weights = random.Random(0), [1 / rank for rank in range(1, 301)]
+    words = {
+        f"w{i}": Counter(draw.choices(range(300), weights, k=int(10 * 30 ** draw.random())))
+        for i in range(450)
+    }
+    words |= {f"twin{i}": Counter({0: 6, 1: 6}) for i in range(27)}
+    words |= {"few": Counter({-1: 10}), "many": Counter({-1: 9000}), "alone": Counter({-2: 10})}
+    rows = [(word, "NN", context, n) for word, own in words.items() for context, n in own.items()]
+    uses = spark.createDataFrame(rows, "word string, word_class string, context long, n long")
+
+    def best(word):
+        own = words[word]
+        common = {other: (own & words[other]).total() for other in words if other != word}
+        scored = [(-n / (own.total() + words[w].total() - n), w) for w, n in common.items() if n]
+        return [(word, "NN", w, -s, rank) for rank, (s, w) in enumerate(sorted(scored)[:10], 1)]
+
+    found = thesaurus.similar_words(uses, block_size=12).collect()
+    assert sorted(map(tuple, found)) == sorted(row for word in words for row in best(word))
