@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from syntaxmill.functions.binding import let, once, record
 from syntaxmill.llm import robust
-from syntaxmill.llm.tables import document_key, stage, stage_result, without
+from syntaxmill.llm.tables import (
+    NARROW_ROW_BYTES,
+    broadcast_if_small,
+    document_key,
+    stage,
+    stage_result,
+    without,
+)
 
 SPACE = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
@@ -46,7 +53,8 @@ class QualityRules:
 
     `support` is the share of a group from which its estimate is made, and `false_alarm_rate` the
     share of normally distributed documents that would be rejected. A group with fewer than
-    `min_group_size` documents past the base rules is too small to estimate, and keeps them all.
+    `min_group_size` documents past the base rules is too small to estimate. It is judged against
+    all such documents of its language or, if these are too few as well, of the corpus.
     """
 
     min_words: int = 20
@@ -127,8 +135,34 @@ def _key() -> Column:
     return document_key(F.to_json(_group()))
 
 
+def _circles() -> Column:
+    """The groups that a row of a `group` lies in: that one, its language and the corpus."""
+    lang, source, every = F.col("group.lang"), F.col("group.source"), F.lit(None)
+    scopes = enumerate([(lang, source), (lang, every), (every, every)])
+    return F.array(*(record(level=F.lit(level), lang=a, source=b) for level, (a, b) in scopes))
+
+
+def _with_distance(points: DataFrame, rules: QualityRules) -> DataFrame:
+    """Add each point's `distance` within the narrowest of its circles that is large enough."""
+    p, passed = len(FEATURES), points.where("NOT base_failed")
+    row_bytes = NARROW_ROW_BYTES + 2 * F.octet_length(F.col("group").cast("string"))
+    circles = passed.groupBy("group").count().withColumn("circle", F.explode(_circles()))
+    sizes = circles.groupBy("circle").agg(F.sum("count").alias("n"))
+    chosen = stage(
+        circles.join(sizes.where(F.col("n") >= rules.min_group_size), "circle")
+        .groupBy("group")
+        .agg(F.min("circle").alias("circle"))
+    )
+    needed = broadcast_if_small(chosen.select(F.col("circle").alias("group")), row_bytes)
+    members = passed.select(F.explode(_circles()).alias("group"), "x")
+    members = stage(members.join(needed, "group", "left_semi"))
+    estimates = robust.estimate(members, p, rules.support, rules.min_group_size)
+    placed = points.join(broadcast_if_small(chosen, row_bytes), "group", "left")
+    return robust.with_distance(placed.withColumn("group", F.col("circle")), estimates, p)
+
+
 def _verdicts(documents: DataFrame, rules: QualityRules) -> DataFrame:
-    n_words, p = F.col("n_words"), len(FEATURES)
+    n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     failed = (n_words < max(rules.min_words, 1)) | repetitive
     coordinates = (
@@ -141,9 +175,8 @@ def _verdicts(documents: DataFrame, rules: QualityRules) -> DataFrame:
         )
     )
     passed = ~F.col("base_failed")
-    estimates = robust.estimate(points.where(passed), p, rules.support, rules.min_group_size)
     kept = passed & F.coalesce(F.col("distance") <= rules.max_distance, F.lit(True))
-    return robust.with_distance(points, estimates, p).select(
+    return _with_distance(points, rules).select(
         "key", *STATISTICS, "base_failed", "distance", kept.alias("kept")
     )
 
@@ -152,7 +185,9 @@ def assess(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     """One row per row: `doc_id`, the `STATISTICS`, `base_failed`, `distance` and `kept`.
 
     A document is kept if it passes the base rules and its robust Mahalanobis distance, among the
-    documents of its `lang` and `source` that pass them too, is within the limit.
+    documents of its `lang` and `source` that pass them too, is within the limit. Where those are
+    too few, its language or else the corpus takes their place. Only if the whole corpus is too
+    small to estimate is there no distance, and the base rules alone decide.
 
     Null and empty texts have no words and fail the base rules; long ones are measured whole. A
     null language or source is a value of its own, and a null id is passed on. Repeated rows each

@@ -87,13 +87,32 @@ def test_a_style_is_an_outlier_only_where_it_is_unusual(spark, monkeypatch):
     assert ordered(row[:4] for row in kept.collect()) == ordered(rows)
 
 
+def test_a_small_group_is_judged_by_its_language_or_else_the_corpus(spark):
+    # Made-up texts: listings are usual in one language, and unusual in the corpus.
+    def listing(seed):
+        return " | ".join(prose(seed, 150).upper().split())
+
+    rows = [(n, prose(n, 100 + n), "en", "essays") for n in range(80)]
+    rows += [(n, listing(n), None, f"shop {n % 3}") for n in range(80, 95)]
+    rows += [(95, prose(95, 150), "en", None), (96, prose(96, 150), "rare", "essays")]
+    strays = [
+        (97, listing(97), "en", None),
+        (98, prose(98, 150), None, None),
+        (99, listing(99), "rare", "essays"),
+    ]
+    found = quality.assess(table(spark, rows + strays)).collect()
+    assert len(found) == 100 and all(row.distance is not None for row in found)
+    assert {row.doc_id for row in found if not row.kept} == {97, 98, 99}
+
+
 def test_odd_rows_and_a_group_of_equal_texts(spark):
     rows = ODD_ROWS + [(n, prose(7, 50), None, None) for n in range(20, 40)]
     found = quality.assess(table(spark, rows)).collect()
     expected = [(doc_id, *base_statistics(text)) for doc_id, text, *_ in rows]
     assert ordered((*row[:6], row.base_failed) for row in found) == ordered(expected)
     assert all(row.kept != row.base_failed for row in found)
-    assert [row.distance for row in found if row.distance is not None] == pytest.approx([0] * 20)
+    assert all((row.distance is None) == row.base_failed for row in found)
+    assert [row.distance for row in found if row.doc_id in range(20, 40)] == pytest.approx([0] * 20)
 
 
 def test_no_rows(spark):
@@ -105,6 +124,7 @@ def test_query_rejects_junk_and_keeps_prose(spark, folder, generated):
     expected = [(doc_id, *base_statistics(text)) for doc_id, text, *_ in generated]
     assert ordered(row[:7] for row in found) == ordered(expected)
     judged = [row for row in found if row.distance is not None]
+    assert len(judged) == sum(not row.base_failed for row in found)
     junk = [row.kept for row in judged if row.n_symbols > row.n_words]
     plain = [row.kept for row in judged if row.n_symbols == row.n_repeat_words == 0]
     assert np.mean(junk) < 0.05 and np.mean(plain) > 0.97
