@@ -2,7 +2,8 @@
 
 Two lines within `max_edits` character edits become equal when at most that many characters are
 deleted from each. So lines emit the hashes of all such variants, equal hashes are joined, the edit
-distance is verified, and the later line goes. Everything here is built from SQL functions.
+distance is verified, and the later line goes. The same is done over words, for lines that are one
+word edit apart. Everything here is built from SQL functions.
 
 Two steps that lose no match come first. Equal lines, the variants with no deletion, are settled
 by a 128-bit hash, so that a line in a third of all documents has one neighbourhood. And of
@@ -12,6 +13,7 @@ Every table here grows with the corpus, so none is broadcast and the plan is the
 Adaptive execution splits the joins of a much repeated line or segment.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,9 +25,13 @@ from syntaxmill.operators.skew import look_up, never_broadcast
 
 # A variant is hashed block by block, so that it costs one block and not the whole line.
 BLOCK_CHARS = 48
+# In place of the position of a deleted word: none was deleted, or it does not matter which.
+NO_GAP, ANY_GAP = -1, -2
 
 
-def _segment_keys(line: Column, length: Column, max_edits: int) -> Column:
+def _segment_keys(
+    line: Column, length: Column, max_edits: int, part: Callable[..., Column] = F.substring
+) -> Column:
     """Hashes of which any two lines within `max_edits` have one in common.
 
     They are a line's own segments, and those of each shorter neighbour at every position where
@@ -38,24 +44,33 @@ def _segment_keys(line: Column, length: Column, max_edits: int) -> Column:
         for i in range(max_edits + 1):
             later = max_edits - i
             for shift in range(max(-i, surplus - later), min(i, surplus + later) + 1):
-                segment = F.substring(line, cuts[i] + shift + 1, cuts[i + 1] - cuts[i])
+                segment = part(line, cuts[i] + shift + 1, cuts[i + 1] - cuts[i])
                 keys.append(F.xxhash64(shorter, F.lit(i), segment))
     return F.array_distinct(F.array(*keys))
 
 
-def _hashed_lines(documents: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
-    """`place`, `digest` and `segments` of every line that is not blank."""
-    line, length = F.col("line"), F.col("length")
+def _words(line: str) -> Column:
+    return F.regexp_extract_all(line, F.lit(r"\S+"), 0)
+
+
+def _hashed_lines(
+    documents: DataFrame, max_edits: int, min_near_chars: int, min_near_words: int
+) -> DataFrame:
+    """`place`, `digest`, `segments` and `word_segments` of every line that is not blank."""
+    line, length, n_words = F.col("line"), F.col("length"), F.size("words")
+    halves = F.when(n_words >= min_near_words, _segment_keys(F.col("words"), n_words, 1, F.slice))
     segments = F.when(length >= min_near_chars, _segment_keys(line, length, max_edits))
     return (
         documents.select(once(document_key()).alias("key"), "text")
         .select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(line.rlike(r"\S"))
         .select("*", once(F.length(line)).alias("length"))
+        .withColumn("words", _words("line"))
         .select(
             F.struct("key", "line_no").alias("place"),
             record(a=F.xxhash64(line), b=F.xxhash64(length, line)).alias("digest"),
             segments.alias("segments"),
+            halves.alias("word_segments"),
         )
     )
 
@@ -68,13 +83,24 @@ def _by_document(places: DataFrame, *counts: Column) -> DataFrame:
 
 
 def _suspects(documents: DataFrame, firsts: DataFrame) -> DataFrame:
-    """`line_id`, `place` and text of the distinct lines that share a segment with another."""
-    segments = firsts.select("place", F.explode("segments").alias("segment"))
+    """`line_id`, `place` and text of the distinct lines that share a segment with another.
+
+    `by_words` tells the kind of that segment. A line that shares both kinds is listed for each.
+    """
+    of_characters, of_words = (
+        firsts.select("place", F.lit(by_words).alias("by_words"), F.explode(kind).alias("segment"))
+        for kind, by_words in (("segments", False), ("word_segments", True))
+    )
+    segments = of_characters.unionByName(of_words)
     shared = stage(segments.groupBy("segment").count().where("count > 1").select("segment"))
-    wanted = stage(_by_document(segments.join(never_broadcast(shared), "segment", "left_semi")))
+    wanted = stage(
+        segments.join(never_broadcast(shared), "segment", "left_semi")
+        .groupBy("place.key")
+        .agg(F.collect_set(F.struct("place.line_no", "by_words")).alias("picks"))
+    )
     lines = let(
         F.split("text", "\n"),
-        lambda split: F.transform("line_nos", lambda i: record(line_no=i, line=split[i])),
+        lambda split: F.transform("picks", lambda x: x.withField("line", split[x["line_no"]])),
     )
     return (
         documents.select(document_key().alias("key"), "text")
@@ -84,6 +110,7 @@ def _suspects(documents: DataFrame, firsts: DataFrame) -> DataFrame:
         .select(
             F.monotonically_increasing_id().alias("line_id"),
             F.struct("key", "line_no").alias("place"),
+            "by_words",
             "line",
         )
     )
@@ -204,12 +231,76 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _removals(documents: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
-    lines = stage(_hashed_lines(documents, max_edits, min_near_chars))
+def _word_variants(suspects: DataFrame) -> DataFrame:
+    """The hash of every `variant` of a line's words, with the `gap` where one was deleted.
+
+    It is the exclusive or of the words' hashes by position, so running values give all variants.
+    """
+    at, gap = F.col("at"), F.col("gap")
+    in_line = Window.partitionBy("line_id").orderBy("at")
+    so_far = in_line.rowsBetween(Window.unboundedPreceding, 0)
+    whole = in_line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    kept, shifted = F.xxhash64(at, "word"), F.xxhash64(at - 1, "word")
+    before = F.bit_xor(kept).over(so_far).bitwiseXOR(kept)
+    after = F.bit_xor(shifted).over(whole).bitwiseXOR(F.bit_xor(shifted).over(so_far))
+    gaps = F.when(at == 0, F.array(F.lit(NO_GAP), at)).otherwise(F.array(at))
+    variant = F.when(gap == NO_GAP, F.col("intact")).otherwise(F.col("shortened"))
+    return (
+        suspects.select("line_id", F.posexplode(_words("line")).alias("at", "word"))
+        .withColumns({"shortened": before.bitwiseXOR(after), "intact": F.bit_xor(kept).over(whole)})
+        .withColumn("gap", F.explode(gaps))
+        .select("line_id", "gap", variant.alias("variant"))
+    )
+
+
+def _word_repeats(suspects: DataFrame) -> DataFrame:
+    """The `place` of each line that is within one word edit of an earlier one.
+
+    Two lines with a common variant are that close if they have the same gap, or one has none. A
+    line is compared with the earliest that fits, and never with all of its near copies.
+    """
+    variants, gap = stage(_word_variants(suspects)), F.col("gap")
+    common = variants.groupBy("variant").agg((F.min("line_id") < F.max("line_id")).alias("shared"))
+    shared = stage(
+        look_up(variants, never_broadcast(common.where("shared")), ["variant"], "left_semi").join(
+            never_broadcast(suspects.drop("line")), "line_id"
+        )
+    )
+    earliest = (
+        shared.withColumn("fit", F.explode(F.array(gap, F.lit(ANY_GAP))))
+        .groupBy("variant", "fit")
+        .agg(F.min(F.struct("place", "line_id", "gap")).alias("other"))
+    )
+    fits = F.when(gap == NO_GAP, F.array(F.lit(ANY_GAP))).otherwise(F.array(gap, F.lit(NO_GAP)))
+    seeking = shared.withColumn("fit", F.explode(fits))
+    pairs = (
+        look_up(seeking, never_broadcast(earliest), ["variant", "fit"])
+        .where(F.col("other.place") < F.col("place"))
+        .groupBy("line_id", F.col("other.line_id").alias("other_id"))
+        .agg(F.min(record(line=gap, other=F.col("other.gap"))).alias("gaps"))
+    )
+
+    def rest(side: str) -> Column:
+        return F.filter(_words(side), lambda _, at: at != F.col("gaps")[side])
+
+    others = suspects.select(F.col("line_id").alias("other_id"), F.col("line").alias("other"))
+    return (
+        pairs.join(never_broadcast(others), "other_id")
+        .join(never_broadcast(suspects), "line_id")
+        .where(rest("line") == rest("other"))
+        .select("place")
+    )
+
+
+def _removals(
+    documents: DataFrame, max_edits: int, min_near_chars: int, min_near_words: int
+) -> DataFrame:
+    lines = stage(_hashed_lines(documents, max_edits, min_near_chars, min_near_words))
     firsts = stage(
         lines.groupBy("digest").agg(
             F.min("place").alias("place"),
             F.first("segments").alias("segments"),
+            F.first("word_segments").alias("word_segments"),
             F.count("*").alias("n"),
         )
     )
@@ -220,19 +311,24 @@ def _removals(documents: DataFrame, max_edits: int, min_near_chars: int) -> Data
         .select("place", F.lit(False).alias("near"))
     )
     if max_edits:
-        near = _near_repeats(stage(_suspects(documents, firsts)), max_edits)
+        suspects = stage(_suspects(documents, firsts))
+        near = _near_repeats(suspects.where("NOT by_words").drop("by_words"), max_edits)
+        near = near.unionByName(_word_repeats(suspects.where("by_words").drop("by_words")))
         removed = removed.unionByName(near.withColumn("near", F.lit(True)))
     near_lines = F.collect_set(F.when(F.col("near"), F.col("place.line_no")))
     return _by_document(removed, F.size(near_lines).alias("n_near"))
 
 
 def remove_repeated_lines(
-    documents: DataFrame, max_edits: int = 1, min_near_chars: int = 16
+    documents: DataFrame, max_edits: int = 1, min_near_chars: int = 16, min_near_words: int = 8
 ) -> DataFrame:
     """Cut from each `text` the lines that are within `max_edits` of any earlier line.
 
     Lines end at LF and are ordered by `doc_id`, then by position. Lines shorter than
     `min_near_chars`, in which one character can change the meaning, match only if they are equal.
+    Unless `max_edits` is 0, lines of `min_near_words` or more also match if one word was added,
+    dropped or replaced; words lie between ASCII white space.
+
     Every row is returned, with `removed_lines` (their numbers, from 0) and `n_near_lines` (how many
     of those were no exact repeat). Columns of these two names are replaced, and all others stay.
 
@@ -243,8 +339,11 @@ def remove_repeated_lines(
     """
     if not 0 <= max_edits < min_near_chars:
         raise ValueError("max_edits must be at least 0 and less than min_near_chars")
+    if min_near_words < 2:
+        raise ValueError("min_near_words must be at least 2")
     removals = stage_result(
-        documents.sparkSession, lambda: _removals(documents, max_edits, min_near_chars)
+        documents.sparkSession,
+        lambda: _removals(documents, max_edits, min_near_chars, min_near_words),
     )
 
     def remaining(lines: Column) -> Column:

@@ -15,8 +15,8 @@ def within(a, b, n_edits):
     return any(within(a[same + i :], b[same + j :], n_edits - 1) for i, j in steps)
 
 
-def brute_force(rows, max_edits, min_near_chars=16):
-    earlier = {}
+def brute_force(rows, max_edits, min_near_chars=16, min_near_words=8):
+    earlier, earlier_words = {}, {}
     for doc_id, text, *_ in sorted(rows):
         kept, removed, n_near = [], [], 0
         for line_no, line in enumerate(text.split("\n")):
@@ -24,6 +24,10 @@ def brute_force(rows, max_edits, min_near_chars=16):
             others = (other for length in lengths for other in earlier.get(length, ()))
             exact = line in earlier.get(len(line), ())
             near = len(line) >= min_near_chars and any(within(line, o, max_edits) for o in others)
+            if max_edits and len(words := tuple(words_of(line))) >= min_near_words:
+                others = (o for k in (-1, 0, 1) for o in earlier_words.get(len(words) + k, ()))
+                near = near or any(within(words, other, 1) for other in others)
+                earlier_words.setdefault(len(words), set()).add(words)
             if words_of(line) and (exact or near):
                 removed.append(line_no)
                 n_near += not exact
@@ -58,6 +62,24 @@ def test_every_single_edit_of_a_line_is_found(spark):
     assert {tuple(removed) for _, _, removed, _ in deduplicated(spark, rows)} == {(1,)}
 
 
+def test_lines_one_word_edit_apart_go_and_those_two_apart_stay(spark):
+    # Made-up lines, each followed by a copy with a word added, dropped, replaced or swapped.
+    rows, expected = [], []
+    for n_words in 9, 10:
+        for at in range(n_words + 1):
+            for added, removed in (["another"], 0), ([], 1), (["another"], 1):
+                words = prose(len(rows), n_words).split()
+                copy = words[:at] + added + words[at + removed :]
+                expected.append((len(rows), " ".join(words), [1], int(copy != words)))
+                rows.append((len(rows), f"{' '.join(words)}\n{' '.join(copy)}"))
+    swapped = (100, "a b c d e f seven eight\na b c d e f eight seven")
+    draw = random.Random(0)
+    lines = [" ".join(draw.choices(["yes", "no"], k=draw.randint(7, 11))) for _ in range(200)]
+    crowded = [(200 + n, "\n".join(lines[n::20])) for n in range(20)]
+    expected += [(*swapped, [], 0), *brute_force(crowded, 1)]
+    assert deduplicated(spark, [*rows, swapped, *crowded]) == ordered(expected)
+
+
 def test_swapped_characters_share_a_variant_but_are_two_edits(spark):
     rows = [(1, "a line that is long enough"), (2, "a line that is long enuogh")]
     assert deduplicated(spark, rows) == [(*row, [], 0) for row in rows]
