@@ -92,12 +92,12 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's probability under a bigram Katz model of nine tenths of the documents."""
+    """Every document's probability under a trigram Katz model of nine tenths of the documents."""
 
     def job() -> DataFrame:
         documents = read(spark, sf_dir, "documents")
         held_out = (F.crc32(F.col("doc_id").cast("string")) % 10).eqNullSafe(0)
-        model = katz.fit(documents.where(~held_out), scoped_folder(spark, "katz"), order=2)
+        model = katz.fit(documents.where(~held_out), scoped_folder(spark, "katz"), order=3)
         return katz.score(documents, model).select(
             "doc_id",
             held_out.alias("held_out"),

@@ -106,7 +106,7 @@ def test_query_beats_word_frequencies_on_held_out_texts(spark, folder, generated
     result = queries.language_model_scores(spark, folder)
     training = {i: text for i, text, *_ in generated if zlib.crc32(str(i).encode()) % 10}
     assert_scores(
-        result.drop("held_out", "train_tokens").collect(), generated, training.values(), 2
+        result.drop("held_out", "train_tokens").collect(), generated, training.values(), 3
     )
     held_out = result.where("held_out").collect()
     assert {row.doc_id for row in held_out} == {row[0] for row in generated} - set(training)
