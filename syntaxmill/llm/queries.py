@@ -7,6 +7,7 @@ from syntaxmill.llm import (
     decontamination,
     jaccard,
     katz,
+    language_id,
     line_dedup,
     packing,
     quality,
@@ -29,6 +30,7 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
     "benchmark": "item_id bigint, text string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 
@@ -173,6 +175,14 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's language, by profiles that are learned from three quarters of them."""
+    documents = read(spark, sf_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    predictions = language_id.predict(documents, language_id.fit(documents.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin")
+
+
 def _listed(spans: Column, name: str) -> Column:
     """Spans as `name:start:stop`, joined by commas."""
     parts = name, "start", "stop"
