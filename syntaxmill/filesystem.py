@@ -1,8 +1,11 @@
 """Paths as Spark resolves them, on whatever file system the cluster is set up for."""
 
+import time
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +27,40 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(located)
 
 
+def make_empty_file(spark: SparkSession, path: str) -> None:
+    """Create a file without content, and the folders above it."""
+    system, located = locate(spark, path)
+    system.create(located, False).close()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, located = locate(spark, path)
+    return system.exists(located)
+
+
+def rename_unless_taken(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename, unless a rival has filled the destination first; what it holds tells who won.
+
+    A folder that loses stays where it is or lands inside the winner, so give it a hidden name.
+    """
+    (system, old), (_, new), failure = locate(spark, source), locate(spark, destination), None
+    try:
+        if not system.exists(new):
+            system.rename(old, new)
+    except Py4JJavaError as error:
+        failure = error
+    if not system.exists(new):
+        raise OSError(f"could not rename {source} to {destination}") from failure
+
+
+def move_as_new(spark: SparkSession, source: str, destination: str) -> None:
+    """Move a file, unless a rival has. It is dated anew, as streams pass over old files."""
+    system, located = locate(spark, source)
+    with suppress(Py4JJavaError):
+        system.setTimes(located, int(1000 * time.time()), -1)
+    rename_unless_taken(spark, source, destination)
+
+
 def names_in(spark: SparkSession, path: str) -> list[str]:
     """What a folder holds, in order; nothing if it does not exist."""
     system, located = locate(spark, path)
