@@ -1,32 +1,39 @@
 """A download from recorded answers, one request after the other."""
 
 import re
+from typing import NamedTuple
 from urllib.parse import urljoin
 
 
+class Download(NamedTuple):
+    outcome: str
+    duration_ms: int
+    status: int | None = None
+    final_url: str | None = None
+    body: bytes | None = None
+
+    @property
+    def text(self):
+        return None if self.body is None else self.body.decode(errors="replace")
+
+
 def download(answers, url):
-    """The outcome, and the text if that is `ok`."""
     delay = 0
     for _ in range(21):
-        answer, outcome = answers.get(url), None
-        if not re.match("(?i)(https?|ftp):", url):
-            outcome = "refused_scheme"
-        elif answer is None:
-            outcome = "connection_error"
-        else:
-            delay += answer.delay_ms
-            headers = answer.headers or []
-            locations = [h["value"] for h in headers if (h["name"] or "").lower() == "location"]
-            if answer.failure is not None or answer.status is None:
-                outcome = "connection_error"
-            elif answer.status not in (301, 302, 303, 307, 308):
-                outcome = "ok" if answer.status // 100 == 2 else "http_error"
-            elif not locations or locations[0] is None:
-                outcome = "bad_redirect"
-        if outcome:
-            outcome = "timeout" if delay > 30_000 else outcome
-            return (
-                outcome, (answer.body or b"").decode(errors="replace") if outcome == "ok" else None
-            )
+        if not re.match("(?i)(https?|ftp)://", url):
+            return Download("refused_scheme", delay)
+        if (answer := answers.get(url)) is None:
+            return Download("connection_error", delay)
+        if (delay := delay + answer.delay_ms) > 30_000:
+            return Download("timeout", 30_000)
+        if answer.failure is not None or answer.status is None:
+            return Download("connection_error", delay)
+        if answer.status // 100 == 2:
+            return Download("ok", delay, answer.status, url, answer.body or b"")
+        if answer.status not in (301, 302, 303, 307, 308):
+            return Download("http_error", delay, answer.status)
+        named = (h for h in answer.headers or [] if (h["name"] or "").lower() == "location")
+        if not (locations := [header["value"] for header in named if header["value"]]):
+            return Download("bad_redirect", delay)
         url = urljoin(url, locations[0])
-    return "too_many_redirects", None
+    return Download("too_many_redirects", delay)

@@ -66,7 +66,9 @@ class Tables:
         }
 
     def download(self, url):
-        return network.download(self.answers, url)
+        """The outcome, and the text if that is `ok`."""
+        result = network.download(self.answers, url)
+        return result.outcome, result.text
 
     def but(self, **replaced):
         """The same tables with other `texts` or another `parser`."""

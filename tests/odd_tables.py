@@ -172,6 +172,15 @@ HTTP_ANSWERS = [
     _redirect("http://d.example/dead", "/unanswered"),
     _redirect("http://d.example/null", None),
     _redirect("http://d.example/none"),
+    _redirect("http://d.example/third", None, "", URL),
+    _redirect("http://d.example/slow-loop", "/slow-loop", delay_ms=1429),
+    _redirect("http://d.example/quick-loop", "/quick-loop", delay_ms=1428),
+    _answer("http:d.example/no-slashes", b"never asked for"),
+    ("http://d.example/short", 200, None, [("content-length", "9")], 5, b"cut"),
+    *(_answer("http://E.example/busy", b"at last", status) for status in (503, 429, 200, 404)),
+    *(_answer("http://e.example/down", status=status, delay_ms=2500) for status in (None, 500)),
+    *(_answer("http://e.example/gone", status=status) for status in (404, 200)),
+    _redirect("http://e.example/to-busy", "http://E.example/busy"),
 ]
 MANIFESTS = {
     "all": "".join(
