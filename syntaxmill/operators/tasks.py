@@ -18,9 +18,15 @@ TASK_KEY = ["job_id", "task_no"]
 
 
 def manifest_lines(manifests: DataFrame) -> DataFrame:
-    """Per line: `job_id`, `task_no` from 0, and the `raw` text."""
+    """Per line: `job_id`, `task_no` from 0, and the `raw` text.
+
+    With a column `first_task`, a row is a piece of a manifest whose lines count from there.
+    """
     numbered = F.posexplode(split_lines(F.col("manifest"))).alias("task_no", "raw")
-    return manifests.select("job_id", numbered)
+    if "first_task" not in manifests.columns:
+        return manifests.select("job_id", numbered)
+    lines = manifests.select("job_id", "first_task", numbered)
+    return lines.selectExpr("job_id", "first_task + task_no AS task_no", "raw")
 
 
 def task_count(manifest: Column) -> Column:
@@ -63,16 +69,16 @@ def task_id() -> Column:
     return F.sha2(F.concat_ws(":", *TASK_KEY), 256)
 
 
+def fields(raw: Column) -> dict[str, Column]:
+    """The `analysis` and the `url` of a manifest line."""
+    split = F.split(raw, "\t", 3)
+    return {"analysis": split[0], "url": field(split, 1)}
+
+
 def expand(manifests: DataFrame) -> DataFrame:
     """Per line: `task_no`, `task_id`, `analysis`, `url` and `raw`."""
-    fields = F.split("raw", "\t", 3)
-    return manifest_lines(manifests).select(
-        *TASK_KEY,
-        task_id().alias("task_id"),
-        fields[0].alias("analysis"),
-        field(fields, 1).alias("url"),
-        "raw",
-    )
+    lines = manifest_lines(manifests).withColumns({"task_id": task_id(), **fields(F.col("raw"))})
+    return lines.select(*TASK_KEY, "task_id", "analysis", "url", "raw")
 
 
 def with_status(tasks: DataFrame, fetched: DataFrame) -> DataFrame:

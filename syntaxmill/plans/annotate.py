@@ -2,17 +2,17 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syntaxmill.filesystem import write_in_place_of
 from syntaxmill.functions.text import concat_in_order
 from syntaxmill.model import DependencyRules, Grammar
 from syntaxmill.operators import corpus, parsing
 from syntaxmill.operators.skew import look_up, never_broadcast
-from syntaxmill.plans.service import Network, download
+from syntaxmill.plans.downloads import Network, download
 from syntaxmill.scratch import stage
-from syntaxmill.sources.tables import table_path, write_tables
+from syntaxmill.sources.tables import write_tables
+from syntaxmill.sources.versions import Version, Versions
 
 log = logging.getLogger(__name__)
 
@@ -50,15 +50,15 @@ def annotate_corpus(
 ) -> DataFrame:
     """Annotate every readable document, and return one row per word at each of its places.
 
-    `output` gets `units` (one row per place), `trees`, `tags` and `dependencies` (per distinct
-    unit), `unreadable_documents`, and a `summary` with the share of units that have a real parse.
-    A rerun replaces them.
+    `output` gets a new version with `units` (one row per place), `trees`, `tags` and `dependencies`
+    (per distinct unit), `unreadable_documents`, and a `summary` with the share of units that have a
+    real parse.
     """
-    places, _ = write_tables(
-        output, units=_places(fetched), unreadable_documents=corpus.unreadable_documents(fetched)
-    )
-    analysed = _analysed(corpus.distinct_units(places), grammar, rules)
-    summary, *_ = write_tables(output, summary=_summary(analysed), **_annotations(analysed))
+    with Versions(fetched.sparkSession, output).publishing() as draft:
+        folder, unreadable = draft.folder, corpus.unreadable_documents(fetched)
+        places, _ = write_tables(folder, units=_places(fetched), unreadable_documents=unreadable)
+        analysed = _analysed(corpus.distinct_units(places), grammar, rules)
+        summary, *_ = write_tables(folder, summary=_summary(analysed), **_annotations(analysed))
     log.info("annotated %s: %s", output, summary.first().asDict())
     return (
         places.join(never_broadcast(analysed), "unit_id")
@@ -71,9 +71,9 @@ def annotate_corpus(
     )
 
 
-def _stored(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def _stored(version: Version) -> dict[str, DataFrame]:
     names = "units", "trees", "tags", "dependencies", "unreadable_documents"
-    return {name: spark.read.parquet(table_path(folder, name)) for name in names}
+    return {name: version.table(name) for name in names}
 
 
 def _changes(
@@ -122,13 +122,14 @@ def refresh_corpus(
 
     Only units that the tables lack are parsed, and those that no document holds any more go. A
     failed download leaves its document as it was, and is listed in `failed_downloads`. All tables
-    are written beside the folder, which is then replaced as a whole.
+    become current together as the folder's next version, and the one before stays as it is.
 
     Returns per `url` its `change`, which is `unchanged`, `changed`, `recovered`, `stale` or
     `missing`, and from the new tables its `n_units`, `n_unseen` ones, `n_edges` and `trees`.
     """
-    spark, folder = urls.sparkSession, folder.rstrip("/")
-    old, downloads = _stored(spark, folder), download(urls, network)
+    versions = Versions(urls.sparkSession, folder)
+    draft = versions.draft()
+    old, downloads = _stored(versions.open(draft.number - 1)), download(urls, network)
     replaced, fresh = downloads.where("error IS NULL").select("url"), stage(_places(downloads))
     places = old["units"].join(replaced, "url", "left_anti").unionByName(fresh)
     held = stage(corpus.distinct_units(places))
@@ -146,5 +147,6 @@ def refresh_corpus(
         "unreadable_documents": old["unreadable_documents"].join(replaced, "url", "left_anti"),
         "failed_downloads": corpus.unreadable_documents(downloads),
     }
-    write_in_place_of(spark, folder, lambda draft: write_tables(draft, **tables))
-    return _read_back(changes, _stored(spark, folder))
+    write_tables(draft.folder, **tables)
+    versions.commit(draft)
+    return _read_back(changes, _stored(draft))

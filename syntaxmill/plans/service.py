@@ -1,29 +1,22 @@
 """The service as a batch: manifests in, one merged text and one HTML report per job out."""
 
 import math
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from syntaxmill.filesystem import write_in_place_of
-from syntaxmill.functions.render import Style, escape_html
+from syntaxmill.functions.render import Style
 from syntaxmill.operators import model_change, progress, reports, tasks
 from syntaxmill.operators.analysis import Analyzer
+from syntaxmill.plans.downloads import Documents, documents_for
+from syntaxmill.plans.publishing import write_reports
 from syntaxmill.schemas import INPUT_SCHEMAS
 from syntaxmill.scratch import stage
-from syntaxmill.session import parallelism
-from syntaxmill.sources.fetch import FetchPolicy, fetch
-from syntaxmill.sources.files import write_files
+from syntaxmill.session import parallelism, side_by_side
 from syntaxmill.sources.inbox import check_tasks_per_worker
-from syntaxmill.sources.recording import Recording
 from syntaxmill.sources.stores import Store
-from syntaxmill.sources.tables import write_table, write_tables
-
-# The policy under which to download, or recorded answers to replay.
-Network = FetchPolicy | Recording
-# A table of fetched documents, or where to get them.
-Documents = DataFrame | Network
+from syntaxmill.sources.tables import write_table
+from syntaxmill.sources.versions import Version, Versions
 
 
 def worker_count(manifests: DataFrame, n: int) -> int:
@@ -33,33 +26,6 @@ def worker_count(manifests: DataFrame, n: int) -> int:
     return min(math.ceil(n_tasks / n), parallelism(manifests.sparkSession))
 
 
-def documents_for(todo: DataFrame, documents: Documents, n_workers: int | None = None) -> DataFrame:
-    """The given table; or else the runnable tasks' documents, each downloaded once."""
-    if isinstance(documents, DataFrame):
-        return documents
-    return download(todo.where(tasks.is_runnable()), documents, n_workers)
-
-
-def download(urls: DataFrame, network: Network, n_workers: int | None = None) -> DataFrame:
-    """Fetch each distinct `url` once, into a staged table."""
-    if isinstance(network, Recording):
-        return stage(network.fetch(urls))
-    return stage(fetch(urls, network, n_workers))
-
-
-def add_pages(parts: DataFrame, folder: str, style: Style) -> None:
-    """Write `<job_id>.html` from the parts of job texts, beside the pages that are there."""
-    escaped = parts.withColumn("output", escape_html(F.col("output")))
-    page = partial(reports.page_pieces, element=reports.TEXT_ELEMENT[style])
-    write_files(escaped, folder, "job_id", "html", "output", order="first_task", finish=page)
-
-
-def write_reports(parts: DataFrame, output: str, style: Style = Style.COMPAT) -> None:
-    """Make these jobs' pages, and no others, the folder `<output>/reports`."""
-    write = partial(add_pages, parts, style=style)
-    write_in_place_of(parts.sparkSession, f"{output}/reports", write)
-
-
 def merge_results(
     results: DataFrame, manifests: DataFrame, style: Style, counts: dict[str, Column] | None = None
 ) -> DataFrame:
@@ -70,6 +36,14 @@ def merge_results(
     return reports.merge(results, tasks.empty_jobs(manifests), counts)
 
 
+def _deliver(parts: DataFrame, failures: DataFrame, draft: Version, style: Style) -> DataFrame:
+    stored, _ = side_by_side(
+        lambda: write_reports(parts, draft, style),
+        lambda: write_table(failures, draft.folder, "failed_tasks"),
+    )
+    return stored
+
+
 def run_jobs(
     manifests: DataFrame,
     documents: Documents,
@@ -79,19 +53,16 @@ def run_jobs(
 ) -> DataFrame:
     """Run every job. Returns `n_tasks`, `n_ok`, `n_failed` and the `html` per job.
 
-    `n`, the tasks per worker, sizes the work and never changes a result. `output` gets the tables
-    `task_results`, `failed_tasks` and `job_results`, and the folder `reports`. A rerun replaces
-    them.
+    `n`, the tasks per worker, sizes the work and never changes a result. `output` gets a new
+    version, with the tables `task_results` and `failed_tasks` beside what `write_reports` writes.
     """
     todo, n_workers = tasks.expand(manifests), worker_count(manifests, n)
     documents = documents_for(todo, documents, n_workers)
-    results = write_table(analyzer.run(todo, documents, n_workers), output, "task_results")
-    parts, _ = write_tables(
-        output,
-        job_results=merge_results(results, manifests, analyzer.style),
-        failed_tasks=tasks.explain_failures(results, documents),
-    )
-    write_reports(parts, output, analyzer.style)
+    with Versions(manifests.sparkSession, output).publishing() as draft:
+        results = analyzer.run(todo, documents, n_workers)
+        results = write_table(results, draft.folder, "task_results")
+        parts = merge_results(results, manifests, analyzer.style)
+        parts = _deliver(parts, tasks.explain_failures(results, documents), draft, analyzer.style)
     return reports.whole_pages(parts, analyzer.style)
 
 
@@ -116,8 +87,9 @@ def resume_jobs(
     """Finish the jobs that stopped runs left, running only their pending and failed tasks.
 
     `attempts` is never changed. New results go, under the next attempt number, to the store
-    `attempts` in `output`, where a later resume finds them too. `output` also gets `failed_tasks`,
-    `job_results` and `reports`. Returns `n_tasks`, `n_kept`, `n_rerun_ok`, `n_failed` and `output`.
+    `attempts` in `output`, where a later resume finds them too. `output` also gets a new version
+    with `failed_tasks` and the reports. Returns `n_tasks`, `n_kept`, `n_rerun_ok`, `n_failed` and
+    `output`.
     """
     added = Store(manifests.sparkSession, f"{output}/attempts", INPUT_SCHEMAS["task_attempts"])
     current = progress.current_results(attempts.unionByName(added.read()))
@@ -136,12 +108,9 @@ def resume_jobs(
     )
     kept, ok = F.col("kept"), F.col("status") == tasks.OK
     counts = {"n_kept": kept, "n_rerun_ok": ok & ~kept, "n_failed": ~ok}
-    parts, _ = write_tables(
-        output,
-        job_results=merge_results(results, manifests, analyzer.style, counts),
-        failed_tasks=tasks.explain_failures(rerun, documents),
-    )
-    write_reports(parts, output, analyzer.style)
+    parts = merge_results(results, manifests, analyzer.style, counts)
+    with Versions(manifests.sparkSession, output).publishing() as draft:
+        parts = _deliver(parts, tasks.explain_failures(rerun, documents), draft, analyzer.style)
     return reports.whole(parts)
 
 

@@ -1,12 +1,16 @@
 """Folders of manifest files, one `<job_id>.txt` per job."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from syntaxmill.functions.text import decode_utf8
-from syntaxmill.sources.files import key_of_file, write_files
+from syntaxmill.operators.tasks import task_count
+from syntaxmill.scratch import stage
+from syntaxmill.sources.files import key_of_file, list_files, read_ranges, write_files
 
 EXTENSION = "txt"
+PIECE_BYTES = 8 * 2**20
+WHOLE_FILE = 2**62
 
 
 def write_manifest_files(manifests: DataFrame, folder: str) -> int:
@@ -14,20 +18,37 @@ def write_manifest_files(manifests: DataFrame, folder: str) -> int:
     return write_files(manifests, folder, "job_id", EXTENSION, "manifest")
 
 
-def read_manifest_files(spark: SparkSession, path: str, keep_empty: bool = True) -> DataFrame:
-    """The `job_id` and `manifest` of one file, or of each file in a folder.
-
-    A file is read whole, so line numbers never depend on how the folder is shared out. Spark gives
-    no row for a file of no bytes; with `keep_empty`, those are found in its listing instead.
-    """
-    reader = spark.read.format("binaryFile")
-    files = reader.load(path, pathGlobFilter=f"*.{EXTENSION}", recursiveFileLookup=True)
-    manifests = files.select(
-        key_of_file(F.col("_metadata.file_path"), EXTENSION).alias("job_id"),
+def _read(spark: SparkSession, path: str, piece_bytes: int) -> DataFrame:
+    """The lines that begin in each `piece_bytes` of each file. An empty file has one range."""
+    (folder, files), name = list_files(spark, path), F.col("name")
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(piece_bytes))
+    ranges = files.where(name.endswith(f".{EXTENSION}")).withColumn("start", F.explode(starts))
+    return read_ranges(ranges.withColumn("stop", F.col("start") + piece_bytes), folder).select(
+        *ranges.columns,
+        key_of_file(name, EXTENSION).alias("job_id"),
         decode_utf8(F.col("content")).alias("manifest"),
     )
-    if not keep_empty:
-        return manifests
-    listed = spark.createDataFrame(files.inputFiles(), "string")
-    jobs = listed.select(key_of_file(F.col("value"), EXTENSION).alias("job_id")).distinct()
-    return jobs.join(manifests, "job_id", "left").fillna("")
+
+
+def read_manifest_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `job_id` and the whole `manifest` of one file, or of each file below a folder."""
+    return _read(spark, path, WHOLE_FILE).select("job_id", "manifest")
+
+
+def read_manifest_pieces(
+    spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """The same files in pieces of whole lines: `job_id`, `first_task` and `manifest`.
+
+    A file of any size is read by many tasks. Each counts the lines of its piece, and a running sum
+    over those counts numbers them, so no number depends on `piece_bytes`. The steps that turn
+    manifests into tasks take pieces as well.
+    """
+    n_tasks, is_first = F.col("n_tasks"), F.col("start") == 0
+    pieces = _read(spark, path, piece_bytes).withColumn("n_tasks", task_count(F.col("manifest")))
+    pieces = stage(pieces)
+    before = F.sum(n_tasks).over(Window.partitionBy("name").orderBy("start")) - n_tasks
+    offsets = pieces.where(F.col("size") > piece_bytes).select("name", "start", before.alias("n"))
+    later = pieces.where(~is_first & (n_tasks > 0)).join(offsets, ["name", "start"])
+    firsts = pieces.where(is_first).selectExpr("job_id", "0 AS first_task", "manifest")
+    return firsts.union(later.selectExpr("job_id", "int(n)", "manifest"))

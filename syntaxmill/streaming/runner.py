@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from syntaxmill.plans.service import Documents
+from syntaxmill.plans.downloads import Documents
 from syntaxmill.scratch import staging_scope
 from syntaxmill.sources.stores import Store
 

@@ -20,9 +20,15 @@ def rows_of(table: DataFrame | Iterable) -> list[tuple]:
     return [tuple(row) for row in table]
 
 
+def current(output: Path) -> Path:
+    """The folder of an output's current version; the output itself if it has no versions."""
+    markers = sorted(Path(output).glob("commits/[0-9]*/[0-9]*"))
+    return Path(output, "versions", markers[-1].name) if markers else Path(output)
+
+
 def pages_in(output: Path) -> list[tuple]:
     """The job id and the page of every report file in an output folder."""
-    files = Path(output, "reports").iterdir()
+    files = (current(output) / "reports").iterdir()
     return [(unquote(file.stem.lstrip("~")), file.read_bytes().decode()) for file in files]
 
 

@@ -9,17 +9,17 @@ from syntaxmill.functions.render import Style
 from syntaxmill.model import DependencyRules, Grammar
 from syntaxmill.operators import corpus, parsing, reports
 from syntaxmill.operators.analysis import Analyzer
-from syntaxmill.plans import annotate, results, service
+from syntaxmill.plans import annotate, publishing, results, service
 from syntaxmill.queries import jobs
 from syntaxmill.queries.inputs import recorded_network
 from syntaxmill.sources.tables import read_table
 from tests import odd_tables
 from tests.brute_force import job_answers, text
-from tests.compare import assert_same_rows, pages_in, rows_of
+from tests.compare import assert_same_rows, current, pages_in, rows_of
 
 
 def _written(spark, output, name):
-    return spark.read.parquet(f"{output}/{name}.parquet")
+    return spark.read.parquet(f"{current(output)}/{name}.parquet")
 
 
 def _resume_inputs(spark, odd):
@@ -75,7 +75,7 @@ def test_parts_of_any_size_give_the_same_texts_pages_and_offsets(spark, tmp_path
     parts = reports.merge(done, no_jobs, {}, tasks_per_section=3, part_bytes=1)
     expected = [(job, text.page("".join(outputs))) for job, outputs in jobs.items()]
     assert parts.count() > 3 * len(jobs)
-    service.write_reports(parts, str(tmp_path))
+    publishing.publish_reports(parts, str(tmp_path))
     assert_same_rows(reports.whole_pages(parts).drop("n_tasks"), expected)
     assert_same_rows(pages_in(tmp_path), expected)
 
