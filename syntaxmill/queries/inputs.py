@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from syntaxmill.operators import corpus, treebank
+from syntaxmill.sources.fetch import FetchPolicy
+from syntaxmill.sources.pacing import Pacing
 from syntaxmill.sources.recording import Recording
 from syntaxmill.sources.tables import read_table
 
@@ -17,6 +19,6 @@ def valid_trees(spark: SparkSession, folder: str) -> DataFrame:
     return treebank.valid_trees(read_table(spark, folder, "treebank").select("tree_id", "bracket"))
 
 
-def recorded_network(spark: SparkSession, folder: str) -> Recording:
+def recorded_network(spark: SparkSession, folder: str, pacing: Pacing | None = None) -> Recording:
     """The hosts' answers that the folder has recorded, under the default download limits."""
-    return Recording(read_table(spark, folder, "http_answers"))
+    return Recording(read_table(spark, folder, "http_answers"), FetchPolicy(pacing=pacing))

@@ -1,17 +1,22 @@
 """Submitting, running, resuming and reporting jobs."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syntaxmill.functions.render import Style
-from syntaxmill.operators import imports, progress, reports, tasks
+from syntaxmill.operators import dispatch, imports, progress, reports, tasks
 from syntaxmill.operators.analysis import Analyzer
 from syntaxmill.operators.tasks import TASK_KEY
-from syntaxmill.plans import results, service, training
+from syntaxmill.plans import downloads, publishing, results, service, training
 from syntaxmill.queries.inputs import recorded_network
-from syntaxmill.scratch import new_folder
+from syntaxmill.scratch import new_folder, stage
 from syntaxmill.sources import fetch, inbox, stores
+from syntaxmill.sources.pacing import Pacing
 from syntaxmill.sources.tables import read_table, write_table
+from syntaxmill.sources.versions import Versions
+from syntaxmill.streaming.task_queue import TaskQueue
 
 TASKS_PER_WORKER = 5
 
@@ -68,19 +73,34 @@ def job_submit(spark: SparkSession, folder: str) -> DataFrame:
     return inbox.submitted_jobs(spark, path)
 
 
-def _downloads(spark: SparkSession, folder: str, network: service.Network) -> DataFrame:
-    described = fetch.describe(service.documents_for(_tasks(spark, folder), network))
-    return described.withColumn("outcome", fetch.outcome(F.col("error")))
+def fair_dispatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Queue the tasks of all announced jobs by turns; each task with its place in the queue."""
+    inputs = (read_table(spark, folder, name) for name in ("job_messages", "manifests"))
+    queue = TaskQueue(spark, new_folder(spark, "queue"))
+    queue.add(stage(dispatch.waiting_jobs(*inputs)))
+    return queue.records().dropna(subset="queue_no").drop("task_id", "n_tasks")
+
+
+def _described(fetched: DataFrame, *also: str) -> DataFrame:
+    return fetch.describe(fetched, fetch.outcome(F.col("error")).alias("outcome"), *also)
 
 
 def live_url_fetch(spark: SparkSession, folder: str) -> DataFrame:
-    """Download each document that a runnable task names, from its host's recorded answers."""
-    return _downloads(spark, folder, recorded_network(spark, folder))
+    """Download and store each URL that a manifest names, from its host's recorded answers."""
+    network, output = recorded_network(spark, folder), new_folder(spark, "downloads")
+    stored = downloads.publish_downloads(_tasks(spark, folder), network, output).table("web_texts")
+    return _described(stored, "final_url").select("url", "outcome", "final_url", "n_bytes", "text")
+
+
+def paced_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """The same downloads, a second apart per host and with up to three tries; the log of those."""
+    network, output = recorded_network(spark, folder, Pacing()), new_folder(spark, "downloads")
+    return downloads.publish_downloads(_tasks(spark, folder), network, output).table("tries")
 
 
 def network_url_fetch(spark: SparkSession, folder: str) -> DataFrame:
-    """The same over the real network, within the same limits."""
-    return _downloads(spark, folder, fetch.FetchPolicy())
+    """Download each document that a runnable task names over the real network, in one try."""
+    return _described(downloads.documents_for(_tasks(spark, folder), fetch.FetchPolicy()))
 
 
 def model_change_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,13 +195,29 @@ def job_result_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def html_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the HTML page of each complete job."""
-    output = new_folder(spark, "reports")
-    parts = write_table(_complete_job_parts(spark, folder), output, "job_results")
-    service.write_reports(parts, output)
+    """Publish the HTML page of each complete job."""
+    with Versions(spark, new_folder(spark, "reports")).publishing() as draft:
+        parts = publishing.write_reports(_complete_job_parts(spark, folder), draft)
     return reports.whole_pages(parts).select("job_id", "html")
 
 
+def report_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The reports after first tries, after one retry and after all, as three readers see them.
+
+    Each reader opens the version that is current in its time, and reads only after the last is
+    published. The second is written twice, as after a stop just before it would become current.
+    """
+    manifests, attempts = (read_table(spark, folder, x) for x in ("manifests", "task_attempts"))
+    versions, opened = Versions(spark, new_folder(spark, "reports")), []
+    for delivered in attempts.where("attempt <= 0"), attempts.where("attempt <= 1"), attempts:
+        parts = results.merge_complete_jobs(manifests, delivered)
+        if len(opened) == 1:
+            publishing.write_reports(parts, versions.draft())
+        publishing.publish_reports(parts, versions.output)
+        opened.append(versions.open())
+    return reduce(DataFrame.union, map(publishing.read_reports, opened)).drop("n_tasks")
+
+
 def large_job_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the complete jobs as ordered part files; the index of each task's bytes."""
     inputs = (read_table(spark, folder, name) for name in ("manifests", "task_attempts"))

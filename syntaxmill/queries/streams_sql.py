@@ -3,14 +3,30 @@
 from syntaxmill.queries.jobs_sql import COMPLETE_JOBS, ROUTED_TASKS
 from syntaxmill.queries.logs_sql import TASK_EVENTS
 
+ANNOUNCEMENTS = """
+SELECT f[3] AS job_id, received_at, message_id
+FROM (SELECT *, string_split(body, chr(9)) AS f FROM job_messages)
+WHERE f[1] = 'new job' AND regexp_full_match(f[2], '[0-9]+') AND try_cast(f[2] AS INT) >= 1
+"""
+
 ANNOUNCED_TASKS = f"""
 SELECT job_id, task_no, task_id, analysis, url
 FROM ({ROUTED_TASKS})
-WHERE url IS NOT NULL AND job_id IN (
-    SELECT f[3]
-    FROM (SELECT string_split(body, chr(9)) AS f FROM job_messages)
-    WHERE f[1] = 'new job' AND regexp_full_match(f[2], '[0-9]+') AND try_cast(f[2] AS INT) >= 1
+WHERE url IS NOT NULL AND job_id IN (SELECT job_id FROM ({ANNOUNCEMENTS}))
+"""
+
+QUEUED_TASKS = f"""
+WITH arrivals AS (
+    FROM ({ANNOUNCEMENTS})
+    QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY received_at, message_id) = 1
+), turns AS (
+    SELECT *, (row_number() OVER (PARTITION BY job_id ORDER BY task_no) - 1)::INT AS turn_no
+    FROM ({ANNOUNCED_TASKS}) JOIN arrivals USING (job_id)
 )
+SELECT job_id, task_no, analysis, url, turn_no,
+       row_number() OVER (ORDER BY turn_no, received_at, message_id) - 1 AS queue_no,
+       turn_no = max(turn_no) OVER (PARTITION BY job_id) AS is_last
+FROM turns
 """
 
 NOTIFIED_JOBS = f"SELECT *, 1::BIGINT AS n_notices FROM ({COMPLETE_JOBS})"

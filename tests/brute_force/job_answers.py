@@ -5,7 +5,7 @@ import re
 from collections import Counter
 from datetime import timedelta
 
-from tests.brute_force import parsing, text
+from tests.brute_force import network, parsing, text
 from tests.brute_force.tables import ANALYSES, commonest, fields, grouped
 
 
@@ -137,6 +137,53 @@ def html_report(t):
     return [(job_id, text.page(output)) for job_id, *_, output in job_result_store(t)]
 
 
+def report_versions(t):
+    earlier = {}
+    for version_no, last_attempt in enumerate([0, 1, math.inf], 1):
+        attempts = [row for row in t.rows("task_attempts") if row.attempt <= last_attempt]
+        then = t.but(rows=lambda name: attempts if name == "task_attempts" else t.rows(name))
+        pages = dict(html_report(then))
+        for job, _, n_ok, n_failed, _ in job_result_store(then):
+            change = "changed" if earlier.get(job) != pages[job] else "kept"
+            yield version_no, job, change if job in earlier else "added", n_ok, n_failed, pages[job]
+        earlier = pages
+
+
+def fair_dispatch(t):
+    arrivals = sorted(t.rows("job_messages"), key=lambda m: (m.received_at, m.message_id))
+    waiting = {}
+    for kind, n, job_id in (fields(message.body, 3) for message in arrivals):
+        if kind == "new job" and re.fullmatch("[0-9]+", n or "") and 1 <= int(n) < 2**31:
+            waiting.setdefault(job_id, [task for task in t.jobs.get(job_id, []) if task.url])
+    queue = []
+    for turn_no in range(max(map(len, waiting.values()))):
+        for left in filter(None, waiting.values()):
+            task = left.pop(0)
+            queue.append((*task.key, task.analysis, task.url, turn_no, len(queue), not left))
+    return queue
+
+
+def live_url_fetch(t):
+    for url in {task.url for task in t.tasks} - {None}:
+        got = network.download(t.answers, url)
+        yield url, got.outcome, got.final_url, None if got.body is None else len(got.body), got.text
+
+
+def paced_tries(t, urls):
+    """The log of paced downloads, without the starts."""
+    answers = grouped(sorted(t.rows("http_answers"), key=lambda a: a.answer_id), lambda a: a.url)
+    seen = {k: {url: own[:k][-1] for url, own in answers.items()} for k in (1, 2, 3)}
+    for url in urls:
+        for try_no in seen:
+            got = network.download(seen[try_no], url)
+            is_busy = got.outcome == "http_error" and (got.status == 429 or got.status // 100 == 5)
+            passes = is_busy or got.outcome in ("connection_error", "timeout")
+            is_final = try_no == 3 or not passes
+            yield url, try_no, text.host(url), got.outcome, is_final, got.duration_ms
+            if is_final:
+                break
+
+
 def large_job_export(t):
     for _, tasks in _complete_jobs(t):
         sizes = [len(task.stored.encode()) for task in tasks]

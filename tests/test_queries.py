@@ -24,8 +24,8 @@ def test_only_queries_without_a_fixed_result_lack_an_answer():
         "fast_tagger",
         "job_output_concat",
         "latent_grammar_training",
-        "live_url_fetch",
         "network_url_fetch",
+        "paced_fetch",
         "pruned_parse",
         "similar_words",
     }
