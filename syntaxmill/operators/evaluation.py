@@ -9,6 +9,7 @@ from syntaxmill.functions import tokens, trees
 from syntaxmill.functions.binding import let, once, record
 from syntaxmill.model import DependencyRules, Lexicon
 from syntaxmill.operators.skew import never_broadcast
+from syntaxmill.session import spread
 
 # From distinct units to their trees, as `parsing.parse` with a grammar.
 Parse = Callable[[DataFrame], DataFrame]
@@ -31,6 +32,17 @@ def _reparse(gold: DataFrame, parse: Parse, view: Column, by: Sequence[str] = ()
     return gold.withColumn("gold", view).join(predicted, "tree_id")
 
 
+def coverage(valid: DataFrame, parse: Parse) -> DataFrame:
+    """One row: the trees' `n_sentences`, and the `n_parsed` of them whose units all parse."""
+    cut = F.explode(tokens.cut_units(trees.sentence(F.col("bracket"))))
+    places = valid.select("tree_id", cut.alias("words"))
+    places = places.withColumn("unit_id", tokens.unit_id(F.col("words")))
+    parses = never_broadcast(parse(spread(places.select("unit_id", "words").distinct())))
+    whole = F.bool_and("parsed").alias("whole")
+    sentences = places.join(parses, "unit_id").groupBy("tree_id").agg(whole)
+    return sentences.agg(F.count("*").alias("n_sentences"), F.count_if("whole").alias("n_parsed"))
+
+
 def _spans(phrases: Column) -> Column:
     return F.transform(phrases, lambda p: record(label=p.label, start=p.start, stop=p.stop))
 

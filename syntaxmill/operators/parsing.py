@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from syntaxmill.chart import readout, weights
-from syntaxmill.chart.grammar import ChartGrammar, Rule
+from syntaxmill.chart.grammar import ChartGrammar, Rule, is_helper
 from syntaxmill.chart.readout import read_charts
 from syntaxmill.functions.trees import ROOT, flat_tree, sentence
 from syntaxmill.model import Grammar, Lexicon
@@ -46,7 +46,8 @@ def _read_charts(
 
 
 def _cover_rules(grammar: Grammar) -> Callable[[], ChartGrammar]:
-    labels = sorted({*grammar.lexicon.tags, *(rule.lhs for rule in grammar.listed_rules)} - {ROOT})
+    phrases = (rule.lhs for rule in grammar.listed_rules if not is_helper(rule.lhs))
+    labels = sorted({*grammar.lexicon.tags, *phrases} - {ROOT})
     pieces = (rhs for label in labels for rhs in ((label,), (label, COVER)))
     return grammar.steps(
         top=COVER, more_rules=tuple(Rule(COVER, rhs, PIECE_COST) for rhs in pieces)

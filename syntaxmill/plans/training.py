@@ -1,5 +1,6 @@
 """Jobs that make, adapt and cross-validate models."""
 
+import logging
 from collections.abc import Iterable
 from functools import partial, reduce
 
@@ -8,8 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from syntaxmill.functions import trees
-from syntaxmill.model import Grammar, Lexicon, save_lexicon, save_rules
-from syntaxmill.operators import compilation, corpus, estimation, evaluation, parsing, tagger
+from syntaxmill.model import Grammar, Lexicon, ModelError, save_lexicon, save_rules
+from syntaxmill.operators import (
+    compilation,
+    corpus,
+    estimation,
+    evaluation,
+    markov,
+    parsing,
+    tagger,
+)
 from syntaxmill.operators import treebank as treebanks
 from syntaxmill.operators.latent import LatentGrammar
 from syntaxmill.operators.skew import never_broadcast
@@ -17,6 +26,8 @@ from syntaxmill.scratch import checkpoint, stage
 from syntaxmill.session import side_by_side, spread
 from syntaxmill.sources.tables import write_table, write_tables
 
+log = logging.getLogger(__name__)
+
 FOLD_SCORES = (
     "fold int, n_train bigint, n_trees bigint, n_gold bigint, n_predicted bigint, "
     "n_matched bigint, f1 double"
@@ -140,6 +151,63 @@ def cross_validate(valid: DataFrame) -> DataFrame:
     return scores.withColumn("n_train", n_train).to(StructType.fromDDL(FOLD_SCORES))
 
 
+def _markov_steps(rule_counts: DataFrame) -> DataFrame:
+    return markov.estimate_steps(markov.count_steps(rule_counts))
+
+
+def held_out_coverage(valid: DataFrame, fold: int = 0) -> DataFrame:
+    """How many sentences of a fold the `plain` and the `markov` grammar of the others parse.
+
+    Both have the same lexicon. Trees that are too few to give a model at all parse nothing.
+    """
+    gold = stage(treebanks.with_folds(valid.select("tree_id", "bracket")))
+    held_out, others = _of_fold(gold, fold), gold.where(F.col("fold") != fold)
+    rule_counts, entries = side_by_side(
+        lambda: stage(estimation.count_rules(others)),
+        lambda: stage(estimation.estimate_lexicon(estimation.count_words(others))),
+    )
+
+    def covered_by(name: str, rules: DataFrame) -> DataFrame:
+        try:
+            parse = partial(parsing.parse, grammar=Grammar(rules, Lexicon(entries)))
+            counts = evaluation.coverage(held_out, parse)
+        except ModelError as error:
+            log.warning("there is no %s grammar without fold %d: %s", name, fold, error)
+            counts = held_out.selectExpr("count(*) AS n_sentences", "0L AS n_parsed")
+        return counts.select(F.lit(name).alias("grammar"), "*")
+
+    return _union(
+        side_by_side(
+            lambda: covered_by("plain", estimation.estimate_rules(rule_counts)),
+            lambda: covered_by("markov", markov.as_rules(stage(_markov_steps(rule_counts)))),
+        )
+    )
+
+
+def train_markov(valid: DataFrame, model_folder: str) -> DataFrame:
+    """Estimate a grammar that builds phrases child by child, publish it, and return its steps.
+
+    The folder loads and parses like any other model, and its trees have only the treebank's labels.
+    It also gets the table `markov_steps`, and `held_out_coverage` as the table `coverage`.
+    """
+    valid = stage(valid)
+
+    def publish_rules() -> DataFrame:
+        steps = _markov_steps(estimation.count_rules(valid))
+        steps = write_table(steps, model_folder, "markov_steps")
+        save_rules(markov.as_rules(steps), model_folder)
+        return steps
+
+    def publish_lexicon() -> None:
+        save_lexicon(estimation.estimate_lexicon(estimation.count_words(valid)), model_folder)
+
+    def report() -> None:
+        for row in write_table(held_out_coverage(valid), model_folder, "coverage").collect():
+            log.info("the %s grammar, on %d held-out sentences, parses %d", *row)
+
+    return side_by_side(publish_rules, publish_lexicon, report)[0]
+
+
 def _publish_tagger(entries: DataFrame, transitions: DataFrame, folder: str) -> tagger.Tagger:
     save_lexicon(entries, folder)
     write_table(transitions, folder, "tag_transitions")

@@ -54,6 +54,16 @@ def parent_annotated_grammar(spark: SparkSession, folder: str) -> DataFrame:
     return _spelled_out(write_table(rules, new_folder(spark, "model"), "parent_rules"))
 
 
+def markov_grammar(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimate and store a smoothed grammar that builds phrases child by child; its steps."""
+    return training.train_markov(valid_trees(spark, folder), new_folder(spark, "model"))
+
+
+def markov_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many sentences of an unseen quarter of the treebank it parses, and the plain grammar."""
+    return training.held_out_coverage(valid_trees(spark, folder))
+
+
 def unary_closure(spark: SparkSession, folder: str) -> DataFrame:
     """The cheapest chain of one-child rules between any two labels of the estimated grammar."""
     return compilation.unary_closure(_estimated_rules(spark, folder))

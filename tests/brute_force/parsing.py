@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from concurrent.futures import ProcessPoolExecutor
+from itertools import pairwise
 from multiprocessing import get_context
 
 import numpy as np
@@ -28,6 +29,51 @@ def estimate_rules(trees):
     return with_costs(uses, lambda key: key[0])
 
 
+def estimate_steps(trees):
+    """From (lhs, previous label, next label) to (n, probability, cost), after smoothing."""
+    uses, steps = defaultdict(Counter), {}
+    for phrase in (phrase for tree in trees for phrase in tree.phrases):
+        uses[phrase.label].update(pairwise(["", *phrase.rhs, ""]))
+    for lhs, own in uses.items():
+        anywhere = Counter(label for _, label in own.elements())
+        for previous in {previous for previous, _ in own}:
+            seen = Counter({label: n for (before, label), n in own.items() if before == previous})
+            allowed = Counter({label: n for label, n in anywhere.items() if label or previous})
+            for label, n in allowed.items():
+                share = (seen[label] + len(seen) * n / allowed.total()) / (seen.total() + len(seen))
+                steps[lhs, previous, label] = seen[label], share, cost_of(share)
+    return steps
+
+
+def least_markov_cost(steps, tags):
+    """The cost of the best tree over words with these `(cost, tag)`, or None, child by child."""
+    begun, whole, onward = {}, {}, defaultdict(list)
+    for (lhs, previous, label), (_, _, cost) in steps.items():
+        onward[lhs, previous].append((label, cost))
+    openings = {context: 0 for context in onward if not context[1]}
+
+    def extend(into, contexts, children):
+        for (lhs, previous), so_far in contexts.items():
+            for label, cost in onward[lhs, previous]:
+                if label in children:
+                    total = so_far + cost + children[label]
+                    into[lhs, label] = min(into.get((lhs, label), total), total)
+
+    for stop in range(1, len(tags) + 1):
+        for start in reversed(range(stop)):
+            partial = begun[start, stop] = {}
+            labels = whole[start, stop] = {x: cost for cost, x in tags[start] if stop == start + 1}
+            for middle in range(start + 1, stop):
+                extend(partial, begun[start, middle], whole[middle, stop])
+            before = None
+            while before != (partial, labels):
+                before = dict(partial), dict(labels)
+                extend(partial, openings, labels)
+                for (lhs, last), so_far in partial.items():
+                    labels[lhs] = min(labels.get(lhs, math.inf), so_far + steps[lhs, last, ""][2])
+    return whole[0, len(tags)].get("ROOT")
+
+
 def estimate_lexicon(trees):
     leaves = [leaf for tree in trees for leaf in tree.leaves]
     seen, uses = Counter(leaf.word.lower() for leaf in leaves), Counter()
@@ -109,6 +155,9 @@ class Parser:
     def key(self, word):
         return next(key for key in (word.lower(), text.shape(word), "UNK") if key in self.tags)
 
+    def tags_of(self, words):
+        return [self.tags[self.key(word)] for word in words]
+
     def chart(self, words, values):
         """Per (start, stop), the value of each label."""
 

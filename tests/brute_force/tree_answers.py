@@ -258,3 +258,19 @@ def grammar_cross_validation(t):
         parser = parsing.Parser.estimated_from(others)
         gold, found, matched = map(sum, zip(*(_bracket_counts(tree, parser) for tree in own)))
         yield fold, len(others), len(own), gold, found, matched, ratio(2 * matched, gold + found)
+
+
+def markov_grammar(t):
+    return [(*step, *values) for step, values in parsing.estimate_steps(t.gold.values()).items()]
+
+
+def markov_coverage(t):
+    folds = grouped(t.gold.values(), lambda tree: fold_of(tree) == 0)
+    plain, steps = parsing.Parser.estimated_from(folds[False]), parsing.estimate_steps(folds[False])
+    costs = {
+        "plain": lambda words: plain.parse(words)[0],
+        "markov": lambda words: parsing.least_markov_cost(steps, plain.tags_of(words)),
+    }
+    for name, cost in costs.items():
+        parsed = [None not in map(cost, text.cut(tree.words)) for tree in folds[True]]
+        yield name, len(parsed), sum(parsed)
