@@ -10,6 +10,7 @@ from syntaxmill.operators import (
     annotation,
     corpus,
     corpus_mining,
+    failure_mining,
     heavy_hitters,
     parsing,
     profiling,
@@ -131,6 +132,12 @@ def parse_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.coverage(web_documents(spark, folder), Grammar.load(spark, folder))
 
 
+def parse_failure_mining(spark: SparkSession, folder: str) -> DataFrame:
+    """The words and word pairs of units without a parse, with how much each is to blame."""
+    grammar = Grammar.load(spark, folder)
+    return failure_mining.suspicious_forms(_distinct_units(spark, folder), grammar)
+
+
 def unknown_words(spark: SparkSession, folder: str) -> DataFrame:
     """The words that the lexicon lacks, with the tag that their contexts suggest."""
     return corpus_mining.unknown_words(parse_units(spark, folder), Grammar.load(spark, folder))

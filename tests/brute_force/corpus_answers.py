@@ -1,7 +1,7 @@
 """The rows that the queries on the corpus must return, under the queries' names."""
 
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import pairwise, product
 from statistics import fmean
 
 import numpy as np
@@ -229,3 +229,22 @@ def word_similarities(t):
         return common / (totals[a] + totals[b] - common)
 
     return {a: {b[0]: similarity(a, b) for b in totals if b != a and b[1] == a[1]} for a in totals}
+
+
+def parse_failure_mining(t):
+    def forms(words):
+        lowered = [word.lower() for word in words]
+        return {*lowered, *map(" ".join, pairwise(lowered))}
+
+    n_units = Counter(form for words in t.distinct.values() for form in forms(words))
+    failed = {words: forms(words) for words in t.distinct.values() if t.cost(words) is None}
+    suspicion = dict.fromkeys(n_units, 1.0)
+    for _ in range(10):
+        blame = Counter()
+        for own in failed.values():
+            total = sum(suspicion[form] for form in own)
+            blame.update({form: suspicion[form] / total for form in own})
+        suspicion = {form: blame[form] / n_units[form] for form in blame}
+    for form in blame:
+        units = [(len(words), " ".join(words)) for words, own in failed.items() if form in own]
+        yield form, n_units[form], len(units), blame[form], suspicion[form], min(units)[1]
