@@ -11,19 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from syntaxmill.functions.render import Style
 from syntaxmill.model import DependencyRules, Grammar
 from syntaxmill.operators.analysis import Analyzer
-from syntaxmill.plans import annotate, results, service, training
+from syntaxmill.operators.dispatch import waiting_jobs
+from syntaxmill.operators.tasks import expand
+from syntaxmill.plans import annotate, downloads, publishing, results, service, training
 from syntaxmill.queries import corpus, jobs, logs, models, streams, trees
 from syntaxmill.queries.inputs import valid_trees, web_documents
-from syntaxmill.scratch import staging_scope
+from syntaxmill.scratch import stage, staging_scope
 from syntaxmill.session import session_builder
 from syntaxmill.sources import conll, inbox
+from syntaxmill.sources.document_index import DocumentIndex
 from syntaxmill.sources.fetch import FetchPolicy
-from syntaxmill.sources.manifests import read_manifest_files
+from syntaxmill.sources.manifests import read_manifest_files, read_manifest_pieces
+from syntaxmill.sources.pacing import Pacing
 from syntaxmill.sources.recording import Recording
 from syntaxmill.sources.tables import read_table, stream_table, write_table
+from syntaxmill.sources.versions import Versions
 from syntaxmill.streaming import coordinator, monitoring, runner, worker
 from syntaxmill.streaming.grammar import GrammarUpdate
-from syntaxmill.streaming.service import Service
+from syntaxmill.streaming.service import QueueWorker, Service
+from syntaxmill.streaming.task_queue import TASKS_PER_BATCH, TaskQueue
 
 QUERIES = {
     name: function
@@ -31,34 +37,48 @@ QUERIES = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
-# The table that each streaming job follows.
+# The tables that each streaming job follows.
 STREAMS = {
-    "intake": "job_messages",
-    "analysis": "task_messages",
-    "completion": "task_attempts",
-    "status-counts": "worker_messages",
-    "durations": "worker_messages",
-    "trees": "web_texts",
-    "grammar": "treebank",
+    "intake": ["job_messages"],
+    "analysis": ["task_messages"],
+    "completion": ["task_attempts", "manifests"],
+    "status-counts": ["worker_messages"],
+    "durations": ["worker_messages"],
+    "trees": ["web_texts"],
+    "grammar": ["treebank"],
 }
 
 Arguments = argparse.Namespace
 
 
-def _manifests(spark: SparkSession, args: Arguments) -> DataFrame:
+def _manifests(
+    spark: SparkSession, args: Arguments, read_files: Callable = read_manifest_pieces
+) -> DataFrame:
     if args.text_manifests:
-        return read_manifest_files(spark, args.input)
+        return read_files(spark, args.input)
     return read_table(spark, args.input, "manifests")
 
 
-def _network(spark: SparkSession, args: Arguments) -> service.Network:
-    policy = FetchPolicy(tuple(args.schemes.split(",")), args.max_seconds, args.max_bytes)
+def _network(spark: SparkSession, args: Arguments) -> downloads.Network:
+    is_paced = not args.replay if args.paced is None else args.paced
+    policy = FetchPolicy(
+        tuple(args.schemes.split(",")),
+        args.max_seconds,
+        args.max_bytes,
+        max_redirects=args.max_redirects,
+        check_length=args.check_length,
+        pacing=Pacing(args.interval_ms, tuple(args.pauses_ms)) if is_paced else None,
+    )
     if args.replay:
         return Recording(read_table(spark, args.replay, "http_answers"), policy)
     return policy
 
 
 def _documents(spark: SparkSession, args: Arguments) -> runner.DocumentLookup:
+    if args.index:
+        return partial(DocumentIndex.open, spark, args.index)
+    if args.fetched:
+        return lambda: Versions(spark, args.fetched).open().table("web_texts")
     if args.fetch or args.replay:
         network = _network(spark, args)
         return lambda: network
@@ -82,9 +102,38 @@ def resume(spark: SparkSession, args: Arguments) -> None:
     service.resume_jobs(manifests, attempts, _documents(spark, args)(), analyzer, args.output)
 
 
+def publish(spark: SparkSession, args: Arguments) -> None:
+    """Publish the reports of the jobs that the table task_attempts completes as a new version."""
+    attempts = read_table(spark, args.input, "task_attempts")
+    parts = results.merge_complete_jobs(_manifests(spark, args), attempts)
+    publishing.publish_reports(parts, args.output)
+
+
+def versions(spark: SparkSession, args: Arguments) -> None:
+    """List the current, superseded and abandoned folders of OUTPUT, or restore a version."""
+    history = Versions(spark, args.output)
+    current = history.restore(args.restore) if args.restore else history.open()
+    print("current", current.number, current.folder, sep="\t")
+    for version in history.superseded():
+        print("superseded", version.number, version.folder, sep="\t")
+    for folder in history.abandoned_folders():
+        print("abandoned", "-", folder, sep="\t")
+
+
+def fetch(spark: SparkSession, args: Arguments) -> None:
+    """Download every URL of the manifests, with a log of the tries; later use --fetched OUTPUT."""
+    urls = expand(_manifests(spark, args))
+    downloads.publish_downloads(urls, _network(spark, args), args.output)
+
+
+def index_documents(spark: SparkSession, args: Arguments) -> None:
+    """Lay out the table web_texts for lookups by URL; later use --index OUTPUT."""
+    DocumentIndex.build(read_table(spark, args.input, "web_texts"), args.output)
+
+
 def submit(spark: SparkSession, args: Arguments) -> None:
     """Put manifests in the inbox OUTPUT and announce them."""
-    inbox.submit(_manifests(spark, args), args.output, args.n)
+    inbox.submit(stage(_manifests(spark, args, read_manifest_files)), args.output, args.n)
     if args.terminate:
         inbox.request_termination(spark, args.output)
 
@@ -99,10 +148,26 @@ def drain(spark: SparkSession, args: Arguments) -> None:
 def serve(spark: SparkSession, args: Arguments) -> None:
     """Keep turning the jobs of the inbox INPUT into reports, until a terminate message."""
     manifests = partial(read_table, spark, args.input, "manifests")
-    job = Service(manifests, _documents(spark, args), _analyzer(spark, args), args.output)
+    documents, analyzer = _documents(spark, args), _analyzer(spark, args)
+    job = Service(manifests, documents, analyzer, args.output, args.tasks_per_batch)
     job.run(stream_table(spark, args.input, "job_messages"), poll_seconds=args.poll_seconds)
 
 
+def dispatch(spark: SparkSession, args: Arguments) -> None:
+    """Write the tasks of all announced jobs, by turns, to the new queue OUTPUT."""
+    queue = TaskQueue(spark, args.output, args.tasks_per_batch)
+    if queue.n_groups():
+        raise FileExistsError(f"{args.output} holds a queue already")
+    inputs = (read_table(spark, args.input, name) for name in ("job_messages", "manifests"))
+    queue.add(stage(waiting_jobs(*inputs)))
+
+
+def work(spark: SparkSession, args: Arguments) -> None:
+    """Work off a queue batch by batch, and deliver each job with the batch of its last task."""
+    queue = TaskQueue(spark, args.queue)
+    QueueWorker(queue, _documents(spark, args), _analyzer(spark, args), args.output).work_off()
+
+
 def follow(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the files that arrive in its table."""
     manifests = partial(read_table, spark, args.input, "manifests")
@@ -110,13 +175,13 @@ def follow(spark: SparkSession, args: Arguments) -> None:
     job = {
         "intake": lambda: coordinator.JobIntake(spark, manifests, output),
         "analysis": lambda: worker.TaskAnalysis(documents, _analyzer(spark, args), output),
-        "completion": lambda: coordinator.JobCompletion(spark, manifests, output, args.style),
+        "completion": lambda: coordinator.JobCompletion(spark, output, args.style),
         "status-counts": lambda: monitoring.StatusCounts(spark, output),
         "durations": lambda: monitoring.TaskDurations(spark, output),
         "trees": lambda: worker.TreeStore(Grammar.load(spark, args.model), output),
         "grammar": lambda: GrammarUpdate(spark, output),
     }[args.job]()
-    writer = job.follow(stream_table(spark, args.input, STREAMS[args.job]))
+    writer = job.follow(*(stream_table(spark, args.input, name) for name in STREAMS[args.job]))
     if args.every:
         runner.start(writer.trigger(processingTime=args.every)).awaitTermination()
     else:
@@ -158,6 +223,11 @@ def train_latent(spark: SparkSession, args: Arguments) -> None:
     training.train_latent(valid_trees(spark, args.input), args.output, args.splits)
 
 
+def train_markov(spark: SparkSession, args: Arguments) -> None:
+    """Estimate a grammar that also has unseen rules from the table treebank into OUTPUT."""
+    training.train_markov(valid_trees(spark, args.input), args.output)
+
+
 def train_tagger(spark: SparkSession, args: Arguments) -> None:
     """Train a tagger on the table treebank into OUTPUT."""
     training.train_tagger(valid_trees(spark, args.input), args.output)
@@ -195,6 +265,10 @@ def _size_option(command: argparse.ArgumentParser) -> None:
     command.add_argument("n", type=int, help="tasks per worker, at least 1")
 
 
+def _queue_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--tasks-per-batch", type=int, default=TASKS_PER_BATCH)
+
+
 def _model_option(command: argparse.ArgumentParser) -> None:
     command.add_argument("--model", help="folder of the model's tables (default: INPUT)")
 
@@ -204,14 +278,23 @@ def _analysis_options(command: argparse.ArgumentParser) -> None:
     _download_options(command)
     command.add_argument("--style", type=Style, choices=list(Style), default=Style.COMPAT)
     command.add_argument("--fetch", action="store_true", help="download instead of using web_texts")
+    command.add_argument("--fetched", help="take the documents from this output of fetch")
+    command.add_argument("--index", help="take the documents from this output of index-documents")
 
 
 def _download_options(command: argparse.ArgumentParser) -> None:
-    limits = FetchPolicy()
+    limits, pacing = FetchPolicy(), Pacing()
     command.add_argument("--replay", help="download from the table http_answers of this folder")
     command.add_argument("--schemes", default=",".join(limits.schemes), help="allowed in URLs")
     command.add_argument("--max-seconds", type=float, default=limits.max_seconds, help="per URL")
     command.add_argument("--max-bytes", type=int, default=limits.max_bytes, help="per URL")
+    command.add_argument("--max-redirects", type=int, default=limits.max_redirects, help="per URL")
+    command.add_argument("--check-length", action="store_true", help="hold to Content-Length")
+    about = "spare hosts and retry (default: unless --replay is given)"
+    command.add_argument("--paced", action=argparse.BooleanOptionalAction, help=about)
+    command.add_argument("--interval-ms", type=int, default=pacing.interval_ms, help="per host")
+    about = "the pause before each further try"
+    command.add_argument("--pauses-ms", type=int, nargs="*", default=pacing.pauses_ms, help=about)
 
 
 def argument_parser() -> argparse.ArgumentParser:
@@ -231,13 +314,24 @@ def argument_parser() -> argparse.ArgumentParser:
 
     add(run, _size_option, _manifest_options, _analysis_options)
     add(resume, _manifest_options, _analysis_options)
+    add(publish, _manifest_options)
+    listing = commands.add_parser("versions", help=versions.__doc__, description=versions.__doc__)
+    listing.set_defaults(action=versions, model=None, input=None)
+    listing.add_argument("output", metavar="OUTPUT", help="folder that a command published to")
+    listing.add_argument("--restore", type=int, metavar="N", help="make version N current again")
+    add(fetch, _manifest_options, _download_options)
+    add(index_documents)
     add(submit, _size_option, _manifest_options).add_argument(
         "--terminate", action="store_true", help="ask the service to stop after these jobs"
     )
     add(drain, _analysis_options).add_argument(
         "--restart", action="store_true", help="ignore terminate messages"
     )
-    add(serve, _analysis_options).add_argument("--poll-seconds", type=float, default=20.0)
+    add(serve, _analysis_options, _queue_option).add_argument(
+        "--poll-seconds", type=float, default=20.0
+    )
+    add(dispatch, _queue_option)
+    add(work, _analysis_options).add_argument("queue", help="folder that dispatch wrote")
     streaming = add(follow, _analysis_options)
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("--every", help="keep running, with a batch every e.g. '30 seconds'")
@@ -248,6 +342,7 @@ def argument_parser() -> argparse.ArgumentParser:
     )
     add(train).add_argument("--corpus", help="folder whose web_texts to parse with the new model")
     add(train_latent).add_argument("--splits", type=int, default=2)
+    add(train_markov)
     add(train_tagger)
     add(adapt, _model_option).add_argument("--passes", type=int, default=3)
     add(export_jobs, _manifest_options)
