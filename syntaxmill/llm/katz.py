@@ -4,84 +4,101 @@
              = backoff(h) * P(w | shorter h)  otherwise
 
 `backoff(h)` shares exactly the mass that the discounts free among the words not seen after `h`, so
-every context sums to 1 over the vocabulary and one class of unknown words. `total(h)` is the count
-of `h`; where the discounts free nothing it is one more, and that one count is what is shared.
+every context sums to 1. `total(h)` is the count of `h`; where the discounts free nothing it is one
+more, and that `reserved` count is what is shared. What single words free goes in equal parts to the
+words that training never showed, whose number is estimated from the rarest that it did show.
 
 A text's tokens are its words and then one end token, which is also the context of its first word.
-N-grams are 64-bit hashes, and none is pruned. A model's folder holds three Parquet tables:
-`counts` by shard, `contexts` by order and shard, and `summary`. A task reads only its own shard.
+No n-gram is pruned. A model's folder holds the Parquet tables `words`, `summary`, and by order and
+shard `counts` and `contexts`. N-grams are sorted by their context, so a shard sums up its own
+contexts, and only its first and last are merged with its neighbours'. A task reads one shard.
 """
 
 import math
 from dataclasses import dataclass, replace
-from functools import partial
-from typing import NamedTuple
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from syntaxmill.filesystem import qualified_uri
-from syntaxmill.llm import arrays
-from syntaxmill.llm.files import claim_folder, create_file, open_file
-from syntaxmill.llm.tables import stage_result
-from syntaxmill.llm.word_blocks import (
-    Block,
-    Keyed,
-    Routes,
-    deliver,
-    receive,
-    routes_for,
-    send,
-    send_again,
-    store_blocks,
-)
+from syntaxmill.llm import arrays, vocabulary
+from syntaxmill.llm import ngram_ranges as ranges
+from syntaxmill.llm.files import claim_folder
+from syntaxmill.llm.ngram_ranges import PARCELS, Delivery
+from syntaxmill.llm.tables import LARGE_ROWS, releasing_shuffles, stage, stage_result
+from syntaxmill.llm.vocabulary import NO_WORD, Texts, Vocabulary, for_each_block
+from syntaxmill.llm.word_blocks import Routes
 from syntaxmill.scratch import staging_scope
 
 # Larger counts are taken as they are.
 MAX_DISCOUNTED = 5
 # Added to every count in the unigram baseline.
 PSEUDO_COUNT = 0.1
-# The keys of an n-gram that would reach back beyond its text, and of the end token.
-NO_GRAM, END = 0, 1
+# Shards start at n-grams of a sample, which decides where counts lie and never what they are.
+# `MAX_SHARDS` bounds that sample and what every task is told; beyond it, shards grow.
+TOKENS_PER_SHARD, SAMPLES_PER_SHARD, MAX_SHARDS = 2_000_000, 16, 2**19
 
-COUNTS = "key bigint, order tinyint, count bigint, shard int"
 SUMMARY = (
-    "order int, routes array<int>, n_tokens bigint, vocabulary_size bigint, "
-    "discounts array<array<double>>, freed_for_unknown double"
+    "order int, routes array<int>, splitters array<array<bigint>>, n_tokens bigint, "
+    "vocabulary_size bigint, n_unseen_words bigint, discounts array<array<double>>, "
+    "freed_for_unknown double"
 )
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
+_HISTOGRAM = "c bigint, n_grams bigint, n_tokens bigint"
+_BORDERS = "shard bigint, context array<bigint>, count bigint, freed double, taken double"
 
 
 @dataclass(frozen=True)
 class KatzModel:
     """Where a model's tables are, and the few numbers that apply to all of them.
 
-    `discounts[n - 1][c]` is the factor for an n-gram of count c; the last holds for all above.
+    `splitters[n - 1]` are the first n-grams of all shards but the first; a model without tokens has
+    none at all. `discounts[n - 1][c]` is the factor for count c, and the last holds for all above.
     """
 
     uri: str
     order: int
-    routes: Routes
+    routes: Routes | None = None
+    splitters: tuple[np.ndarray, ...] = ()
     n_tokens: int = 0
     vocabulary_size: int = 0
-    discounts: tuple = ()
+    n_unseen_words: int = 1
+    discounts: tuple = ((1.0,),)
     freed_for_unknown: float = 0.0
 
+    @property
+    def words(self) -> Vocabulary:
+        return Vocabulary(f"{self.uri}/words", self.routes)
+
     @property
     def unigram_total(self) -> int:
         return self.n_tokens + (self.freed_for_unknown == 0)
 
-    def discount(self, n: int, counts: np.ndarray) -> np.ndarray:
-        return np.take(self.discounts[n - 1], counts.astype(np.intp), mode="clip")
+    def n_shards(self, n: int) -> int:
+        return self.splitters[n - 1].shape[1] + 1
+
+    def discounted(self, n: int, counts: np.ndarray) -> np.ndarray:
+        return np.take(self.discounts[n - 1], counts.astype(np.intp), mode="clip") * counts
 
-    def counts_file(self, shard: int) -> str:
-        return f"{self.uri}/counts/shard={shard}/part.parquet"
+    def file(self, table: str, n: int, shard: int, name: str = "part") -> str:
+        return f"{self.uri}/{table}/order={n}/shard={shard}/{name}.parquet"
 
-    def contexts_file(self, n: int, shard: int) -> str:
-        return f"{self.uri}/contexts/order={n}/shard={shard}/part.parquet"
+    def counts(self, n: int, shard: int) -> list[np.ndarray]:
+        """A shard's n-grams and their counts."""
+        return ranges.read_part(self.file("counts", n, shard), n, "count")
+
+    def of_contexts(self, shard: int, grams: np.ndarray, *columns: str) -> list[np.ndarray]:
+        """Some columns of the table `contexts`, for each of some sorted n-grams of a shard."""
+        n, starts = len(grams), arrays.run_starts(*grams[:-1])
+        files = (self.file("contexts", n, shard, name) for name in ("part", "border"))
+        stored = (ranges.read_part(file, n - 1, *columns) for file in files)
+        inner, border = (ranges.values_of(grams[:-1, starts], *part) for part in stored)
+        lengths = np.diff(starts, append=grams.shape[1])
+        return [(a + b).repeat(lengths) for a, b in zip(inner, border)]
 
 
 def good_turing_discounts(n_with_count: dict[int, int]) -> list[float]:
@@ -96,180 +113,171 @@ def good_turing_discounts(n_with_count: dict[int, int]) -> list[float]:
     return factors
 
 
-class _Grams(NamedTuple):
-    """A block's distinct `keys`, and per order and token the place of the n-gram it ends."""
-
-    keys: np.ndarray
-    places: np.ndarray
-    starts: np.ndarray
-
-    @classmethod
-    def of(cls, block: Block, order: int) -> "_Grams":
-        starts = arrays.offsets_of(block.lengths + 1)[:-1]
-        levels = [np.insert(block.words, np.cumsum(block.lengths), END)]
-        for n in range(2, order + 1):
-            before = _preceding(levels[-1], n, starts)
-            levels.append(np.where(before == NO_GRAM, before, arrays.mix(before) + levels[0]))
-        keys, places = arrays.numbered(np.concatenate([np.uint64([NO_GRAM]), *levels]))
-        return cls(keys, places[1:].reshape(order, -1), starts)
-
-    def contexts(self, n: int) -> np.ndarray:
-        """Per token, the place of its n-gram's context. `NO_GRAM` is at place 0."""
-        return _preceding(self.places[n - 2], n, self.starts)
-
-
-def _preceding(shorter: np.ndarray, n: int, starts: np.ndarray) -> np.ndarray:
-    """The (n-1)-gram before each token. Before a text's first there is only an end token."""
-    before = np.roll(shorter, 1)
-    if n > 2:
-        before[starts] = NO_GRAM
-    return before
-
-
-class _Known(NamedTuple):
-    """What the model's tables say about each distinct key of a block."""
-
-    count: np.ndarray
-    reserved: np.ndarray
-    log_backoff: np.ndarray
-
-    def total(self, contexts: np.ndarray) -> np.ndarray:
-        return self.count[contexts] + self.reserved[contexts].astype(float)
-
-
-def _write_part(uri: str, keys: np.ndarray, **columns: np.ndarray) -> None:
-    with create_file(uri) as stream:
-        pq.write_table(
-            pa.table({"key": keys.view(np.int64), **columns}),
-            stream,
-            compression="zstd",
-            use_dictionary=list(columns),
-            column_encoding={"key": "DELTA_BINARY_PACKED"},
-        )
-
-
-def _find(uri: str, keys: np.ndarray, **into: np.ndarray) -> None:
-    """Copy a stored part's columns into the arrays of the same names, for the keys that it has."""
-    with open_file(uri) as source:
-        part = pq.ParquetFile(source).read(["key", *into], use_threads=False)
-    if len(part):
-        stored = part["key"].to_numpy().view(np.uint64)
-        rows = np.minimum(np.searchsorted(stored, keys), len(stored) - 1)
-        found = stored[rows] == keys
-        for name, column in into.items():
-            column[found] = part[name].to_numpy()[rows[found]]
-
-
-def _local_counts(block: Block, order: int) -> Keyed:
-    """A block's n-grams, with their counts under each order."""
-    grams = _Grams.of(block, order)
-    counts = [np.bincount(places, minlength=len(grams.keys)) for places in grams.places]
-    return grams.keys, *(arrays.narrowed(own * (grams.keys != NO_GRAM)) for own in counts)
-
-
-def _store_counts(shard: int, keys: np.ndarray, *by_order: np.ndarray, model: KatzModel) -> _Known:
-    """Store one shard's counts, and tell each block those of its own n-grams."""
-    counts, orders = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int8)
-    for n, own in enumerate(by_order, 1):
-        counts += own.astype(np.int64)
-        orders[own > 0] = n
-    _write_part(model.counts_file(shard), keys, order=orders, count=counts)
-    return _Known(arrays.narrowed(counts), np.zeros(len(keys), bool), np.zeros(len(keys)))
-
-
-def _with_discounts(spark: SparkSession, folder: str, model: KatzModel) -> KatzModel:
-    """Complete a model's summary from how many n-grams have each small count."""
-    histogram = (
-        spark.read.schema(COUNTS)
-        .parquet(f"{folder}/counts")
-        .groupBy("order", F.least("count", F.lit(MAX_DISCOUNTED + 2)).alias("c"))
-        .agg(F.count("*").alias("n_grams"), F.sum("count").alias("n_tokens"))
-        .collect()
-    )
-    discounts = [
-        good_turing_discounts({row.c: row.n_grams for row in histogram if row.order == n})
-        for n in range(1, model.order + 1)
-    ]
-    words = sorted(row for row in histogram if row.order == 1)
-    rare = (row for row in words if row.c <= MAX_DISCOUNTED)
+def unseen_words(n_with_count: dict[int, int]) -> int:
+    """Chao's estimate of the words that a sample lacks, in its bias-corrected form, plus one."""
+    once, twice = n_with_count.get(1, 0), n_with_count.get(2, 0)
+    return 1 + once * (once - 1) // (2 * twice + 2)
+
+
+def _shorter(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams that are left without the earliest word, and each given one's place."""
+    return ranges.distinct(np.delete(grams, -2, axis=0))
+
+
+def _splitters(texts: DataFrame, n_tokens: int, order: int) -> tuple[np.ndarray, ...]:
+    """Per order, n-grams that divide the tokens about evenly."""
+    n_shards = min(math.ceil(n_tokens / TOKENS_PER_SHARD), MAX_SHARDS)
+    step = math.ceil(n_tokens / (SAMPLES_PER_SHARD * n_shards))
+
+    def sample(block_id: int, block: Texts) -> pa.Table:
+        first = np.random.default_rng(block_id).integers(step)
+        ids = block.ids[block.coded_grams(order)[:, first::step]]
+        return pa.table({"ids": arrays.lists_of(ids.T.ravel().astype(np.int64), [ids.size])})
+
+    sampled = pc.list_flatten(for_each_block(texts, sample, "ids array<bigint>").toArrow()["ids"])
+    grams, splitters = arrays.narrowed(sampled.to_numpy()).reshape(-1, order).T, []
+    for n in range(1, order + 1):
+        own, places = ranges.distinct(grams[[*range(n - 1), -1]])
+        splitters.append(own[:, np.unique(np.sort(places)[::SAMPLES_PER_SHARD])[1:]])
+    return tuple(splitters)
+
+
+def _store_counts(received: pa.Table, model: KatzModel) -> pa.Table:
+    """Store one shard's counts, and return its `_HISTOGRAM` of them.
+
+    It also gets the next shard's first n-gram with a count of 0, so that it has every seen context
+    that it may be asked about.
+    """
+    delivery = Delivery(received)
+    n, shard, (counts,) = delivery.order, delivery.shard, delivery.sums
+    following = model.splitters[n - 1][:, shard : shard + 1]
+    grams, padded = np.hstack([delivery.grams, following]), np.pad(counts, (0, following.shape[1]))
+    ranges.write_part(model.file("counts", n, shard), grams, count=padded)
+
+    counts = counts[delivery.grams[n - 2] != NO_WORD]
+    classes = np.minimum(counts, MAX_DISCOUNTED + 2)
+    n_grams, n_tokens = np.bincount(classes), np.bincount(classes, counts).astype(np.int64)
+    return pa.table({"c": np.arange(len(n_grams)), "n_grams": n_grams, "n_tokens": n_tokens})
+
+
+def _count(texts: DataFrame, model: KatzModel, n: int) -> list[Row]:
+    """Store the counts of one order: the highest from the texts, others from the order above."""
+
+    def from_texts(block_id: int, block: Texts) -> pa.Table:
+        grams, places = block.grams(n)
+        return ranges.parcels(block_id, model.splitters[n - 1], grams, np.bincount(places))
+
+    def from_above(shard: int) -> pa.Table:
+        longer, counts = model.counts(n + 1, shard)
+        grams, places = _shorter(longer)
+        return ranges.parcels(shard, model.splitters[n - 1], grams, np.bincount(places, counts))
+
+    if n == model.order:
+        sent = for_each_block(texts, from_texts, PARCELS)
+    else:
+        sent = ranges.for_each_shard(texts.sparkSession, model.n_shards(n + 1), from_above, PARCELS)
+    shards = ranges.grouped(sent, model.n_shards(n), "shard")
+    histograms = shards.applyInArrow(lambda received: _store_counts(received, model), _HISTOGRAM)
+    sums = (F.sum(name).alias(name) for name in ("n_grams", "n_tokens"))
+    return sorted(histograms.groupBy("c").agg(*sums).collect())
+
+
+def _with_discounts(model: KatzModel, histograms: list[list[Row]]) -> KatzModel:
+    """Complete a model's summary from how many n-grams of each order have each small count."""
+    n_with_count = [{row.c: row.n_grams for row in rows} for rows in histograms]
+    discounts = tuple(map(good_turing_discounts, n_with_count))
+    rare = (row for row in histograms[0] if row.c <= MAX_DISCOUNTED)
     return replace(
         model,
-        n_tokens=sum(row.n_tokens for row in words),
-        vocabulary_size=sum(row.n_grams for row in words),
+        vocabulary_size=sum(n_with_count[0].values()),
+        n_unseen_words=unseen_words(n_with_count[0]),
         discounts=discounts,
         freed_for_unknown=math.fsum(row.n_tokens * (1 - discounts[0][row.c]) for row in rare),
     )
 
 
-def _local_masses(block: Block, *answers: np.ndarray, model: KatzModel, n: int) -> Keyed:
-    """Per context, a block's part of the count that is freed, and of the lower-order mass taken.
-
-    An n-gram of count c must enter the second sum once, so each occurrence adds a c-th of it.
-    """
-    grams, known = _Grams.of(block, model.order), _Known(*answers)
-    whole = grams.places[n - 1] != NO_GRAM
-    contexts = grams.contexts(n)[whole]
-    count, shorter = (known.count[grams.places[k - 1][whole]] for k in (n, n - 1))
-    below = model.unigram_total if n == 2 else known.total(grams.contexts(n - 1)[whole])
-    freed = np.bincount(contexts, 1 - model.discount(n, count))
-    taken = np.bincount(contexts, model.discount(n - 1, shorter) * shorter / below / count)
-    uses = np.bincount(contexts)
-    used = np.flatnonzero(uses)
-    return grams.keys[used], arrays.narrowed(uses[used]), freed[used], taken[used]
-
-
-def _store_backoffs(shard: int, keys: np.ndarray, *sums: np.ndarray, model: KatzModel, n: int):
+def _store_contexts(uri: str, contexts: np.ndarray, *sums: np.ndarray) -> None:
     count, freed, taken = sums
     reserved = freed == 0
-    log_backoff = np.log10((freed + reserved) / (count.astype(float) + reserved) / (1 - taken))
-    _write_part(model.contexts_file(n, shard), keys, reserved=reserved, log_backoff=log_backoff)
-    return ()
+    total = count + reserved
+    log_backoff = np.log10((freed + reserved) / total / (1 - taken))
+    ranges.write_part(uri, contexts, total=total, reserved=reserved, log_backoff=log_backoff)
+
+
+def _counts_and_totals(received: pa.Table, model: KatzModel) -> pa.Table:
+    asked = Delivery(received)
+    (counts,) = ranges.values_of(asked.grams, *model.counts(asked.order, asked.shard))
+    if asked.order > 1:
+        (totals,) = model.of_contexts(asked.shard, asked.grams, "total")
+    else:
+        totals = np.full(len(counts), model.unigram_total)
+    return asked.replies(arrays.narrowed(counts), arrays.narrowed(totals))
+
 
+def _weigh_inner(replies: pa.Table, model: KatzModel, n: int) -> pa.Table:
+    """Store the weights of a shard's own contexts, and return its sums for the `_BORDERS`.
+
+    The sums are the count, the count that is freed, and the lower order's mass that is taken.
+    """
+    shard, (below, totals) = replies["sender"][0].as_py(), ranges.answers(replies)
+    grams, counts = model.counts(n, shard)
+    taken = (model.discounted(n - 1, below) / totals)[_shorter(grams)[1]] * (counts > 0)
+    starts = arrays.run_starts(*grams[:-1])
+    shares = counts, counts - model.discounted(n, counts), taken
+    contexts, sums = grams[:-1, starts], [np.add.reduceat(share, starts) for share in shares]
+    _store_contexts(model.file("contexts", n, shard), contexts[:, 1:-1], *(x[1:-1] for x in sums))
+    ends = sorted({0, len(starts) - 1})
+    columns = [shard] * len(ends), contexts[:, ends].T.tolist(), *(x[ends] for x in sums)
+    return pa.table(dict(zip(("shard", "context", "count", "freed", "taken"), columns)))
+
+
+def _weigh_border(merged: pa.Table, model: KatzModel, n: int) -> pa.Table:
+    shards, contexts, *sums = map(np.array, zip(*sorted(zip(*merged.to_pydict().values()))))
+    _store_contexts(model.file("contexts", n, shards[0], "border"), contexts.T, *sums)
+    return merged
 
-def _look_up(blocks: DataFrame, model: KatzModel, weighted_up_to: int) -> DataFrame:
-    """Replies with the counts of all n-grams, and the contexts' weights up to an order."""
 
-    def answer(shard: int, keys: np.ndarray) -> _Known:
-        count, reserved, log_backoff = (np.zeros(len(keys), kind) for kind in (int, bool, float))
-        if model.n_tokens and len(keys):
-            _find(model.counts_file(shard), keys, count=count)
-            for n in range(2, weighted_up_to + 1):
-                uri = model.contexts_file(n, shard)
-                _find(uri, keys, reserved=reserved, log_backoff=log_backoff)
-        return _Known(arrays.narrowed(count), reserved, log_backoff)
+def _weigh(spark: SparkSession, model: KatzModel, n: int) -> None:
+    """Store the contexts of one order. Those of the order below must be there."""
 
-    asked = send(blocks, model.routes, lambda block: (_Grams.of(block, model.order).keys,))
-    return deliver(asked, model.routes, answer)
+    def ask(shard: int) -> pa.Table:
+        return ranges.parcels(shard, model.splitters[n - 2], _shorter(model.counts(n, shard)[0])[0])
 
+    def apply(step, rows: DataFrame, n_groups: int, key: str, schema: str) -> DataFrame:
+        return ranges.grouped(rows, n_groups, key).applyInArrow(lambda x: step(x, model), schema)
 
-def _blocks_of(documents: DataFrame) -> DataFrame:
-    return store_blocks(documents.select(F.col("doc_id").cast("bigint"), "text"))
+    n_shards, same_context = model.n_shards(n), Window.partitionBy("context")
+    asked = ranges.for_each_shard(spark, n_shards, ask, PARCELS)
+    replies = apply(_counts_and_totals, asked, model.n_shards(n - 1), "shard", PARCELS)
+    borders = apply(partial(_weigh_inner, n=n), replies, n_shards, "sender", _BORDERS)
+    merged = borders.withColumns({x: F.sum(x).over(same_context) for x in borders.columns[2:]})
+    stored = apply(partial(_weigh_border, n=n), merged, math.isqrt(n_shards), "shard", _BORDERS)
+    stored.write.format("noop").mode("append").save()
 
 
 def fit(documents: DataFrame, folder: str, order: int = 2) -> KatzModel:
     """Learn a model from all n-grams of all texts, and write it to a new or empty folder.
 
-    A null text is empty, which is just an end token. Repeated rows count each time, and ids and
-    other columns do not matter. No rows give a model to which every token is the unknown word.
+    A null text is empty, which is just an end token, and a long one counts whole. Repeated rows
+    count each time, and ids and other columns do not matter. Words that tie in count differ only
+    in their ids. No rows give a model to which every token is the one unknown word.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
     spark = documents.sparkSession
-    uri = claim_folder(spark, folder)
-    with staging_scope(spark):
-        blocks = _blocks_of(documents)
-        routes = routes_for(blocks, order)
-        model = KatzModel(uri, order, routes, discounts=[good_turing_discounts({})] * order)
-        if not blocks.select("block_id").isEmpty():
-            counted = send(blocks, routes, partial(_local_counts, order=order))
-            replies = deliver(counted, routes, partial(_store_counts, model=model))
-            model = _with_discounts(spark, folder, model)
-            for n in range(2, order + 1):
-                replies = replies if n == 2 else _look_up(blocks, model, n - 1)
-                weigh = partial(_local_masses, model=model, n=n)
-                masses = send_again(blocks, replies, routes, weigh)
-                deliver(masses, routes, partial(_store_backoffs, model=model, n=n))
+    model = KatzModel(claim_folder(spark, folder), order)
+    with releasing_shuffles(spark):
+        with staging_scope(spark):
+            words, texts = vocabulary.learn(documents, model.words.uri)
+            if n_tokens := texts.agg(F.sum("n_tokens")).first()[0]:
+                splitters = _splitters(texts, n_tokens, order)
+                model = replace(model, routes=words.routes, splitters=splitters, n_tokens=n_tokens)
+                histograms = [_count(texts, model, n) for n in range(order, 0, -1)]
+                model = _with_discounts(model, histograms[::-1])
+        for n in range(2, len(model.splitters) + 1):
+            _weigh(spark, model, n)
     summary = {name: value for name, value in vars(model).items() if name != "uri"}
+    summary["splitters"] = [grams.ravel().tolist() for grams in model.splitters]
     stored = spark.createDataFrame(pa.Table.from_pylist([summary]), SUMMARY)
     stored.write.parquet(f"{folder}/summary")
     return model
@@ -278,34 +286,55 @@ def fit(documents: DataFrame, folder: str, order: int = 2) -> KatzModel:
 def load_model(spark: SparkSession, folder: str) -> KatzModel:
     """The model that `fit` wrote to a folder."""
     summary = spark.read.schema(SUMMARY).parquet(f"{folder}/summary").first()
-    fields = summary.asDict() | {"routes": Routes(*summary.routes)}
-    return KatzModel(qualified_uri(spark, folder), **fields)
-
-
-def _score_block(block: Block, *answers: np.ndarray, model: KatzModel) -> pa.Table:
-    grams, known = _Grams.of(block, model.order), _Known(*answers)
-
-    def log_probability(n: int, tokens: np.ndarray) -> np.ndarray:
-        count = known.count[grams.places[n - 1][tokens]]
-        seen, mass = count > 0, model.discount(n, count) * count
-        if n == 1:
-            mass[~seen] = model.freed_for_unknown or 1
-            return np.log10(mass / model.unigram_total)
-        contexts = grams.contexts(n)[tokens]
-        result = known.log_backoff[contexts]
-        result[~seen] += log_probability(n - 1, tokens[~seen])
-        result[seen] = np.log10(mass[seen] / known.total(contexts[seen]))
-        return result
-
-    word_count = known.count[grams.places[0]]
+    ids = (arrays.narrowed(np.array(flat, np.int64)) for flat in summary.splitters)
+    splitters = tuple(flat.reshape(n, -1) for n, flat in enumerate(ids, 1))
+    shape = {"routes": summary.routes and Routes(*summary.routes), "splitters": splitters}
+    return KatzModel(qualified_uri(spark, folder), **summary.asDict() | shape)
+
+
+def _answer(received: pa.Table, model: KatzModel) -> pa.Table:
+    """Each n-gram's count, whether its context reserves one, and if it is unseen the backoff."""
+    asked = Delivery(received)
+    (counts,) = ranges.values_of(asked.grams, *model.counts(asked.order, asked.shard))
+    reserved, log_backoff = model.of_contexts(asked.shard, asked.grams, "reserved", "log_backoff")
+    return asked.replies(arrays.narrowed(counts), reserved, log_backoff * (counts == 0))
+
+
+def _look_up(texts: DataFrame, model: KatzModel, n: int) -> DataFrame:
+    def ask(block_id: int, block: Texts) -> pa.Table:
+        return ranges.parcels(block_id, model.splitters[n - 1], block.grams(n)[0])
+
+    asked = ranges.grouped(for_each_block(texts, ask, PARCELS), model.n_shards(n), "shard")
+    return stage(asked.applyInArrow(lambda received: _answer(received, model), PARCELS), LARGE_ROWS)
+
+
+def _score_block(stored: pa.Table, replies: pa.Table, model: KatzModel) -> pa.Table:
+    block = Texts.stored_in(stored, 0)
+    word_counts = block.counts[block.codes]
+
+    def estimate(n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per token, the count of the n-gram that it ends, and its log10 probability."""
+        if n <= 1:
+            mass = model.discounted(1, block.counts)
+            mass[block.counts == 0] = (model.freed_for_unknown or 1) / model.n_unseen_words
+            return word_counts, np.log10(mass / model.unigram_total)[block.codes]
+        (shorter_counts, log_probability), (grams, places) = estimate(n - 1), block.grams(n)
+        answers = ranges.answers(replies.filter(pc.equal(replies["order"], n)))
+        counts, reserved, log_backoff = ((x * (grams[-2] != NO_WORD))[places] for x in answers)
+        seen = np.flatnonzero(counts)
+        totals = shorter_counts[seen - 1] + reserved[seen].astype(float)
+        log_probability += log_backoff
+        log_probability[seen] = np.log10(model.discounted(n, counts[seen]) / totals)
+        return counts, log_probability
+
     smoothed_total = model.n_tokens + PSEUDO_COUNT * (model.vocabulary_size + 1)
-    per_text = partial(np.add.reduceat, indices=grams.starts)
+    per_text = partial(np.add.reduceat, indices=block.starts)
     scores = arrays.with_columns(
         block.rows,
-        n_tokens=block.lengths + 1,
-        n_known=per_text(word_count > 0, dtype=np.int64),
-        unigram_score=per_text(np.log10((word_count + PSEUDO_COUNT) / smoothed_total)),
-        score=per_text(log_probability(model.order, np.arange(len(word_count)))),
+        n_tokens=np.diff(block.starts, append=len(block.codes)),
+        n_known=per_text(word_counts > 0, dtype=np.int64),
+        unigram_score=per_text(np.log10((word_counts + PSEUDO_COUNT) / smoothed_total)),
+        score=per_text(estimate(len(model.splitters))[1]),
     )
     return pa.table(scores)
 
@@ -316,13 +345,19 @@ def score(documents: DataFrame, model: KatzModel) -> DataFrame:
     `n_known` counts the tokens seen in training. `unigram_score` is the log10 probability under
     smoothed word frequencies alone, which tells unusual order from merely rare words.
 
-    A null or empty text is one end token, and a long one is scored whole. Null ids are passed on,
-    and repeated rows are each scored. Other columns are ignored, and no rows give no rows.
+    A null or empty text is one end token, and a long one is scored whole. Null ids are passed on.
+    Repeated rows are each scored, and texts that tie are all returned with their equal scores.
+    Other columns are ignored, and no rows give no rows.
     """
+    spark = documents.sparkSession
 
     def job() -> DataFrame:
-        blocks = _blocks_of(documents)
-        replies = _look_up(blocks, model, model.order)
-        return receive(blocks, replies, partial(_score_block, model=model), SCORES)
-
-    return stage_result(documents.sparkSession, job)
+        texts = vocabulary.encode(documents, model.words)
+        by_order = [_look_up(texts, model, n) for n in range(len(model.splitters), 1, -1)]
+        replies = reduce(DataFrame.union, by_order or [spark.createDataFrame([], PARCELS)])
+        n_blocks = texts.count()
+        blocks = ranges.grouped(texts, n_blocks, "block_id")
+        both = blocks.cogroup(ranges.grouped(replies, n_blocks, "sender"))
+        return both.applyInArrow(lambda block, told: _score_block(block, told, model), SCORES)
+
+    return stage_result(spark, job)

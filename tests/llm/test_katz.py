@@ -1,11 +1,13 @@
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pytest
 
-from syntaxmill.llm import katz, queries, word_blocks
+from syntaxmill.llm import katz, ngram_ranges, queries, word_blocks
 from tests.llm.corpus import ODD_ROWS, lower_words_of, prose, table
 
 END = " "
@@ -40,7 +42,9 @@ def brute_force_model(texts, order):
 
     def probability(context, word):
         seen, backoff = distribution(context)
-        return seen.get(word) or backoff * (probability(context[1:], word) if context else 1)
+        n_unseen = 1 + math.comb(n_with[0, 1], 2) // (n_with[0, 2] + 1)
+        shorter = probability(context[1:], word) if context else 1 / n_unseen
+        return seen.get(word) or backoff * shorter
 
     return probability, following[()]
 
@@ -75,6 +79,7 @@ def assert_scores(found, rows, training_texts, order):
 def test_scores_equal_the_definition(spark, tmp_path, monkeypatch, order, max_fan_out):
     monkeypatch.setattr(word_blocks, "MAX_FAN_OUT", max_fan_out)
     monkeypatch.setattr(word_blocks, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(katz, "TOKENS_PER_SHARD", 3000)
     training = (
         [(n, prose(n, n % 70)) for n in range(100, 400)] + [(0, "always so")] * 9 + [(0, None)]
     )
@@ -84,11 +89,47 @@ def test_scores_equal_the_definition(spark, tmp_path, monkeypatch, order, max_fa
     assert_scores(found, rows, [text for _, text in training], order)
 
 
-def test_every_context_sums_to_one():
-    texts = [prose(n, 40) for n in range(100)] + ["always so"] * 9
-    probability, counts = brute_force_model(texts, 3)
-    for context in [(), (END,), ("th",), ("always",), (END, "always"), ("th", "er"), ("new", "th")]:
-        assert sum(probability(context, word) for word in [*counts, "unknown"]) == pytest.approx(1)
+def test_stored_contexts_sum_to_one_also_where_they_span_shards(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(katz, "TOKENS_PER_SHARD", 700)
+    hot = " ".join(f"so very {word}" for word in prose(0, 1200).split())
+    texts = [prose(n, 40) for n in range(1, 40)] + ["always so"] * 9 + [hot]
+    model = katz.fit(table(spark, list(enumerate(texts))), str(tmp_path), 3)
+    contexts = spark.read.parquet(f"{tmp_path}/contexts/order=3")
+    assert contexts.count() > contexts.select("id_0", "id_1").distinct().count()
+
+    words = sorted({word for text in texts for word in text.split()})
+    weights = dict.fromkeys(words, 1) | {"unseen": model.n_unseen_words}
+    starts = ["so very", "always so", "th th", "new very"]
+    rows = list(enumerate(f"{start} {word}" for start in starts for word in [*weights, ""]))
+    found = katz.score(table(spark, rows), model).collect()
+    assert_scores(found, rows, texts, 3)
+
+    probability = brute_force_model(texts, 3)[0]
+    whole = {rows[row.doc_id][1]: 10**row.score for row in found}
+    for first, second in map(str.split, starts):
+        reached = probability((END,), first) * probability((END, first), second)
+        going_on = (
+            n * whole[f"{first} {second} {word}"] / probability((second, word), END)
+            for word, n in weights.items()
+        )
+        assert (whole[f"{first} {second} "] + sum(going_on)) / reached == pytest.approx(1)
+
+
+def test_random_strings_score_below_unseen_prose(spark, tmp_path):
+    # The gibberish is made up for the test.
+    gibberish = " ".join(random.Random(n).randbytes(5).hex() for n in range(200))
+    model = katz.fit(table(spark, [(n, prose(n, 200)) for n in range(100, 200)]), str(tmp_path))
+    rows = [(0, gibberish), *((n, prose(n, 200)) for n in range(1, 30))]
+    worst, second, *_ = katz.score(table(spark, rows), model).orderBy("score").collect()
+    assert worst.doc_id == 0 and worst.score < second.score - 100
+
+
+def test_ids_too_large_for_one_key_still_sort_and_match():
+    grams = np.random.default_rng(0).choice(np.uint64([0, 5, 2**33, 2**40]), (4, 500))
+    ordered, places = ngram_ranges.distinct(grams)
+    assert ordered.T.tolist() == sorted(map(list, set(map(tuple, grams.T.tolist()))))
+    (numbers,) = ngram_ranges.values_of(grams, ordered[:, 1:], np.arange(1, ordered.shape[1]))
+    assert np.array_equal(numbers, places)
 
 
 def test_no_rows(spark, tmp_path):
