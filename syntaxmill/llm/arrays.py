@@ -107,7 +107,7 @@ def pack(*arrays: np.ndarray) -> bytes:
         header = struct.pack(_ARRAY_HEADER, array.dtype.char.encode(), len(array))
         parts.append(stream.compress(header))
         for plane in _planes(array):
-            parts.append(stream.compress(plane.tobytes()))
+            parts.append(stream.compress(plane.copy()))
             parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, stream.flush()])
 

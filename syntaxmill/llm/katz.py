@@ -160,8 +160,11 @@ def _store_counts(received: pa.Table, model: KatzModel) -> pa.Table:
     return pa.table({"c": np.arange(len(n_grams)), "n_grams": n_grams, "n_tokens": n_tokens})
 
 
-def _count(texts: DataFrame, model: KatzModel, n: int) -> list[Row]:
-    """Store the counts of one order: the highest from the texts, others from the order above."""
+def _counted(texts: DataFrame, model: KatzModel, n: int) -> DataFrame:
+    """Parcels of one order's counts: the highest from the texts, others from the order above.
+
+    Those are staged, because they also ask for the counts that the order above backs off to.
+    """
 
     def from_texts(block_id: int, block: Texts) -> pa.Table:
         grams, places = block.grams(n)
@@ -173,9 +176,13 @@ def _count(texts: DataFrame, model: KatzModel, n: int) -> list[Row]:
         return ranges.parcels(shard, model.splitters[n - 1], grams, np.bincount(places, counts))
 
     if n == model.order:
-        sent = for_each_block(texts, from_texts, PARCELS)
-    else:
-        sent = ranges.for_each_shard(texts.sparkSession, model.n_shards(n + 1), from_above, PARCELS)
+        return for_each_block(texts, from_texts, PARCELS)
+    sent = ranges.for_each_shard(texts.sparkSession, model.n_shards(n + 1), from_above, PARCELS)
+    return stage(sent, LARGE_ROWS)
+
+
+def _count(sent: DataFrame, model: KatzModel, n: int) -> list[Row]:
+    """Store the counts of one order, and return their `_HISTOGRAM`."""
     shards = ranges.grouped(sent, model.n_shards(n), "shard")
     histograms = shards.applyInArrow(lambda received: _store_counts(received, model), _HISTOGRAM)
     sums = (F.sum(name).alias(name) for name in ("n_grams", "n_tokens"))
@@ -237,17 +244,13 @@ def _weigh_border(merged: pa.Table, model: KatzModel, n: int) -> pa.Table:
     return merged
 
 
-def _weigh(spark: SparkSession, model: KatzModel, n: int) -> None:
+def _weigh(asked: DataFrame, model: KatzModel, n: int) -> None:
     """Store the contexts of one order. Those of the order below must be there."""
 
-    def ask(shard: int) -> pa.Table:
-        return ranges.parcels(shard, model.splitters[n - 2], _shorter(model.counts(n, shard)[0])[0])
-
     def apply(step, rows: DataFrame, n_groups: int, key: str, schema: str) -> DataFrame:
         return ranges.grouped(rows, n_groups, key).applyInArrow(lambda x: step(x, model), schema)
 
     n_shards, same_context = model.n_shards(n), Window.partitionBy("context")
-    asked = ranges.for_each_shard(spark, n_shards, ask, PARCELS)
     replies = apply(_counts_and_totals, asked, model.n_shards(n - 1), "shard", PARCELS)
     borders = apply(partial(_weigh_inner, n=n), replies, n_shards, "sender", _BORDERS)
     merged = borders.withColumns({x: F.sum(x).over(same_context) for x in borders.columns[2:]})
@@ -255,6 +258,19 @@ def _weigh(spark: SparkSession, model: KatzModel, n: int) -> None:
     stored.write.format("noop").mode("append").save()
 
 
+def _estimate(texts: DataFrame, model: KatzModel) -> KatzModel:
+    """Count from the highest order down, and then weigh from the lowest up."""
+    model = replace(model, splitters=_splitters(texts, model.n_tokens, model.order))
+    parcels, histograms = {}, []
+    for n in range(model.order, 0, -1):
+        parcels[n] = _counted(texts, model, n)
+        histograms.insert(0, _count(parcels[n], model, n))
+    model = _with_discounts(model, histograms)
+    for n in range(2, model.order + 1):
+        _weigh(parcels[n - 1], model, n)
+    return model
+
+
 def fit(documents: DataFrame, folder: str, order: int = 2) -> KatzModel:
     """Learn a model from all n-grams of all texts, and write it to a new or empty folder.
 
@@ -266,16 +282,10 @@ def fit(documents: DataFrame, folder: str, order: int = 2) -> KatzModel:
         raise ValueError("order must be at least 1")
     spark = documents.sparkSession
     model = KatzModel(claim_folder(spark, folder), order)
-    with releasing_shuffles(spark):
-        with staging_scope(spark):
-            words, texts = vocabulary.learn(documents, model.words.uri)
-            if n_tokens := texts.agg(F.sum("n_tokens")).first()[0]:
-                splitters = _splitters(texts, n_tokens, order)
-                model = replace(model, routes=words.routes, splitters=splitters, n_tokens=n_tokens)
-                histograms = [_count(texts, model, n) for n in range(order, 0, -1)]
-                model = _with_discounts(model, histograms[::-1])
-        for n in range(2, len(model.splitters) + 1):
-            _weigh(spark, model, n)
+    with releasing_shuffles(spark), staging_scope(spark):
+        words, texts = vocabulary.learn(documents, model.words.uri)
+        if n_tokens := texts.agg(F.sum("n_tokens")).first()[0]:
+            model = _estimate(texts, replace(model, routes=words.routes, n_tokens=n_tokens))
     summary = {name: value for name, value in vars(model).items() if name != "uri"}
     summary["splitters"] = [grams.ravel().tolist() for grams in model.splitters]
     stored = spark.createDataFrame(pa.Table.from_pylist([summary]), SUMMARY)
@@ -355,9 +365,7 @@ def score(documents: DataFrame, model: KatzModel) -> DataFrame:
         texts = vocabulary.encode(documents, model.words)
         by_order = [_look_up(texts, model, n) for n in range(len(model.splitters), 1, -1)]
         replies = reduce(DataFrame.union, by_order or [spark.createDataFrame([], PARCELS)])
-        n_blocks = texts.count()
-        blocks = ranges.grouped(texts, n_blocks, "block_id")
-        both = blocks.cogroup(ranges.grouped(replies, n_blocks, "sender"))
+        both = vocabulary.with_replies(texts, replies)
         return both.applyInArrow(lambda block, told: _score_block(block, told, model), SCORES)
 
     return stage_result(spark, job)

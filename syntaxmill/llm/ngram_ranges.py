@@ -18,6 +18,7 @@ from syntaxmill.llm import arrays
 from syntaxmill.llm.files import create_file, open_file
 
 PARCELS = "order bigint, sender bigint, shard bigint, content binary"
+GROUPS_PER_TASK = 2
 
 
 def _ordinals(grams: np.ndarray) -> np.ndarray:
@@ -35,12 +36,25 @@ def _ordinals(grams: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _sorted(keys: np.ndarray, in_sorted_runs: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in order, and where each was. Sorting both as one number is several times faster."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)) >> (64 - bits):
+        origins = np.argsort(keys, stable=in_sorted_runs)
+        return keys.take(origins), origins
+    both = keys << bits
+    both |= np.arange(len(keys), dtype=np.uint32)
+    both.sort()
+    return both >> bits, (both & (1 << bits) - 1).view(np.int64)
+
+
 def distinct(grams: np.ndarray, in_sorted_runs: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams in order, and each given one's place among them."""
-    keys, places = arrays.numbered(_ordinals(grams), in_sorted_runs)
-    examples = np.empty(len(keys), np.int32)
-    examples[places] = np.arange(len(places), dtype=np.int32)
-    return grams.take(examples, axis=1), places
+    keys, origins = _sorted(_ordinals(grams), in_sorted_runs)
+    is_new, places = np.ones(len(keys), bool), np.empty(len(keys), np.int32)
+    is_new[1:] = keys[1:] != keys[:-1]
+    places[origins] = np.cumsum(is_new, dtype=np.int32) - 1
+    return grams.take(origins[is_new], axis=1), places
 
 
 def values_of(asked: np.ndarray, stored: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
@@ -114,8 +128,8 @@ def answers(replies: pa.Table) -> list[np.ndarray]:
 
 
 def grouped(rows: DataFrame, n_groups: int, key: str) -> GroupedData:
-    """Rows by a key, in as many tasks as there are groups."""
-    return rows.repartition(max(n_groups, 1), key).groupBy(key)
+    """Rows by a key, in a number of tasks that follows the number of groups."""
+    return rows.repartition(n_groups // GROUPS_PER_TASK + 1, key).groupBy(key)
 
 
 def for_each_shard(
@@ -128,4 +142,5 @@ def for_each_shard(
             for shard in batch["id"].to_pylist():
                 yield from make(shard).to_batches()
 
-    return spark.range(n_shards, numPartitions=n_shards).mapInArrow(each, schema)
+    numbers = spark.range(n_shards, numPartitions=n_shards // GROUPS_PER_TASK + 1)
+    return numbers.mapInArrow(each, schema)

@@ -10,29 +10,27 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from syntaxmill.llm import arrays, ngram_ranges
+from syntaxmill.llm import arrays, ngram_ranges, word_blocks
 from syntaxmill.llm.files import create_file, open_file
-from syntaxmill.llm.tables import LARGE_ROWS, releasing_shuffles
-from syntaxmill.llm.word_blocks import (
-    Block,
-    Routes,
-    deliver,
-    receive,
-    routes_for,
-    send,
-    store_blocks,
-)
+from syntaxmill.llm.tables import LARGE_ROWS, releasing_shuffles, stage
+from syntaxmill.llm.word_blocks import PARCELS, Routes, deliver, routes_for
 from syntaxmill.scratch import scoped_folder, staging_scope
 
 # The ids of a place before the start of a text, and of a word that the vocabulary lacks.
 NO_WORD, UNKNOWN, FIRST_ID = 0, 1, 2
-END_HASH = 1
+# No word is empty, so this can stand for the end of a text.
+END = ""
+# The share of tokens that are the first of their word in a block, for sizing the shards.
+WORDS_PER_TOKEN = 0.25
 
-TEXTS = "rows binary, words binary, n_tokens bigint"
+TEXTS = "rows binary, words binary, n_tokens bigint, block_id bigint"
+_SPLIT = "rows binary, words binary, n_tokens bigint, vocabulary binary"
 
 
 class Texts(NamedTuple):
@@ -83,27 +81,53 @@ def for_each_block(
     return texts.mapInArrow(each, schema)
 
 
-def _own_words(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """A block's distinct hashes in ascending order, and each token's place among them."""
-    with_ends = np.insert(block.words, np.cumsum(block.lengths), END_HASH)
-    tokens = pa.array(with_ends).dictionary_encode()
-    hashes, places = arrays.numbered(tokens.dictionary.to_numpy())
-    return hashes, places[tokens.indices.to_numpy()]
-
-
-def _word_counts(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    hashes, places = _own_words(block)
-    return hashes, arrays.narrowed(np.bincount(places))
-
-
-def _with_ids(block: Block, ids: np.ndarray, counts: np.ndarray) -> pa.Table:
+def with_replies(blocks: DataFrame, replies: DataFrame) -> PandasCogroupedOps:
+    """Each block beside the replies to the parcels that it sent."""
+    n_blocks = blocks.count()
+    told = ngram_ranges.grouped(replies, n_blocks, "sender")
+    return ngram_ranges.grouped(blocks, n_blocks, "block_id").cogroup(told)
+
+
+def _split(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Blocks whose `words` are places in their own vocabulary, which is in order of `_by_use`."""
+    for rows in arrays.text_slices(batches, n_bytes):
+        words, codes, lengths = arrays.split_words(pc.ascii_lower(rows["text"]))
+        hashes = map(xxhash.xxh3_64_intdigest, map(str.encode, [*words, END]))
+        hashes, places = arrays.numbered(np.fromiter(hashes, np.uint64, len(words) + 1))
+        tokens = places.take(np.insert(codes, np.cumsum(lengths), len(words)))
+        uses = arrays.narrowed(np.bincount(tokens, minlength=len(hashes)))
+        ranks = np.empty(len(uses), np.min_scalar_type(len(uses)))
+        ranks[_by_use(uses)] = np.arange(len(uses))
+        starts = arrays.offsets_of(lengths + 1)[:-1]
+        yield pa.record_batch(
+            {
+                "rows": [arrays.pack_rows(rows.drop_columns("text"))],
+                "words": [arrays.pack(starts, uses, ranks.take(tokens))],
+                "n_tokens": [len(tokens)],
+                "vocabulary": [arrays.pack(hashes, uses)],
+            }
+        )
+
+
+def _by_use(uses: np.ndarray) -> np.ndarray:
+    """The commonest first, so that most numbers are small and compress well."""
+    return np.argsort(uses, stable=True)[::-1]
+
+
+def _ask(batches: Iterator[pa.RecordBatch], routes: Routes) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block_id, packed in zip(batch["block_id"].to_pylist(), batch["vocabulary"]):
+            yield from routes.parcels(block_id, 0, *arrays.unpack(packed.as_py())).to_batches()
+
+
+def _with_ids(block: pa.Table, replies: pa.Table) -> pa.Table:
+    starts, uses, ranks = arrays.unpack(block["words"][0].as_py())
+    ids, counts = ngram_ranges.answers(replies.rename_columns({"receiver": "shard"}))
     ids, codes = arrays.numbered(np.insert(ids, 0, NO_WORD))
     by_code = np.zeros(len(ids), counts.dtype)
     by_code[codes[1:]] = counts
-    tokens = arrays.narrowed(codes[1:])[_own_words(block)[1]]
-    words = arrays.pack(arrays.offsets_of(block.lengths + 1)[:-1], ids, by_code, tokens)
-    rows = arrays.pack_rows(block.rows)
-    return pa.table({"rows": [rows], "words": [words], "n_tokens": [len(tokens)]})
+    words = arrays.pack(starts, ids, by_code, arrays.narrowed(codes[1:])[_by_use(uses)].take(ranks))
+    return block.set_column(block.column_names.index("words"), "words", pa.array([words]))
 
 
 class Vocabulary(NamedTuple):
@@ -118,7 +142,7 @@ class Vocabulary(NamedTuple):
     def store(self, shard: int, hashes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
         counts, ids = counts.astype(np.int64), np.empty(len(hashes), np.int64)
         numbers = FIRST_ID + shard + self.routes.n_shards * np.arange(len(hashes))
-        ids[np.argsort(-counts, stable=True)] = numbers
+        ids[_by_use(counts)] = numbers
         with create_file(self._file(shard)) as stream:
             part = pa.table({"hash": hashes.view(np.int64), "id": ids, "count": counts})
             pq.write_table(part, stream, compression="zstd", use_dictionary=["count"])
@@ -141,13 +165,18 @@ def _encode(
     spark = documents.sparkSession
     path = scoped_folder(spark, "texts")
     with staging_scope(spark), releasing_shuffles(spark):
-        blocks = store_blocks(documents.select(F.col("doc_id").cast("bigint"), "text"))
-        routes = vocabulary.routes or routes_for(blocks)
+        rows = documents.select(F.col("doc_id").cast("bigint"), "text")
+        split = partial(_split, n_bytes=word_blocks.BLOCK_BYTES)
+        blocks = rows.mapInArrow(split, _SPLIT)
+        blocks = stage(blocks.withColumn("block_id", F.monotonically_increasing_id()), LARGE_ROWS)
+
+        routes = vocabulary.routes or routes_for(blocks, WORDS_PER_TOKEN)
         vocabulary = vocabulary._replace(routes=routes) if learn else vocabulary
         answer = partial(Vocabulary.store if learn else Vocabulary.look_up, vocabulary)
-        replies = deliver(send(blocks, routes, _word_counts), routes, answer)
-        texts = receive(blocks, replies, _with_ids, TEXTS)
-        texts = texts.withColumn("block_id", F.monotonically_increasing_id())
+        own_words = blocks.select("block_id", "vocabulary")
+        asked = own_words.mapInArrow(partial(_ask, routes=routes), PARCELS)
+        both = with_replies(blocks.drop("vocabulary"), deliver(asked, routes, answer))
+        texts = both.applyInArrow(_with_ids, TEXTS)
         texts.write.options(**LARGE_ROWS).parquet(path)
     return vocabulary, spark.read.schema(texts.schema).parquet(path)
 
