@@ -41,7 +41,8 @@ class Matching:
     """A leak is any `window` characters of an item that a text holds within `max_edits` edits.
 
     A shorter item must occur whole, with a proportional share of the edits, but few enough to
-    leave it a q-gram. One below `min_item_chars` would occur by chance, and leaks nothing.
+    leave it a q-gram. One below `min_item_chars` would occur by chance, and leaks nothing;
+    `unchecked_items` lists those.
     """
 
     window: int = 80
@@ -246,6 +247,16 @@ def _with_leaks(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> D
     return texts.mapInArrow(search, f"{texts.drop('text').schema.toDDL()}, leaks {LEAKS}")
 
 
+def unchecked_items(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The rows of a benchmark that are too short to be looked for, null and empty texts included.
+
+    To find them anyway, and exactly, search again with `Matching(max_edits=0, q=n,
+    min_item_chars=n)`, where n is the length of the shortest that matters.
+    """
+    folded = F.trim(F.regexp_replace("text", r"[\x00-\x20]+", " "))
+    return benchmark.where(F.zeroifnull(F.length(folded)) < matching.min_item_chars)
+
+
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
@@ -257,7 +268,8 @@ def find_leaks(
 
     Null and empty texts neither leak nor hold leaks, and long ones are searched whole. Null ids are
     passed on. Repeated documents each get their row, and repeated items count once. Other columns
-    are ignored. No documents give no rows, and no items give no leaks.
+    are ignored. Items that tie for a passage are all listed, in order of their ids. No documents
+    give no rows, and no items give no leaks.
     """
     found = _with_leaks(documents.select("doc_id", "text"), benchmark, matching)
     return found.withColumn("leaks", F.sort_array("leaks"))

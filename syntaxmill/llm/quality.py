@@ -45,6 +45,8 @@ FEATURES = {
     "asin(sqrt(n_dup_lines / n_lines))": 0.16,
     "asin(sqrt(n_repeat_words / n_words))": 0.16,
 }
+# What a document can be judged against, from the narrowest on.
+CIRCLES = ["source", "language", "corpus"]
 
 
 @dataclass(frozen=True)
@@ -176,18 +178,25 @@ def _verdicts(documents: DataFrame, rules: QualityRules) -> DataFrame:
     )
     passed = ~F.col("base_failed")
     kept = passed & F.coalesce(F.col("distance") <= rules.max_distance, F.lit(True))
+    judged_by = F.when(F.col("distance").isNotNull(), F.lit(CIRCLES)[F.col("circle.level")])
     return _with_distance(points, rules).select(
-        "key", *STATISTICS, "base_failed", "distance", kept.alias("kept")
+        "key",
+        *STATISTICS,
+        "base_failed",
+        "distance",
+        kept.alias("kept"),
+        judged_by.alias("judged_by"),
     )
 
 
 def assess(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """One row per row: `doc_id`, the `STATISTICS`, `base_failed`, `distance` and `kept`.
+    """One row per row: `doc_id`, `STATISTICS`, `base_failed`, `distance`, `kept` and `judged_by`.
 
     A document is kept if it passes the base rules and its robust Mahalanobis distance, among the
     documents of its `lang` and `source` that pass them too, is within the limit. Where those are
     too few, its language or else the corpus takes their place. Only if the whole corpus is too
-    small to estimate is there no distance, and the base rules alone decide.
+    small to estimate is there no distance, and the base rules alone decide. `judged_by` says which
+    of the `CIRCLES` gave the distance.
 
     Null and empty texts have no words and fail the base rules; long ones are measured whole. A
     null language or source is a value of its own, and a null id is passed on. Repeated rows each

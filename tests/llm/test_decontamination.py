@@ -67,6 +67,15 @@ def test_odd_rows_and_items(spark):
     )
 
 
+def test_items_that_are_too_short_are_listed_and_can_be_matched_exactly(spark):
+    items = benchmark(spark, [(1, None), (2, " a\t\t b " + " " * 30), (3, "x" * 19), (4, "x" * 20)])
+    short = decontamination.unchecked_items(items)
+    assert sorted(row.item_id for row in short.collect()) == [1, 2, 3]
+    exact = Matching(max_edits=0, q=3, min_item_chars=3)
+    found = find_leaks(table(spark, [(1, "So A B"), (2, "a c")]), short, exact)
+    assert ordered(found.select("doc_id", "leaks.item_id").collect()) == [(1, [2]), (2, [])]
+
+
 def test_no_rows_or_no_items(spark):
     assert find_leaks(table(spark, []), benchmark(spark, [(1, prose(0, 30))])).collect() == []
     assert drop_contaminated(table(spark, ODD_ROWS), benchmark(spark, [])).count() == len(ODD_ROWS)

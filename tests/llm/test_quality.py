@@ -103,6 +103,8 @@ def test_a_small_group_is_judged_by_its_language_or_else_the_corpus(spark):
     found = quality.assess(table(spark, rows + strays)).collect()
     assert len(found) == 100 and all(row.distance is not None for row in found)
     assert {row.doc_id for row in found if not row.kept} == {97, 98, 99}
+    circles = ["source"] * 80 + ["language"] * 16 + ["corpus", "language", "language", "corpus"]
+    assert [row.judged_by for row in sorted(found)] == circles
 
 
 def test_odd_rows_and_a_group_of_equal_texts(spark):
