@@ -1,5 +1,7 @@
 """Each training-data operator, with production settings, as a function of a folder of tables."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,11 @@ from syntaxmill.llm import (
 )
 from syntaxmill.llm.encoding import Encoder, tokenizer_file
 from syntaxmill.llm.tables import stage_result
-from syntaxmill.scratch import scoped_folder
+from syntaxmill.scratch import new_folder, scoped_folder
 from syntaxmill.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 N_SHARDS = 8
 SEQUENCE_TOKENS = 2048
 VOCABULARY, END_ID = "word_bpe_49k.json", 1
@@ -63,32 +67,35 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's statistics, and whether it is kept within its language and source."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     verdicts = quality.assess(read(spark, sf_dir, "documents"))
-    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance", "judged_by")
+
+
+def pages_in_archives(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
+    """A row per sound record of some archives. Any gaps are written to the folder `quarantine`."""
+    field, is_response = warc_salvage.field, warc_salvage.field("WARC-Type") == "response"
+    stated_bytes = field(warc_writer.PAYLOAD_LENGTH).try_cast("bigint")
+    stated_digest = F.substring_index(field("WARC-Payload-Digest"), ":", -1)
+    columns = {
+        "page_id": field(warc_writer.PAGE_ID).try_cast("bigint"),
+        "payload_bytes": F.when(is_response, F.length("payload")).otherwise(stated_bytes),
+        "payload_digest": F.when(is_response, F.sha1("payload")).otherwise(stated_digest),
+        "record_type": field("WARC-Type"),
+        "refers_to": field(warc_writer.ORIGINAL_PAGE_ID).try_cast("bigint"),
+    }
+    records, gaps = warc_salvage.salvage(spark, folder, **columns)
+    if not gaps.isEmpty():
+        gaps.write.parquet(quarantine)
+        log.warning("the archives in %s are damaged; their gaps are in %s", folder, quarantine)
+    return records.select(*columns)
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every page's record, as it is read back from newly written archives. A gap is an error."""
+    """Every page's record, as it is read back from newly written archives."""
 
     def job() -> DataFrame:
-        folder, field = scoped_folder(spark, "archives"), warc_salvage.field
+        folder = scoped_folder(spark, "archives")
         warc_writer.write_archives(read(spark, sf_dir, "pages"), folder)
-        gap = F.format_string("%s at byte %d of %s", "damage", "start", "file")
-        kind = F.when(F.col("damage").isNull(), field("WARC-Type")).otherwise(F.raise_error(gap))
-
-        def of_payload(measured: Column, stated: Column) -> Column:
-            return F.when(kind == "response", measured).otherwise(stated)
-
-        n_bytes = of_payload(F.length("payload"), field(warc_writer.PAYLOAD_LENGTH).cast("bigint"))
-        digest = of_payload(
-            F.sha1("payload"), F.substring_index(field("WARC-Payload-Digest"), ":", -1)
-        )
-        return warc_salvage.read_entries(spark, folder).select(
-            field(warc_writer.PAGE_ID).cast("bigint").alias("page_id"),
-            n_bytes.alias("payload_bytes"),
-            digest.alias("payload_digest"),
-            kind.alias("record_type"),
-            field(warc_writer.ORIGINAL_PAGE_ID).cast("bigint").alias("refers_to"),
-        )
+        return pages_in_archives(spark, folder, new_folder(spark, "gaps"))
 
     return stage_result(spark, job)
 
@@ -152,6 +159,8 @@ def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document holds a benchmark passage, and which items leak into it where."""
     documents, benchmark = read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark")
+    if n_short := decontamination.unchecked_items(benchmark).count():
+        log.warning("%d benchmark items are too short to look for; see unchecked_items", n_short)
     return decontamination.find_leaks(documents, benchmark).select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),

@@ -4,14 +4,19 @@ A record is accepted only if its gzip member inflates with the right checksum, i
 formed, its block has the stated length and digest, and it is properly terminated. After a failed
 check the reader searches for the next gzip member or version line that passes, and logs the bytes
 in between as a gap. Records and gaps together cover every byte of every file.
+
+A member may hold any number of records and is never in memory whole. One that breaks off or fails
+its checksum is a gap, but records before the break are kept if their own digests vouch for them.
 """
 
 import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,6 +38,7 @@ DIGESTS = ("md5", "sha1", "sha256", "sha512")
 WINDOW_BYTES = 2**20
 STEP_BYTES = 2**13
 BATCH_BYTES = 8 * 2**20
+SEGMENT_BYTES = 16 * 2**20
 
 ENTRIES = pa.schema(
     {
@@ -48,13 +54,17 @@ ENTRIES = pa.schema(
 
 
 class Damage(Exception):
-    """Why the bytes at some position are no sound record."""
+    """Why the bytes at some position are no sound record, and any records `rescued` from them."""
+
+    def __init__(self, reason: str, rescued: Iterable[dict] = ()):
+        super().__init__(reason)
+        self.reason, self.rescued = reason, rescued
 
 
 class _Window:
     """A file that is read at any position, of which only a window is in memory."""
 
-    def __init__(self, file: pa.NativeFile):
+    def __init__(self, file: "pa.NativeFile | _Member"):
         self._file, self.size = file, file.size()
         self._start, self._held = 0, b""
 
@@ -98,6 +108,12 @@ def _digest_fails(labelled: str, content: bytes) -> bool:
     return all(stated.rstrip("=") != spelt.decode().lower().rstrip("=") for spelt in spellings)
 
 
+def _payload_digest(fields: dict[str, str]) -> str:
+    """The digest that a record's payload must have; '' if it states none or holds only part."""
+    is_whole = fields.get("warc-type") != "revisit" and "warc-truncated" not in fields
+    return fields.get("warc-payload-digest", "") if is_whole else ""
+
+
 def _plain_record(source: _Window, start: int, max_bytes: int) -> tuple[list[dict], int]:
     headers = (HEADER.match(source.read(start, n)) for n in (STEP_BYTES, WINDOW_BYTES))
     if not (header := next(filter(None, headers), None)):
@@ -120,47 +136,93 @@ def _plain_record(source: _Window, start: int, max_bytes: int) -> tuple[list[dic
     if "warc-block-digest" in fields:
         if _digest_fails(fields["warc-block-digest"], block):
             raise Damage("wrong block digest")
-    elif fields["warc-type"] != "revisit" and "warc-truncated" not in fields:
-        if _digest_fails(fields.get("warc-payload-digest", ""), payload):
-            raise Damage("wrong payload digest")
+    elif _digest_fails(_payload_digest(fields), payload):
+        raise Damage("wrong payload digest")
     record = {"fields": fields, "http_header": http_header, "payload": payload}
     return [record], block_stop + len(TERMINATOR)
 
 
+class _Member:
+    """What a gzip member inflates to before any `damage`, as a file to be read at any position.
+
+    A first pass finds where the member stops, and keeps the inflater's state at the start of every
+    segment. Only the segment last used is in memory; any other is inflated again from its state.
+    """
+
+    def __init__(self, source: _Window, start: int):
+        self._source, self.stop, self.damage = source, start, None
+        self._bounds, self._states = [0], []
+        inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        while not inflater.eof and not self.damage:
+            self._states.append((inflater.copy(), self.stop))
+            content, self.stop, self.damage = self._inflate(inflater, self.stop)
+            self._bounds.append(self._bounds[-1] + len(content))
+        self._held = len(self._states) - 1, content
+
+    def _inflate(self, inflater, at: int) -> tuple[bytes, int, str | None]:
+        content = bytearray()
+        while not inflater.eof and len(content) < SEGMENT_BYTES:
+            if not (compressed := self._source.read(at, STEP_BYTES)):
+                return bytes(content), at, "truncated member"
+            try:
+                content += inflater.decompress(compressed)
+            except zlib.error:
+                return bytes(content), at, "corrupt member"
+            at += len(compressed) - len(inflater.unused_data)
+        return bytes(content), at, None
+
+    def size(self) -> int:
+        return self._bounds[-1]
+
+    def read_at(self, n_bytes: int, start: int) -> bytes:
+        pieces, stop, bounds = [], start + n_bytes, self._bounds
+        for segment in range(bisect_right(bounds, start) - 1, bisect_left(bounds, stop)):
+            (inflater, at), first = self._states[segment], bounds[segment]
+            if self._held[0] != segment:
+                self._held = segment, self._inflate(inflater.copy(), at)[0]
+            pieces.append(self._held[1][max(start - first, 0) : stop - first])
+        return b"".join(pieces)
+
+
+def _is_vouched_for(entry: dict) -> bool:
+    fields = entry.get("fields", {})
+    stated = fields.get("warc-block-digest") or _payload_digest(fields)
+    return stated.partition(":")[0].lower() in DIGESTS
+
+
 def _gzip_member(source: _Window, start: int, max_bytes: int) -> tuple[Iterator[dict], int]:
-    inflater, content, at = zlib.decompressobj(zlib.MAX_WBITS | 16), bytearray(), start
-    while not inflater.eof:
-        if not (compressed := source.read(at, STEP_BYTES)):
-            raise Damage("truncated member")
-        try:
-            content += inflater.decompress(compressed)
-        except zlib.error as error:
-            raise Damage("corrupt member") from error
-        if len(content) > max_bytes:
-            raise Damage("oversized member")
-        at += len(compressed)
-    if not content:
-        raise Damage("empty member")
-    inside = _entries(_Window(pa.BufferReader(content)), max_bytes, inflate=False)
-    return inside, at - len(inflater.unused_data)
+    member = _Member(source, start)
+    content = _Window(member)
+    inside = _entries(content, max_bytes, inflate=False)
+    if member.size() and not member.damage:
+        return inside, member.stop
+    if not re.match(VERSION_LINE, content.read(0, STEP_BYTES)):
+        raise Damage(member.damage or "empty member")
+    if member.damage == "corrupt member":
+        # No digest covers a header, so the record next to the failed check is not trusted.
+        inside = (entry for entry, _ in pairwise(inside))
+    raise Damage(member.damage, filter(_is_vouched_for, inside))
 
 
 def _entries(source: _Window, max_bytes: int, inflate: bool = True) -> Iterator[dict]:
-    at, gap = 0, None
+    def placed(entries: Iterable[dict], start: int, stop: int) -> Iterator[dict]:
+        return ({**entry, "start": start, "stop": stop} for entry in entries)
+
+    at, gap, gap_start = 0, (), 0
     while at < source.size:
         compressed = inflate and source.read(at, len(GZIP_MAGIC)) == GZIP_MAGIC
         try:
             found, stop = (_gzip_member if compressed else _plain_record)(source, at, max_bytes)
         except Damage as damage:
-            gap = gap or {"start": at, "damage": str(damage)}
+            if damage.rescued or not gap:
+                yield from placed(gap, gap_start, at)
+                gap, gap_start = chain(damage.rescued, [{"damage": damage.reason}]), at
             at = source.next_record_start(at + 1)
             continue
-        if gap:
-            yield {**gap, "stop": at}
-        yield from ({**entry, "start": at, "stop": stop} for entry in found)
-        at, gap = stop, None
-    if gap:
-        yield {**gap, "stop": at}
+        yield from placed(gap, gap_start, at)
+        yield from placed(found, at, stop)
+        at, gap = stop, ()
+    yield from placed(gap, gap_start, at)
 
 
 def read_file(file: pa.NativeFile, max_record_bytes: int = 2**30) -> Iterator[dict]:
@@ -186,7 +248,7 @@ def read_entries(spark: SparkSession, folder: str, max_record_bytes: int = 2**30
 
     A record has `fields`, and a gap has its first failed check as `damage`. Both lie from byte
     `start` up to `stop` of their file; whatever is inside a gzip member has that member's range.
-    A record or member beyond `max_record_bytes` is a gap too, which guards against gzip bombs.
+    A member may have any size. A record is one value, so one beyond `max_record_bytes` is a gap.
     An archive that is the payload of a damaged record may be recovered in its place. Empty files
     and folders give no rows.
     """
@@ -210,9 +272,17 @@ class Salvage(NamedTuple):
     gaps: DataFrame
 
 
-def salvage(spark: SparkSession, folder: str, max_record_bytes: int = 2**30) -> Salvage:
-    """Read the archives once, and part `read_entries` into records and gaps."""
-    entries = stage(read_entries(spark, folder, max_record_bytes))
+def salvage(
+    spark: SparkSession, folder: str, max_record_bytes: int = 2**30, **wanted: Column
+) -> Salvage:
+    """Read the archives once, and part `read_entries` into records and gaps.
+
+    Any `wanted` columns take the place of a record's own, so that no payload needs to be stored.
+    """
+    entries = read_entries(spark, folder, max_record_bytes)
+    if wanted:
+        entries = entries.withColumns(wanted).select("file", "start", "stop", "damage", *wanted)
+    entries = stage(entries)
     damaged = F.col("damage").isNotNull()
     gaps = entries.where(damaged).select("file", "start", "stop", "damage")
     return Salvage(entries.where(~damaged).drop("damage"), gaps)

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from syntaxmill.llm import queries, queries_sql
+from syntaxmill.llm import queries, queries_sql, warc_salvage
 from syntaxmill.llm.warc_salvage import STEP_BYTES, WINDOW_BYTES, read_file, salvage
 from syntaxmill.llm.warc_writer import write_archives
 from tests.compare import assert_equals_sql
@@ -55,7 +55,7 @@ def outcomes(archive, **limits):
         (gzip.compress(record(b"abc"))[:-8] + bytes(8), "corrupt member"),
         (gzip.compress(b"no record"), "malformed header"),
         (gzip.compress(b""), "empty member"),
-        (gzip.compress(record(bytes(10**6))), "oversized member"),
+        (gzip.compress(record(bytes(10**6))), "oversized record"),
     ],
 )
 def test_records_around_each_kind_of_damage_are_recovered(broken, damage):
@@ -64,11 +64,33 @@ def test_records_around_each_kind_of_damage_are_recovered(broken, damage):
 
 
 def test_a_cut_off_archive_ends_in_a_gap():
-    archive = gzip.compress(record(b"a")) + gzip.compress(record(b"b"))[:-3]
-    assert outcomes(archive) == [b"a", "truncated member"]
+    archive = gzip.compress(record(b"a")) + gzip.compress(record(b"b"))
+    assert outcomes(archive[:-30]) == [b"a", "truncated member"]
+    assert outcomes(archive[:-3]) == [b"a", b"b", "truncated member"]
     assert outcomes(b"") == []
 
 
+@pytest.mark.parametrize("segment_bytes", [1, 50_000, warc_salvage.SEGMENT_BYTES])
+def test_a_member_of_any_size_gives_its_sound_records_even_if_it_breaks(monkeypatch, segment_bytes):
+    monkeypatch.setattr(warc_salvage, "SEGMENT_BYTES", segment_bytes)
+    monkeypatch.setattr(warc_salvage, "WINDOW_BYTES", 10_000)
+    blocks, after = [prose(n, 30 * n).encode() for n in range(100)], gzip.compress(record(b"next"))
+    member = gzip.compress(b"".join(map(record, blocks)))
+    assert outcomes(member + after, max_record_bytes=20_000) == [*blocks, b"next"]
+    assert outcomes(member[:-4]) == [*blocks, "truncated member"]
+
+    *rescued, damage, later = outcomes(member[:-4] + after)
+    assert (damage, later) == ("corrupt member", b"next")
+    assert len(rescued) > 95 and rescued == blocks[: len(rescued)]
+    *rescued, damage = outcomes(member[: len(member) // 2])
+    assert damage == "truncated member" and len(rescued) > 60 and rescued == blocks[: len(rescued)]
+
+
+def test_a_broken_member_gives_no_record_that_lacks_a_digest():
+    records = record(b"a", "Other") + record(b"b") + record(b"c", "WARC-Payload-Digest")
+    assert outcomes(gzip.compress(records)[:-1]) == [b"b", b"c", "truncated member"]
+
+
 @pytest.mark.parametrize("boundary", [STEP_BYTES, WINDOW_BYTES])
 def test_a_version_line_across_a_read_boundary_is_found(boundary):
     for n_zeros in range(boundary - 10, boundary + 3):
@@ -137,6 +159,25 @@ def test_a_damaged_archive_loses_one_record_and_logs_its_bytes(spark, tmp_path):
     assert ordered(gaps.collect()) == [(hit.file, hit.start, hit.stop, "corrupt member")]
 
 
+def test_pages_are_read_despite_damage_and_the_gap_is_stored(spark, tmp_path):
+    htmls = {n: prose(n % 4, 300 if n % 2 else 20) for n in range(12)}
+    pages = spark.createDataFrame([(n, "http://a/", html) for n, html in htmls.items()], PAGES)
+    write_archives(pages.coalesce(1), f"{tmp_path}/archives")
+    (archive,) = (tmp_path / "archives").iterdir()
+    archive.write_bytes(b"made-up damage" + archive.read_bytes())
+
+    def expected(page_id, html):
+        latest = max(other for other in htmls if htmls[other] == html)
+        revisits = len(html) >= 1000 and page_id != latest
+        kind = ("revisit", latest) if revisits else ("response", None)
+        return page_id, len(html), hashlib.sha1(html.encode()).hexdigest(), *kind
+
+    found = queries.pages_in_archives(spark, f"{tmp_path}/archives", f"{tmp_path}/gaps")
+    assert ordered(found.collect()) == ordered(expected(*page) for page in htmls.items())
+    gaps = spark.read.parquet(f"{tmp_path}/gaps").drop("file")
+    assert gaps.collect() == [(0, 14, "malformed header")]
+
+
 def test_no_pages(spark, tmp_path):
     assert write_archives(spark.createDataFrame([], PAGES), str(tmp_path)) == 0
     assert [rows.count() for rows in salvage(spark, str(tmp_path))] == [0, 0]
