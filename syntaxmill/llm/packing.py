@@ -124,13 +124,19 @@ def pack(documents: DataFrame, encoder: Encoder, capacity: int = 2048) -> DataFr
 
     Every id lies in exactly one piece, and only documents longer than a sequence are cut. A null
     or empty text is just the end id. Null ids are passed on, and repeated rows are each packed.
-    Other columns are ignored, and no rows give no rows.
+    Pieces that tie in length arrive in the order of a hash of their id and start. Other columns are
+    ignored, and no rows give no rows.
     """
     return place_pieces(cut_pieces(documents, encoder, capacity), capacity, streams_for(documents))
 
 
 def sequences(packed: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
-    """Per `sequence_id` its padded `ids`, and its pieces' `doc_ids` and `lengths`."""
+    """Per `sequence_id` its padded `ids`, and its pieces' `doc_ids` and `lengths`.
+
+    Pieces are in order of `offset`, in which none tie. A null id stays in `doc_ids`, an empty text
+    is a piece of one id, a long one lies in several sequences, and repeated documents each have
+    their pieces. Other columns are ignored, and no rows give no rows.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())

@@ -121,6 +121,10 @@ def assign_shards(rows: DataFrame, layout: Sequence[Shard], key: str = "doc_id")
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write what `assign_shards` gave: a folder per region, rack and shard, in slot order."""
+    """Write what `assign_shards` gave: a folder per region, rack and shard, in slot order.
+
+    Every row is written with all its columns, be they null, empty, long or repeated; slots never
+    tie. No rows give a folder without shards, and a folder that exists already is refused.
+    """
     ordered = assigned.repartitionByRange(*LEVELS, "slot").sortWithinPartitions(*LEVELS, "slot")
     ordered.write.partitionBy(*LEVELS).parquet(folder)
