@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all that the one before it kept. All but the last return the columns of
-`documents`. What a stage does with nulls, repeats and other odd rows is stated by its operator.
+`documents`. Every stage reads long texts whole, passes null ids on, ignores other columns whatever
+their names, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,37 +15,54 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and the outliers of each language and source."""
+    """Drop null, short and repetitive texts, and the outliers of each language and source.
+
+    Empty texts are short. A null language or source is a value of its own, and rows that are
+    repeated or tie in their statistics all get the same verdict.
+    """
     return quality.drop_rejected(docs.select(*COLUMNS))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that repeat an earlier one, and drop the documents that this leaves blank.
+    """Cut lines that repeat an earlier one, and drop the documents that this leaves too short.
 
-    A document that loses no line stays as it is, even if its text is null or empty.
+    Too short is what the quality rules call so. A document that loses no line stays as it is, even
+    if its text is null or empty. Texts that tie in their id are ordered by a hash, null ids come
+    last, and repeated rows are one document whose rows all get its result.
     """
-    was_cut = F.size("removed_lines") > 0
+    was_cut, n_words = F.size("removed_lines") > 0, quality.QualityRules().min_words
     return (
         line_dedup.remove_repeated_lines(docs.select(*COLUMNS))
-        .where(~was_cut | F.col("text").rlike(r"\S"))
+        .where(~was_cut | F.col("text").rlike(rf"^(?:\s*+\S++){{{n_words}}}"))
         .withColumn("n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("n_chars")))
         .select(*COLUMNS)
     )
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group linked by 80% of five-word shingles, and all empty texts."""
+    """Keep the least id of each group linked by 80% of five-word shingles, and all empty texts.
+
+    A null text is empty, and pairs at exactly 80% are linked. Texts that tie in their id are
+    ordered by a hash, null ids come last, and of repeated rows one stays.
+    """
     return jaccard.drop_near_duplicates(docs.select(*COLUMNS))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the table `benchmark`."""
+    """Drop the documents that hold a passage of the table `benchmark`.
+
+    Null and empty texts stay. Each row is judged by its own text, whatever ties or repeats.
+    """
     benchmark = queries.read(spark, sf_dir, "benchmark")
     return decontamination.drop_contaminated(docs.select(*COLUMNS), benchmark)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every piece of every document, and their place in a sequence."""
+    """The token ids of every piece of every document, and their place in a sequence.
+
+    A null or empty text is just the end id. Repeated rows are each packed, and pieces that tie in
+    length are placed in the order of a hash.
+    """
     return packing.pack(docs, queries.word_encoder(), queries.SEQUENCE_TOKENS)
 
 
