@@ -24,6 +24,7 @@ def test_the_decision_of_every_stage_takes_effect(spark, tables, ids_of):
         52: clean[10],
         53: prose(11, 240, words_per_line=7),
         54: f"{prose(54, 240)} {ITEM}",
+        55: f"{clean[14]}\n{prose(55, 19, 19)}",
     }
     texts = clean | unwanted | {12: f"{clean[12]}\n{footer}", 13: f"{clean[13]}\n{footer}!"}
     rows = [(doc_id, text, "en", "a") for doc_id, text in texts.items()]
