@@ -22,6 +22,7 @@ ship_with_tasks(chart)
 MAX_SHIPPED_ENTRIES = 500_000
 # The defaults of limits that only catch a wrong table; real models stay far below them.
 MAX_TAGS = 10_000
+MAX_PHRASE_RULES = 2_000_000
 MAX_DEPENDENCY_RULES = 10_000
 
 UNSEEN_KEYS = [*SHAPES, UNKNOWN]
@@ -70,12 +71,15 @@ class Lexicon:
 class Grammar:
     """Phrase rules and a lexicon. It must have a `ROOT` rule.
 
-    Every unit needs all rules, so each task holds them, however many they are.
+    Every unit needs all rules, so each task holds them, and more than `max_rules` are rejected.
     """
 
-    def __init__(self, rules: DataFrame, lexicon: Lexicon):
+    def __init__(self, rules: DataFrame, lexicon: Lexicon, max_rules: int = MAX_PHRASE_RULES):
         self.rules, self.lexicon, self._steps = rules, lexicon, {}
-        rows = zip(*rules.select("lhs", "rhs", "cost").toArrow().to_pydict().values())
+        head = rules.select("lhs", "rhs", "cost").limit(max_rules + 1).toArrow()
+        if head.num_rows > max_rules:
+            raise ModelError(f"the model has more than {max_rules:,} phrase rules")
+        rows = zip(*head.to_pydict().values())
         self.listed_rules = sorted(Rule(lhs, tuple(rhs), cost) for lhs, rhs, cost in rows)
         if not any(rule.lhs == ROOT for rule in self.listed_rules):
             raise ModelError(f"the grammar has no {ROOT} rule")

@@ -1,4 +1,4 @@
-"""Handing a model to every task, whatever its size."""
+"""Handing a model to every task, within a size that a task can hold."""
 
 import pickle
 import sys
@@ -16,6 +16,7 @@ from syntaxmill.session import broadcast_by_value, ship_with_tasks
 ship_with_tasks(sys.modules[__name__])
 
 MAX_BROADCAST_BYTES = 128 * 2**20
+MAX_SHARED_BYTES = 2**30
 
 
 def _load(uri: str):
@@ -27,9 +28,12 @@ def _load(uri: str):
 def share[T](spark: SparkSession, value: T) -> Callable[[], T]:
     """A function that gives the value inside a task.
 
-    A value within the bound is broadcast. Tasks read a larger one from the shared folder.
+    A value within the bound is broadcast. Tasks read a larger one from the shared folder, and one
+    beyond `MAX_SHARED_BYTES` is refused here rather than left to exhaust every executor.
     """
     content = cloudpickle.dumps(value)
+    if len(content) > MAX_SHARED_BYTES:
+        raise ValueError(f"a model of {len(content):,} bytes is too large for every task to hold")
     if len(content) <= MAX_BROADCAST_BYTES:
         return partial(getattr, broadcast_by_value(spark, value), "value")
     folder = new_folder(spark, "model")

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from syntaxmill.model import Grammar, Lexicon
+from syntaxmill import sharing
+from syntaxmill.model import Grammar, Lexicon, ModelError
 from syntaxmill.operators import annotation, corpus, skew, tagging
 from syntaxmill.queries import corpus as corpus_queries
 from syntaxmill.queries import jobs, logs, models, trees
@@ -144,3 +145,12 @@ def test_a_small_batch_shuffles_no_unwanted_document(
     wanted = skew.restricted_to(fetched, fetched.where(F.col("url").isin(urls)), "url")
     assert sorted(row.url for row in wanted.collect()) == (urls if step else sorted(odd.fetches))
     assert re.search(step, plan := _final_plan(wanted)) and "SortMergeJoin" not in plan
+
+
+def test_a_model_that_no_task_could_hold_is_refused(spark, odd, monkeypatch):
+    grammar = Grammar.load(spark, odd.folder)
+    with pytest.raises(ModelError, match="more than 5 phrase rules"):
+        Grammar(grammar.rules, grammar.lexicon, max_rules=5)
+    monkeypatch.setattr(sharing, "MAX_SHARED_BYTES", 100)
+    with pytest.raises(ValueError, match="too large"):
+        grammar.steps()
