@@ -117,9 +117,10 @@ def resume_jobs(
 def compare_models(
     manifests: DataFrame, documents: Documents, current: Analyzer, candidate: Analyzer, output: str
 ) -> DataFrame:
-    """Write what a switch of models would change as `model_changes`, and the `tasks_to_rerun`."""
+    """Publish what a switch of models would change as `model_changes`, with `tasks_to_rerun`."""
     todo = tasks.expand(manifests)
     changes = model_change.compare(todo, documents_for(todo, documents), current, candidate)
-    changes = write_table(changes, output, "model_changes")
-    write_table(model_change.tasks_to_rerun(todo, changes), output, "tasks_to_rerun")
+    with Versions(manifests.sparkSession, output).publishing() as draft:
+        changes = write_table(changes, draft.folder, "model_changes")
+        write_table(model_change.tasks_to_rerun(todo, changes), draft.folder, "tasks_to_rerun")
     return changes

@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from syntaxmill.filesystem import is_finished, make_empty_file, names_in, rename_unless_taken
+from syntaxmill.filesystem import exists, make_empty_file, names_in, rename_unless_taken
 from syntaxmill.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,7 @@ class Version(NamedTuple):
         return self.history.open(self.number - 1) if self.number > 1 else None
 
     def has(self, table: str) -> bool:
-        return is_finished(self.history.spark, table_path(self.folder, table))
+        return exists(self.history.spark, table_path(self.folder, table))
 
     def table(self, name: str) -> DataFrame:
         return self.history.spark.read.parquet(table_path(self.folder, name))

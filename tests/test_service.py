@@ -89,7 +89,7 @@ def test_parts_of_any_size_give_the_same_texts_pages_and_offsets(spark, tmp_path
 def test_exported_pieces_in_file_order_are_the_job_texts(spark, tables, tmp_path):
     inputs = (read_table(spark, tables.folder, name) for name in ("manifests", "task_attempts"))
     index, texts = rows_of(results.export_jobs(*inputs, str(tmp_path))), {}
-    for file in sorted(tmp_path.glob("job_pieces.parquet/part-*")):
+    for file in sorted(current(tmp_path).glob("job_pieces.parquet/part-*")):
         for piece in pq.read_table(file).to_pylist():
             texts[piece["job_id"]] = texts.get(piece["job_id"], b"") + piece["output"].encode()
     jobs = job_answers.job_result_store(tables)
