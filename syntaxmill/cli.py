@@ -140,14 +140,14 @@ def submit(spark: SparkSession, args: Arguments) -> None:
 
 def drain(spark: SparkSession, args: Arguments) -> None:
     """Run the unfinished jobs of the inbox INPUT, up to its next terminate message, and end."""
-    manifests = partial(read_table, spark, args.input, "manifests")
+    manifests = partial(inbox.Inbox, args.input)
     job = coordinator.Drain(manifests, _documents(spark, args), _analyzer(spark, args), args.output)
     job.run(stream_table(spark, args.input, "job_messages"), obey_terminate=not args.restart)
 
 
 def serve(spark: SparkSession, args: Arguments) -> None:
     """Keep turning the jobs of the inbox INPUT into reports, until a terminate message."""
-    manifests = partial(read_table, spark, args.input, "manifests")
+    manifests = partial(inbox.Inbox, args.input)
     documents, analyzer = _documents(spark, args), _analyzer(spark, args)
     job = Service(manifests, documents, analyzer, args.output, args.tasks_per_batch)
     job.run(stream_table(spark, args.input, "job_messages"), poll_seconds=args.poll_seconds)
@@ -156,7 +156,7 @@ def serve(spark: SparkSession, args: Arguments) -> None:
 def dispatch(spark: SparkSession, args: Arguments) -> None:
     """Write the tasks of all announced jobs, by turns, to the new queue OUTPUT."""
     queue = TaskQueue(spark, args.output, args.tasks_per_batch)
-    if queue.n_groups():
+    if queue.n_groups:
         raise FileExistsError(f"{args.output} holds a queue already")
     inputs = (read_table(spark, args.input, name) for name in ("job_messages", "manifests"))
     queue.add(stage(waiting_jobs(*inputs)))
@@ -170,7 +170,7 @@ def work(spark: SparkSession, args: Arguments) -> None:
 
 def follow(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the files that arrive in its table."""
-    manifests = partial(read_table, spark, args.input, "manifests")
+    manifests = partial(inbox.Inbox, args.input)
     documents, output = _documents(spark, args), args.output
     job = {
         "intake": lambda: coordinator.JobIntake(spark, manifests, output),

@@ -8,6 +8,9 @@ from contextlib import suppress
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# The writer's option that `is_finished` relies on; some clusters turn it off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 
 def locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system of a path, and the path within it."""

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from syntaxmill.plans.downloads import Documents
 from syntaxmill.scratch import staging_scope
+from syntaxmill.sources.inbox import Inbox
 from syntaxmill.sources.stores import Store
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -19,8 +20,8 @@ STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStor
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# Gives a table at rest. It is called for every batch, so that the job sees files added meanwhile.
-Lookup = Callable[[], DataFrame]
+# These are called for every batch, so that the job sees what was added meanwhile.
+ManifestLookup = Callable[[], DataFrame | Inbox]
 DocumentLookup = Callable[[], Documents]
 
 
