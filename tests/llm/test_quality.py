@@ -38,17 +38,18 @@ def test_chi_square_quantiles_are_those_of_the_tables():
 
 def brute_force_distances(points, support):
     """Distances under the best of all subsets, reweighted."""
+    p = points.shape[1]
 
     def fit(chosen, share):
-        scale = share / robust.chi_square_cdf(robust.chi_square_quantile(share, 2), 4)
-        return chosen.mean(axis=0), scale * np.cov(chosen.T, bias=True) + np.eye(2)
+        scale = share / robust.chi_square_cdf(robust.chi_square_quantile(share, p), p + 2)
+        return chosen.mean(axis=0), scale * np.cov(chosen.T, bias=True) + np.eye(p)
 
     def squared(mean, covariance):
         return np.einsum("ij,jk,ik->i", points - mean, np.linalg.inv(covariance), points - mean)
 
     subsets = combinations(points, round(support * len(points)))
     best = min((fit(np.array(s), support) for s in subsets), key=lambda e: np.linalg.det(e[1]))
-    inliers = points[squared(*best) <= robust.chi_square_quantile(0.975, 2)]
+    inliers = points[squared(*best) <= robust.chi_square_quantile(0.975, p)]
     return np.sqrt(squared(*fit(inliers, 0.975)))
 
 
@@ -72,6 +73,25 @@ def test_estimates_equal_the_best_subset_and_resist_a_fifth_of_outliers(spark):
     assert np.linalg.inv(inverse) == pytest.approx(np.array(covariance), rel=0.15)
 
 
+def test_distances_and_verdicts_of_texts_equal_those_of_the_best_subset(spark):
+    def point(text):
+        n_words, n_chars, n_symbols, n_dup_lines, n_repeat_words, _ = base_statistics(text)
+        variety = np.log1p(len(set(words_of(text)))) / np.log1p(n_words)
+        parts = sum(map(str.islower, text)), n_symbols, n_dup_lines, n_repeat_words
+        shares = np.divide(parts, (n_chars, n_chars, text.count("\n") + 1, n_words))
+        features = np.array([np.log(n_chars / n_words), variety, *np.arcsin(np.sqrt(shares))])
+        return np.rint(features / list(quality.FEATURES.values()) * 64) / 64
+
+    # The last three are made-up junk.
+    texts = [prose(n, 40 + 25 * n) for n in range(13)]
+    texts += [prose(20, 99).upper(), prose(21, 99).replace(" ", " | "), prose(22, 99).title()]
+    expected = brute_force_distances(np.array(list(map(point, texts))), 0.75)
+    found = sorted(quality.assess(table(spark, list(enumerate(texts)))).collect())
+    assert [row.distance for row in found] == pytest.approx(expected)
+    assert [row.kept for row in found] == list(expected <= quality.QualityRules().max_distance)
+    assert sum(row.kept for row in found) == 13
+
+
 def test_a_style_is_an_outlier_only_where_it_is_unusual(spark, monkeypatch):
     monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 0)
 
