@@ -12,7 +12,7 @@ from syntaxmill.llm import arrays, prefix_trie
 from tests.llm.corpus import CLASHING, ordered
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-COMPARED = "conv_id depth parent_conv_id n_convs n_children n_leaves saved_bytes ends_sha256".split()
+COMPARED = "conv_id depth parent_conv_id n_convs n_children n_leaves saved_bytes ends_sha256"
 
 
 def brute_force_nodes(conversations):
@@ -46,7 +46,7 @@ def turn_table(spark, rows):
 
 
 def found_nodes(trie):
-    return ordered(trie.nodes.select(COMPARED).collect())
+    return ordered(trie.nodes.select(COMPARED.split()).collect())
 
 
 @pytest.mark.parametrize("shard_size", [1, 40, prefix_trie.PREFIXES_PER_SHARD])
