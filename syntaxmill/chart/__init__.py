@@ -1,5 +1,6 @@
 """The cubic inner loop of parsing, as array operations on a block of units inside a Spark task.
 
-Spark tokenizes, removes repeats and spreads the units, and does everything that follows from a
-tree. Only the chart, hundreds of times larger than its unit and not worth shuffling, stays here.
+Spark compiles the grammar, tokenizes, removes repeats and spreads the units, and does everything
+that follows from a tree. Only the chart, hundreds of times larger than its unit and not worth
+shuffling, stays here.
 """

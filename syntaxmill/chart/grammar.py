@@ -1,116 +1,53 @@
-"""A grammar as arrays of steps: two-child rules, and whole chains of one-child rules."""
+"""The tables of a compiled grammar, as the arrays that a chart indexes."""
 
-import heapq
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
 from functools import cached_property
-from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # A cost is -COST_SCALE times the logarithm of a probability, as an integer, so sums are exact.
 COST_SCALE = 1_000_000
 NEVER = 2**61
 
-# A symbol that can cover more than NARROW words is taken to cover any number.
-NARROW = 16
-UNLIMITED = 2**30
+# The kinds of step: a two-child rule, a whole chain of one-child rules, and one such rule.
+PAIR, CHAIN, LINK = range(3)
 
 
-class Rule(NamedTuple):
-    lhs: str
-    rhs: tuple[str, ...]
-    cost: int
+def _sorted(table: pa.Table, *columns: str) -> pa.Table:
+    return table.sort_by([(name, "ascending") for name in columns])
 
 
-class Step(NamedTuple):
-    """A two-child rule, or a chain, whose foot is both its `left` and its `right`."""
-
-    parent: str
-    left: str
-    right: str
-    cost: int
-    opening: str
-    rule_no: int = -1
-
-
-def is_helper(symbol: str) -> bool:
-    """Helper symbols hold a space, which no label does, and leave no bracket in a tree."""
-    return " " in symbol
-
-
-def _opening(symbol: str) -> str:
-    return "" if is_helper(symbol) else f" ({symbol}"
-
-
-def _pairs(rules: list[Rule]) -> Iterator[Step]:
-    """Split long rules to the right. Rules that end alike share their helper symbols."""
-    for rule_no, (lhs, rhs, cost) in enumerate(rules):
-        if len(rhs) > 1:
-            yield Step(lhs, rhs[0], " ".join(rhs[1:]), cost, _opening(lhs), rule_no)
-        for i in range(1, len(rhs) - 1):
-            yield Step(" ".join(rhs[i:]), rhs[i], " ".join(rhs[i + 1 :]), 0, "")
-
-
-def _chains(rules: list[Rule], symbols: list[str], k: int) -> Iterator[Step]:
-    """The k best chains between any two symbols, the empty chain included."""
-    below = defaultdict(list)
-    for lhs, rhs, cost in rules:
-        if len(rhs) == 1:
-            below[lhs].append((rhs[0], cost))
-    found = Counter()
-    heap = sorted((0, "", "", symbol, symbol) for symbol in symbols)
-    while heap:
-        cost, _, opening, top, foot = heapq.heappop(heap)
-        found[top, foot] += 1
-        if found[top, foot] <= k:
-            yield Step(top, foot, foot, cost, opening)
-            opening += _opening(foot)
-            for child, extra in below[foot]:
-                heapq.heappush(heap, (cost + extra, f"{opening} ({child} ", opening, top, child))
+def _arrays(table: pa.Table, *columns: str) -> list[np.ndarray]:
+    return [table[name].to_numpy() for name in columns]
 
 
 class ChartGrammar:
-    """The steps of a grammar, with enough chains for the `k` best trees under the label `top`.
+    """The tables of `operators.chart_tables`, for the `k` best trees under the label `top`.
 
     The steps are parallel arrays. `pairs` and `chains` number those of each kind, by parent.
     The first `n_named` symbols are those that the rules name, and the others their tails.
-    A symbol covers between `shortest` and `longest` words.
+    A symbol covers between `shortest` and `longest` words. A `rule_no` is a place in `rule_ids`.
     """
 
-    def __init__(self, rules: list[Rule], tags: list[str], top: str, k: int = 1):
-        pairs = set(_pairs(rules))
-        feet = {*tags, *(step.parent for step in pairs)}
-        named = sorted({top, *tags}.union(*({rule.lhs, *rule.rhs} for rule in rules)))
-        self.symbols = named + sorted(feet.difference(named))
-        self.number = {symbol: i for i, symbol in enumerate(self.symbols)}
-        self.rules, self.k, self.top, self.n_named = rules, k, self.number[top], len(named)
-
-        def by_parent(steps: Iterable[Step]) -> list[Step]:
-            return sorted(steps, key=lambda step: (self.number[step.parent], step))
-
-        chains = (step for step in _chains(rules, self.symbols, k) if step.left in feet)
-        *ends, cost, opening, rule_no = zip(*by_parent(pairs), *by_parent(chains))
-        self.parent, self.left, self.right = (np.array([self.number[s] for s in x]) for x in ends)
-        self.cost, self.rule_no = np.array(cost), np.array(rule_no)
-        self.opening = np.array(opening, object)
-        self.closing = np.array([")" * text.count("(") for text in opening], object)
-        self.pairs, self.chains = np.split(np.arange(len(cost)), [len(pairs)])
-        self.shortest = np.full(len(self.symbols), UNLIMITED)
-        self.shortest[[self.number[tag] for tag in tags]] = 1
-        self.longest = np.ones(len(self.symbols), int)
-        while self._widen_bounds():
-            pass
-
-    def _widen_bounds(self) -> bool:
-        """Apply every step to `shortest` and `longest` once; return whether that changed them."""
-        known = np.stack([self.shortest, self.longest])
-        covered = known[:, self.left]
-        covered[:, self.pairs] += known[:, self.right[self.pairs]]
-        np.minimum.at(self.shortest, self.parent, covered[0])
-        np.maximum.at(self.longest, self.parent, covered[1])
-        self.longest[self.longest > NARROW] = UNLIMITED
-        return not np.array_equal(known, [self.shortest, self.longest])
+    def __init__(self, symbols: pa.Table, steps: pa.Table, top: str, k: int = 1):
+        symbols = _sorted(symbols, "is_tail", "symbol")
+        self.symbols = symbols["symbol"].to_pylist()
+        is_tail, self.is_label = _arrays(symbols, "is_tail", "is_label")
+        self.shortest, self.longest = _arrays(symbols, "shortest", "longest")
+        self.k, self.top, self.n_named = k, self.symbols.index(top), np.count_nonzero(~is_tail)
+
+        self.rule_ids, ends = steps["rule_id"].drop_null().unique(), ["parent", "left", "right"]
+        numbers = {end: pc.index_in(steps[end], symbols["symbol"]).cast("int64") for end in ends}
+        numbers["rule_no"] = pc.index_in(steps["rule_id"], self.rule_ids).fill_null(-1)
+        steps = pa.table(dict(zip(steps.column_names, steps.columns)) | numbers)
+        steps, is_link = _sorted(steps, "kind", *ends, "cost", "opening"), pc.field("kind") == LINK
+        self._links = _arrays(steps.filter(is_link), "rule_no", "parent", "left", "cost")
+        steps = steps.filter(~is_link)
+        kind, self.parent, self.left, self.right = _arrays(steps, "kind", *ends)
+        self.cost, self.rule_no = _arrays(steps, "cost", "rule_no")
+        self.opening, self.closing = _arrays(steps, "opening", "closing")
+        self.pairs, self.chains = np.flatnonzero(kind == PAIR), np.flatnonzero(kind == CHAIN)
 
     @cached_property
     def most_per_word(self) -> int:
@@ -138,9 +75,9 @@ class ChartGrammar:
         """Number, parent, child and probability of each one-child rule that can lead anywhere."""
         grounded = set(self.parent[self.chains].tolist())
         return [
-            (rule_no, self.number[lhs], self.number[rhs[0]], np.exp(-cost / COST_SCALE))
-            for rule_no, (lhs, rhs, cost) in enumerate(self.rules)
-            if len(rhs) == 1 and self.number[rhs[0]] in grounded
+            (rule_no, parent, child, np.exp(-cost / COST_SCALE))
+            for rule_no, parent, child, cost in zip(*self._links)
+            if child in grounded
         ]
 
     @cached_property

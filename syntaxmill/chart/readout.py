@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 from syntaxmill.chart.dense import fill_densely
 from syntaxmill.chart.forest import NOTHING, Edges, grow
-from syntaxmill.chart.grammar import NEVER, ChartGrammar, is_helper
+from syntaxmill.chart.grammar import NEVER, ChartGrammar
 from syntaxmill.chart.sparse import fill_sparsely
 from syntaxmill.chart.table import Block, Chart, cells_per_unit, select
 
@@ -166,15 +166,14 @@ def tree_or_tags(chart: Chart, units: pa.RecordBatch) -> tuple[np.ndarray, dict]
 def span_costs(chart: Chart, units: pa.RecordBatch) -> tuple[np.ndarray, dict]:
     """The cheapest cost of every label over every span."""
     found = []
-    for symbol, name in enumerate(chart.grammar.symbols):
-        if not is_helper(name):
-            plane = chart.plane(symbol)
-            widths, starts = np.indices(plane.shape[:2])
-            widths, starts = np.nonzero((widths > 0) & (starts + widths <= chart.n_words))
-            costs = plane[widths, starts]
-            span, unit = np.nonzero(costs < chart.never)
-            start = starts[span] - chart.padding[unit]
-            found.append((unit, start, widths[span], np.full(len(unit), symbol), costs[span, unit]))
+    for symbol in np.flatnonzero(chart.grammar.is_label):
+        plane = chart.plane(symbol)
+        widths, starts = np.indices(plane.shape[:2])
+        widths, starts = np.nonzero((widths > 0) & (starts + widths <= chart.n_words))
+        costs = plane[widths, starts]
+        span, unit = np.nonzero(costs < chart.never)
+        start = starts[span] - chart.padding[unit]
+        found.append((unit, start, widths[span], np.full(len(unit), symbol), costs[span, unit]))
     unit, start, width, symbol, cost = map(np.concatenate, zip(*found))
     return unit, {
         "start": pa.array(start, pa.int32()),

@@ -47,7 +47,7 @@ def probabilities(chart: Chart, units: pa.RecordBatch) -> tuple[np.ndarray, dict
 
 def _by_rule(grammar: ChartGrammar, step_uses: np.ndarray) -> np.ndarray:
     """A one-child rule gets, of each chain step, the share of its chains that pass through it."""
-    expected, is_rule = np.zeros(len(grammar.rules)), grammar.rule_no >= 0
+    expected, is_rule = np.zeros(len(grammar.rule_ids)), grammar.rule_no >= 0
     expected[grammar.rule_no[is_rule]] = step_uses[is_rule]
     chains, sums = _chains_of_labels(grammar), grammar.chain_sums
     ends, uses_per_weight = (grammar.parent[chains], grammar.left[chains]), np.zeros_like(sums)
@@ -70,4 +70,4 @@ def rule_uses(chart: Chart, units: pa.RecordBatch) -> tuple[np.ndarray, dict]:
             np.add.at(counts, targets, flow)
 
     expected = _by_rule(grammar, step_uses)
-    return np.zeros(len(expected), int), {"rule_no": np.arange(len(expected)), "expected": expected}
+    return np.zeros(len(expected), int), {"rule_id": grammar.rule_ids, "expected": expected}

@@ -1,20 +1,26 @@
 """The model: a probabilistic grammar with its lexicon, and the rules for dependencies."""
 
+import hashlib
+import uuid
 from collections.abc import Callable
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from syntaxmill import chart
-from syntaxmill.chart.grammar import ChartGrammar, Rule
+from syntaxmill.chart.grammar import ChartGrammar
 from syntaxmill.chart.lexicon import ChartLexicon
+from syntaxmill.filesystem import exists, rename_unless_taken
 from syntaxmill.functions import dependencies
 from syntaxmill.functions.tokens import SHAPES, UNKNOWN
 from syntaxmill.functions.trees import ROOT
-from syntaxmill.session import collect_within, ship_with_tasks
+from syntaxmill.operators import chart_tables, compilation
+from syntaxmill.scratch import shared_folder, stage, staging_scope
+from syntaxmill.session import collect_within, ship_with_tasks, side_by_side
 from syntaxmill.sharing import share
-from syntaxmill.sources.tables import read_table, write_table
+from syntaxmill.sources.tables import read_table, table_path, write_table
 
 ship_with_tasks(chart)
 
@@ -23,6 +29,7 @@ MAX_SHIPPED_ENTRIES = 500_000
 # The defaults of limits that only catch a wrong table; real models stay far below them.
 MAX_TAGS = 10_000
 MAX_PHRASE_RULES = 2_000_000
+MAX_COMPILED_ROWS = 8_000_000
 MAX_DEPENDENCY_RULES = 10_000
 
 UNSEEN_KEYS = [*SHAPES, UNKNOWN]
@@ -40,6 +47,14 @@ def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
     return collected
 
 
+def arrow_bounded(rows: DataFrame, bound: int, what: str) -> pa.Table:
+    """`collect_bounded` for a part that may have millions of rows."""
+    head = rows.limit(bound + 1).toArrow()
+    if head.num_rows > bound:
+        raise ModelError(f"the model has more than {bound:,} {what}")
+    return head
+
+
 class Lexicon:
     """The tags that each word key can have. It must have an `UNK` entry, so every word has one.
 
@@ -69,20 +84,22 @@ class Lexicon:
 
 
 class Grammar:
-    """Phrase rules and a lexicon. It must have a `ROOT` rule.
+    """Phrase rules and a lexicon. It must have a rule for `top`, the label of whole trees.
 
     Every unit needs all rules, so each task holds them, and more than `max_rules` are rejected.
     """
 
-    def __init__(self, rules: DataFrame, lexicon: Lexicon, max_rules: int = MAX_PHRASE_RULES):
-        self.rules, self.lexicon, self._steps = rules, lexicon, {}
-        head = rules.select("lhs", "rhs", "cost").limit(max_rules + 1).toArrow()
-        if head.num_rows > max_rules:
+    def __init__(
+        self, rules: DataFrame, lexicon: Lexicon, max_rules: int = MAX_PHRASE_RULES, top: str = ROOT
+    ):
+        self.rules, self.lexicon, self.top, self._steps = rules, lexicon, top, {}
+        checksum = F.sum(F.xxhash64("lhs", "rhs", "cost").cast("decimal(38)"))
+        summary = rules.agg(F.count("*"), F.bool_or(F.col("lhs") == top), checksum)
+        n_rules, has_top, self._checksum = summary.first()
+        if n_rules > max_rules:
             raise ModelError(f"the model has more than {max_rules:,} phrase rules")
-        rows = zip(*head.to_pydict().values())
-        self.listed_rules = sorted(Rule(lhs, tuple(rhs), cost) for lhs, rhs, cost in rows)
-        if not any(rule.lhs == ROOT for rule in self.listed_rules):
-            raise ModelError(f"the grammar has no {ROOT} rule")
+        if not has_top:
+            raise ModelError(f"the grammar has no {top} rule")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Grammar":
@@ -90,15 +107,45 @@ class Grammar:
         lexicon = Lexicon(read_table(spark, folder, "lexicon"))
         return cls(read_table(spark, folder, "grammar_rules"), lexicon)
 
-    def steps(
-        self, k: int = 1, top: str = ROOT, more_rules: tuple[Rule, ...] = ()
-    ) -> Callable[[], ChartGrammar]:
-        """The rules as tasks use them. They are compiled and sent once for all later jobs."""
-        key = k, top, more_rules
-        if key not in self._steps:
-            compiled = ChartGrammar([*self.listed_rules, *more_rules], self.lexicon.tags, top, k)
-            self._steps[key] = share(self.rules.sparkSession, compiled)
-        return self._steps[key]
+    def _compile(self, k: int, folder: str) -> None:
+        spark = self.rules.sparkSession
+        tags = spark.createDataFrame(pa.table({"tag": self.lexicon.tags}))
+        with staging_scope(spark):
+            rules = stage(self.rules.select("lhs", "rhs", "cost"))
+            side_by_side(
+                lambda: write_table(chart_tables.symbols(rules, tags), folder, "symbols"),
+                lambda: write_table(chart_tables.steps(rules, tags, k), folder, "steps"),
+            )
+
+    def compiled(self, k: int = 1) -> tuple[DataFrame, DataFrame]:
+        """The `symbols` and `steps` of `chart_tables`, for the `k` best trees.
+
+        They are kept in the shared folder under a digest of the rules and tags, so only the first
+        job that uses a model compiles it. Both appear in one step.
+        """
+        spark = self.rules.sparkSession
+        identity = repr((chart_tables.FORMAT, self._checksum, self.lexicon.tags, k))
+        kept = f"{shared_folder(spark).rstrip('/')}/compiled-grammars"
+        folder = f"{kept}/{hashlib.sha256(identity.encode()).hexdigest()}"
+        if not exists(spark, folder):
+            draft = f"{kept}/_draft-{uuid.uuid4().hex}"
+            self._compile(k, draft)
+            rename_unless_taken(spark, draft, folder)
+        return (
+            spark.read.schema(chart_tables.SYMBOLS).parquet(table_path(folder, "symbols")),
+            spark.read.schema(chart_tables.STEPS).parquet(table_path(folder, "steps")),
+        )
+
+    def steps(self, k: int = 1) -> Callable[[], ChartGrammar]:
+        """The compiled tables as tasks use them. They are sent once for all later jobs."""
+        if k not in self._steps:
+            symbols, steps = self.compiled(k)
+            tables = side_by_side(
+                lambda: arrow_bounded(symbols, MAX_COMPILED_ROWS, "compiled symbols"),
+                lambda: arrow_bounded(steps, MAX_COMPILED_ROWS, "compiled steps"),
+            )
+            self._steps[k] = share(self.rules.sparkSession, ChartGrammar(*tables, self.top, k))
+        return self._steps[k]
 
 
 class DependencyRules:
@@ -139,7 +186,7 @@ class DependencyRules:
 def save_rules(rules: DataFrame, folder: str) -> DataFrame:
     """Write rules (`lhs`, `rhs` array, `cost`, and any more) as a model folder's grammar."""
     if "rule_id" not in rules.columns:
-        rules = rules.select(F.xxhash64("lhs", "rhs").alias("rule_id"), "*")
+        rules = rules.select(compilation.rule_id(), "*")
     return write_table(rules, folder, "grammar_rules")
 
 

@@ -1,6 +1,6 @@
 """Rewriting and checking a table of rules (`lhs`, `rhs` array, `cost`) of any size, by joins."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from syntaxmill.chart.grammar import COST_SCALE
@@ -8,45 +8,53 @@ from syntaxmill.functions.trees import ROOT
 from syntaxmill.scratch import checkpoint
 
 
-def unary_closure(rules: DataFrame, prefer_short: bool = True) -> DataFrame:
-    """The cheapest `chain` of one-child rules from each `top` down to each other label `foot`.
+def rule_id() -> Column:
+    """An id that follows from a rule's two sides."""
+    return F.xxhash64("lhs", "rhs").alias("rule_id")
+
+
+def best_chains(rules: DataFrame, k: int = 1, prefer_short: bool = True) -> DataFrame:
+    """`labels` and `cost` of the `k` cheapest chains of one-child rules per `top` and `foot`.
 
     Ties go to the fewest rules, if `prefer_short`, and then to the smallest written chain. Chains
-    are joined to chains, so every step doubles the length that is covered.
+    are joined to chains, so every step doubles the length that is covered. The best way from a
+    label to itself takes no rule; it counts, but gets no row. No chain holds a label more than `k`
+    times, which changes the result only where a cycle is free.
     """
-    child = F.col("rhs")[0]
-    best = checkpoint(
-        rules.where((F.size("rhs") == 1) & (F.col("lhs") != child)).select(
-            F.col("lhs").alias("top"),
-            child.alias("foot"),
-            F.concat_ws(" ", "lhs", child).alias("chain"),
-            F.lit(1).alias("n_rules"),
-            "cost",
+    labels, child = F.col("labels"), F.col("rhs")[0]
+    merit = ["cost", *([F.size(labels)] if prefer_short else []), F.array_join(labels, " ")]
+    rank = F.dense_rank().over(Window.partitionBy("top", "foot").orderBy(*merit))
+
+    def is_rare(label: Column) -> Column:
+        return F.size(labels) - F.size(F.array_remove(labels, label)) <= k
+
+    def cheapest(chains: DataFrame) -> DataFrame:
+        chains = chains.toDF("top", "foot", "labels", "cost").where(F.forall(labels, is_rare))
+        ranked = chains.withColumn("rank", rank).where(f"rank <= {k}")
+        return checkpoint(ranked.where(f"top != foot OR rank < {k}").drop("rank").distinct())
+
+    links = rules.where(F.size("rhs") == 1)
+    best, reach = cheapest(links.select("lhs", child, F.array("lhs", child), "cost")), 1
+    while not best.where(F.size(labels) > reach).isEmpty():
+        upper = best.toDF("top", "middle", "above", "cost_above")
+        lower = best.toDF("middle", "foot", "below", "cost_below")
+        joined = upper.join(lower, "middle").selectExpr(
+            "top", "foot", "slice(above, 1, size(above) - 1) || below", "cost_above + cost_below"
         )
-    )
-    merit = ["cost", "n_rules", "chain"] if prefer_short else ["cost", "chain", "n_rules"]
-    reach = 1
-    while not best.where(F.col("n_rules") >= reach).isEmpty():
-        above = F.slice(F.split("upper.chain", " "), 1, F.col("upper.n_rules"))
-        joined = (
-            best.alias("upper")
-            .join(best.alias("lower"), F.col("upper.foot") == F.col("lower.top"))
-            .where(~F.arrays_overlap(above, F.split("lower.chain", " ")))
-            .select(
-                "upper.top",
-                "lower.foot",
-                F.concat_ws(" ", above, "lower.chain").alias("chain"),
-                (F.col("upper.n_rules") + F.col("lower.n_rules")).alias("n_rules"),
-                (F.col("upper.cost") + F.col("lower.cost")).alias("cost"),
-            )
-        )
-        rivals = best.unionByName(joined).groupBy("top", "foot")
-        chosen = rivals.agg(F.min(F.struct(*merit)).alias("best"))
-        best = checkpoint(chosen.select("top", "foot", "best.chain", "best.n_rules", "best.cost"))
-        reach *= 2
+        best, reach = cheapest(best.union(joined)), 2 * reach
     return best
 
 
+def unary_closure(rules: DataFrame) -> DataFrame:
+    """The cheapest `chain` of one-child rules from each `top` down to each other label `foot`.
+
+    Ties go to the fewest rules, and then to the smallest written chain.
+    """
+    return best_chains(rules).selectExpr(
+        "top", "foot", "array_join(labels, ' ') AS chain", "size(labels) - 1 AS n_rules", "cost"
+    )
+
+
 def fold_chains(rows: DataFrame, chains: DataFrame) -> DataFrame:
     """Each row as it is, and once more under the top of every chain that ends in its `lhs`.
 
@@ -77,21 +85,31 @@ def _split(labels: Column) -> list[Column]:
     return [labels[0].alias("left_label"), right.alias("right_label")]
 
 
+def tails(rules: DataFrame) -> DataFrame:
+    """A helper `lhs` for each `rhs` of two or more labels that ends a longer rule."""
+    rhs = F.col("rhs")
+    endings = F.transform(rhs, lambda _, i: F.slice(rhs, i + 2, F.size(rhs)))
+    distinct = rules.select(F.explode(endings).alias("rhs")).where(F.size(rhs) > 1).distinct()
+    return distinct.select(_helper(rhs).alias("lhs"), rhs)
+
+
+def binarize(rules: DataFrame) -> DataFrame:
+    """The rules of several children, with a `left_label` and a `right_label` in place of `rhs`.
+
+    `A -> B C D` becomes `A -> B @C D` and `@C D -> C D`. Rules that end alike share their helper
+    rules, which are free and have null in any further column.
+    """
+    helpers = tails(rules).withColumn("cost", F.lit(0).cast("bigint"))
+    both = rules.where(F.size("rhs") > 1).unionByName(helpers, allowMissingColumns=True)
+    return both.select("lhs", *_split(F.col("rhs")), *rules.drop("lhs", "rhs").columns)
+
+
 def compile_rules(rules: DataFrame, chains: DataFrame) -> DataFrame:
     """Rules with exactly two children, which carry the brackets that restore the original trees.
 
-    `A -> B C D` becomes `A -> B @C D` and `@C D -> C D`; helper rules are free and leave no
-    bracket. One-child rules live on in the `chains` that are folded in.
+    Helper rules leave no bracket. One-child rules live on in the `chains` that are folded in.
     """
-    rhs = F.col("rhs")
-    tops = rules.where(F.size(rhs) > 1).select("lhs", *_split(rhs), "cost")
-    tails = F.transform(rhs, lambda _, i: F.slice(rhs, i + 2, F.size(rhs)))
-    helpers = rules.select(F.explode(tails).alias("rhs")).where(F.size(rhs) > 1).distinct()
-    return fold_chains(tops, chains).unionByName(
-        helpers.select(_helper(rhs).alias("lhs"), *_split(rhs)).withColumns(
-            {"prefix": F.lit(""), "suffix": F.lit(""), "cost": F.lit(0).cast("bigint")}
-        )
-    )
+    return fold_chains(binarize(rules.select("lhs", "rhs", "cost")), chains)
 
 
 def compile_lexicon(entries: DataFrame, chains: DataFrame) -> DataFrame:

@@ -9,16 +9,15 @@ out by a hash already; `session.spread` does that for any others.
 
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from syntaxmill.chart import readout, weights
-from syntaxmill.chart.grammar import ChartGrammar, Rule, is_helper
+from syntaxmill.chart.grammar import ChartGrammar
 from syntaxmill.chart.readout import read_charts
 from syntaxmill.functions.trees import ROOT, flat_tree, sentence
 from syntaxmill.model import Grammar, Lexicon
-from syntaxmill.operators import tagging
+from syntaxmill.operators import chart_tables, compilation, tagging
 
 # A forest of all trees is many times larger than its chart, so it is grown in smaller blocks.
 CELLS_FOR_ALL_TREES = readout.MAX_CELLS // 8
@@ -46,12 +45,12 @@ def _read_charts(
 
 
 def _cover_rules(grammar: Grammar) -> Callable[[], ChartGrammar]:
-    phrases = (rule.lhs for rule in grammar.listed_rules if not is_helper(rule.lhs))
-    labels = sorted({*grammar.lexicon.tags, *phrases} - {ROOT})
-    pieces = (rhs for label in labels for rhs in ((label,), (label, COVER)))
-    return grammar.steps(
-        top=COVER, more_rules=tuple(Rule(COVER, rhs, PIECE_COST) for rhs in pieces)
-    )
+    label, rules = F.col("lhs"), grammar.rules.select("lhs", "rhs", "cost")
+    labels = rules.select(label).union(grammar.lexicon.entries.select("tag")).distinct()
+    rhs = F.explode(F.array(F.array(label), F.array(label, F.lit(COVER))))
+    pieces = labels.where(chart_tables.is_label(label) & (label != ROOT))
+    covers = pieces.select(F.lit(COVER), rhs, F.lit(PIECE_COST))
+    return Grammar(rules.union(covers), grammar.lexicon, top=COVER).steps()
 
 
 def parse(units: DataFrame, grammar: Grammar, rough: bool = False) -> DataFrame:
@@ -130,13 +129,12 @@ def expected_rule_uses(units: DataFrame, grammar: Grammar) -> DataFrame:
         grammar.lexicon,
         grammar.steps(),
         weights.rule_uses,
-        "rule_no bigint, expected double",
+        "rule_id bigint, expected double",
         max_cells=CELLS_FOR_ALL_TREES,
     )
-    lhs, rhs, _ = zip(*grammar.listed_rules)
-    numbered = pa.table({"rule_no": range(len(lhs)), "lhs": lhs, "rhs": rhs})
-    totals = per_block.groupBy("rule_no").agg(F.sum("expected").alias("expected"))
-    named = totals.join(units.sparkSession.createDataFrame(numbered), "rule_no").drop("rule_no")
+    totals = per_block.groupBy("rule_id").agg(F.sum("expected").alias("expected"))
+    sides = grammar.rules.select("lhs", "rhs", compilation.rule_id())
+    named = totals.join(sides, "rule_id").drop("rule_id")
     counted = grammar.rules.join(named, ["lhs", "rhs"], "left")
     # The grammar fits in a task, so its rules fit in a window.
     probability = F.try_divide("expected", F.sum("expected").over(Window.partitionBy("lhs")))

@@ -12,9 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from syntaxmill.chart import readout
-from syntaxmill.chart.grammar import ChartGrammar, Rule
 from syntaxmill.chart.viterbi import Transitions, tag_sentences
 from syntaxmill.chart.weights import probabilities, rule_uses
+from tests.brute_force.compiling import Rule, chart_grammar
 from tests.brute_force.parsing import Parser
 
 LABELS, TAGS = ["ROOT", "A", "A-B"], ["T", "T$", "U"]
@@ -38,7 +38,7 @@ def _read(reader, rules, sentences, tag_cost, k=1, **options):
         for sentence in sentences
     ]
     batch = pa.record_batch({"n_places": range(1, len(leaves) + 1), "leaves": leaves})
-    grammar = ChartGrammar(rules, TAGS, "ROOT", k)
+    grammar = chart_grammar(rules, TAGS, "ROOT", k)
     results = []
     for max_dense_symbols in (0, math.inf):
         with patch.object(readout, "MAX_DENSE_SYMBOLS", max_dense_symbols):
@@ -112,7 +112,7 @@ def test_sums_over_all_trees_however_improbable(rules, sentences):
             assert 0 < row["best_share"] <= 1
             uses += row["n_places"] * (weights[1:] / weights[0]).astype(float)
     rows = _read(rule_uses, rules, sentences, tag_cost)
-    found = np.bincount([row["rule_no"] for row in rows], [row["expected"] for row in rows])
+    found = np.bincount([row["rule_id"] for row in rows], [row["expected"] for row in rows])
     assert found == pytest.approx(uses, rel=1e-8)
 
 

@@ -10,6 +10,7 @@ from syntaxmill.operators import parsing
 from syntaxmill.plans import training
 from syntaxmill.queries.inputs import valid_trees
 from tests.brute_force import trees
+from tests.brute_force.compiling import listed_rules
 from tests.brute_force.parsing import Parser, estimate_steps, least_markov_cost
 from tests.brute_force.tables import grouped
 
@@ -27,7 +28,7 @@ def grammar(spark, folder):
 
 
 def test_every_symbols_rules_sum_to_one(grammar):
-    for rules in grouped(grammar.listed_rules, lambda rule: rule.lhs).values():
+    for rules in grouped(listed_rules(grammar), lambda rule: rule.lhs).values():
         assert min(rule.cost for rule in rules) >= 0
         assert sum(math.exp(-rule.cost / 1e6) for rule in rules) == pytest.approx(1, abs=1e-5)
 

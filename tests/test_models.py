@@ -17,6 +17,7 @@ from syntaxmill.queries.inputs import valid_trees, web_documents
 from syntaxmill.sources.tables import read_table
 from tests import odd_tables
 from tests.brute_force import tree_answers
+from tests.brute_force.compiling import listed_rules
 from tests.brute_force.parsing import Parser
 from tests.brute_force.tables import grouped
 from tests.compare import assert_same_rows
@@ -92,7 +93,7 @@ def _flattened(rules, n_rules):
 
 def test_a_grammar_of_fifteen_thousand_rules(spark, sample):
     small = Grammar.load(spark, sample.folder)
-    rules = _flattened(small.listed_rules, 15_000)
+    rules = _flattened(listed_rules(small), 15_000)
     table = spark.createDataFrame(pa.table(list(map(list, zip(*rules))), ["lhs", "rhs", "cost"]))
     units = corpus.distinct_units(corpus.units(web_documents(spark, sample.folder)))
     parses = parsing.parse(units, Grammar(table, small.lexicon)).collect()
@@ -124,7 +125,7 @@ def test_chains_of_any_length_with_ties_and_free_cycles(spark):
 def test_training_publishes_a_model_and_quarantines_invalid_trees(spark, odd, tmp_path):
     for _ in range(2):
         training.train(read_table(spark, odd.folder, "treebank"), str(tmp_path))
-    rules = Grammar.load(spark, str(tmp_path)).listed_rules
+    rules = listed_rules(Grammar.load(spark, str(tmp_path)))
     assert_same_rows(
         [(lhs, " ".join(rhs), cost) for lhs, rhs, cost in rules],
         [(lhs, rhs, cost) for lhs, rhs, _, _, cost in tree_answers.grammar_estimate(odd)],
@@ -137,10 +138,11 @@ def test_training_publishes_a_model_and_quarantines_invalid_trees(spark, odd, tm
 def test_a_self_trained_model_can_replace_the_one_it_started_from(spark, tmp_path):
     folder = odd_tables.write_all(tmp_path)
     documents, before = web_documents(spark, folder), Grammar.load(spark, folder)
+    old_rules = listed_rules(before)
     training.self_train(documents, before, folder, n_passes=1)
     after = Grammar.load(spark, folder)
-    assert [rule[:2] for rule in after.listed_rules] == [rule[:2] for rule in before.listed_rules]
-    assert after.listed_rules != before.listed_rules
+    assert [rule[:2] for rule in listed_rules(after)] == [rule[:2] for rule in old_rules]
+    assert listed_rules(after) != old_rules
     assert_same_rows(after.lexicon.entries, odd_tables.ROWS["lexicon"])
 
 
