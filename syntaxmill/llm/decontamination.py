@@ -5,29 +5,38 @@ q-grams with the text, on at most e + 1 neighbouring diagonals. So shared q-gram
 overlapping bands of diagonals, and only windows that reach that bound are aligned, within their
 band (Rasmussen, Stoye and Myers, 2006). The filter loses no match.
 
-Documents are never shuffled. Each task reads the benchmark from the shared folder, one bounded
-block at a time, so the benchmark need not fit in memory either.
+Documents are never shuffled. The benchmark is indexed once, into blocks in the shared folder. A
+task folds and hashes each text once, and probes one block at a time, so the benchmark need not fit
+in memory.
 """
 
-from collections.abc import Iterator
+import logging
+import uuid
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from functools import lru_cache, partial
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syntaxmill.llm import arrays
-from syntaxmill.llm.files import open_file
-from syntaxmill.llm.tables import document_key, stage, stage_result, without
+from syntaxmill.llm.files import claim_folder, create_file, open_file
+from syntaxmill.llm.tables import document_key, stage_result, without
+from syntaxmill.scratch import scoped_folder
+
+log = logging.getLogger(__name__)
 
 TEXT_BYTES = 2**19
 BENCHMARK_BYTES = 2**21
+# So many slices of text wait, folded, while the blocks of the index pass by.
+SLICES_AT_ONCE = 8
+# A task keeps an index of up to so many blocks, and reads a larger one again for the next slices.
+RESIDENT_BLOCKS = 2
 HITS_AT_ONCE = 500_000
 WINDOWS_AT_ONCE = 4096
 # A band starts every so many diagonals, and reaches as far into the next as the edits allow.
@@ -42,7 +51,7 @@ class Matching:
 
     A shorter item must occur whole, with a proportional share of the edits, but few enough to
     leave it a q-gram. One below `min_item_chars` would occur by chance, and leaks nothing;
-    `unchecked_items` lists those.
+    every search logs their number, and `unchecked_items` lists them.
     """
 
     window: int = 80
@@ -110,32 +119,50 @@ class _Windows(NamedTuple):
     diagonal: np.ndarray
 
 
+def _index_block(items: pa.RecordBatch, matching: Matching) -> dict[str, np.ndarray]:
+    """The folded items and their q-grams by hash, as the arrays that `_ItemIndex` searches."""
+    trimmed = pc.ascii_trim(items["text"], "".join(map(chr, range(SPACE + 1))))
+    folded, q = _Folded.of(trimmed, matching.reach), matching.q
+    n_grams = np.where(folded.lengths >= matching.min_item_chars, folded.lengths - q + 1, 0)
+    item, offset = arrays.owners(n_grams), arrays.ranges(0, n_grams)
+    hashes = folded.gram_hashes(q)[folded.starts[item] + offset]
+    order, bits = np.argsort(hashes), min(22, len(hashes).bit_length() + 5)
+    sizes = np.bincount(hashes >> (32 - bits), minlength=2**bits)
+    return {
+        "item_ids": items["item_id"].fill_null(0).to_numpy(),
+        "unnamed": items["item_id"].is_null().to_numpy(zero_copy_only=False),
+        "codes": folded.codes,
+        "starts": folded.starts,
+        "lengths": folded.lengths,
+        "hashes": hashes[order],
+        "item": item[order].astype(np.int32),
+        "offset": offset[order].astype(np.int32),
+        "occupied": sizes > 0,
+        "bucket_starts": arrays.offsets_of(sizes).astype(np.int32),
+    }
+
+
 class _ItemIndex:
     """Where each q-gram occurs in a block of items. Colliding hashes only add candidates."""
 
-    def __init__(self, items: pa.RecordBatch, matching: Matching):
-        self.matching, self.item_ids = matching, items["item_id"]
-        trimmed = pc.ascii_trim(items["text"], "".join(map(chr, range(SPACE + 1))))
-        self.items = _Folded.of(trimmed, matching.reach)
-        lengths, q = self.items.lengths, matching.q
-        self.window = np.minimum(lengths, matching.window)
+    def __init__(self, block: Mapping[str, np.ndarray], matching: Matching):
+        self.matching, self.item_ids = matching, pa.array(block["item_ids"], mask=block["unnamed"])
+        self.codes, self.starts, self.lengths = block["codes"], block["starts"], block["lengths"]
+        self.hashes, self.item, self.offset = block["hashes"], block["item"], block["offset"]
+        self.occupied, self.bucket_starts = block["occupied"], block["bucket_starts"]
+        self.shift = 32 - (len(self.occupied) - 1).bit_length()
+        self.window = np.minimum(self.lengths, matching.window)
         share = self.window * matching.max_edits // matching.window
-        self.budget = np.minimum(share, self.window // q - 1)
-        self.bound = self.window + 1 - q * (self.budget + 1)
-
-        n_grams = np.where(lengths >= matching.min_item_chars, lengths - q + 1, 0)
-        item, offset = arrays.owners(n_grams), arrays.ranges(0, n_grams)
-        hashes = self.items.gram_hashes(q)[self.items.starts[item] + offset]
-        order = np.argsort(hashes)
-        self.hashes, self.item, self.offset = hashes[order], item[order], offset[order]
-        bits = min(22, len(hashes).bit_length() + 5)
-        sizes = np.bincount(hashes >> (32 - bits), minlength=2**bits)
-        self.shift, self.occupied = 32 - bits, sizes > 0
-        self.bucket_starts = arrays.offsets_of(sizes).astype(np.int32)
-
-    def _hits(self, text: _Folded) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        self.budget = np.minimum(share, self.window // matching.q - 1)
+        self.bound = self.window + 1 - matching.q * (self.budget + 1)
+
+    @classmethod
+    def read(cls, uri: str, matching: Matching) -> "_ItemIndex":
+        with open_file(uri) as file, np.load(file) as block:
+            return cls(block, matching)
+
+    def _hits(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Text positions and index rows of equal q-grams, in overlapping stretches of the text."""
-        hashes = text.gram_hashes(self.matching.q)
         positions = np.flatnonzero(self.occupied.take(hashes >> self.shift))
         buckets = hashes[positions] >> self.shift
         firsts = self.bucket_starts[buckets]
@@ -150,9 +177,9 @@ class _ItemIndex:
 
     def _candidates(self, at: np.ndarray, rows: np.ndarray) -> _Windows:
         """The windows that have as many hits in one band as the lemma demands."""
-        step, span = self.matching.band_step, len(self.items.codes)
+        step, span = self.matching.band_step, len(self.codes)
         offset = self.offset[rows]
-        place = self.items.starts[self.item[rows]] + offset
+        place = self.starts[self.item[rows]] + offset
         band, within = np.divmod(at - offset, step)
         cells = band * span + place
         also_before = cells[within < self.matching.max_edits] - span
@@ -162,16 +189,16 @@ class _ItemIndex:
         least = int(self.bound[self.item[rows]].min(initial=self.matching.window))
         spread = cells[least - 1 :] - cells[: max(0, len(cells) - least + 1)]
         first = np.flatnonzero(spread <= self.matching.window - self.matching.q)
-        item = np.searchsorted(self.items.starts, cells[first] % span, "right") - 1
+        item = np.searchsorted(self.starts, cells[first] % span, "right") - 1
         last = first + self.bound[item] - 1
         first, last, item = (column[last < len(cells)] for column in (first, last, item))
-        item_start = cells[first] - cells[first] % span + self.items.starts[item]
+        item_start = cells[first] - cells[first] % span + self.starts[item]
         lowest = np.maximum(cells[last] + self.matching.q - self.window[item], item_start)
-        highest = np.minimum(cells[first], item_start + (self.items.lengths - self.window)[item])
+        highest = np.minimum(cells[first], item_start + (self.lengths - self.window)[item])
         lowest[1:] = np.maximum(lowest[1:], highest[:-1] + 1)
         band, place = np.divmod(arrays.ranges(lowest, np.maximum(highest - lowest + 1, 0)), span)
-        item = np.searchsorted(self.items.starts, place, "right") - 1
-        return _Windows(item, place - self.items.starts[item], band * step)
+        item = np.searchsorted(self.starts, place, "right") - 1
+        return _Windows(item, place - self.starts[item], band * step)
 
     def _align(self, text: _Folded, windows: _Windows) -> tuple[np.ndarray, np.ndarray]:
         """Each window's least edit distance within its band, and where that match stops."""
@@ -179,7 +206,7 @@ class _ItemIndex:
         origin = windows.diagonal + windows.offset
         steps = np.arange(self.matching.reach)[:, None]
         seen = text.codes.take(origin + steps, mode="clip")
-        sought = self.items.codes[self.items.starts[windows.item] + windows.offset + steps]
+        sought = self.codes[self.starts[windows.item] + windows.offset + steps]
         costs = np.zeros((width, len(origin)), np.min_scalar_type(self.matching.reach))
         final = np.empty_like(costs)
         for row in range(lengths.max()):
@@ -192,8 +219,8 @@ class _ItemIndex:
             final[:, ending] = costs[:, ending]
         return final.min(axis=0).astype(np.int64), origin + lengths + final.argmin(axis=0)
 
-    def _matches(self, text: _Folded) -> Iterator[pa.Table]:
-        for hits in self._hits(text):
+    def _matches(self, text: _Folded, hashes: np.ndarray) -> Iterator[pa.Table]:
+        for hits in self._hits(hashes):
             candidates = self._candidates(*hits)
             for a in range(0, len(candidates.item), WINDOWS_AT_ONCE):
                 windows = _Windows(*(column[a : a + WINDOWS_AT_ONCE] for column in candidates))
@@ -207,9 +234,9 @@ class _ItemIndex:
                 found = {"row": row, "item": item, "edits": edits, "start": start, "stop": stop}
                 yield _merged(pa.table(found))
 
-    def leaks(self, texts: pa.Array) -> Iterator[tuple[int, dict]]:
+    def leaks(self, text: _Folded, hashes: np.ndarray) -> Iterator[tuple[int, dict]]:
         """The number of a text and one of `LEAKS`, for every item that leaks into it."""
-        if matches := list(self._matches(_Folded.of(texts, self.matching.reach))):
+        if matches := list(self._matches(text, hashes)):
             for leak in _merged(pa.concat_tables(matches)).to_pylist():
                 yield leak["row"], {**leak, "item_id": self.item_ids[leak["item"]].as_py()}
 
@@ -221,40 +248,63 @@ def _merged(matches: pa.Table) -> pa.Table:
     return merged.rename_columns({f"{name}_{summary}": name for name, summary in summaries})
 
 
-def _item_blocks(uris: list[str]) -> Iterator[pa.RecordBatch]:
-    for uri in uris:
-        with open_file(uri) as file:
-            batches = pq.ParquetFile(file).iter_batches(2**14, use_threads=False)
-            yield from arrays.text_slices(batches, BENCHMARK_BYTES)
+def _write_blocks(batches: Iterator[pa.RecordBatch], folder: str, matching: Matching) -> Iterator:
+    for items in arrays.text_slices(batches, BENCHMARK_BYTES):
+        uri = f"{folder}/{uuid.uuid4().hex}.npz"
+        with create_file(uri) as file:
+            np.savez(file, **_index_block(items, matching))
+        yield pa.record_batch({"uri": [uri]})
+
+
+def _build_index(benchmark: DataFrame, matching: Matching) -> list[str]:
+    """Index the items in the shared folder, and return one URI per block of a few megabytes."""
+    spark = benchmark.sparkSession
+    items = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
+    size = F.zeroifnull(F.octet_length("text")) + arrays.ROW_BYTES
+    n_bytes, n_short = items.agg(F.sum(size), F.count_if(_too_short(matching))).first()
+    if n_short:
+        log.warning("%d benchmark items are too short to look for; see unchecked_items", n_short)
+    folder = claim_folder(spark, scoped_folder(spark, "benchmark-index"))
+    # Partitions are a little smaller than a block, so that uneven ones need no second.
+    dealt = items.repartition(1 + int(1.1 * (n_bytes or 0) / BENCHMARK_BYTES))
+    write = partial(_write_blocks, folder=folder, matching=matching)
+    return [uri for (uri,) in dealt.mapInArrow(write, "uri string").collect()]
 
 
 def _search(batches: Iterator[pa.RecordBatch], uris: list[str], matching: Matching) -> Iterator:
     leak = pa.struct(dict.fromkeys(("item_id", "edits", "start", "stop"), pa.int64()))
-    for batch in batches:
-        leaks = [[] for _ in range(len(batch))]
-        for items in _item_blocks(uris):
-            index, first = _ItemIndex(items, matching), 0
-            for rows in arrays.text_slices([batch], TEXT_BYTES):
-                for row, found in index.leaks(rows["text"]):
-                    leaks[first + row].append(found)
-                first += len(rows)
-        yield arrays.with_columns(batch.drop_columns("text"), leaks=pa.array(leaks, pa.list_(leak)))
+    read_block = lru_cache(RESIDENT_BLOCKS)(_ItemIndex.read)
+    for slices in batched(arrays.text_slices(batches, TEXT_BYTES), SLICES_AT_ONCE):
+        texts = [_Folded.of(rows["text"], matching.reach) for rows in slices]
+        hashes = [text.gram_hashes(matching.q) for text in texts]
+        leaks = [[[] for _ in range(len(rows))] for rows in slices]
+        for uri in uris:
+            index = read_block(uri, matching)
+            for text, grams, by_row in zip(texts, hashes, leaks):
+                for row, found in index.leaks(text, grams):
+                    by_row[row].append(found)
+        for rows, by_row in zip(slices, leaks):
+            found = pa.array(by_row, pa.list_(leak))
+            yield arrays.with_columns(rows.drop_columns("text"), leaks=found)
 
 
 def _with_leaks(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    items = stage(benchmark.select(F.col("item_id").cast("bigint"), "text").distinct())
-    search = partial(_search, uris=sorted(items.inputFiles()), matching=matching)
+    search = partial(_search, uris=_build_index(benchmark, matching), matching=matching)
     return texts.mapInArrow(search, f"{texts.drop('text').schema.toDDL()}, leaks {LEAKS}")
 
 
+def _too_short(matching: Matching) -> Column:
+    folded = F.trim(F.regexp_replace("text", r"[\x00-\x20]+", " "))
+    return F.zeroifnull(F.length(folded)) < matching.min_item_chars
+
+
 def unchecked_items(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows of a benchmark that are too short to be looked for, null and empty texts included.
 
     To find them anyway, and exactly, search again with `Matching(max_edits=0, q=n,
     min_item_chars=n)`, where n is the length of the shortest that matters.
     """
-    folded = F.trim(F.regexp_replace("text", r"[\x00-\x20]+", " "))
-    return benchmark.where(F.zeroifnull(F.length(folded)) < matching.min_item_chars)
+    return benchmark.where(_too_short(matching))
 
 
 def find_leaks(

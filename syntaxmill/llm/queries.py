@@ -159,8 +159,6 @@ def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document holds a benchmark passage, and which items leak into it where."""
     documents, benchmark = read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark")
-    if n_short := decontamination.unchecked_items(benchmark).count():
-        log.warning("%d benchmark items are too short to look for; see unchecked_items", n_short)
     return decontamination.find_leaks(documents, benchmark).select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),

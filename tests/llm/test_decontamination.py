@@ -1,5 +1,7 @@
 import random
+from unittest.mock import patch
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -76,6 +78,26 @@ def test_items_that_are_too_short_are_listed_and_can_be_matched_exactly(spark):
     assert ordered(found.select("doc_id", "leaks.item_id").collect()) == [(1, [2]), (2, [])]
 
 
+def test_many_blocks_give_the_leaks_of_one_and_texts_are_folded_once(spark, monkeypatch, caplog):
+    items = benchmark(spark, [*((n, prose(n, 30)) for n in range(12)), (12, "short")])
+    texts = [f"{prose(n, 30)} {prose(99, 50)} {prose(n + 5, 30)}" for n in range(15)]
+    batch = pa.record_batch({"text": texts})
+
+    def search(uris):
+        with patch.object(decontamination._Folded, "of", wraps=decontamination._Folded.of) as fold:
+            (found,) = decontamination._search([batch], uris, Matching())
+        assert fold.call_count == 1
+        return [sorted(tuple(leak.values()) for leak in row) for row in found["leaks"].to_pylist()]
+
+    whole = decontamination._build_index(items, Matching())
+    monkeypatch.setattr(decontamination, "BENCHMARK_BYTES", 1000)
+    blocks = decontamination._build_index(items, Matching())
+    assert len(whole) == 1 and len(blocks) > decontamination.RESIDENT_BLOCKS
+    assert search(blocks) == search(whole)
+    assert [leak[0] for leak in search(blocks)[0]] == [0, 5]
+    assert "1 benchmark items are too short" in caplog.text
+
+
 def test_no_rows_or_no_items(spark):
     assert find_leaks(table(spark, []), benchmark(spark, [(1, prose(0, 30))])).collect() == []
     assert drop_contaminated(table(spark, ODD_ROWS), benchmark(spark, [])).count() == len(ODD_ROWS)
