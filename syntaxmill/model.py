@@ -21,6 +21,7 @@ from syntaxmill.scratch import shared_folder, stage, staging_scope
 from syntaxmill.session import collect_within, ship_with_tasks, side_by_side
 from syntaxmill.sharing import share
 from syntaxmill.sources.tables import read_table, table_path, write_table
+from syntaxmill.sources.versions import Versions
 
 ship_with_tasks(chart)
 
@@ -103,7 +104,8 @@ class Grammar:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Grammar":
-        """From the tables `grammar_rules` and `lexicon` of a model folder."""
+        """From the tables `grammar_rules` and `lexicon` of a model folder's current version."""
+        folder = Versions(spark, folder).current_folder()
         lexicon = Lexicon(read_table(spark, folder, "lexicon"))
         return cls(read_table(spark, folder, "grammar_rules"), lexicon)
 

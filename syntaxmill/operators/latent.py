@@ -23,7 +23,14 @@ from syntaxmill.chart.subcategories import (
 )
 from syntaxmill.functions import trees
 from syntaxmill.functions.binding import constant, record
-from syntaxmill.model import UNSEEN_KEYS, ModelError
+from syntaxmill.model import (
+    MAX_PHRASE_RULES,
+    MAX_TAGS,
+    UNSEEN_KEYS,
+    ModelError,
+    arrow_bounded,
+    collect_bounded,
+)
 from syntaxmill.operators import estimation
 from syntaxmill.operators.skew import never_broadcast
 from syntaxmill.scratch import stage
@@ -71,7 +78,7 @@ def _two_child_nodes(phrase: Column) -> Column:
 def _step_names(node_trees: DataFrame) -> list[str]:
     """Parent, left and right of each step, joined by tabs; a missing right child is ''."""
     steps = node_trees.select(F.inline("nodes")).where("left IS NOT NULL").select("name").distinct()
-    return sorted(steps.toArrow()["name"].to_pylist())
+    return sorted(arrow_bounded(steps, MAX_PHRASE_RULES, "phrase rules")["name"].to_pylist())
 
 
 class LatentGrammar:
@@ -94,7 +101,8 @@ class LatentGrammar:
             raise ModelError("the treebank has no valid tree")
 
         self.plain_lexicon = stage(estimation.estimate_lexicon(estimation.count_words(valid)))
-        tags = sorted(tag for (tag,) in self.plain_lexicon.select("tag").distinct().collect())
+        all_tags = self.plain_lexicon.select("tag").distinct()
+        tags = sorted(tag for (tag,) in collect_bounded(all_tags, MAX_TAGS, "tags"))
         frequent = (F.col("n") >= min_word_count) & ~F.col("word_key").isin(UNSEEN_KEYS)
         row = (F.array_position(F.lit(tags), F.col("tag")) - 1).alias("row")
         self.words = self.plain_lexicon.where(frequent).select(

@@ -14,15 +14,17 @@ from syntaxmill.chart.grammar import COST_SCALE
 from syntaxmill.chart.viterbi import Transitions, tag_sentences
 from syntaxmill.functions import trees
 from syntaxmill.functions.tokens import UNKNOWN
-from syntaxmill.model import Lexicon
+from syntaxmill.model import Lexicon, collect_bounded
 from syntaxmill.operators import estimation, tagging, treebank
 from syntaxmill.sharing import share
 from syntaxmill.sources.tables import read_table
+from syntaxmill.sources.versions import Versions
 
 # Stands before the first tag of a sentence and after the last. No real tag is empty.
 BOUNDARY = ""
 # An unseen pair of tags costs this much more than the rarest one that was seen.
 UNSEEN_PENALTY = 2 * COST_SCALE
+MAX_TAG_PAIRS = 2_000_000
 
 
 def count_transitions(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -46,11 +48,14 @@ def estimate_emissions(word_counts: DataFrame, by: Sequence[str] = ()) -> DataFr
 
 
 class Tagger:
-    """Finds the cheapest tag sequence of each sentence by the Viterbi algorithm."""
+    """Finds the cheapest tag sequence of each sentence by the Viterbi algorithm.
 
-    def __init__(self, lexicon: Lexicon, transitions: DataFrame):
+    Each task holds all transitions, so more than `max_pairs` of them are rejected.
+    """
+
+    def __init__(self, lexicon: Lexicon, transitions: DataFrame, max_pairs: int = MAX_TAG_PAIRS):
         self.lexicon, tags = lexicon, [BOUNDARY, *lexicon.tags]
-        rows = transitions.select("previous", "tag", "cost").collect()
+        rows = collect_bounded(transitions["previous", "tag", "cost"], max_pairs, "pairs of tags")
         number = {tag: i for i, tag in enumerate(tags)}
         costs = np.full((len(tags), len(tags)), max(row.cost for row in rows) + UNSEEN_PENALTY)
         for previous, tag, cost in rows:
@@ -60,7 +65,8 @@ class Tagger:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Tagger":
-        """From the tables `lexicon` and `tag_transitions` of a folder."""
+        """From the tables `lexicon` and `tag_transitions` of a folder's current version."""
+        folder = Versions(spark, folder).current_folder()
         lexicon = Lexicon(read_table(spark, folder, "lexicon"))
         return cls(lexicon, read_table(spark, folder, "tag_transitions"))
 

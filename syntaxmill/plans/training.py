@@ -1,4 +1,8 @@
-"""Jobs that make, adapt and cross-validate models."""
+"""Jobs that make, adapt and cross-validate models.
+
+A model is published as a new version of its folder, so no reader pairs the rules of one model with
+the lexicon of another, and a job that fails or stops leaves the model before it.
+"""
 
 import logging
 from collections.abc import Iterable
@@ -25,6 +29,7 @@ from syntaxmill.operators.skew import never_broadcast
 from syntaxmill.scratch import checkpoint, stage
 from syntaxmill.session import side_by_side, spread
 from syntaxmill.sources.tables import write_table, write_tables
+from syntaxmill.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
@@ -41,15 +46,26 @@ def clean_treebank(treebank: DataFrame, output: str) -> tuple[DataFrame, DataFra
     return write_tables(output, valid_trees=valid, invalid_trees=invalid)
 
 
+def publish_model(rules: DataFrame, entries: DataFrame, model_folder: str) -> DataFrame:
+    """Make rules and lexicon entries a folder's current model, and return the stored rules."""
+    with Versions(rules.sparkSession, model_folder).publishing() as draft:
+        save_lexicon(entries, draft.folder)
+        return save_rules(rules, draft.folder)
+
+
 def train(treebank: DataFrame, model_folder: str) -> Grammar:
-    """Estimate a grammar, publish it in a model folder, and return it as it loads from there."""
-    valid, _ = clean_treebank(treebank, model_folder)
-    rule_counts, word_counts = estimation.count_rules(valid), estimation.count_words(valid)
-    side_by_side(
-        lambda: save_rules(estimation.estimate_rules(rule_counts), model_folder),
-        lambda: save_lexicon(estimation.estimate_lexicon(word_counts), model_folder),
-    )
-    return Grammar.load(treebank.sparkSession, model_folder)
+    """Estimate a grammar, publish it in a model folder, and return it as it loads from there.
+
+    One that is rejected on loading does not become current.
+    """
+    with Versions(treebank.sparkSession, model_folder).publishing() as draft:
+        valid, _ = clean_treebank(treebank, draft.folder)
+        rule_counts, word_counts = estimation.count_rules(valid), estimation.count_words(valid)
+        side_by_side(
+            lambda: save_rules(estimation.estimate_rules(rule_counts), draft.folder),
+            lambda: save_lexicon(estimation.estimate_lexicon(word_counts), draft.folder),
+        )
+        return Grammar.load(treebank.sparkSession, draft.folder)
 
 
 def train_and_parse(
@@ -85,8 +101,7 @@ def self_train(
         counts = estimation.count_rules(best, weight="n_places")
         rules = estimation.reestimate_rules(grammar.rules, counts)
         grammar = Grammar(checkpoint(rules), grammar.lexicon)
-    save_lexicon(grammar.lexicon.entries, model_folder)
-    return save_rules(grammar.rules, model_folder)
+    return publish_model(grammar.rules, grammar.lexicon.entries, model_folder)
 
 
 def train_latent(
@@ -107,8 +122,8 @@ def train_latent(
     grammar = LatentGrammar(valid, min_word_count)
     for _ in range(n_splits):
         grammar.refine()
-    save_lexicon(grammar.lexicon(), model_folder)
-    return save_rules(grammar.rules(min_variant_share), model_folder)
+    entries = grammar.lexicon()
+    return publish_model(grammar.rules(min_variant_share), entries, model_folder)
 
 
 def _in_folds(valid: DataFrame) -> tuple[DataFrame, dict[int, int]]:
@@ -190,28 +205,32 @@ def train_markov(valid: DataFrame, model_folder: str) -> DataFrame:
     The folder loads and parses like any other model, and its trees have only the treebank's labels.
     It also gets the table `markov_steps`, and `held_out_coverage` as the table `coverage`.
     """
-    valid = stage(valid)
+    valid, versions = stage(valid), Versions(valid.sparkSession, model_folder)
+    draft = versions.draft()
 
-    def publish_rules() -> DataFrame:
+    def write_rules() -> DataFrame:
         steps = _markov_steps(estimation.count_rules(valid))
-        steps = write_table(steps, model_folder, "markov_steps")
-        save_rules(markov.as_rules(steps), model_folder)
+        steps = write_table(steps, draft.folder, "markov_steps")
+        save_rules(markov.as_rules(steps), draft.folder)
         return steps
 
-    def publish_lexicon() -> None:
-        save_lexicon(estimation.estimate_lexicon(estimation.count_words(valid)), model_folder)
+    def write_lexicon() -> None:
+        save_lexicon(estimation.estimate_lexicon(estimation.count_words(valid)), draft.folder)
 
     def report() -> None:
-        for row in write_table(held_out_coverage(valid), model_folder, "coverage").collect():
+        for row in write_table(held_out_coverage(valid), draft.folder, "coverage").collect():
             log.info("the %s grammar, on %d held-out sentences, parses %d", *row)
 
-    return side_by_side(publish_rules, publish_lexicon, report)[0]
+    steps, *_ = side_by_side(write_rules, write_lexicon, report)
+    versions.commit(draft)
+    return steps
 
 
 def _publish_tagger(entries: DataFrame, transitions: DataFrame, folder: str) -> tagger.Tagger:
-    save_lexicon(entries, folder)
-    write_table(transitions, folder, "tag_transitions")
-    return tagger.Tagger.load(entries.sparkSession, folder)
+    with Versions(entries.sparkSession, folder).publishing() as draft:
+        save_lexicon(entries, draft.folder)
+        write_table(transitions, draft.folder, "tag_transitions")
+        return tagger.Tagger.load(entries.sparkSession, draft.folder)
 
 
 def train_tagger(valid: DataFrame, folder: str) -> tagger.Tagger:

@@ -73,6 +73,11 @@ class Versions:
             return Version(self, number, name)
         raise FileNotFoundError(f"{self.output} has no version {number or 'yet'}")
 
+    def current_folder(self) -> str:
+        """Where the tables are: in the current version, or in the output itself if it has none."""
+        number = self.current_number()
+        return self.open(number).folder if number else self.output
+
     def draft(self) -> Version:
         """A new folder for the successor of the current version, which no reader finds yet."""
         number = self.current_number() + 1

@@ -9,6 +9,7 @@ from syntaxmill.model import Grammar
 from syntaxmill.operators import parsing
 from syntaxmill.plans import training
 from syntaxmill.queries.inputs import valid_trees
+from syntaxmill.sources.versions import Versions
 from tests.brute_force import trees
 from tests.brute_force.compiling import listed_rules
 from tests.brute_force.parsing import Parser, estimate_steps, least_markov_cost
@@ -34,7 +35,7 @@ def test_every_symbols_rules_sum_to_one(grammar):
 
 
 def test_it_parses_more_held_out_sentences_than_the_plain_grammar(spark, folder):
-    coverage = spark.read.parquet(f"{folder}/coverage.parquet")
+    coverage = Versions(spark, folder).open().table("coverage")
     counts = {row.grammar: row for row in coverage.collect()}
     assert counts["markov"].n_sentences == counts["plain"].n_sentences
     assert counts["markov"].n_parsed > counts["plain"].n_parsed

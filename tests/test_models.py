@@ -15,6 +15,7 @@ from syntaxmill.plans import training
 from syntaxmill.queries import jobs, models
 from syntaxmill.queries.inputs import valid_trees, web_documents
 from syntaxmill.sources.tables import read_table
+from syntaxmill.sources.versions import Versions
 from tests import odd_tables
 from tests.brute_force import tree_answers
 from tests.brute_force.compiling import listed_rules
@@ -130,7 +131,7 @@ def test_training_publishes_a_model_and_quarantines_invalid_trees(spark, odd, tm
         [(lhs, " ".join(rhs), cost) for lhs, rhs, cost in rules],
         [(lhs, rhs, cost) for lhs, rhs, _, _, cost in tree_answers.grammar_estimate(odd)],
     )
-    invalid = spark.read.parquet(f"{tmp_path}/invalid_trees.parquet").select("tree_id", "status")
+    invalid = Versions(spark, str(tmp_path)).open().table("invalid_trees")["tree_id", "status"]
     statuses = (row[:2] for row in tree_answers.treebank_validate(odd))
     assert_same_rows(invalid, [row for row in statuses if row[1] != "valid"])
 
@@ -138,14 +139,27 @@ def test_training_publishes_a_model_and_quarantines_invalid_trees(spark, odd, tm
 def test_a_self_trained_model_can_replace_the_one_it_started_from(spark, tmp_path):
     folder = odd_tables.write_all(tmp_path)
     documents, before = web_documents(spark, folder), Grammar.load(spark, folder)
-    old_rules = listed_rules(before)
     training.self_train(documents, before, folder, n_passes=1)
     after = Grammar.load(spark, folder)
-    assert [rule[:2] for rule in listed_rules(after)] == [rule[:2] for rule in old_rules]
-    assert listed_rules(after) != old_rules
+    old_rules, new_rules = listed_rules(before), listed_rules(after)
+    assert [rule[:2] for rule in new_rules] == [rule[:2] for rule in old_rules]
+    assert new_rules != old_rules
     assert_same_rows(after.lexicon.entries, odd_tables.ROWS["lexicon"])
 
 
+def test_a_stopped_or_rejected_training_leaves_the_whole_model_before(spark, odd, tmp_path):
+    given, folder = Grammar.load(spark, odd.folder), str(tmp_path)
+    training.publish_model(given.rules, given.lexicon.entries, folder)
+    failing = given.rules.where("assert_true(cost < 0, 'stopped') IS NULL")
+    with pytest.raises(Exception, match="stopped"):
+        training.publish_model(failing, given.lexicon.entries.where("word_key = 'UNK'"), folder)
+    with pytest.raises(ModelError, match="UNK"):
+        training.train(read_table(spark, odd.folder, "treebank").limit(0), folder)
+    loaded = Grammar.load(spark, folder)
+    assert listed_rules(loaded) == listed_rules(given)
+    assert_same_rows(loaded.lexicon.entries, given.lexicon.entries)
+
+
 def test_the_compiled_lexicon_carries_its_chains(spark):
     rules = spark.createDataFrame([("S", ["VP"], 1), ("VP", ["VB"], 2)], RULES)
     entries = spark.createDataFrame([("run", "VB", 4)], "word_key string, tag string, cost long")
