@@ -1,22 +1,22 @@
-"""A hidden Markov tagger, which answers part-of-speech requests in linear time without parsing.
+"""A hidden Markov tagger, which answers part-of-speech requests without parsing.
 
 Its model is two tables: a lexicon like the parser's, and the cost of each tag after another.
+Training and tagging use joins, windows and built-in expressions only.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from syntaxmill.chart.grammar import COST_SCALE
-from syntaxmill.chart.viterbi import Transitions, tag_sentences
 from syntaxmill.functions import trees
+from syntaxmill.functions.binding import constant, record
 from syntaxmill.functions.tokens import UNKNOWN
-from syntaxmill.model import Lexicon, collect_bounded
+from syntaxmill.functions.trellis import cheapest_path
+from syntaxmill.model import Lexicon, ModelError, collect_bounded
 from syntaxmill.operators import estimation, tagging, treebank
-from syntaxmill.sharing import share
 from syntaxmill.sources.tables import read_table
 from syntaxmill.sources.versions import Versions
 
@@ -47,21 +47,63 @@ def estimate_emissions(word_counts: DataFrame, by: Sequence[str] = ()) -> DataFr
     return estimation.estimate(keyed.unionByName(spare), [*by, "tag"], "word_key")
 
 
+def _stretches(words: DataFrame, sentence: list[str]) -> DataFrame:
+    """Cut each sentence after every word that has a single tag, as all sequences meet there.
+
+    Gives per `stretch` its words in order, and the tag that stands `before` them.
+    """
+    in_order, options = Window.partitionBy(*sentence).orderBy("idx"), F.col("options")
+    before = F.lag(F.when(F.size(options) == 1, options[0].tag), 1, BOUNDARY).over(in_order)
+    return (
+        words.withColumn("before", before)
+        .withColumn("stretch_no", F.count("before").over(in_order))
+        .groupBy(*sentence, "stretch_no")
+        .agg(
+            F.max("before").alias("before"),
+            F.sort_array(F.collect_list(F.struct("idx", "word", options))).alias("stretch"),
+        )
+    )
+
+
+def _tagged(stretch: Column, before: Column, tags: list[str], costs: list[int]) -> Column:
+    """A stretch's words with their tags. `costs` has a row per previous one of `tags`."""
+    names, table = constant(tags, "array<string>"), constant(costs, "array<bigint>")
+
+    def state(tag: Column) -> Column:
+        return F.array_position(names, tag).cast("int") - 1
+
+    def step(word: Column) -> Column:
+        return F.transform(word.options, lambda x: record(cost=x.cost, state=state(x.tag)))
+
+    path = cheapest_path(
+        F.transform(stretch, step),
+        state(before),
+        state(F.lit(BOUNDARY)),
+        lambda previous, tag: table[previous * len(tags) + tag],
+    )
+    return F.zip_with(
+        stretch,
+        F.when(F.size(stretch[0].options) == 1, F.array(F.lit(0))).otherwise(path),
+        lambda word, chosen: record(idx=word.idx, word=word.word, tag=word.options[chosen].tag),
+    )
+
+
 class Tagger:
     """Finds the cheapest tag sequence of each sentence by the Viterbi algorithm.
 
-    Each task holds all transitions, so more than `max_pairs` of them are rejected.
+    The costs of all pairs of tags, seen or not, become part of an expression, so a model with more
+    than `max_pairs` of them is rejected.
     """
 
     def __init__(self, lexicon: Lexicon, transitions: DataFrame, max_pairs: int = MAX_TAG_PAIRS):
         self.lexicon, tags = lexicon, [BOUNDARY, *lexicon.tags]
+        if len(tags) ** 2 > max_pairs:
+            raise ModelError(f"the model has more than {max_pairs:,} pairs of tags")
         rows = collect_bounded(transitions["previous", "tag", "cost"], max_pairs, "pairs of tags")
-        number = {tag: i for i, tag in enumerate(tags)}
-        costs = np.full((len(tags), len(tags)), max(row.cost for row in rows) + UNSEEN_PENALTY)
-        for previous, tag, cost in rows:
-            if previous in number and tag in number:
-                costs[number[previous], number[tag]] = cost
-        self._transitions = share(transitions.sparkSession, Transitions(pa.array(tags), costs))
+        seen = {(previous, tag): cost for previous, tag, cost in rows}
+        unseen = max(seen.values(), default=0) + UNSEEN_PENALTY
+        costs = [seen.get(pair, unseen) for pair in product(tags, repeat=2)]
+        self._tagged = _tagged(F.col("stretch"), F.col("before"), tags, costs)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Tagger":
@@ -71,14 +113,11 @@ class Tagger:
         return cls(lexicon, read_table(spark, folder, "tag_transitions"))
 
     def tag(self, sentences: DataFrame) -> DataFrame:
-        """Per word of the space-joined `words` of distinct rows: `idx`, `word` and `tag`."""
-        transitions = self._transitions
-        tagged = tagging.map_with_leaves(
-            sentences.withColumn("sentence", F.col("words")),
-            self.lexicon,
-            lambda batches: tag_sentences(batches, transitions()),
-            "tags array<string>",
-        )
-        idx, word = F.sequence(F.lit(1), F.size("tags")), F.split("sentence", " ")
-        words = F.arrays_zip(idx.alias("idx"), word.alias("word"), F.col("tags").alias("tag"))
-        return tagged.select(*sentences.drop("words").columns, F.inline(words))
+        """Per word of the space-joined `words` of distinct rows: `idx`, `word` and `tag`.
+
+        The words are shuffled once, by the other columns, which must tell the sentences apart.
+        """
+        carried = sentences.drop("words").columns
+        words = tagging.look_up_words(sentences, self.lexicon)
+        words = words.select(*carried, "idx", "word", F.col("tags").alias("options"))
+        return _stretches(words, carried).select(*carried, F.inline(self._tagged))

@@ -2,7 +2,6 @@
 
 import math
 from functools import cache
-from itertools import product
 from unittest.mock import patch
 
 import numpy as np
@@ -12,7 +11,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from syntaxmill.chart import readout
-from syntaxmill.chart.viterbi import Transitions, tag_sentences
 from syntaxmill.chart.weights import probabilities, rule_uses
 from tests.brute_force.compiling import Rule, chart_grammar
 from tests.brute_force.parsing import Parser
@@ -129,24 +127,3 @@ def test_a_rough_chart_loses_no_unit_however_unlikely(rules, sentences):
     exact, rough = (_best(rules, sentences, 7, 1, rough=rough) for rough in (False, True))
     assert list(map(len, rough)) == list(map(len, exact))
     assert all(found >= best for found, best in zip(rough, exact))
-
-
-@settings(max_examples=100, deadline=None, derandomize=True)
-@given(st.lists(st.integers(0, 50), min_size=16, max_size=16), SENTENCES)
-def test_the_tagger_takes_a_cheapest_of_all_tag_sequences(costs, sentences):
-    names, steps = ["", *TAGS], np.reshape(costs, (4, 4))
-
-    def cost(tags):
-        path = [0, *map(names.index, tags), 0]
-        return steps[path[:-1], path[1:]].sum() + sum(9 * len(tag) for tag in tags)
-
-    leaves = [
-        [{"tags": [{"cost": 9 * len(tag), "tag": tag} for tag in WORDS[word]]} for word in sentence]
-        for sentence in sentences
-    ]
-    (found,) = tag_sentences(
-        [pa.record_batch({"leaves": leaves})], Transitions(pa.array(names), steps)
-    )
-    for sentence, tags in zip(sentences, found["tags"].to_pylist(), strict=True):
-        sequences = list(product(*(WORDS[word] for word in sentence)))
-        assert tuple(tags) in sequences and cost(tags) == min(map(cost, sequences))
