@@ -61,13 +61,14 @@ def _manifests(
 
 def _network(spark: SparkSession, args: Arguments) -> downloads.Network:
     is_paced = not args.replay if args.paced is None else args.paced
+    pacing = Pacing(args.interval_ms, tuple(args.pauses_ms), args.max_rest_ms)
     policy = FetchPolicy(
         tuple(args.schemes.split(",")),
         args.max_seconds,
         args.max_bytes,
         max_redirects=args.max_redirects,
         check_length=args.check_length,
-        pacing=Pacing(args.interval_ms, tuple(args.pauses_ms)) if is_paced else None,
+        pacing=pacing if is_paced else None,
     )
     if args.replay:
         return Recording(read_table(spark, args.replay, "http_answers"), policy)
@@ -295,6 +296,8 @@ def _download_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--interval-ms", type=int, default=pacing.interval_ms, help="per host")
     about = "the pause before each further try"
     command.add_argument("--pauses-ms", type=int, nargs="*", default=pacing.pauses_ms, help=about)
+    about = "obey a host's Retry-After up to this long"
+    command.add_argument("--max-rest-ms", type=int, default=pacing.max_rest_ms, help=about)
 
 
 def argument_parser() -> argparse.ArgumentParser:
