@@ -43,7 +43,7 @@ def spans_of(text, rules=DEFAULT_RULES):
         (*match.span(rule.group), rule.kind)
         for rule in rules
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
-        if len(match[rule.group]) >= rule.min_chars
+        if len(match[rule.measured_group or rule.group]) >= rule.min_chars
     ]
     return [(kind, start, stop) for start, stop, kind in sorted(found, key=lambda span: span[0])]
 
@@ -88,6 +88,16 @@ def test_equals_scanning_every_text(spark, monkeypatch):
     assert findings(secret_scan.find_secrets(table(spark, rows))) == ordered(expected)
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_is_measured(spark):
+    # These credentials are made up for the test.
+    rows = [(1, "é Token = 'abcdefgh'"), (2, "password=1234567"), (3, "secret:" + "ab" * 16)]
+    assert findings(secret_scan.find_secrets(table(spark, rows))) == [
+        (1, [("assign", 2, 19)]),
+        (2, []),
+        (3, [("assign", 0, 39), ("hex", 7, 39)]),
+    ]
+
+
 def test_a_stored_index_serves_new_rules(spark, tmp_path):
     path, rules = str(tmp_path / "index"), [Rule("pin", r"pin (\d+)", 4, 1)]
     secret_scan.build_index(table(spark, [(1, "my pin 1234"), (2, "pin 12")])).write.parquet(path)
