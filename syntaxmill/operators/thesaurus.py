@@ -1,27 +1,30 @@
 """A thesaurus: for each content word, the words that are used in the most similar contexts.
 
-Similarity is the weighted Jaccard index of two words' context counts. Nearly all words share some
-context, so not all pairs are compared. Each word class is sorted several times, by frequency band
-and then by weighted min-hashes, and cut into blocks. Within a block, similarities are exact, and a
-word's last neighbour there sets a floor. The word then visits every other block in which a prefix
-and a size filter leave room for a neighbour at or above that floor, so none is missed.
+Similarity is the weighted Jaccard index of two words' context counts. Each word class is sorted
+several times, by frequency band and then by weighted min-hashes, and cut into blocks. Within a
+block, similarities are exact, and a word's last neighbour there sets a floor. The word then visits
+every other block whose totals leave room for a neighbour at or above that floor, so none is missed.
+
+Nearly all words share some context, so the visits near the square of a class. They are therefore
+never shuffled: each block is stored once, as one row, and tasks read the pairs that they compare.
 """
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from syntaxmill.chart.table import ranges
+from syntaxmill.chart.table import ranges, select
 from syntaxmill.functions.binding import let, record
 from syntaxmill.model import DependencyRules, Grammar
 from syntaxmill.operators import corpus, parsing
-from syntaxmill.operators.skew import look_up, never_broadcast
+from syntaxmill.operators.skew import never_broadcast
 from syntaxmill.scratch import stage
-from syntaxmill.session import ship_with_tasks
+from syntaxmill.session import parallelism, ship_with_tasks
 
 ship_with_tasks(sys.modules[__name__])
 
@@ -31,6 +34,22 @@ ENTRY = ["word", "word_class"]
 BAND_FACTOR = 4.0
 HASHES_PER_ORDER = 3
 PAIRS_AT_ONCE = 2**20
+# A word takes a further seat in its block for so many contexts, which bounds a block's bytes.
+CONTEXTS_PER_SEAT = 256
+# A context that one in so many of a block's words have is added row by row, not pair by pair,
+# unless it has too few pairs to be worth a step of its own.
+COMMON_ONE_IN, MIN_COMMON_PAIRS = 16, 1024
+
+NEIGHBOURS = "word string, word_class string, neighbour string, similarity double"
+# For rows of megabytes, so that a reader holds only a few at a time.
+BLOCK_ROWS = {
+    "compression": "uncompressed",
+    "parquet.block.size": str(4 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+}
 
 
 def context_uses(places: DataFrame, grammar: Grammar, rules: DependencyRules) -> DataFrame:
@@ -56,50 +75,77 @@ def context_uses(places: DataFrame, grammar: Grammar, rules: DependencyRules) ->
     )
 
 
-def _seats(uses: DataFrame, min_uses: int, n_orders: int, block_size: int) -> DataFrame:
-    """Per entry its `total` uses, and the block that it is in under each order."""
+def _entries(uses: DataFrame, min_uses: int, n_orders: int) -> DataFrame:
+    """Per entry its `total`, its min-`hashes`, and its `contexts` with their `counts`."""
 
     def min_hash(seed: int) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "context"), 12) + 0.5) / 2**52
         return F.min_by("context", -F.log(uniform) / F.col("n"))
 
     hashes = F.array(*map(min_hash, range(n_orders * HASHES_PER_ORDER))).alias("hashes")
-    order_no, ordering = F.col("order_no"), ["word_class", "order_no"]
-    entries = stage(
-        uses.groupBy(*ENTRY)
-        .agg(F.sum("n").alias("total"), hashes)
+    listed = F.collect_list(F.struct("context", "n")).alias("uses")
+    return (
+        uses.repartition(*ENTRY)
+        .groupBy(*ENTRY)
+        .agg(F.sum("n").alias("total"), hashes, listed)
         .where(F.col("total") >= min_uses)
+        .selectExpr(*ENTRY, "total", "hashes", "uses.context AS contexts", "uses.n AS counts")
+    )
+
+
+def _seats(entries: DataFrame, n_orders: int, block_size: int) -> DataFrame:
+    """The block that each entry is in under each order."""
+    order_no, ordering, width = F.col("order_no"), ["word_class", "order_no"], F.col("width")
+    entries = stage(
+        entries.withColumn("width", 1 + F.floor(F.size("counts") / CONTEXTS_PER_SEAT))
+        .drop("contexts", "counts")
         .withColumn("order_no", F.explode(F.sequence(F.lit(0), F.lit(n_orders - 1))))
         .withColumn("hashes", F.slice("hashes", order_no * HASHES_PER_ORDER + 1, HASHES_PER_ORDER))
         .withColumn("band", F.floor(F.log(BAND_FACTOR, "total") + order_no / n_orders))
         .withColumn("run", record(band=F.col("band"), lead=F.pmod(F.col("hashes")[0], 2**12)))
     )
     # Positions are counted within runs and then offset, so no window sees a whole class.
-    before = F.sum("count").over(Window.partitionBy(*ordering).orderBy("run")) - F.col("count")
-    runs = entries.groupBy(*ordering, "run").count().withColumn("before", before)
-    within = F.row_number().over(Window.partitionBy(*ordering, "run").orderBy("hashes", "word"))
-    block = F.floor((F.col("before") + within - 1) / block_size).alias("block")
-    return entries.join(runs, [*ordering, "run"]).select(*ENTRY, "total", "order_no", block)
+    before = F.sum("size").over(Window.partitionBy(*ordering).orderBy("run")) - F.col("size")
+    runs = entries.groupBy(*ordering, "run").agg(F.sum(width).alias("size"))
+    within = F.sum(width).over(Window.partitionBy(*ordering, "run").orderBy("hashes", "word"))
+    block = F.floor((F.col("before") + within - width) / block_size).alias("block")
+    placed = entries.join(runs.withColumn("before", before), [*ordering, "run"])
+    return placed.select(*ENTRY, "order_no", block)
 
 
-class _Seating:
-    """Numbers the words of one block as they stream by, and keeps their totals."""
+class _Block(NamedTuple):
+    """Entries in code point order, and per context the `seats` and `counts` of its `n_users`."""
 
-    def __init__(self, block_size: int):
-        self.number, self.totals = {}, np.ones(block_size, np.int64)
+    words: np.ndarray
+    totals: np.ndarray
+    floors: np.ndarray
+    contexts: np.ndarray
+    n_users: np.ndarray
+    seats: np.ndarray
+    counts: np.ndarray
 
-    def seat(self, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The seat and the count of every use in these lists, and the lists' sizes."""
-        users, number = lists.flatten(), self.number
-        words = users.field("word").dictionary_encode()
-        seats = [number.setdefault(word, len(number)) for word in words.dictionary.to_pylist()]
-        seat = np.take(seats, words.indices)
-        self.totals[seat] = users.field("total")
-        return seat, users.field("n").to_numpy(), lists.value_lengths().to_numpy()
 
-    def by_name(self) -> tuple[pa.Array, list[int]]:
-        names = sorted(self.number)
-        return pa.array(names), [self.number[name] for name in names]
+def _block(entries: pa.Table) -> _Block:
+    rows = entries.sort_by("word").combine_chunks().to_batches()[0]
+    uses, counts = (np.asarray(rows[name].flatten()) for name in ("contexts", "counts"))
+    seats = np.arange(len(rows)).repeat(rows["contexts"].value_lengths())
+    order, (contexts, n_users) = np.argsort(uses), np.unique(uses, return_counts=True)
+    small = (x.astype(np.min_scalar_type(x.max())) for x in (n_users, seats[order], counts[order]))
+    return _Block(*(np.asarray(rows[x]) for x in ("word", "total", "floor")), contexts, *small)
+
+
+def _packed(entries: pa.Table) -> pa.Table:
+    lists = [pa.ListArray.from_arrays([0, len(x)], pa.array(x)) for x in _block(entries)]
+    row, sink = pa.record_batch(lists, _Block._fields), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, row.schema) as writer:
+        writer.write_batch(row)
+    packed = pa.array([sink.getvalue().to_pybytes()])
+    return entries.select(["word_class", "block"]).slice(0, 1).append_column("packed", packed)
+
+
+def _unpacked(packed: pa.BinaryScalar) -> _Block:
+    row = pa.ipc.open_stream(packed.as_py()).read_next_batch()
+    return _Block(*(np.asarray(column.flatten()) for column in row.columns))
 
 
 def _pairs(starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -110,98 +156,87 @@ def _pairs(starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray,
         yield some[a], b
 
 
-def _best(
-    overlap: np.ndarray, words: _Seating, others: _Seating, word_class: pa.Scalar, top: int
+def _users(block: _Block, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the uses of some of a block's contexts start and stop."""
+    stops = block.n_users.cumsum(dtype=np.int64)[contexts]
+    return stops - block.n_users[contexts], stops
+
+
+def _overlaps(guests: _Block, visiting: np.ndarray, hosts: _Block) -> np.ndarray:
+    """Per `visiting` guest and host, the sum over all contexts of the smaller count."""
+    at = hosts.contexts.searchsorted(guests.contexts).clip(max=len(hosts.contexts) - 1)
+    shared = np.flatnonzero(hosts.contexts[at] == guests.contexts)
+    (context, use), (starts, stops) = ranges(*_users(guests, shared)), _users(hosts, at[shared])
+    context, use = select(visiting[guests.seats[use]], context, use)
+    dtype = np.min_scalar_type(max(guests.totals.max(), hosts.totals.max()))
+    row, n = (visiting.cumsum() - 1)[guests.seats[use]], guests.counts[use].astype(dtype)
+    width = len(hosts.words)
+    overlap, host_n = np.zeros((visiting.sum(), width), dtype), hosts.counts.astype(dtype)
+
+    bounds, n_users = context.searchsorted(np.arange(len(shared) + 1)), stops - starts
+    is_common = (n_users * COMMON_ONE_IN >= width) & (n_users * np.diff(bounds) >= MIN_COMMON_PAIRS)
+    for common in np.flatnonzero(is_common):
+        own, theirs = slice(*bounds[common : common + 2]), slice(starts[common], stops[common])
+        counts = np.zeros(width, dtype)
+        counts[hosts.seats[theirs]] = host_n[theirs]
+        overlap[row[own]] += np.minimum(n[own, None], counts)
+    context, first, n = select(~is_common[context], context, row * width, n)
+    for a, b in _pairs(starts[context], stops[context]):
+        np.add.at(overlap.reshape(-1), first[a] + hosts.seats[b], np.minimum(n[a], host_n[b]))
+    return overlap
+
+
+def _nearest(
+    guests: _Block, floors: np.ndarray, hosts: _Block, word_class: pa.Scalar, top: int
 ) -> pa.RecordBatch:
-    """Each word's best neighbours among the others, given their overlaps by seat."""
-    (names, rows), (other_names, columns) = words.by_name(), others.by_name()
-    overlap = overlap[np.ix_(rows, columns)]
-    similarity = overlap / (words.totals[rows, None] + others.totals[columns] - overlap)
-    best = np.argsort(-similarity, axis=1, stable=True)[:, :top]
-    word, rank = np.nonzero(np.take_along_axis(similarity, best, axis=1))
+    """Each guest's best hosts at or above its floor. A guest that finds `top` has it raised."""
+    closest = guests.totals.clip(hosts.totals.min(), hosts.totals.max())
+    visiting = np.minimum(closest, guests.totals) / np.maximum(closest, guests.totals) >= floors
+    overlap = _overlaps(guests, visiting, hosts) if visiting.any() else np.zeros((0, 1))
+    visitors = np.flatnonzero(visiting)
+    if guests is hosts:
+        overlap[np.arange(len(visitors)), visitors] = 0
+    similarity = overlap / (guests.totals[visitors, None] + hosts.totals - overlap)
+    least, unknown = floors[visitors], floors[visitors] == 0
+    if len(hosts.words) > top:
+        least[unknown] = np.partition(similarity[unknown], -top)[:, -top]
+    row, host = np.nonzero(similarity >= least.clip(np.finfo(float).tiny)[:, None])
+    order = np.lexsort((-similarity[row, host], row))
+    row, host = row[order], host[order]
+    rank = np.arange(len(row)) - row.searchsorted(row) + 1
+    guest, host, found, rank = select(rank <= top, visitors[row], host, similarity[row, host], rank)
+    floors[guest[rank == top]] = found[rank == top]
     return pa.record_batch(
         {
-            "word": names.take(word),
-            "word_class": pa.repeat(word_class, len(word)),
-            "neighbour": other_names.take(best[word, rank]),
-            "similarity": similarity[word, best[word, rank]],
+            "word": pa.array(guests.words[guest], pa.string()),
+            "word_class": pa.repeat(word_class, len(guest)),
+            "neighbour": pa.array(hosts.words[host], pa.string()),
+            "similarity": found,
         }
     )
 
 
-def _nearest_in_block(
-    contexts: Iterator[pa.RecordBatch], block_size: int, top: int
-) -> pa.RecordBatch:
-    """Stream a block's contexts into its overlaps, and emit each word's best neighbours."""
-    users, overlap = _Seating(block_size), np.zeros(block_size * block_size, np.int64)
-    for batch in contexts:
-        word_class, (seat, n, sizes) = batch["word_class"][0], users.seat(batch["users"])
-        for a, b in _pairs(np.arange(len(seat)) + 1, sizes.cumsum().repeat(sizes)):
-            np.add.at(overlap, seat[a] * block_size + seat[b], np.minimum(n[a], n[b]))
-    overlap = overlap.reshape(block_size, -1)
-    return _best(overlap + overlap.T, users, users, word_class, top)
-
-
-def _nearest_to_guests(
-    contexts: Iterator[pa.RecordBatch], block_size: int, top: int
-) -> pa.RecordBatch:
-    """The best neighbours that the `guests` from one block have among the `users` of another."""
-    guests, users = _Seating(block_size), _Seating(block_size)
-    overlap = np.zeros(block_size * block_size, np.int64)
-    for batch in contexts:
-        word_class, (seat, n, sizes) = batch["word_class"][0], users.seat(batch["users"])
-        guest, guest_n, n_guests = guests.seat(batch["guests"])
-        stops = sizes.cumsum()
-        for a, b in _pairs((stops - sizes).repeat(n_guests), stops.repeat(n_guests)):
-            np.add.at(overlap, guest[a] * block_size + seat[b], np.minimum(guest_n[a], n[b]))
-    return _best(overlap.reshape(block_size, -1), guests, users, word_class, top)
+def _nearest_in_block(entries: pa.Table, top: int) -> pa.Table:
+    block, word_class = _block(entries), entries["word_class"][0]
+    return pa.table(_nearest(block, block.floors.copy(), block, word_class, top))
 
 
-def _users() -> Column:
-    return F.collect_list(F.struct("word", "n", "total"))
+def _nearest_elsewhere(meetings: Iterator[pa.RecordBatch], top: int) -> Iterator[pa.RecordBatch]:
+    """While the same guests go from host to host, they keep the floors that they have reached."""
+    current = None
+    for batch in meetings:
+        for word_class, block, packed, hosts in zip(*batch.columns):
+            if current != (key := (word_class.as_py(), block.as_py())):
+                current, guests = key, _unpacked(packed)
+                floors = guests.floors.copy()
+            yield _nearest(guests, floors, _unpacked(hosts), word_class, top)
 
 
-def _visits(members: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Each entry with every other block, its `host`, where a neighbour may reach its `floor`.
-
-    If a context is the rarest that two words share, they overlap in at most the uses of that one
-    and of all commoner ones. With the totals of its users in a block, that bounds the similarity.
-    """
-    context, total, floor = ["word_class", "context"], F.col("total"), F.col("floor")
-    popularity = hosts.groupBy(*context).agg(F.sum("n_users").alias("n_users"))
-    commonest_first = Window.partitionBy(*ENTRY).orderBy(F.desc("n_users"), "context")
-    prefixes = (
-        look_up(members, never_broadcast(popularity), context)
-        .withColumn("reach", F.sum("n").over(commonest_first))
-        .where(F.col("reach") / total >= floor)
-    )
-    overlap = F.least("reach", "max_total")
-    return (
-        prefixes.join(never_broadcast(hosts.drop("users", "n_users")), context)
-        .where(F.col("host") != F.col("block"))
-        .where(overlap / (total + F.greatest("min_total", overlap) - overlap) >= floor)
-        .select(*ENTRY, "host")
-        .distinct()
-    )
-
-
-def _meetings(members: DataFrame) -> DataFrame:
-    """Per context that they share, the `guests` from a `block` and the `users` of their `host`."""
-    hosts = stage(
-        members.groupBy("word_class", "context", F.col("block").alias("host")).agg(
-            _users().alias("users"),
-            F.count("*").alias("n_users"),
-            F.min("total").alias("min_total"),
-            F.max("total").alias("max_total"),
-        )
-    )
-    return (
-        members.join(never_broadcast(_visits(members, hosts)), ENTRY)
-        .groupBy("word_class", "context", "host", "block")
-        .agg(_users().alias("guests"))
-        .join(never_broadcast(hosts), ["word_class", "context", "host"])
-        .select("word_class", "host", "block", "guests", "users")
-    )
+def _meetings(blocks: DataFrame) -> DataFrame:
+    """Each stored block with the `hosts` of every other of its class, straight from their files."""
+    others = blocks.toDF("host_class", "host", "hosts").hint("shuffle_replicate_nl")
+    pairs = blocks.join(others, F.expr("word_class = host_class AND block != host"))
+    return pairs.select(*blocks.columns, "hosts")
 
 
 def similar_words(
@@ -210,34 +245,32 @@ def similar_words(
     """The `top` best neighbours, ranked, of each entry with `min_uses` among those of its class.
 
     The result is exact for a class of any size; `n_orders` and `block_size` change only the cost.
-    That nears the square of a class if its words are alike only in contexts that most of them have.
+    Computing nears the square of a class, but a task compares only two blocks at a time, and a
+    word's contexts are shuffled equally often however many blocks there are.
     """
 
-    def neighbours(contexts: DataFrame, group: list[str], find: Callable) -> DataFrame:
-        def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield find(batches, block_size, top)
-
-        return contexts.groupBy(*group).applyInArrow(
-            nearest, "word string, word_class string, neighbour string, similarity double"
-        )
-
     def ranked(found: DataFrame) -> DataFrame:
         by_similarity = Window.partitionBy(*ENTRY).orderBy(F.desc("similarity"), "neighbour")
-        rank = F.row_number().over(by_similarity)
-        return found.distinct().withColumn("rank", rank).where(F.col("rank") <= top)
-
-    uses = stage(uses)
-    seats = stage(_seats(uses, min_uses, n_orders, block_size))
-    block = ["word_class", "order_no", "block"]
-    shared = (
-        uses.join(never_broadcast(seats), ENTRY)
-        .groupBy(*block, "context")
-        .agg(_users().alias("users"))
-        .where(F.size("users") > 1)
+        rank = F.dense_rank().over(by_similarity)
+        return found.withColumn("rank", rank).where(F.col("rank") <= top).distinct()
+
+    def in_blocks(seated: DataFrame) -> GroupedData:
+        block = ["word_class", "order_no", "block"]
+        members = entries.drop("hashes").join(never_broadcast(seated), ENTRY)
+        return members.repartition(parallelism(uses.sparkSession), *block).groupBy(*block)
+
+    entries = stage(_entries(uses, min_uses, n_orders))
+    seats = stage(_seats(entries, n_orders, block_size))
+    nearby = in_blocks(seats.withColumn("floor", F.lit(0.0))).applyInArrow(
+        lambda members: _nearest_in_block(members, top), NEIGHBOURS
     )
-    nearby = stage(ranked(neighbours(shared, block, _nearest_in_block)))
+    nearby = stage(ranked(nearby))
     floors = nearby.where(F.col("rank") == top).select(*ENTRY, F.col("similarity").alias("floor"))
     homes = seats.where("order_no = 0").join(never_broadcast(floors), ENTRY, "left")
-    members = stage(uses.join(never_broadcast(homes.fillna(0.0, "floor")), ENTRY))
-    further = neighbours(_meetings(members), ["word_class", "host", "block"], _nearest_to_guests)
+    blocks = in_blocks(homes.fillna(0.0, "floor")).applyInArrow(
+        lambda members: _packed(members), "word_class string, block bigint, packed binary"
+    )
+    further = _meetings(stage(blocks, BLOCK_ROWS)).mapInArrow(
+        lambda meetings: _nearest_elsewhere(meetings, top), NEIGHBOURS
+    )
     return ranked(nearby.drop("rank").unionByName(further))

@@ -12,6 +12,7 @@ from syntaxmill.operators.heavy_hitters import frequent_keys
 from syntaxmill.queries import corpus, models
 from syntaxmill.sources.tables import read_table
 from tests.brute_force import corpus_answers, text, tree_answers, trees
+from tests.traffic import shuffled_bytes
 from tests.brute_force.tables import commonest, grouped
 from tests.compare import assert_same_rows, rows_of
 
@@ -163,3 +164,21 @@ def test_similar_words_are_the_best_in_a_class_of_forty_blocks(spark):
 
     found = thesaurus.similar_words(uses, block_size=12).collect()
     assert sorted(map(tuple, found)) == sorted(row for word in words for row in best(word))
+
+
+def test_more_blocks_shuffle_no_more_contexts(spark):
+    # All words share all contexts, so no filter can spare one of them a visit.
+    uses = spark.range(400 * 100).selectExpr(
+        "string(id div 100) AS word",
+        "'NN' AS word_class",
+        "xxhash64(id % 100) AS context",
+        "1 + pmod(xxhash64(id), 9) AS n",
+    )
+    found = []
+
+    def run(block_size):
+        found.append(sorted(thesaurus.similar_words(uses, 2, 10, 1, block_size).collect()))
+
+    few, many = (shuffled_bytes(spark, lambda: run(size)) for size in (200, 10))
+    assert found[0] == found[1] and len(found[0]) == 800
+    assert 0 < many < 1.5 * few
