@@ -58,6 +58,39 @@ def _children(nodes: pa.StructArray, tree: np.ndarray) -> list[np.ndarray]:
     return [pc.index_in(side, keys).fill_null(-1).to_numpy() for side in sides]
 
 
+def pack_trees(trees: pa.Table) -> bytes:
+    """Trees as one small value: each name once, and per node only a few small numbers."""
+    lists = trees["nodes"].combine_chunks()
+    nodes, tree = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
+    codes = nodes.field("name").dictionary_encode().indices.to_numpy()
+    firsts, rows = np.unique(codes, return_index=True)[1], np.arange(len(codes))
+    left, right = (np.where(child < 0, 0, child - rows) for child in _children(nodes, tree))
+    numbers = {"code": codes, "left": left, "right": right, "size": np.bincount(tree)}
+    columns = {key: x.astype(np.min_scalar_type(-1 - abs(x).max())) for key, x in numbers.items()}
+    columns |= {key: nodes.field(key).take(firsts) for key in ("name", "stand_in")}
+    columns["n"] = trees["n"].combine_chunks()
+    row = pa.record_batch({k: pa.ListArray.from_arrays([0, len(x)], x) for k, x in columns.items()})
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, row.schema, options=options) as writer:
+        writer.write_batch(row)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack_trees(packed: bytes) -> pa.Table:
+    """The `n` and `nodes` that `pack_trees` was given, with other ids."""
+    row = pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+    column = {key: row[key][0].values for key in row.column_names}
+    ids = np.arange(len(column["code"]))
+    fields = {"id": ids} | {key: column[key].take(column["code"]) for key in ("name", "stand_in")}
+    for side in "left", "right":
+        distance = column[side].to_numpy()
+        fields[side] = pa.array(ids + distance, mask=distance == 0)
+    offsets = np.append(0, column["size"].to_numpy().cumsum())
+    nodes = pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
+    return pa.table({"n": column["n"], "nodes": nodes})
+
+
 def _merge_losses(inside: np.ndarray, outside: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The log-likelihood lost at each node if there, alone, two sister subcategories were one."""
     inside, outside, sizes = (x.reshape(len(x), -1, 2) for x in (inside, outside, sizes + 1e-12))

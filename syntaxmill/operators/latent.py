@@ -1,8 +1,9 @@
 """Learning hidden subcategories of a treebank's labels: split, refit, merge (Petrov et al. 2006).
 
-Each pass of expectation maximization is one Spark job over all distinct trees, in shards. The
-weights of words are a table, from which each shard is joined the words that it holds. Only the
-counts of the phrase rules, which every parser task has to hold anyway, leave the cluster.
+Each pass of expectation maximization is one Spark job over all distinct trees, in shards that
+are packed once, because every pass moves them. The weights of words are a table, from which each
+shard is joined the words that it holds. Only the counts of the phrase rules, which every parser
+task has to hold anyway, leave the cluster.
 """
 
 import math
@@ -18,8 +19,10 @@ from syntaxmill.chart.subcategories import (
     OWN_WORD,
     Parameters,
     entry_lifts,
+    pack_trees,
     shard_expectations,
     smoothed,
+    unpack_trees,
 )
 from syntaxmill.functions import trees
 from syntaxmill.functions.binding import constant, record
@@ -95,10 +98,15 @@ class LatentGrammar:
         n_shards = max(parallelism(self.spark), math.ceil(distinct.count() / TREES_PER_SHARD))
         dealt = distinct.withColumn("shard", F.pmod(F.hash("bracket"), F.lit(n_shards)))
         nodes = F.flatten(F.transform(trees.phrases("bracket"), _two_child_nodes)).alias("nodes")
-        self.trees = stage(dealt.repartition(n_shards, "shard").select("shard", "n", nodes))
-        steps = _step_names(self.trees)
+        unfolded = stage(dealt.repartition(n_shards, "shard").select("shard", "n", nodes))
+        steps = _step_names(unfolded)
         if not steps:
             raise ModelError("the treebank has no valid tree")
+        packed = unfolded.groupBy("shard").applyInArrow(
+            lambda some: pa.table({"shard": some["shard"][:1], "trees": [pack_trees(some)]}),
+            "shard int, trees binary",
+        )
+        self._shards = stage(packed)
 
         self.plain_lexicon = stage(estimation.estimate_lexicon(estimation.count_words(valid)))
         all_tags = self.plain_lexicon.select("tag").distinct()
@@ -108,8 +116,9 @@ class LatentGrammar:
         self.words = self.plain_lexicon.where(frequent).select(
             _entry_name(), row, F.array(F.lit(1.0)).alias("counts")
         )
-        leaves = self.trees.select("shard", F.inline("nodes")).where("left IS NULL")
-        self._holdings = stage(leaves.select("shard", "name").distinct())
+        leaves = unfolded.select("shard", F.inline("nodes")).where("left IS NULL")
+        holders = leaves.groupBy("name").agg(F.sort_array(F.collect_set("shard")).alias("shards"))
+        self._holdings = stage(holders.join(never_broadcast(self.words), "name", "left_semi"))
         self.names = pa.array(steps + tags)
         self.counts = np.ones((len(steps), 1, 1, 1)), np.ones((len(tags), 1)), None
 
@@ -132,9 +141,15 @@ class LatentGrammar:
     def _expect(self, model: Parameters) -> DataFrame:
         shared, k = share(self.spark, model), model.sizes.shape[1]
         held = self._holdings.join(never_broadcast(self.words), "name")
-        per_shard = self.trees.groupBy("shard").cogroup(held.groupBy("shard")).applyInArrow(
-            lambda some_trees, words: shard_expectations(shared(), some_trees, words),
-            "kind bigint, row bigint, name string, counts array<double>",
+        held = held.withColumn("shard", F.explode("shards")).drop("shards")
+
+        def expect(shard: pa.Table, words: pa.Table) -> pa.Table:
+            return shard_expectations(shared(), unpack_trees(shard["trees"][0].as_py()), words)
+
+        # A fixed number of partitions, or Spark would merge the shards for being small.
+        shards = self._shards.repartition(parallelism(self.spark), "shard")
+        per_shard = shards.groupBy("shard").cogroup(held.groupBy("shard")).applyInArrow(
+            expect, "kind bigint, row bigint, name string, counts array<double>"
         )
         sums = F.array(*(F.sum(F.col("counts")[i]) for i in range(k))).alias("counts")
         return stage(per_shard.groupBy("kind", "row", "name").agg(sums))

@@ -9,13 +9,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from syntaxmill.chart.subcategories import Parameters, expectations
+from syntaxmill.chart.subcategories import Parameters, expectations, pack_trees, unpack_trees
+from syntaxmill.functions.trees import phrases
 from syntaxmill.model import Grammar
 from syntaxmill.operators import evaluation, latent, parsing, treebank
 from syntaxmill.plans import training
 from syntaxmill.queries import models
 from syntaxmill.queries.inputs import valid_trees
 from syntaxmill.scratch import stage
+from tests.traffic import shuffled_bytes
 
 
 def test_expectations_sum_over_all_assignments_of_subcategories():
@@ -71,3 +73,27 @@ def test_probabilities_sum_to_one_on_odd_rows(spark, odd):
     totals = dict(rules.groupBy("lhs").sum("probability").collect())
     assert {"ROOT", "NP^0"} <= set(totals)
     assert list(totals.values()) == pytest.approx([1] * len(totals))
+
+
+def test_packed_trees_give_the_same_expectations(spark, tables):
+    nodes = F.flatten(F.transform(phrases("bracket"), latent._two_child_nodes)).alias("nodes")
+    trees = valid_trees(spark, tables.folder).select(F.length("bracket").alias("n"), nodes)
+    trees = trees.toArrow().combine_chunks()
+    every = trees["nodes"].chunk(0).flatten().to_pylist()
+    steps = sorted({node["name"] for node in every if node["left"] is not None})
+    leaves = [node for node in every if node["left"] is None]
+    entries = sorted({x["stand_in"] for x in leaves} | {x["name"] for x in leaves[::3]})
+    random, names = np.random.default_rng(0), steps + entries
+    weights = random.random((len(steps), 2, 2, 2)), random.random((len(entries), 2))
+    model = Parameters(pa.array(names), np.arange(len(names)) % 5, *weights, np.ones((5, 2)))
+    packed = expectations(model, unpack_trees(pack_trees(trees)).to_batches())
+    for found, expected in zip(packed, expectations(model, trees.to_batches())):
+        assert np.array_equal(found, expected)
+
+
+def test_a_pass_shuffles_a_few_bytes_per_node(spark):
+    leaves = "transform(sequence(1, 12), i -> concat('(A (T w', pmod(hash(id, i), 9), '))'))"
+    bracket = f"concat('(ROOT ', array_join({leaves}, ' '), ')') AS bracket"
+    grammar = latent.LatentGrammar(spark.range(2000).selectExpr("id AS tree_id", bracket))
+    grammar._split()
+    assert 0 < shuffled_bytes(spark, lambda: grammar._refit(1)) < 2000 * 35 * 3
