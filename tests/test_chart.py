@@ -127,3 +127,9 @@ def test_a_rough_chart_loses_no_unit_however_unlikely(rules, sentences):
     exact, rough = (_best(rules, sentences, 7, 1, rough=rough) for rough in (False, True))
     assert list(map(len, rough)) == list(map(len, exact))
     assert all(found >= best for found, best in zip(rough, exact))
+
+
+def test_the_spans_of_a_unit_come_together():
+    rules = [Rule("ROOT", ("A", "A"), 1), Rule("A", ("T",), 2)]
+    units = [row["n_places"] for row in _read(readout.span_costs, rules, ["aa", "aa", "aa"], 0)]
+    assert units == [1] * 5 + [2] * 5 + [3] * 5
