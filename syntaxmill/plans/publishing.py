@@ -7,7 +7,7 @@ from syntaxmill.functions.render import Style
 from syntaxmill.operators import reports
 from syntaxmill.scratch import staging_scope
 from syntaxmill.sources.pages import read_pages, written_pages
-from syntaxmill.sources.tables import write_table
+from syntaxmill.sources.tables import PRINTED_TEXT, write_table
 from syntaxmill.sources.versions import Version, Versions
 
 
@@ -27,7 +27,7 @@ def write_reports(parts: DataFrame, draft: Version, style: Style = Style.COMPAT)
     file's size and digest. Its `change` says whether the page was `added`, `changed` or `kept`
     since the version before, so that clients need to fetch only what is new.
     """
-    stored = write_table(parts, draft.folder, "job_results")
+    stored = write_table(parts, draft.folder, "job_results", PRINTED_TEXT)
     with staging_scope(parts.sparkSession):
         pages = written_pages(stored, f"{draft.folder}/reports", style)
         write_table(_with_changes(pages, draft.previous), draft.folder, "pages")

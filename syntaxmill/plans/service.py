@@ -15,7 +15,7 @@ from syntaxmill.scratch import stage
 from syntaxmill.session import parallelism, side_by_side
 from syntaxmill.sources.inbox import check_tasks_per_worker
 from syntaxmill.sources.stores import Store
-from syntaxmill.sources.tables import write_table
+from syntaxmill.sources.tables import PRINTED_TEXT, write_table
 from syntaxmill.sources.versions import Version, Versions
 
 
@@ -60,7 +60,7 @@ def run_jobs(
     documents = documents_for(todo, documents, n_workers)
     with Versions(manifests.sparkSession, output).publishing() as draft:
         results = analyzer.run(todo, documents, n_workers)
-        results = write_table(results, draft.folder, "task_results")
+        results = write_table(results, draft.folder, "task_results", PRINTED_TEXT)
         parts = merge_results(results, manifests, analyzer.style)
         parts = _deliver(parts, tasks.explain_failures(results, documents), draft, analyzer.style)
     return reports.whole_pages(parts, analyzer.style)
