@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from syntaxmill.functions.text import concat_in_order
 from syntaxmill.model import DependencyRules, Grammar
 from syntaxmill.operators import corpus, parsing
-from syntaxmill.operators.skew import look_up, never_broadcast
+from syntaxmill.operators.skew import look_up, never_broadcast, without_keys
 from syntaxmill.plans.downloads import Network, download
 from syntaxmill.scratch import stage
-from syntaxmill.sources.tables import write_tables
+from syntaxmill.sources.tables import write_table, write_tables
 from syntaxmill.sources.versions import Version, Versions
 
 log = logging.getLogger(__name__)
@@ -137,16 +137,20 @@ def refresh_corpus(
     analysed = _analysed(unseen, grammar, rules)
     changes = stage(_changes(downloads, old, fresh, analysed))
 
+    counts = never_broadcast(held.select("unit_id", "n_places"))
+    gone = stage(old["trees"].select("unit_id").join(counts, "unit_id", "left_anti"))
+    kept = {name: without_keys(old[name], gone, "unit_id") for name in ("tags", "dependencies")}
+    kept["trees"] = old["trees"].drop("n_places").join(counts, "unit_id")
     tables = {
-        name: old[name].drop("n_places").join(held, "unit_id").select(new.columns).union(new)
+        name: kept[name].select(new.columns).union(new)
         for name, new in _annotations(analysed).items()
     }
     tables |= {
         "units": places,
-        "summary": _summary(tables["trees"]),
         "unreadable_documents": old["unreadable_documents"].join(replaced, "url", "left_anti"),
         "failed_downloads": corpus.unreadable_documents(downloads),
     }
-    write_tables(draft.folder, **tables)
+    written = dict(zip(tables, write_tables(draft.folder, **tables)))
+    write_table(_summary(written["trees"]), draft.folder, "summary")
     versions.commit(draft)
     return _read_back(changes, _stored(draft))
