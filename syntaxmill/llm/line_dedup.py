@@ -13,13 +13,14 @@ Every table here grows with the corpus, so none is broadcast and the plan is the
 Adaptive execution splits the joins of a much repeated line or segment.
 """
 
-from collections.abc import Callable
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from syntaxmill.functions.binding import let, once, record
+from syntaxmill.functions.text import count_of
 from syntaxmill.llm.tables import document_key, keyed, stage, stage_result
 from syntaxmill.operators.skew import look_up, never_broadcast
 
@@ -29,9 +30,7 @@ BLOCK_CHARS = 48
 NO_GAP, ANY_GAP = -1, -2
 
 
-def _segment_keys(
-    line: Column, length: Column, max_edits: int, part: Callable[..., Column] = F.substring
-) -> Column:
+def _segment_keys(line: Column, length: Column, max_edits: int) -> Column:
     """Hashes of which any two lines within `max_edits` have one in common.
 
     They are a line's own segments, and those of each shorter neighbour at every position where
@@ -44,7 +43,7 @@ def _segment_keys(
         for i in range(max_edits + 1):
             later = max_edits - i
             for shift in range(max(-i, surplus - later), min(i, surplus + later) + 1):
-                segment = part(line, cuts[i] + shift + 1, cuts[i + 1] - cuts[i])
+                segment = F.substring(line, cuts[i] + shift + 1, cuts[i + 1] - cuts[i])
                 keys.append(F.xxhash64(shorter, F.lit(i), segment))
     return F.array_distinct(F.array(*keys))
 
@@ -53,19 +52,41 @@ def _words(line: str) -> Column:
     return F.regexp_extract_all(line, F.lit(r"\S+"), 0)
 
 
+def _single_spaced(line: Column) -> Column:
+    """A line's words joined by spaces. Most lines are that already, and are spared the pattern."""
+    is_odd = reduce(or_, (line.contains(space) for space in ("  ", *"\t\x0b\f\r")))
+    return F.trim(F.when(is_odd, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
+
+
+def _half_keys(words: Column, n_words: Column) -> Column:
+    """`_segment_keys` for one edit of space-joined words, cut from either end without a split."""
+    keys = []
+    for shorter in n_words, n_words - 1:
+        half = F.shiftright(shorter, 1)
+        for end, n in ("first", half), ("last", half - shorter):
+            keys.append(F.xxhash64(shorter, F.lit(end), _outer_words(words, n)))
+    return F.array(*keys)
+
+
+def _outer_words(words: Column, n: Column) -> Column:
+    """The first `n` words, or the last for a negative `n`."""
+    return F.call_function("substring_index", words, F.lit(" "), n)
+
+
 def _hashed_lines(
     documents: DataFrame, max_edits: int, min_near_chars: int, min_near_words: int
 ) -> DataFrame:
     """`place`, `digest`, `segments` and `word_segments` of every line that is not blank."""
-    line, length, n_words = F.col("line"), F.col("length"), F.size("words")
-    halves = F.when(n_words >= min_near_words, _segment_keys(F.col("words"), n_words, 1, F.slice))
+    line, length, n_words = F.col("line"), F.col("length"), F.col("n_words")
+    halves = F.when(n_words >= min_near_words, _half_keys(F.col("words"), n_words))
     segments = F.when(length >= min_near_chars, _segment_keys(line, length, max_edits))
     return (
         documents.select(once(document_key()).alias("key"), "text")
         .select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(line.rlike(r"\S"))
+        .select("*", once(_single_spaced(line)).alias("words"))
+        .where(F.col("words") != "")
         .select("*", once(F.length(line)).alias("length"))
-        .withColumn("words", _words("line"))
+        .select("*", once(count_of(F.col("words"), " ") + 1).alias("n_words"))
         .select(
             F.struct("key", "line_no").alias("place"),
             record(a=F.xxhash64(line), b=F.xxhash64(length, line)).alias("digest"),

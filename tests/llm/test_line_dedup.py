@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from syntaxmill.llm import queries
+from syntaxmill.llm import line_dedup, queries
 from syntaxmill.llm.line_dedup import BLOCK_CHARS, remove_repeated_lines
 from tests.llm.corpus import ODD_ROWS, edited, ordered, prose, table, words_of
 
@@ -106,3 +106,16 @@ def test_no_rows_and_other_columns(spark):
 def test_query(spark, folder, generated):
     expected = [(i, text, len(removed), n) for i, text, removed, n in brute_force(generated, 1)]
     assert ordered(queries.deduplicated_lines(spark, folder).collect()) == ordered(expected)
+
+
+def test_halves_are_found_without_splitting_and_whatever_the_spacing(spark):
+    rows = []
+    for n, space in enumerate([" ", "  ", "\t", " \x0b", "\f", "\r "]):
+        for at in range(9):
+            words = [f"w{n}x{at}y{i}" for i in range(9 + n % 2)]
+            changed = words[:at] + ["other"] * (n % 3) + words[at + 1 :]
+            rows.append((len(rows), " ".join(words) + f"\n{space}{space.join(changed)}{space}"))
+    rows.append((len(rows), " \t\r\n \t\r\n\xa0\n\xa0"))
+    assert deduplicated(spark, rows) == ordered(brute_force(rows, 1))
+    hashed = line_dedup._hashed_lines(table(spark, rows), 1, 16, 8)
+    assert "regexp_extract_all" not in hashed._jdf.queryExecution().sparkPlan().toString()
