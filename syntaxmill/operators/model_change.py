@@ -1,35 +1,54 @@
 """Which requested analyses would come out differently under another model."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syntaxmill.functions.binding import record
 from syntaxmill.operators import corpus, parsing
 from syntaxmill.operators.analysis import Analyzer, asked_for, of_own_analysis
-from syntaxmill.operators.skew import never_broadcast
-from syntaxmill.operators.tasks import ANALYSES, TASK_KEY, is_runnable
+from syntaxmill.operators.tasks import ANALYSES, CONSTITUENCY, TASK_KEY, is_runnable
 from syntaxmill.scratch import stage
+from syntaxmill.session import side_by_side
+
+
+def _comparable(model: Analyzer) -> Column:
+    """The analyses of a unit's `bracket`. Trees differ on one line just as they do indented."""
+    return record(**model.printed | {CONSTITUENCY: F.when(F.col(CONSTITUENCY), F.col("bracket"))})
+
+
+def _indented(changes: DataFrame, column: str, model: Analyzer) -> DataFrame:
+    """Print the trees that `_comparable` has left on one line in a column."""
+    is_tree = (F.col("analysis") == CONSTITUENCY) & F.col(column).isNotNull()
+    trees = changes.withColumns({"bracket": F.col(column), CONSTITUENCY: is_tree})
+    printed = trees.withColumn(column, F.coalesce(model.printed[CONSTITUENCY], column))
+    return printed.select(changes.columns)
 
 
 def _differing_units(places: DataFrame, current: Analyzer, candidate: Analyzer) -> DataFrame:
-    """What both models make of each distinct unit that they might print differently."""
-    units = corpus.distinct_units(places, *asked_for()).withColumn("sentence", F.col("words"))
+    """What both models make of each distinct unit that they might print differently.
+
+    Each analysis has a column with its `old` and `new` text, which is null unless those differ.
+    """
+    units = corpus.with_short_ids(corpus.distinct_units(places, *asked_for()))
+    units = units.withColumn("sentence", F.col("words"))
     before = parsing.parse(units, current.grammar).selectExpr(
         "unit_id", *ANALYSES, "sentence AS words", "parsed AS was_parsed", "bracket AS old_bracket"
     )
-    both = parsing.parse(before, candidate.grammar)
+    both = parsing.parse(before, candidate.grammar).drop("cost", "n_unknown")
     if current.rules is candidate.rules:
         both = both.where("bracket != old_bracket OR parsed != was_parsed")
-    both = stage(both)
-    old, new = (
-        stage(trees.select("unit_id", record(**model.printed).alias(side)))
-        for side, model, trees in (
-            ("old", current, both.withColumn("bracket", F.col("old_bracket"))),
-            ("new", candidate, both),
-        )
+    flags, old, new = ["unit_id", "was_parsed", "parsed"], F.col("old"), F.col("new")
+    printed = stage(
+        stage(both)
+        .withColumn("new", _comparable(candidate))
+        .withColumn("bracket", F.col("old_bracket"))
+        .select(*flags, _comparable(current).alias("old"), new)
     )
-    flags = both.select("unit_id", "was_parsed", "parsed")
-    return stage(flags.join(never_broadcast(old), "unit_id").join(never_broadcast(new), "unit_id"))
+
+    def difference(name: str) -> Column:
+        return F.when(old[name] != new[name], record(old=old[name], new=new[name])).alias(name)
+
+    return printed.select(*flags, *map(difference, ANALYSES))
 
 
 def compare(
@@ -44,23 +63,30 @@ def compare(
     demand = todo.where(is_runnable()).groupBy("url", "analysis").agg(F.count("*").alias("n_tasks"))
     wanted = demand.groupBy("url").agg(F.collect_set("analysis").alias("analyses"))
     documents = corpus.readable_documents(fetched).select("url", "text").join(wanted, "url")
-    places = stage(corpus.units(documents, keep_empty=True).drop("n_words", "segmented"))
-    old, new = (of_own_analysis(lambda name: F.col(side)[name]) for side in ("old", "new"))
-    change = record(at=F.struct(*corpus.DOCUMENT_ORDER), old=old, new=new)
-    first = F.min(F.when(old != new, change))
+    units = corpus.units(documents, keep_empty=True).drop("n_words", "segmented")
+    places, *_ = side_by_side(
+        lambda: stage(corpus.with_short_ids(units)),
+        lambda: (current.printed, candidate.printed),
+        *(grammar.steps for grammar in {current.grammar, candidate.grammar}),
+    )
+    texts = of_own_analysis(F.col)
+    change = F.when(texts.isNotNull(), record(at=F.struct(*corpus.DOCUMENT_ORDER), texts=texts))
+    first = F.min("change")["texts"]
     changes = (
         corpus.at_places(places, _differing_units(places, current, candidate))
         .withColumn("analysis", F.explode("analyses"))
+        .select("url", "analysis", "unit_no", "was_parsed", "parsed", change.alias("change"))
         .groupBy("url", "analysis")
         .agg(
             F.count("unit_no").alias("n_units"),
-            F.count_if(old != new).alias("n_changed"),
+            F.count("change").alias("n_changed"),
             F.count_if(F.col("parsed") & ~F.col("was_parsed")).alias("n_gained"),
             F.count_if(F.col("was_parsed") & ~F.col("parsed")).alias("n_lost"),
             first["old"].alias("current_text"),
             first["new"].alias("candidate_text"),
         )
     )
+    changes = _indented(_indented(changes, "current_text", current), "candidate_text", candidate)
     return demand.join(changes, ["url", "analysis"])
 
 
