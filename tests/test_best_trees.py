@@ -92,3 +92,10 @@ def test_only_a_unit_that_needs_them_gets_64_bits(cost_charts):
     assert _parse(rules, sentences) == _expected(rules, sentences)
     sizes = [(chart.cells.dtype, chart.n_units) for chart in cost_charts]
     assert sizes == [(np.uint32, 3), (np.int64, 1)]
+
+
+def test_units_without_a_tree_get_no_chart_of_costs(cost_charts):
+    rules = [Rule("ROOT", ("T", "U"), 1), Rule("ROOT", ("T", "ROOT", "U"), 2)]
+    sentences = ["".join(words) for n in range(1, 7) for words in product("aé", repeat=n)]
+    assert _parse(rules, sentences) == _expected(rules, sentences)
+    assert sum(chart.n_units for chart in cost_charts) == 3
